@@ -106,10 +106,14 @@ def snapshot_one_price(prices: DataFrame, day: dt.date | str) -> DataFrame:
 
 
 def latest_prices(prices: DataFrame) -> DataFrame:
-    """Per ticker: the greatest market day and a price of that day."""
-    return prices.groupBy("ticker").agg(
-        F.max("market_date").alias("latest_date"),
-        F.max_by("price", "market_date").alias("price"))
+    """Per ticker: the greatest market day and the highest price of that day.
+
+    One aggregation: the maximum of (day, price) structs, where a null price
+    sorts below any number, so it is chosen only when the day has no other.
+    """
+    latest = F.max(F.struct(F.col("market_date"), F.col("price")))
+    return (prices.where(F.col("market_date").isNotNull()).groupBy("ticker").agg(latest.alias("l"))
+            .select("ticker", F.col("l.market_date").alias("latest_date"), F.col("l.price").alias("price")))
 
 
 def year_end_prices(prices: DataFrame) -> DataFrame:

@@ -100,11 +100,11 @@ def rank_matrix(flows: DataFrame, regions: list[str], tickers: list[str],
 
     rank = 1 + number of rows with a larger flow (a null flow counts as
     largest).  One column per ticker and year, summing a name's ranks there, 0
-    when it has none.  Ranking partitions hold one region's names for one
-    ticker and year of the already aggregated flows.
+    when it has none; a name whose flows are all in other tickers or years
+    still gets a row of zeros.  Ranking partitions hold one region's names for
+    one ticker and year of the already aggregated flows.
     """
-    picked = flows.where(F.col("region").isin(regions) & F.col("ticker").isin(tickers)
-                         & F.col("txn_year").isin(years))
+    picked = flows.where(F.col("region").isin(regions))
     w = Window.partitionBy("region", "txn_year", "ticker").orderBy(
         F.col("adjusted_qty").desc_nulls_first())
     ranked = picked.withColumn("rank", F.rank().over(w))
