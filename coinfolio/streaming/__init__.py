@@ -1,0 +1,32 @@
+"""Incremental jobs over an arriving trade feed.
+
+``jobs`` holds the Structured Streaming jobs (net positions, daily volume,
+resent-row removal, scorecard refresh); ``merges`` the idempotent batch
+merges (holdings by arrival day, current trades by trade id).
+"""
+
+from .feed import read_current, read_trade_feed, run_to_end, write_changes
+from .jobs import (
+    daily_volume_table,
+    merge_day_totals,
+    net_positions_table,
+    start_daily_ticker_volume,
+    start_net_positions,
+    start_scorecard_refresh,
+    start_trade_dedup,
+)
+from .merges import (
+    current_trades,
+    day_deltas,
+    holdings_table,
+    merge_latest,
+    processed_days,
+    upsert_holdings,
+)
+
+__all__ = [
+    "current_trades", "daily_volume_table", "day_deltas", "holdings_table", "merge_day_totals",
+    "merge_latest", "net_positions_table", "processed_days", "read_current", "read_trade_feed",
+    "run_to_end", "start_daily_ticker_volume", "start_net_positions", "start_scorecard_refresh",
+    "start_trade_dedup", "upsert_holdings", "write_changes",
+]
