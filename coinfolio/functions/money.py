@@ -32,7 +32,10 @@ PRICE_BOUNDED = "decimal(13,2)"  # a price multiplying a summed position, below
 RATIO_OPERAND = "decimal(30,10)"  # numerator or denominator of a ratio, below 1e20
 COUNT_FACTOR = "decimal(5,0)"  # repeat count of identical price rows
 
-_HUNDREDTH = F.lit(Decimal("0.01"))
+
+
+def _hundredth() -> Column:
+    return F.lit(Decimal("0.01"))
 
 
 def r2(x: Column) -> Column:
@@ -47,12 +50,12 @@ def trade_value(qty: Column, price: Column) -> Column:
 
 def trade_fee(qty: Column, price: Column, fee_pct: Column) -> Column:
     """Exact quantity x price x fee / 100 of one trade, as ``decimal(37,14)``."""
-    return trade_value(qty, price) * fee_pct.cast(FEE_PCT) * _HUNDREDTH
+    return trade_value(qty, price) * fee_pct.cast(FEE_PCT) * _hundredth()
 
 
 def fee_without_quantity(price: Column, fee_pct: Column) -> Column:
     """Exact price x fee / 100, the buy-only strategy's per-trade fee."""
-    return price.cast(PRICE) * fee_pct.cast(FEE_PCT) * _HUNDREDTH
+    return price.cast(PRICE) * fee_pct.cast(FEE_PCT) * _hundredth()
 
 
 def position_value(position: Column, price: Column) -> Column:
@@ -84,7 +87,7 @@ def ratio2(numerator: Column, denominator: Column, factor: int = 1) -> Column:
     scaled = an * F.lit(Decimal(200 * factor)) + ad
     hundredths = F.call_function("div", scaled, ad * F.lit(Decimal(2)))
     sign = F.when((n < 0) != (d < 0), F.lit(Decimal(-1))).otherwise(F.lit(Decimal(1)))
-    exact = sign * hundredths.cast("decimal(20,0)") * _HUNDREDTH
+    exact = sign * hundredths.cast("decimal(20,0)") * _hundredth()
     fits = an.cast("double") * factor < ad.cast("double") * 9.0e16
     approx = F.round(F.try_divide(n * F.lit(Decimal(factor)), d), 2)
     return (
