@@ -9,14 +9,31 @@ from pyspark.sql import functions as F
 # one row per ticker; the whole price history is tickers x days.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Verdicts per (plan, bound).  A verdict only steers the join strategy, never
+# the result, so reusing it within a session is safe.
+_VERDICTS: dict[tuple[int, int], bool] = {}
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` with a broadcast hint if it has at most ``max_rows`` rows.
 
-    The check runs a ``limit(max_rows + 1).count()`` job over ``df`` (cheap for
-    the small, filtered inputs this is used on).  Beyond the bound the plain
-    DataFrame is returned, so Spark plans a shuffle join and AQE may still
-    convert it at run time.
+def fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    Runs one ``limit(max_rows + 1).count()`` job per distinct plan (cheap for
+    the small inputs this is asked about) and remembers the answer.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _VERDICTS:
+        _VERDICTS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _VERDICTS[key]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      basis: DataFrame | None = None) -> DataFrame:
+    """Return ``df`` with a broadcast hint if its row count is proven small.
+
+    The bound is checked on ``df`` itself, or on ``basis`` when ``df`` is
+    derived from ``basis`` without multiplying rows (a filter, projection or
+    aggregate of it), which lets several snapshots of one price table share a
+    single check.  Beyond the bound the plain DataFrame is returned: Spark
+    then plans a shuffle join, and AQE may still convert it at run time.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits(df if basis is None else basis, max_rows) else df

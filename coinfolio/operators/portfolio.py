@@ -48,7 +48,8 @@ def yearly_flows(trades: DataFrame, members: DataFrame, prices: DataFrame,
     flows = net_positions_by_member_attr(
         recent.withColumn("txn_year", F.year("txn_date")), members,
         ["first_name", "region"], ["txn_year", "ticker"])
-    closes = bounded_broadcast(year_end_prices(prices).withColumnRenamed("market_year", "txn_year"))
+    closes = bounded_broadcast(year_end_prices(prices).withColumnRenamed("market_year", "txn_year"),
+                               basis=prices)
     return (flows.join(closes, ["ticker", "txn_year"])
             .select("first_name", "region", "txn_year", "ticker",
                     F.col("net_qty").alias("adjusted_qty"), "price"))
@@ -73,7 +74,7 @@ def flows_valued(flows: DataFrame, prices: DataFrame, year: int) -> DataFrame:
     closes = (year_end_prices(prices).where(F.col("market_year") == year)
               .select("ticker", F.col("price").alias("close")))
     return (flows.where(F.col("txn_year") <= year)
-            .join(bounded_broadcast(closes), "ticker")
+            .join(bounded_broadcast(closes, basis=prices), "ticker")
             .withColumn("value", position_value(F.col("adjusted_qty"), F.col("close"))))
 
 
@@ -126,7 +127,7 @@ def holdings_as_of(trades: DataFrame, members: DataFrame, prices: DataFrame,
     order = F.coalesce(F.col("price"), F.lit(-1).cast("decimal(18,2)"))
     quote = (prices.where(F.col("market_date") == F.lit(day))
              .groupBy("ticker").agg(F.max_by("price", order).alias("price")))
-    return (known.join(bounded_broadcast(quote), "ticker", "left")
+    return (known.join(bounded_broadcast(quote, basis=prices), "ticker", "left")
             .select("member_id", "ticker", r2(F.col("net_qty")).alias("holding"),
                     F.col("price").cast("double").alias("price"),
                     r2(position_value(F.col("net_qty"), F.col("price"))).alias("value")))
@@ -149,7 +150,7 @@ def year_end_holdings(trades: DataFrame, members: DataFrame, prices: DataFrame,
                .groupBy("member_id", "ticker", "year").agg(F.sum("net_qty").alias("holding")))
     known = carried.join(members.select("member_id"), "member_id", "left_semi")
     closes = bounded_broadcast(one_year_end_price(year_end_prices(prices))
-                               .withColumnRenamed("market_year", "year"))
+                               .withColumnRenamed("market_year", "year"), basis=prices)
     return (known.where(F.col("year").isin(years)).join(closes, ["ticker", "year"])
             .select("member_id", "ticker", F.col("year").cast("int").alias("year"),
                     F.col("holding").cast("double").alias("holding"),

@@ -46,7 +46,7 @@ def _price_days(prices: DataFrame) -> DataFrame:
 
 def trade_price_coverage(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Per traded ticker: trades without a same-day price, against the price range."""
-    days = bounded_broadcast(_price_days(prices))
+    days = bounded_broadcast(_price_days(prices), basis=prices)
     per_ticker = (trades.join(days, ["ticker", "txn_date"], "left")
                   .groupBy("ticker")
                   .agg(F.count("*").alias("trade_rows"),
@@ -55,7 +55,7 @@ def trade_price_coverage(trades: DataFrame, prices: DataFrame) -> DataFrame:
                        F.max("txn_date").alias("last_txn_date")))
     ranges = prices.groupBy("ticker").agg(F.min("market_date").alias("price_first_date"),
                                           F.max("market_date").alias("price_last_date"))
-    return per_ticker.join(bounded_broadcast(ranges), "ticker", "left")
+    return per_ticker.join(bounded_broadcast(ranges, basis=prices), "ticker", "left")
 
 
 QUARANTINE_CODES = ["bad_fee", "bad_quantity", "bad_side", "null_id", "null_time",
@@ -70,7 +70,7 @@ def quarantine_checks(trades: DataFrame, members: DataFrame, prices: DataFrame)
     price days.
     """
     known = members.select("member_id").distinct().withColumn("known", F.lit(True))
-    days = bounded_broadcast(_price_days(prices))
+    days = bounded_broadcast(_price_days(prices), basis=prices)
     rows = (trades.join(known, "member_id", "left")
             .join(days, ["ticker", "txn_date"], "left"))
     fee = F.col("percentage_fee")

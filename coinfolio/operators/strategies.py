@@ -18,6 +18,7 @@ from zero, from those sums.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ def priced_trades(trades: DataFrame, members: DataFrame, prices: DataFrame) -> D
     give repeated rows.
     """
     day_prices = bounded_broadcast(
-        prices.select("ticker", F.col("market_date").alias("txn_date"), "price"))
+        prices.select("ticker", F.col("market_date").alias("txn_date"), "price"), basis=prices)
     return (attach_members(trades, members)
             .join(day_prices, ["ticker", "txn_date"])
             .select("first_name", "txn_date", "ticker", "txn_type", "quantity",
@@ -79,46 +80,64 @@ def priced_trades(trades: DataFrame, members: DataFrame, prices: DataFrame) -> D
 # Side totals, the additive core of every scorecard
 # --------------------------------------------------------------------------
 
-def _side_aggs(n: Column, q: Column, value: Column, fee: Column) -> list[Column]:
-    aggs = [F.sum(n).alias("priced_rows")]
-    for label, side in _SIDES.items():
-        hit = is_side("txn_type", side)
-        aggs += [
-            F.sum(F.when(hit, n).otherwise(0)).alias(f"{label}_rows"),
-            F.sum(F.when(hit, q)).alias(f"{label}_qty"),
-            F.sum(F.when(hit, value)).alias(f"{label}_value"),
-            F.sum(F.when(hit, fee)).alias(f"{label}_fee"),
-        ]
-    return aggs
-
-
 SIDE_SUM_COLUMNS = ["priced_rows"] + [
     f"{label}_{m}" for label in _SIDES for m in ("rows", "qty", "value", "fee")] + ["net_qty"]
 
 
-def ledger_side_sums(trades: DataFrame, prices: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys`` (columns of ``trades``): exact side totals and the net position.
+def _side_label() -> Column:
+    return (F.when(is_side("txn_type", BUY), F.lit("buy"))
+            .when(is_side("txn_type", SELL), F.lit("sell")).otherwise(F.lit("other")))
+
+
+def pivot_sides(per_side: DataFrame, keys: list[str]) -> DataFrame:
+    """Side totals as columns from at most three rows per key (buy, sell, other)."""
+    aggs = [F.sum("rows").alias("priced_rows")]
+    for label in _SIDES:
+        hit = F.col("side") == label
+        aggs += [F.sum(F.when(hit, F.col("rows")).otherwise(0)).alias(f"{label}_rows")]
+        aggs += [F.max(F.when(hit, F.col(m))).alias(f"{label}_{m}") for m in ("qty", "value", "fee")]
+    net = F.when(F.col("side") == "buy", F.col("once")).otherwise(-F.col("once"))
+    return per_side.groupBy(*keys).agg(*aggs, F.sum(net).alias("net_qty"))
+
+
+def ledger_side_rows(trades: DataFrame, prices: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys`` and side (buy, sell, other): exact totals over priced pairs.
 
     Side totals cover every (trade, same-day price row) pair, as an inner join
-    to the price table would; ``net_qty`` covers every trade once, priced or
-    not.  One scan: trades left-join a broadcast of per-day price totals.
+    to the price table would; ``once`` adds each trade's quantity once, priced
+    or not.  One scan: trades left-join a broadcast of per-day price totals,
+    and five plain sums per row are taken; ``pivot_sides`` turns the (at most
+    three) side rows of a key into columns.
     """
     days = bounded_broadcast(
-        day_price_totals(prices).withColumnRenamed("market_date", "txn_date"))
+        day_price_totals(prices).withColumnRenamed("market_date", "txn_date"), basis=prices)
     rows = trades.join(days, ["ticker", "txn_date"], "left")
-    n = F.coalesce(F.col("day_rows"), F.lit(0))
-    q = repeat(F.col("quantity"), F.col("day_rows"))
-    aggs = _side_aggs(n, q, trade_value(F.col("quantity"), F.col("day_price")),
-                      trade_fee(F.col("quantity"), F.col("day_price"), F.col("percentage_fee")))
-    return rows.groupBy(*keys).agg(*aggs, F.sum(signed_qty()).alias("net_qty"))
+    q = F.col("quantity").cast(QTY)
+    value = trade_value(q, F.col("day_price"))
+    return rows.groupBy(*keys, _side_label().alias("side")).agg(
+        F.sum(F.coalesce(F.col("day_rows"), F.lit(0))).alias("rows"),
+        F.sum(F.when(F.col("day_rows") == 1, q).otherwise(repeat(q, F.col("day_rows"))))
+        .alias("qty"),
+        F.sum(value).alias("value"),
+        F.sum(value * F.col("percentage_fee").cast("decimal(5,2)") * F.lit(Decimal("0.01")))
+        .alias("fee"),
+        F.sum(q).alias("once"))
+
+
+def ledger_side_sums(trades: DataFrame, prices: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: side totals over priced pairs as columns, and the net position."""
+    return pivot_sides(ledger_side_rows(trades, prices, keys), keys)
 
 
 def priced_side_sums(priced: DataFrame, keys: list[str]) -> DataFrame:
     """Side totals and net position over already priced rows (one pair per row)."""
     q = F.col("quantity").cast(QTY)
-    aggs = _side_aggs(F.lit(1), q, trade_value(q, F.col("price")),
-                      trade_fee(q, F.col("price"), F.col("percentage_fee")))
-    return priced.groupBy(*keys).agg(*aggs, F.sum(signed_qty()).alias("net_qty"))
+    value = trade_value(q, F.col("price"))
+    per_side = priced.groupBy(*keys, _side_label().alias("side")).agg(
+        F.count("*").alias("rows"), F.sum(q).alias("qty"), F.sum(value).alias("value"),
+        F.sum(trade_fee(q, F.col("price"), F.col("percentage_fee"))).alias("fee"),
+        F.sum(q).alias("once"))
+    return pivot_sides(per_side, keys)
 
 
 def regroup_side_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
@@ -142,15 +161,17 @@ def _side_total(x: Column, label: str) -> Column:
         F.coalesce(rounded, F.lit(0)))
 
 
-def scorecard_metrics(sums: DataFrame, end_price: DataFrame, keys: list[str]) -> DataFrame:
+def scorecard_metrics(sums: DataFrame, end_price: DataFrame, keys: list[str],
+                      prices: DataFrame | None = None) -> DataFrame:
     """The sixteen scorecard measures per ``keys`` from side sums.
 
     ``end_price`` has ``ticker, price, price_rows`` (one row per ticker); the
     net position counts once per identical end-day price row.  Groups need a
-    priced pair and an end-day price.
+    priced pair and an end-day price.  ``prices``, when given, is the table
+    ``end_price`` was taken from and bounds its size.
     """
     joined = (sums.where(F.col("priced_rows") > 0)
-              .join(bounded_broadcast(end_price), "ticker"))
+              .join(bounded_broadcast(end_price, basis=prices), "ticker"))
     held = repeat(F.col("net_qty"), F.col("price_rows"))
     staged = joined.select(
         *keys,
@@ -198,12 +219,12 @@ def all_member_scorecards(trades: DataFrame, members: DataFrame, prices: DataFra
     people = members.select("member_id", "first_name", "region")
     if by == "member_id":
         sums = per_member.join(people.select("member_id"), "member_id")
-        cards = scorecard_metrics(sums, end_price, ["member_id", "ticker"])
+        cards = scorecard_metrics(sums, end_price, ["member_id", "ticker"], prices)
         return cards.join(people, "member_id").select(
             "member_id", "first_name", "region", "ticker", *SCORECARD_METRICS)
     named = per_member.join(people.select("member_id", "first_name"), "member_id")
     sums = regroup_side_sums(named, ["first_name", "ticker"])
-    cards = scorecard_metrics(sums, end_price, ["first_name", "ticker"])
+    cards = scorecard_metrics(sums, end_price, ["first_name", "ticker"], prices)
     return (cards.join(people.select("first_name", "region"), "first_name")
             .select("first_name", "region", "ticker", *SCORECARD_METRICS))
 
@@ -216,7 +237,8 @@ def trader_scorecard(priced: DataFrame, prices: DataFrame,
     without a price changes neither side totals nor holdings.
     """
     sums = priced_side_sums(priced, ["first_name", "ticker"])
-    return scorecard_metrics(sums, snapshot_one_price(prices, end_day), ["first_name", "ticker"])
+    return scorecard_metrics(sums, snapshot_one_price(prices, end_day), ["first_name", "ticker"],
+                             prices)
 
 
 def side_summary(priced: DataFrame, keys: list[str]) -> DataFrame:
@@ -240,7 +262,7 @@ def final_value(priced: DataFrame, prices: DataFrame, end_day: dt.date | str = E
     end = (prices.where(F.col("market_date") == F.lit(as_date(end_day)))
            .groupBy("ticker", "price").agg(F.count("*").alias("price_rows")))
     held = repeat(F.col("net_qty"), F.col("price_rows"))
-    return (per_ticker.join(bounded_broadcast(end), "ticker")
+    return (per_ticker.join(bounded_broadcast(end, basis=prices), "ticker")
             .select("ticker", F.round(held, 2).cast("double").alias("final_holdings"),
                     F.round(position_value(held, F.col("price")), 2).cast("double")
                     .alias("final_portfolio_value")))
@@ -274,8 +296,8 @@ def hold_strategy(trades: DataFrame, prices: DataFrame, key: str,
         {"price_sum": "start_price", "price_rows": "start_rows"})
     end = snapshot_counts(prices, end_day).withColumnsRenamed(
         {"price_sum": "end_price", "price_rows": "end_rows"})
-    priced = (trades.join(bounded_broadcast(start), "ticker")
-              .join(bounded_broadcast(end), "ticker"))
+    priced = (trades.join(bounded_broadcast(start, basis=prices), "ticker")
+              .join(bounded_broadcast(end, basis=prices), "ticker"))
     kept = earliest_trades(priced, key)
     q = F.col("quantity")
     initial = repeat(trade_value(q, F.col("start_price")), F.col("end_rows"), scale=10)
@@ -300,10 +322,11 @@ def bull_strategy(trades: DataFrame, prices: DataFrame, key: str,
     price row of its ticker.  The fee deliberately leaves out quantity.
     """
     buys = trades.where(is_side("txn_type", BUY))
-    days = bounded_broadcast(day_price_totals(prices).withColumnRenamed("market_date", "txn_date"))
+    days = bounded_broadcast(day_price_totals(prices).withColumnRenamed("market_date", "txn_date"),
+                             basis=prices)
     end = snapshot_counts(prices, end_day).withColumnsRenamed(
         {"price_sum": "end_price", "price_rows": "end_rows"})
-    rows = buys.join(days, ["ticker", "txn_date"]).join(bounded_broadcast(end), "ticker")
+    rows = buys.join(days, ["ticker", "txn_date"]).join(bounded_broadcast(end, basis=prices), "ticker")
     q = F.col("quantity")
     pairs = F.col("day_rows") * F.col("end_rows")
     invest = repeat(trade_value(q, F.col("day_price")), F.col("end_rows"), scale=10)

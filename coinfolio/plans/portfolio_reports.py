@@ -84,7 +84,8 @@ def _region_net(spark: SparkSession, data_dir: str, tickers: list[str] | None):
 def region_value_latest(spark: SparkSession, data_dir: str, ticker: str = ETH) -> DataFrame:
     """Net ``ticker`` quantity per member region and its value at the latest price."""
     net, led = _region_net(spark, data_dir, [ticker])
-    latest = bounded_broadcast(M.latest_prices(led.prices.where(F.col("ticker") == ticker)))
+    latest = bounded_broadcast(M.latest_prices(led.prices.where(F.col("ticker") == ticker)),
+                               basis=led.prices)
     return (net.join(latest, "ticker")
             .select("region", r2(F.col("net_qty")).alias("eth_qty"),
                     r2(position_value(F.col("net_qty"), F.col("price"))).alias("eth_value"))
@@ -110,7 +111,8 @@ def region_avg_value_latest(spark: SparkSession, data_dir: str, ticker: str = ET
     the null region is dropped.
     """
     net, led = _region_net(spark, data_dir, [ticker])
-    latest = bounded_broadcast(M.latest_prices(led.prices.where(F.col("ticker") == ticker)))
+    latest = bounded_broadcast(M.latest_prices(led.prices.where(F.col("ticker") == ticker)),
+                               basis=led.prices)
     valued = net.join(latest, "ticker").select(
         "region", F.round(position_value(F.col("net_qty"), F.col("price")), 2).alias("v"))
     heads = led.members.where(F.col("region").isNotNull()).groupBy("region").agg(
@@ -138,7 +140,7 @@ FROM v JOIN c ON v.region = c.region"""
 def region_ticker_value_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and ticker: net quantity and its value at the ticker's latest price."""
     net, led = _region_net(spark, data_dir, None)
-    latest = bounded_broadcast(M.latest_prices(led.prices))
+    latest = bounded_broadcast(M.latest_prices(led.prices), basis=led.prices)
     return net.join(latest, "ticker").select(
         "region", "ticker", r2(F.col("net_qty")).alias("net_qty"), "latest_date",
         r2(position_value(F.col("net_qty"), F.col("price"))).alias("value"))

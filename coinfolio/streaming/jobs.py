@@ -21,7 +21,8 @@ from ..operators.quality import TRADE_COLUMNS
 from ..operators.strategies import (
     END_DAY,
     SCORECARD_METRICS,
-    ledger_side_sums,
+    ledger_side_rows,
+    pivot_sides,
     regroup_side_sums,
     scorecard_metrics,
 )
@@ -169,23 +170,25 @@ def start_scorecard_refresh(trades: DataFrame, members: DataFrame, prices: DataF
     """Republish the all-member scorecard after every batch of arrivals.
 
     Arriving trades meet a broadcast of per-day price totals (a stream-static
-    join) and feed a stateful aggregation of exact side sums per member and
-    ticker.  Each batch receives the complete sums (complete mode) and
-    replaces the published scorecard, which then equals the batch scorecard
-    over all trades arrived so far.
+    join) and feed a stateful aggregation of exact sums per member, ticker and
+    side.  Each batch receives the complete sums (complete mode), turns the
+    sides into columns and replaces the published scorecard, which then equals
+    the batch scorecard over all trades arrived so far.
     """
-    sums = ledger_side_sums(trades, prices, POSITION_KEYS)
+    per_side = ledger_side_rows(trades, prices, POSITION_KEYS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         people = members.select("member_id", "first_name", "region")
-        named = batch.join(people.select("member_id", "first_name"), "member_id")
+        sums = pivot_sides(batch, POSITION_KEYS)
+        named = sums.join(people.select("member_id", "first_name"), "member_id")
         cards = scorecard_metrics(regroup_side_sums(named, ["first_name", "ticker"]),
-                                  snapshot_one_price(prices, end_day), ["first_name", "ticker"])
+                                  snapshot_one_price(prices, end_day), ["first_name", "ticker"],
+                                  prices)
         out = (cards.join(people.select("first_name", "region"), "first_name")
                .select("first_name", "region", "ticker", *SCORECARD_METRICS))
         write_table(out, table_dir)
 
-    return (sums.writeStream.outputMode("complete")
+    return (per_side.writeStream.outputMode("complete")
             .option("checkpointLocation", checkpoint_dir)
             .foreachBatch(publish)
             .start())
