@@ -136,6 +136,7 @@ MEMBER_ID_SCORECARDS_SQL = _scorecard_sql("member_id")
 # --------------------------------------------------------------------------
 
 def priced_trades_for(spark: SparkSession, data_dir: str, name: str = TRADER_NAME) -> DataFrame:
+    """Trades of members named ``name`` at every same-day price row."""
     led = load_ledger(spark, data_dir)
     return S.priced_trades(led.trades, S.members_named(led.members, name), led.prices)
 
