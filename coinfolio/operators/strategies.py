@@ -8,8 +8,9 @@ all trades):
   in one stage and raw trades are never shuffled;
 * aggregates are taken per ``member_id`` first and joined to ``members`` only
   afterwards, so the member join shuffles one row per member and ticker;
-* "earliest trade" is found by aggregation and a join back, not by a window
-  partitioned by member, which would put a hot account in a single task.
+* "earliest trade" is found by two aggregations (per execution time, then
+  ``min_by`` per member and ticker), not by a window partitioned by member,
+  which would put a hot account in a single task.
 
 Sums are exact decimals; every published figure is rounded once, half away
 from zero, from those sums.
@@ -272,25 +273,20 @@ def final_value(priced: DataFrame, prices: DataFrame, end_day: dt.date | str = E
 # Buy-and-hold and buy-only strategies
 # --------------------------------------------------------------------------
 
-def earliest_trades(trades: DataFrame, key: str) -> DataFrame:
-    """Trades at the earliest ``txn_time`` per ``key`` and ticker, ties kept.
-
-    A null time ranks after all others, so a group whose times are all null
-    keeps all its rows.  Found with an aggregate and a join back rather than a
-    rank window, so a very active key is not funnelled through one task.
-    """
-    first = trades.groupBy(key, "ticker").agg(F.min("txn_time").alias("first_time"))
-    return (trades.join(first, [key, "ticker"])
-            .where(F.col("txn_time").eqNullSafe(F.col("first_time")))
-            .drop("first_time"))
-
-
 def hold_strategy(trades: DataFrame, prices: DataFrame, key: str,
                   start_day: dt.date | str = START_DAY, end_day: dt.date | str = END_DAY) -> DataFrame:
     """Return of keeping each ``key``'s first trade per ticker from start to end.
 
-    Trades are valued at every start-day and every end-day price row of their
-    ticker; tickers lacking either day drop out.  Fees use the start price.
+    The kept trades of a ``key`` and ticker are those at its earliest
+    ``txn_time`` (all of them when tied, whatever their side; a null time
+    ranks last).  They are valued at every start-day and every end-day price
+    row of their ticker; tickers lacking either day drop out.  Fees use the
+    start price.
+
+    No window and no join back: values are summed per key, ticker and
+    execution time (nearly unique, so no task is hot), then ``min_by`` keeps
+    the earliest time's sums per key and ticker.  Both aggregations combine
+    map-side, so a very active key costs no more than any other.
     """
     start = snapshot_counts(prices, start_day).withColumnsRenamed(
         {"price_sum": "start_price", "price_rows": "start_rows"})
@@ -298,14 +294,18 @@ def hold_strategy(trades: DataFrame, prices: DataFrame, key: str,
         {"price_sum": "end_price", "price_rows": "end_rows"})
     priced = (trades.join(bounded_broadcast(start, basis=prices), "ticker")
               .join(bounded_broadcast(end, basis=prices), "ticker"))
-    kept = earliest_trades(priced, key)
     q = F.col("quantity")
     initial = repeat(trade_value(q, F.col("start_price")), F.col("end_rows"), scale=10)
     fee = repeat(trade_fee(q, F.col("start_price"), F.col("percentage_fee")),
                  F.col("end_rows"), scale=14)
     final = repeat(trade_value(q, F.col("end_price")), F.col("start_rows"), scale=10)
-    sums = kept.groupBy(key).agg(F.sum(initial).alias("i"), F.sum(fee).alias("f"),
-                                 F.sum(final).alias("v"))
+    per_time = priced.groupBy(key, "ticker", "txn_time").agg(
+        F.sum(initial).alias("i"), F.sum(fee).alias("f"), F.sum(final).alias("v"))
+    earliest = F.struct(F.col("txn_time").isNull(), F.col("txn_time"))
+    first = per_time.groupBy(key, "ticker").agg(
+        F.min_by(F.struct("i", "f", "v"), earliest).alias("first"))
+    sums = first.groupBy(key).agg(F.sum("first.i").alias("i"), F.sum("first.f").alias("f"),
+                                  F.sum("first.v").alias("v"))
     return sums.select(
         key,
         F.round("i", 2).cast("double").alias("initial_value"),

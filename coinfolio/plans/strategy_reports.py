@@ -310,10 +310,14 @@ HOLD_STRATEGY_SQL = _hold_sql("first_name", f"AND m.first_name = '{HOLD_NAME}'")
 
 
 def all_member_hold_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buy-and-hold return of every member id."""
+    """Buy-and-hold return of every member id.
+
+    Returns are computed per member id first and then kept for known members,
+    so the member check joins one row per member rather than every trade.
+    """
     led = load_ledger(spark, data_dir)
-    known = led.trades.join(led.members.select("member_id"), "member_id", "left_semi")
-    return S.hold_strategy(known, led.prices, "member_id", S.START_DAY, S.END_DAY)
+    per_member = S.hold_strategy(led.trades, led.prices, "member_id", S.START_DAY, S.END_DAY)
+    return per_member.join(led.members.select("member_id"), "member_id", "left_semi")
 
 
 ALL_MEMBER_HOLD_STRATEGY_SQL = _hold_sql("member_id", "")
@@ -349,10 +353,10 @@ BULL_STRATEGY_SQL = _bull_sql("first_name", f"AND m.first_name = '{BULL_NAME}'")
 
 
 def all_member_bull_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buy-only return of every member id and ticker."""
+    """Buy-only return of every member id and ticker, for known members."""
     led = load_ledger(spark, data_dir)
-    known = led.trades.join(led.members.select("member_id"), "member_id", "left_semi")
-    return S.bull_strategy(known, led.prices, "member_id", S.END_DAY)
+    per_member = S.bull_strategy(led.trades, led.prices, "member_id", S.END_DAY)
+    return per_member.join(led.members.select("member_id"), "member_id", "left_semi")
 
 
 ALL_MEMBER_BULL_STRATEGY_SQL = _bull_sql("member_id", "")
