@@ -283,33 +283,39 @@ def hold_strategy(trades: DataFrame, prices: DataFrame, key: str,
     row of their ticker; tickers lacking either day drop out.  Fees use the
     start price.
 
-    No window and no join back: values are summed per key, ticker and
-    execution time (nearly unique, so no task is hot), then ``min_by`` keeps
-    the earliest time's sums per key and ticker.  Both aggregations combine
-    map-side, so a very active key costs no more than any other.
+    No window and no join back to the ledger: quantities (and quantity x fee)
+    are summed per key, ticker and execution time -- nearly unique, so no task
+    is hot -- then ``min_by`` keeps the earliest time's sums per key and
+    ticker.  Prices are constants per ticker, so they multiply in afterwards on
+    one row per key and ticker.
     """
     start = snapshot_counts(prices, start_day).withColumnsRenamed(
         {"price_sum": "start_price", "price_rows": "start_rows"})
     end = snapshot_counts(prices, end_day).withColumnsRenamed(
         {"price_sum": "end_price", "price_rows": "end_rows"})
-    priced = (trades.join(bounded_broadcast(start, basis=prices), "ticker")
-              .join(bounded_broadcast(end, basis=prices), "ticker"))
-    q = F.col("quantity")
-    initial = repeat(trade_value(q, F.col("start_price")), F.col("end_rows"), scale=10)
-    fee = repeat(trade_fee(q, F.col("start_price"), F.col("percentage_fee")),
-                 F.col("end_rows"), scale=14)
-    final = repeat(trade_value(q, F.col("end_price")), F.col("start_rows"), scale=10)
-    per_time = priced.groupBy(key, "ticker", "txn_time").agg(
-        F.sum(initial).alias("i"), F.sum(fee).alias("f"), F.sum(final).alias("v"))
+    both = bounded_broadcast(start.join(end, "ticker"), basis=prices)
+    q = F.col("quantity").cast(QTY)
+    eligible = trades.join(both.select("ticker"), "ticker", "left_semi")
+    per_time = eligible.groupBy(key, "ticker", "txn_time").agg(
+        F.sum(q).alias("q"), F.sum(q * F.col("percentage_fee").cast("decimal(5,2)")).alias("qf"))
     earliest = F.struct(F.col("txn_time").isNull(), F.col("txn_time"))
-    first = per_time.groupBy(key, "ticker").agg(
-        F.min_by(F.struct("i", "f", "v"), earliest).alias("first"))
-    sums = first.groupBy(key).agg(F.sum("first.i").alias("i"), F.sum("first.f").alias("f"),
-                                  F.sum("first.v").alias("v"))
+    first = per_time.groupBy(key, "ticker").agg(F.min_by(F.struct("q", "qf"), earliest).alias("k"))
+    valued = first.join(both, "ticker").select(
+        key,
+        repeat(position_value(F.col("k.q"), F.col("start_price")), F.col("end_rows"), scale=10)
+        .alias("initial"),
+        # quantity x fee% x price, i.e. 100 x the fee, kept whole and exact
+        repeat(F.col("k.qf").cast("decimal(22,10)") * F.col("start_price").cast("decimal(13,2)"),
+               F.col("end_rows"), scale=12).alias("fee100"),
+        repeat(position_value(F.col("k.q"), F.col("end_price")), F.col("start_rows"), scale=10)
+        .alias("final"))
+    sums = valued.groupBy(key).agg(F.sum("initial").alias("i"), F.sum("fee100").alias("f100"),
+                                   F.sum("final").alias("v"))
+    fee = F.round("f100", 0).cast("decimal(36,0)") * F.lit(Decimal("0.01"))
     return sums.select(
         key,
         F.round("i", 2).cast("double").alias("initial_value"),
-        F.round("f", 2).cast("double").alias("fee"),
+        fee.cast("double").alias("fee"),
         F.round("v", 2).cast("double").alias("final_value"),
         ratio2(F.col("v"), F.col("i")).alias("profitability"))
 
