@@ -6,6 +6,8 @@ shuffle), with conditional sums instead of ``pivot`` so one pass suffices.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,3 +88,26 @@ def peak_months(trades: DataFrame, by: list[str], where: Column | None = None,
     keep = F.when(has_null, F.col("q").isNull()).otherwise(F.col("q") == top)
     return (monthly.withColumn("_keep", keep).where("_keep")
             .select(*by, "txn_month", F.col("q").cast("double").alias(qty_name)))
+
+
+def activity_streaks(trades: DataFrame) -> DataFrame:
+    """Per member: active days and the longest run of consecutive trading days.
+
+    Gaps and islands over distinct (member, day) pairs: a day minus its rank
+    among the member's days is constant within a run.  The window holds one
+    row per active day of one member, bounded by the calendar however many
+    trades the member makes.  Ties on length keep the earliest run.
+    """
+    days = trades.select("member_id", "txn_date").where(F.col("txn_date").isNotNull()).distinct()
+    w = Window.partitionBy("member_id").orderBy("txn_date")
+    islands = days.withColumn("island", F.date_sub("txn_date", F.row_number().over(w)))
+    runs = islands.groupBy("member_id", "island").agg(
+        F.count("*").alias("length"), F.min("txn_date").alias("start"),
+        F.max("txn_date").alias("end"))
+    order = F.struct(F.col("length"),
+                     (-F.datediff("start", F.lit(dt.date(1970, 1, 1)))).alias("early"))
+    best = F.max_by(F.struct("length", "start", "end"), order)
+    return (runs.groupBy("member_id")
+            .agg(F.sum("length").alias("active_days"), best.alias("b"))
+            .select("member_id", "active_days", F.col("b.length").alias("longest_streak"),
+                    F.col("b.start").alias("streak_start"), F.col("b.end").alias("streak_end")))

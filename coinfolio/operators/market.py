@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ledger import as_date, in_year, on_day
@@ -188,3 +188,39 @@ __all__ = [
     "price_profile", "price_snapshot", "r2", "repeated_price_days", "snapshot_counts",
     "snapshot_one_price", "year_end_prices",
 ]
+
+
+def daily_close(prices: DataFrame) -> DataFrame:
+    """One close per ticker and day: the highest non-null price of the day's rows."""
+    return (prices.where(F.col("price").isNotNull() & F.col("market_date").isNotNull())
+            .groupBy("ticker", "market_date").agg(F.max("price").alias("close")))
+
+
+def max_drawdown(prices: DataFrame) -> DataFrame:
+    """Per ticker, the largest fall from a running peak close to a later close.
+
+    The trough is the earliest day with the deepest fall; the peak is the
+    earliest day at or before it holding the running peak.  The window runs
+    over one row per ticker and day, a series bounded by the calendar.
+    """
+    closes = daily_close(prices)
+    upto = (Window.partitionBy("ticker").orderBy("market_date")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    day_number = F.datediff(F.col("market_date"), F.lit(dt.date(1970, 1, 1)))
+    # highest close so far; among equal closes the earliest day (largest -day)
+    peak = F.max(F.struct(F.col("close").alias("price"), (-day_number).alias("neg_day")))
+    staged = closes.select("ticker", "market_date", "close", peak.over(upto).alias("p"))
+    staged = staged.select(
+        "ticker", "market_date", "close", F.col("p.price").alias("peak"),
+        F.date_add(F.lit(dt.date(1970, 1, 1)), -F.col("p.neg_day")).alias("peak_date"),
+        F.try_divide(F.col("close"), F.col("p.price")).alias("ratio"))
+    order = F.struct((-F.col("ratio")).alias("fall"),
+                     (-F.datediff("market_date", F.lit(dt.date(1970, 1, 1)))).alias("early"))
+    worst = F.max_by(F.struct("market_date", "close", "peak", "peak_date"), order)
+    return (staged.groupBy("ticker").agg(worst.alias("w"))
+            .select("ticker", F.col("w.peak_date").alias("peak_date"),
+                    F.col("w.peak").cast("double").alias("peak_price"),
+                    F.col("w.market_date").alias("trough_date"),
+                    F.col("w.close").cast("double").alias("trough_price"),
+                    ratio2(F.col("w.peak") - F.col("w.close"), F.col("w.peak"), factor=100)
+                    .alias("max_drawdown_pct")))

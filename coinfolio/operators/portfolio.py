@@ -156,3 +156,47 @@ def year_end_holdings(trades: DataFrame, members: DataFrame, prices: DataFrame,
                     F.col("holding").cast("double").alias("holding"),
                     F.col("price").cast("double").alias("year_end_price"),
                     r2(position_value(F.col("holding"), F.col("price"))).alias("value")))
+
+
+def month_end_prices(prices: DataFrame) -> DataFrame:
+    """Per ticker and month: the last market day of the month and its highest price."""
+    last = F.max(F.struct(F.col("market_date"), F.col("price")))
+    return (prices.where(F.col("market_date").isNotNull())
+            .groupBy("ticker", F.trunc("market_date", "month").alias("month"))
+            .agg(last.alias("l"))
+            .select("ticker", "month", F.col("l.market_date").alias("price_date"),
+                    F.col("l.price").alias("price")))
+
+
+def monthly_holdings(trades: DataFrame, members: DataFrame, prices: DataFrame) -> DataFrame:
+    """Holding per known member, ticker and month end, carried through quiet months.
+
+    Months run from the member's first trade month in the ticker to the
+    ticker's last month with a price; a month without any price row has no
+    row.  Monthly net flows get a running total (a window over one member's
+    and ticker's months, never over raw trades), and each total is carried
+    forward to the month before the next flow with a bounded ``explode``.
+    """
+    flows = (net_positions(trades.withColumn("month", F.trunc("txn_date", "month")),
+                           ["member_id", "ticker", "month"])
+             .join(members.select("member_id"), "member_id", "left_semi"))
+    closes = month_end_prices(prices)
+    last_month = closes.groupBy("ticker").agg(F.max("month").alias("last_month"))
+    w = Window.partitionBy("member_id", "ticker").orderBy("month")
+    running = flows.select(
+        "member_id", "ticker", "month",
+        F.sum("net_qty").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("holding"),
+        F.lead("month").over(w).alias("next_month"))
+    spans = running.join(bounded_broadcast(last_month, basis=prices), "ticker")
+    until = F.least(F.coalesce(F.add_months("next_month", -1), F.col("last_month")),
+                    F.col("last_month"))
+    carried = (spans.where(F.col("month") <= F.col("last_month"))
+               .select("member_id", "ticker", "holding",
+                       F.explode(F.sequence("month", until, F.expr("INTERVAL 1 MONTH")))
+                       .alias("month")))
+    return (carried.join(bounded_broadcast(closes, basis=prices), ["ticker", "month"])
+            .select("member_id", "ticker", "month", "price_date",
+                    F.col("holding").cast("double").alias("holding"),
+                    F.col("price").cast("double").alias("month_end_price"),
+                    r2(position_value(F.col("holding"), F.col("price"))).alias("value")))

@@ -344,3 +344,41 @@ SELECT h.member_id, h.ticker, h.year::INTEGER AS year, {dbl('h.q', 8)} AS holdin
        e.price::DOUBLE AS year_end_price, {sql_r2(f'h.q * {price("e.price")}', 10)} AS value
 FROM h JOIN e ON h.ticker = e.ticker AND h.year = e.market_year"""
 
+
+
+def monthly_holdings_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known member's holding of each ticker at each month end, valued then.
+
+    Months run from the member's first trade month in the ticker through the
+    ticker's last month with a price, carried through quiet months; the value
+    uses the price of the month's last market day.
+    """
+    led = load_ledger(spark, data_dir)
+    return PF.monthly_holdings(led.trades, led.members, led.prices)
+
+
+MONTHLY_HOLDINGS_VALUE_SQL = f"""
+WITH flows AS (
+    SELECT member_id, ticker, date_trunc('month', txn_date)::DATE AS month, sum({signed_qty()}) AS q
+    FROM trades WHERE member_id IN (SELECT member_id FROM members) GROUP BY ALL),
+closes AS (
+    SELECT ticker, date_trunc('month', market_date)::DATE AS month, max(market_date) AS price_date
+    FROM prices WHERE market_date IS NOT NULL GROUP BY ALL),
+cp AS (
+    SELECT c.ticker, c.month, c.price_date, max(p.price) AS price
+    FROM closes c JOIN prices p ON p.ticker = c.ticker AND p.market_date = c.price_date
+    GROUP BY ALL),
+lastm AS (SELECT ticker, max(month) AS last_month FROM closes GROUP BY ticker),
+firsts AS (SELECT member_id, ticker, min(month) AS first_month FROM flows GROUP BY ALL),
+grid AS (
+    SELECT f.member_id, f.ticker,
+           unnest(generate_series(f.first_month, l.last_month, INTERVAL 1 MONTH))::DATE AS month
+    FROM firsts f JOIN lastm l ON f.ticker = l.ticker),
+h AS (
+    SELECT g.member_id, g.ticker, g.month, sum(fl.q) AS q
+    FROM grid g JOIN flows fl
+      ON fl.member_id = g.member_id AND fl.ticker = g.ticker AND fl.month <= g.month
+    GROUP BY ALL)
+SELECT h.member_id, h.ticker, h.month, cp.price_date, {dbl('h.q', 8)} AS holding,
+       cp.price::DOUBLE AS month_end_price, {sql_r2(f'h.q * {price("cp.price")}', 10)} AS value
+FROM h JOIN cp ON h.ticker = cp.ticker AND h.month = cp.month"""

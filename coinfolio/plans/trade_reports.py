@@ -305,3 +305,22 @@ def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_heavy_traders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members with at least 1% of a ticker's trade rows, with their share."""
     return X.heavy_traders(read_trades(spark, data_dir))
+
+
+def member_activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member id: days with a trade and the longest run of consecutive such days."""
+    return A.activity_streaks(read_trades(spark, data_dir))
+
+
+MEMBER_ACTIVITY_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT member_id, txn_date FROM trades WHERE txn_date IS NOT NULL),
+i AS (SELECT member_id, txn_date,
+             txn_date - (row_number() OVER (PARTITION BY member_id ORDER BY txn_date))::INTEGER AS island
+      FROM d),
+r AS (SELECT member_id, island, count(*) AS length, min(txn_date) AS s, max(txn_date) AS e
+      FROM i GROUP BY ALL),
+b AS (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY length DESC, s) AS rn,
+             sum(length) OVER (PARTITION BY member_id) AS active_days FROM r)
+SELECT member_id, active_days::BIGINT AS active_days, length AS longest_streak,
+       s AS streak_start, e AS streak_end
+FROM b WHERE rn = 1"""

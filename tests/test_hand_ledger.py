@@ -217,3 +217,31 @@ def test_empty_tables(spark, tmp_path_factory):
     assert rows(sr.all_trader_scorecards(spark, folder)) == []
     assert rows(mr.members_per_region(spark, folder)) == []
     assert os.path.isdir(folder)
+
+
+def test_ticker_drawdown(spark, base):
+    import datetime as dt
+    got = {t: v for t, *v in rows(px.ticker_drawdown(spark, base))}
+    assert got["BTC"] == [dt.date(2017, 12, 31), 200.0, dt.date(2018, 12, 31), 150.0, 25.0]
+    assert got["ETH"] == [dt.date(2017, 12, 31), 20.0, dt.date(2018, 12, 31), 15.0, 25.0]
+
+
+def test_monthly_holdings_carry_through_quiet_months(spark, base):
+    import datetime as dt
+    got = {m: (h, v) for mid, t, m, _, h, _, v in rows(pr.monthly_holdings_value(spark, base))
+           if mid == "m1" and t == "BTC"}
+    assert got == {dt.date(2017, 1, 1): (10.0, 1000.0), dt.date(2017, 12, 1): (10.0, 2000.0),
+                   dt.date(2018, 12, 1): (12.0, 1800.0), dt.date(2019, 12, 1): (12.0, 3600.0),
+                   dt.date(2020, 6, 1): (8.0, 3200.0), dt.date(2020, 12, 1): (8.0, 4000.0),
+                   dt.date(2021, 8, 1): (9.0, 9000.0)}
+
+
+def test_activity_streaks(spark, tmp_path_factory):
+    import datetime as dt
+    extra = TRADES + [(11, "m2", "BTC", "2017-01-02", "BUY", "1", "0.50", "10:00"),
+                      (12, "m2", "BTC", "2017-01-03", "BUY", "1", "0.50", "10:00"),
+                      (13, "m2", "ETH", "2017-01-03", "BUY", "1", "0.50", "11:00")]
+    folder = _variant(spark, tmp_path_factory, trades=extra)
+    got = {m: v for m, *v in rows(tr.member_activity_streaks(spark, folder))}
+    assert got["m2"] == [3, 3, dt.date(2017, 1, 1), dt.date(2017, 1, 3)]
+    assert got["m1"] == [5, 1, dt.date(2017, 1, 1), dt.date(2017, 1, 1)]  # five distinct days
