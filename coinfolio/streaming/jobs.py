@@ -8,6 +8,8 @@ so a restart from the checkpoint neither skips nor double-counts a row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +47,13 @@ VOLUME_SCHEMA = T.StructType([
 DEFAULT_LATENESS = "35 days"
 
 
-def _read_if_present(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
+def _read_if_present(spark: SparkSession, schema: T.StructType, path: str,
+                     base: str | None = None) -> DataFrame | None:
+    reader = spark.read.schema(schema)
+    if base is not None:
+        reader = reader.option("basePath", base)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
@@ -87,18 +93,23 @@ def net_positions_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def merge_day_totals(spark: SparkSession, changed: DataFrame, table_dir: str) -> None:
     """Replace the stored totals of the trade days present in ``changed``.
 
-    ``changed`` holds complete totals for its keys.  Only the touched
-    ``txn_date`` partitions are read and rewritten (dynamic partition
-    overwrite); the merged rows are first checkpointed to the shared folder so
-    the rewrite never reads the files it replaces.
+    ``changed`` holds complete totals for its keys (one micro-batch's updates,
+    a few rows per touched day).  Only the touched ``txn_date`` partitions are
+    listed, read and rewritten (dynamic partition overwrite); the merged rows
+    are first checkpointed to the shared folder so the rewrite never reads the
+    files it replaces.
     """
-    changed = changed.select(*[f.name for f in VOLUME_SCHEMA.fields])
-    stored = _read_if_present(spark, VOLUME_SCHEMA, table_dir)
+    changed = cut_lineage(spark, changed.select(*[f.name for f in VOLUME_SCHEMA.fields]))
+    days = sorted(r[0].isoformat() for r in changed.select("txn_date").distinct().collect())
+    if not days:
+        return
+    # Only the touched day folders are listed and read: a brace glob over them,
+    # with the table folder as the partition base.
+    touched = os.path.join(table_dir, "txn_date={" + ",".join(days) + "}")
+    stored = _read_if_present(spark, VOLUME_SCHEMA, touched, base=table_dir)
     merged = changed
     if stored is not None:
-        touched = changed.select("txn_date").distinct()
-        kept = (stored.join(touched, "txn_date", "left_semi")
-                .join(changed.select(*VOLUME_KEYS), VOLUME_KEYS, "left_anti"))
+        kept = stored.join(changed.select(*VOLUME_KEYS), VOLUME_KEYS, "left_anti")
         merged = kept.unionByName(changed)
     merged = cut_lineage(spark, merged.repartition("txn_date"))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
