@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality as Q
-from ..sources.sinks import new_work_dir, write_table
+from ..sources.sinks import drop_session_table, new_work_dir, session_table, write_table
 from ..sources.tables import load_ledger, read_trades
 from ..streaming.merges import holdings_table, upsert_holdings
 from . import portfolio_reports, price_reports, strategy_reports
@@ -34,6 +34,25 @@ def build_year_end_tables(spark: SparkSession, data_dir: str, out_dir: str) -> N
                 os.path.join(out_dir, "cumulative_holdings"))
 
 
+YEAR_END_TABLES = ("year_end_prices", "yearly_net_flows", "cumulative_holdings")
+
+
+def register_year_end_tables(spark: SparkSession, data_dir: str) -> None:
+    """Build the three year-end tables as session tables for ``spark.sql``.
+
+    Rebuilding replaces them; ``drop_year_end_tables`` forgets them.
+    """
+    session_table(spark, price_reports.year_end_prices(spark, data_dir), "year_end_prices")
+    session_table(spark, portfolio_reports.yearly_net_flows(spark, data_dir), "yearly_net_flows")
+    session_table(spark, portfolio_reports.cumulative_holdings(spark, data_dir),
+                  "cumulative_holdings")
+
+
+def drop_year_end_tables(spark: SparkSession) -> None:
+    for name in YEAR_END_TABLES:
+        drop_session_table(spark, name)
+
+
 def write_priced_trades(spark: SparkSession, data_dir: str, out_dir: str,
                         name: str = strategy_reports.TRADER_NAME) -> None:
     """Write one member name's priced trades, the base of its scorecard."""

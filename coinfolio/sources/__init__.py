@@ -1,6 +1,13 @@
 """Readers for the ledger tables and writers for report tables."""
 
-from .sinks import cut_lineage, new_work_dir, shared_dir, write_table
+from .sinks import (
+    cut_lineage,
+    drop_session_table,
+    new_work_dir,
+    session_table,
+    shared_dir,
+    write_table,
+)
 from .tables import (
     MEMBERS_SCHEMA,
     PRICES_SCHEMA,
@@ -19,6 +26,6 @@ from .tables import (
 
 __all__ = [
     "MEMBERS_SCHEMA", "PRICES_SCHEMA", "SCHEMAS", "TRADES_SCHEMA", "Ledger", "SchemaMismatch",
-    "check_schema", "cut_lineage", "load_ledger", "new_work_dir", "read_members", "read_prices",
-    "read_table", "read_trades", "shared_dir", "table_path", "write_table",
+    "check_schema", "cut_lineage", "drop_session_table", "load_ledger", "new_work_dir", "read_members", "read_prices",
+    "read_table", "read_trades", "session_table", "shared_dir", "table_path", "write_table",
 ]

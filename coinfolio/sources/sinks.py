@@ -46,3 +46,20 @@ def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def session_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as a snapshot for the session and name it for ``spark.sql``.
+
+    The rows are checkpointed to the shared folder first, so later readers see
+    the table as it was built even if its inputs change, and a lost executor
+    does not force a rebuild.  Replaces any view of the same name.
+    """
+    snapshot = cut_lineage(spark, df)
+    snapshot.createOrReplaceTempView(name)
+    return snapshot
+
+
+def drop_session_table(spark: SparkSession, name: str) -> bool:
+    """Forget a session table; true if it existed.  Safe to call repeatedly."""
+    return spark.catalog.dropTempView(name)

@@ -245,3 +245,32 @@ def test_activity_streaks(spark, tmp_path_factory):
     got = {m: v for m, *v in rows(tr.member_activity_streaks(spark, folder))}
     assert got["m2"] == [3, 3, dt.date(2017, 1, 1), dt.date(2017, 1, 3)]
     assert got["m1"] == [5, 1, dt.date(2017, 1, 1), dt.date(2017, 1, 1)]  # five distinct days
+
+
+def test_session_tables_are_snapshots(spark, tmp_path_factory):
+    from coinfolio.plans import jobs
+
+    folder = _variant(spark, tmp_path_factory)
+    jobs.register_year_end_tables(spark, folder)
+    got = spark.sql("SELECT sum(adjusted_qty * price) FROM yearly_net_flows "
+                    "WHERE txn_year = 2017").collect()[0][0]
+    assert got == 10 * 200 + 20 * 20 + 10 * 200 + 8 * 20
+    jobs.register_year_end_tables(spark, folder)
+    jobs.drop_year_end_tables(spark)
+    assert not spark.catalog.tableExists("yearly_net_flows")
+    jobs.drop_year_end_tables(spark)
+
+
+def test_jobs_write_tables(spark, tmp_path_factory, base):
+    from coinfolio.plans import jobs
+
+    out = str(tmp_path_factory.mktemp("out"))
+    jobs.build_year_end_tables(spark, base, out)
+    jobs.build_year_end_tables(spark, base, out)  # a rerun replaces the tables
+    assert spark.read.parquet(os.path.join(out, "year_end_prices")).count() == 8
+    jobs.quarantine_trades(spark, base, os.path.join(out, "clean"), os.path.join(out, "held"))
+    held = spark.read.parquet(os.path.join(out, "held")).collect()
+    assert [(r.txn_id, list(r.reasons)) for r in held] == [(7, ["unpriced"])]
+    assert spark.read.parquet(os.path.join(out, "clean")).count() == 9
+    jobs.write_scorecards(spark, base, os.path.join(out, "scorecards"))
+    assert spark.read.parquet(os.path.join(out, "scorecards")).count() == 4  # Ada x2, Ben, Eve
