@@ -16,6 +16,7 @@ from ..functions.joins import bounded_broadcast
 from ..functions.ledger import as_date, signed_qty, through_year
 from ..functions.money import position_value, r2, ratio2
 from .market import one_year_end_price, year_end_prices
+from .ranking import group_rank
 
 
 def net_positions(trades: DataFrame, by: list[str]) -> DataFrame:
@@ -58,11 +59,12 @@ def yearly_flows(trades: DataFrame, members: DataFrame, prices: DataFrame,
 def cumulative_holdings(flows: DataFrame) -> DataFrame:
     """Running sum of ``adjusted_qty`` per name and ticker in year order.
 
-    Region is ignored for the running total; rows tied on year keep an open
-    order.  Partitions hold one name's rows for one ticker -- a few years'
+    Region is ignored for the running total; rows tied on year (several
+    regions or year-end prices) run in region, then price order.  Partitions hold one name's rows for one ticker -- a few years'
     worth -- since flows are already aggregated per name.
     """
-    w = (Window.partitionBy("first_name", "ticker").orderBy("txn_year")
+    w = (Window.partitionBy("first_name", "ticker")
+         .orderBy("txn_year", F.col("region").asc_nulls_first(), F.col("price").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return flows.select("first_name", "region", "txn_year", "ticker",
                         F.col("adjusted_qty").alias("quantity"),
@@ -102,13 +104,11 @@ def rank_matrix(flows: DataFrame, regions: list[str], tickers: list[str],
     rank = 1 + number of rows with a larger flow (a null flow counts as
     largest).  One column per ticker and year, summing a name's ranks there, 0
     when it has none; a name whose flows are all in other tickers or years
-    still gets a row of zeros.  Ranking partitions hold one region's names for
-    one ticker and year of the already aggregated flows.
+    still gets a row of zeros.  Ranks come from ``group_rank``, so a region
+    with very many names is ranked in parallel rather than in one task.
     """
     picked = flows.where(F.col("region").isin(regions))
-    w = Window.partitionBy("region", "txn_year", "ticker").orderBy(
-        F.col("adjusted_qty").desc_nulls_first())
-    ranked = picked.withColumn("rank", F.rank().over(w))
+    ranked = group_rank(picked, ["region", "txn_year", "ticker"], "adjusted_qty")
     cols = []
     for t in tickers:
         for y in years:

@@ -218,12 +218,10 @@ def cumulative_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     price order.
     """
     flows, _ = _flows(spark, data_dir)
-    w = (Window.partitionBy("first_name", "ticker")
-         .orderBy("txn_year", F.col("region").asc_nulls_first(), F.col("price").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return flows.select("first_name", "region", F.col("txn_year").cast("int").alias("txn_year"),
-                        "ticker", F.col("adjusted_qty").cast("double").alias("quantity"),
-                        F.sum("adjusted_qty").over(w).cast("double").alias("cummulative_qty"))
+    out = PF.cumulative_holdings(flows)
+    return out.select("first_name", "region", F.col("txn_year").cast("int").alias("txn_year"),
+                      "ticker", F.col("quantity").cast("double").alias("quantity"),
+                      F.col("cummulative_qty").cast("double").alias("cummulative_qty"))
 
 
 CUMULATIVE_HOLDINGS_SQL = f"""
