@@ -16,9 +16,11 @@ def duplicate_txn_ids(trades: DataFrame) -> DataFrame:
     """Trade ids found in two or more rows, with their count of distinct versions.
 
     Two aggregations: identical rows collapse first (nulls compare equal in a
-    grouping), then versions are counted per id.
+    grouping), then versions are counted per id.  Rows are partitioned by
+    ``txn_id`` once, which serves both, so the ledger is shuffled a single
+    time (ids are nearly unique, so no partition is hot).
     """
-    versions = (trades.where(F.col("txn_id").isNotNull())
+    versions = (trades.where(F.col("txn_id").isNotNull()).repartition("txn_id")
                 .groupBy(*TRADE_COLUMNS).agg(F.count("*").alias("n")))
     return (versions.groupBy("txn_id")
             .agg(F.sum("n").alias("copies"), F.count("*").alias("versions"),
