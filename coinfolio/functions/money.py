@@ -72,7 +72,23 @@ def repeat(x: Column, times: Column, scale: int = 8) -> Column:
     return x.cast(f"decimal(32,{scale})") * times.cast(COUNT_FACTOR)
 
 
-def ratio2(numerator: Column, denominator: Column, factor: int = 1) -> Column:
+def _ratio2_sql(n: str, d: str, factor: int) -> str:
+    """SQL text of ``ratio2`` for SQL expressions ``n`` and ``d`` (parsed once)."""
+    n = f"CAST(({n}) AS {RATIO_OPERAND})"
+    d = f"CAST(({d}) AS {RATIO_OPERAND})"
+    times = 200 * factor
+    scaled = f"(abs({n}) * CAST({times} AS DECIMAL({len(str(times))},0)) + abs({d}))"
+    hundredths = f"({scaled} div (abs({d}) * CAST(2 AS DECIMAL(1,0))))"
+    sign = f"(CASE WHEN ({n} < 0) != ({d} < 0) THEN CAST(-1 AS DECIMAL(1,0)) ELSE CAST(1 AS DECIMAL(1,0)) END)"
+    exact = f"CAST({sign} * CAST({hundredths} AS DECIMAL(20,0)) * 0.01BD AS DOUBLE)"
+    fits = f"(CAST(abs({n}) AS DOUBLE) * {factor} < CAST(abs({d}) AS DOUBLE) * 9.0E16)"
+    approx = (f"CAST(round(try_divide({n} * CAST({factor} AS DECIMAL({len(str(factor))},0)), {d}), 2)"
+              " AS DOUBLE)")
+    return (f"CASE WHEN abs({d}) = 0 THEN CAST(NULL AS DOUBLE) "
+            f"WHEN {fits} THEN {exact} ELSE {approx} END")
+
+
+def ratio2(numerator: Column | str, denominator: Column | str, factor: int = 1) -> Column:
     """Round ``factor * numerator / denominator`` half away from zero to 2 places.
 
     The quotient is exact: with n and d scaled to ``decimal(30,10)`` the result
@@ -80,9 +96,15 @@ def ratio2(numerator: Column, denominator: Column, factor: int = 1) -> Column:
     Spark's exact integral division.  A zero or null divisor gives null.  A
     quotient too large for a long (above about 9e16) falls back to Spark's
     6-digit decimal division, which is then far from any rounding boundary.
+
+    Operands are Columns or SQL expression strings; with two strings the
+    whole expression is parsed in one call, which keeps wide reports quick
+    to build.
     """
-    n = numerator.cast(RATIO_OPERAND)
-    d = denominator.cast(RATIO_OPERAND)
+    if isinstance(numerator, str) and isinstance(denominator, str):
+        return F.expr(_ratio2_sql(numerator, denominator, factor))
+    n = (F.expr(numerator) if isinstance(numerator, str) else numerator).cast(RATIO_OPERAND)
+    d = (F.expr(denominator) if isinstance(denominator, str) else denominator).cast(RATIO_OPERAND)
     an, ad = F.abs(n), F.abs(d)
     scaled = an * F.lit(Decimal(200 * factor)) + ad
     hundredths = F.call_function("div", scaled, ad * F.lit(Decimal(2)))
@@ -97,6 +119,6 @@ def ratio2(numerator: Column, denominator: Column, factor: int = 1) -> Column:
     )
 
 
-def exact_mean2(total: Column, count: Column) -> Column:
+def exact_mean2(total: Column | str, count: Column | str) -> Column:
     """Rounded mean from an exact sum and a count; null when the count is 0."""
     return ratio2(total, count)

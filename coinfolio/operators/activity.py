@@ -25,7 +25,7 @@ def trade_volume(trades: DataFrame, by: list[str | Column], where: Column | None
     keys = sums.columns[: len(by)]
     return sums.select(*keys, "transaction_count",
                        r2(F.col("qty_sum")).alias("transaction_qty"),
-                       exact_mean2(F.col("qty_sum"), F.col("qty_count")).alias("avg_transaction_qty"))
+                       exact_mean2("qty_sum", "qty_count").alias("avg_transaction_qty"))
 
 
 def side_pivot(trades: DataFrame, by: list[str], tickers: list[str],
@@ -67,8 +67,8 @@ def buy_sell_ratio(trades: DataFrame, by: list[str]) -> DataFrame:
     totals = side_totals(trades, by)
     return totals.select(*by, F.col("bought").cast("double").alias("bought"),
                          F.col("sold").cast("double").alias("sold"),
-                         ratio2(F.col("bought_all"), F.col("sold_all")).alias("buy_to_sell"),
-                         ratio2(F.col("bought"), F.col("sold")).alias("buy_to_sell_nonnull"))
+                         ratio2("bought_all", "sold_all").alias("buy_to_sell"),
+                         ratio2("bought", "sold").alias("buy_to_sell_nonnull"))
 
 
 def peak_months(trades: DataFrame, by: list[str], where: Column | None = None,

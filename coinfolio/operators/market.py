@@ -45,7 +45,7 @@ def monthly_price_stats(prices: DataFrame) -> DataFrame:
             .groupBy("ticker", F.year("market_date").alias("year"),
                      F.month("market_date").alias("month"))
             .agg(F.count("*").alias("days"), F.sum("price").alias("s"), F.count("price").alias("n"))
-            .select("ticker", "year", "month", "days", exact_mean2(F.col("s"), F.col("n")).alias("avg_price")))
+            .select("ticker", "year", "month", "days", exact_mean2("s", "n").alias("avg_price")))
 
 
 def day_directions(prices: DataFrame, year: int | None = None,
@@ -69,8 +69,8 @@ def day_directions(prices: DataFrame, year: int | None = None,
 def direction_percentages(directions: DataFrame) -> DataFrame:
     """Adds rounded percentages of up and down days among all days."""
     return directions.withColumns({
-        "percent_breakout": ratio2(F.col("breakout_days"), F.col("total_days"), factor=100),
-        "percent_non_breakout": ratio2(F.col("non_breakout_days"), F.col("total_days"), factor=100),
+        "percent_breakout": ratio2("breakout_days", "total_days", factor=100),
+        "percent_non_breakout": ratio2("non_breakout_days", "total_days", factor=100),
     })
 
 
@@ -178,7 +178,7 @@ def day_price_totals(prices: DataFrame) -> DataFrame:
 def mean_of(total: str, count: str, rounded: bool) -> F.Column:
     """Mean from an exact sum and a count: rounded to 2 places, or a raw double."""
     if rounded:
-        return exact_mean2(F.col(total), F.col(count))
+        return exact_mean2(total, count)
     return F.try_divide(F.col(total).cast("double"), F.col(count))
 
 

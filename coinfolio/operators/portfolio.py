@@ -94,7 +94,7 @@ def contribution(values: DataFrame, within: list[str]) -> DataFrame:
     """
     totals = values.groupBy(*within).agg(F.sum("value").alias("group_value"))
     return (values.join(totals, within)
-            .withColumn("contribution", ratio2(F.col("value"), F.col("group_value"), factor=100)))
+            .withColumn("contribution", ratio2("value", "group_value", factor=100)))
 
 
 def rank_matrix(flows: DataFrame, regions: list[str], tickers: list[str],

@@ -187,11 +187,10 @@ def scorecard_metrics(sums: DataFrame, end_price: DataFrame, keys: list[str],
         F.round(held, 2).alias("final_holdings"),
         F.round(position_value(held, F.col("price")), 2).alias("portfolio_value"),
     )
-    pv, inv = F.col("portfolio_value"), F.col("investment")
     out = staged.select(
         *keys,
-        ratio2(pv - F.col("purchase_fee"), inv).alias("theoretical_profitability"),
-        ratio2(pv + F.col("revenue") - F.col("sales_fee") - F.col("purchase_fee"), inv)
+        ratio2("portfolio_value - purchase_fee", "investment").alias("theoretical_profitability"),
+        ratio2("portfolio_value + revenue - sales_fee - purchase_fee", "investment")
         .alias("actual_profitability"),
         *[F.col(c).cast("double").alias(c) for c in (
             "final_holdings", "portfolio_value", "investment", "revenue", "purchase_qty",
@@ -199,10 +198,10 @@ def scorecard_metrics(sums: DataFrame, end_price: DataFrame, keys: list[str],
         "purchase_count", "sales_count",
         F.col("purchase_fee").cast("double").alias("purchase_fee"),
         F.col("sales_fee").cast("double").alias("sales_fee"),
-        ratio2(inv, F.col("purchase_qty")).alias("avg_buying"),
-        ratio2(F.col("revenue"), F.col("sales_qty")).alias("avg_selling"),
-        ratio2(F.col("purchase_fee"), F.col("purchase_count")).alias("avg_buying_fee"),
-        ratio2(F.col("sales_fee"), F.col("sales_qty")).alias("avg_selling_fee"),
+        ratio2("investment", "purchase_qty").alias("avg_buying"),
+        ratio2("revenue", "sales_qty").alias("avg_selling"),
+        ratio2("purchase_fee", "purchase_count").alias("avg_buying_fee"),
+        ratio2("sales_fee", "sales_qty").alias("avg_selling_fee"),
     )
     return out
 
@@ -254,7 +253,7 @@ def side_summary(priced: DataFrame, keys: list[str]) -> DataFrame:
         F.round("q", 2).cast("double").alias("_qty"),
         F.round("v", 2).cast("double").alias("_value"),
         F.round("f", 2).cast("double").alias("fee"),
-        ratio2(F.col("v"), F.col("q")).alias("dollar_per_unit"))
+        ratio2("v", "q").alias("dollar_per_unit"))
 
 
 def final_value(priced: DataFrame, prices: DataFrame, end_day: dt.date | str = END_DAY) -> DataFrame:
@@ -317,7 +316,7 @@ def hold_strategy(trades: DataFrame, prices: DataFrame, key: str,
         F.round("i", 2).cast("double").alias("initial_value"),
         fee.cast("double").alias("fee"),
         F.round("v", 2).cast("double").alias("final_value"),
-        ratio2(F.col("v"), F.col("i")).alias("profitability"))
+        ratio2("v", "i").alias("profitability"))
 
 
 def bull_strategy(trades: DataFrame, prices: DataFrame, key: str,
@@ -348,5 +347,5 @@ def bull_strategy(trades: DataFrame, prices: DataFrame, key: str,
         F.round("i", 2).cast("double").alias("investment"),
         F.round("f", 2).cast("double").alias("fee"),
         F.round("v", 2).cast("double").alias("final_value"),
-        ratio2(F.col("v"), F.col("i")).alias("profitability"),
-        ratio2(F.col("i"), F.col("q")).alias("cost_per_unit"))
+        ratio2("v", "i").alias("profitability"),
+        ratio2("i", "q").alias("cost_per_unit"))

@@ -119,7 +119,7 @@ def region_avg_value_latest(spark: SparkSession, data_dir: str, ticker: str = ET
         F.count("*").alias("heads"))
     return (valued.join(heads, "region")
             .select("region", F.col("v").cast("double").alias("eth_value"),
-                    exact_ratio2(F.col("v"), F.col("heads")).alias("avg_eth_value"))
+                    exact_ratio2("v", "heads").alias("avg_eth_value"))
             .orderBy(F.col("avg_eth_value").desc_nulls_first()))
 
 

@@ -83,3 +83,13 @@ def test_members_all_reads_declared_schema(spark, tmp_path):
     assert df.schema == MEMBERS_SCHEMA
     assert df.count() == 5
     assert isinstance(df.schema["member_id"].dataType, T.StringType)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(decimals, decimals), min_size=1, max_size=40),
+       st.sampled_from([1, 100]))
+def test_ratio_sql_text_matches_column_form(spark, pairs, factor):
+    df = spark.createDataFrame(pairs, "n decimal(30,10), d decimal(30,10)")
+    got = df.select(ratio2("n", "d", factor).alias("a"),
+                    ratio2(F.col("n"), F.col("d"), factor).alias("b")).collect()
+    assert all(r.a == r.b for r in got)
