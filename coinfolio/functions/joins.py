@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 # one row per ticker; the whole price history is tickers x days.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
-# Verdicts per (plan, input files, bound).  A verdict only steers the join
+# Size checks per (plan, input files, bound).  A check only steers the join
 # strategy, never the result; keying on the listed files means a rewritten
 # table (new part files) is checked again.
-_VERDICTS: dict[tuple[int, tuple[str, ...], int], bool] = {}
+_CHECKED_BOUNDS: dict[tuple[int, tuple[str, ...], int], bool] = {}
 
 
 def fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
@@ -23,9 +23,9 @@ def fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     remembers the answer.
     """
     key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _VERDICTS:
-        _VERDICTS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _VERDICTS[key]
+    if key not in _CHECKED_BOUNDS:
+        _CHECKED_BOUNDS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED_BOUNDS[key]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,

@@ -1,4 +1,4 @@
-"""Member listings, filters and segment counts, with their reference SQL.
+"""Member listings, filters and segment counts, each with DuckDB SQL stating its result.
 
 Text compares exactly by code point: case, spaces and accents matter, and a
 null region matches neither a filter nor its complement.

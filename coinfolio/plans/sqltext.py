@@ -1,7 +1,7 @@
-"""Fragments for the DuckDB reference SQL that sits beside each report.
+"""Fragments for the DuckDB SQL that sits beside each report and states its result.
 
 DuckDB divides decimals as doubles and narrows decimal products, so the
-reference SQL computes money in fixed point: every measure becomes a HUGEINT
+checking SQL computes money in fixed point: every measure becomes a HUGEINT
 count of 10**-scale units, products add scales, and rounding and division are
 integer operations.  These helpers build those fragments as text.
 """

@@ -1,4 +1,4 @@
-"""Trader scorecards and strategy returns, with their reference SQL.
+"""Trader scorecards and strategy returns, each with DuckDB SQL stating its result.
 
 Each report is a function of ``(spark, data_dir)`` returning a DataFrame; the
 ``*_SQL`` constant beside it states the same result in DuckDB SQL over views
