@@ -29,16 +29,24 @@ def duplicate_txn_ids(trades: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+LATEST_ORDER = ["recorded_at", "member_id", "ticker", "txn_date", "txn_type", "quantity",
+                "percentage_fee", "txn_time"]
+
+
 def latest_versions(trades: DataFrame) -> DataFrame:
     """The row with the greatest ``recorded_at`` per non-null ``txn_id``.
 
-    An aggregate (``max_by`` over a struct of the row) rather than a window, so
-    the result is independent of arrival order and combines map-side.
+    One aggregate -- the maximum of the row as a struct led by
+    ``recorded_at`` -- rather than a window, so the result is independent of
+    arrival order and combines map-side.  Rows tied on ``recorded_at`` are
+    settled by the remaining columns in order (a null counts lowest), so
+    reruns pick the same row.
     """
-    row = F.struct(*TRADE_COLUMNS)
+    latest = F.max(F.struct(*LATEST_ORDER))
     return (trades.where(F.col("txn_id").isNotNull())
-            .groupBy("txn_id").agg(F.max_by(row, "recorded_at").alias("r"))
-            .select("r.*"))
+            .groupBy("txn_id").agg(latest.alias("r"))
+            .select("txn_id", *[F.col(f"r.{c}").alias(c) for c in LATEST_ORDER])
+            .select(*TRADE_COLUMNS))
 
 
 def _price_days(prices: DataFrame) -> DataFrame:

@@ -240,10 +240,19 @@ FROM v GROUP BY txn_id HAVING sum(n) >= 2"""
 
 
 def trades_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest received row per trade id."""
+    """The latest received row per trade id (ties settled by the other columns)."""
     return Q.latest_versions(read_trades(spark, data_dir))
 
 
+TRADES_LATEST_VERSION_SQL = """
+SELECT txn_id, member_id, ticker, txn_date, txn_type, quantity, percentage_fee, txn_time, recorded_at
+FROM trades WHERE txn_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY recorded_at DESC NULLS LAST,
+    member_id DESC NULLS LAST, ticker DESC NULLS LAST, txn_date DESC NULLS LAST,
+    txn_type DESC NULLS LAST, quantity DESC NULLS LAST, percentage_fee DESC NULLS LAST,
+    txn_time DESC NULLS LAST) = 1"""
+
+
 def trade_price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per traded ticker: trades without a same-day price, against its price range."""
     led = load_ledger(spark, data_dir)
