@@ -26,8 +26,8 @@ MEMBERS_ALL_SQL = "SELECT * FROM members"
 
 
 def members_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any five member rows (the first five by id, so reruns agree)."""
-    return read_members(spark, data_dir).orderBy(F.col("member_id").asc_nulls_last()).limit(5)
+    """Any five member rows; a plain limit reads only as much as it needs."""
+    return read_members(spark, data_dir).limit(5)
 
 
 def members_first_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,8 @@ SOLD_BELOW = 500
 
 
 def trades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any ten trade rows (the ten earliest arrivals, so reruns agree)."""
-    return read_trades(spark, data_dir).orderBy(
-        F.col("recorded_at").asc_nulls_last(), F.col("txn_id").asc_nulls_last()).limit(10)
+    """Any ten trade rows; a plain limit reads only as much as it needs."""
+    return read_trades(spark, data_dir).limit(10)
 
 
 def txn_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,3 +87,14 @@ def test_heavy_traders_cover_every_one_percent_member(spark, sf):
             assert abs(got[(ticker, member)] - share) <= 0.1 * share
         elif share < 0.9:
             assert (ticker, member) not in got
+
+
+@pytest.mark.parametrize("report,n,table", [(tr.trades_preview, 10, "trades"),
+                                            (px.prices_preview, 5, "prices")])
+def test_previews_return_table_rows(spark, sf, report, n, table):
+    from collections import Counter
+
+    got = Counter(tuple(r) for r in report(spark, sf).collect())
+    every = Counter(tuple(r) for r in spark.read.parquet(f"{sf}/{table}.parquet").collect())
+    assert sum(got.values()) == n
+    assert all(every[row] >= k for row, k in got.items())
