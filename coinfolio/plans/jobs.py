@@ -2,8 +2,10 @@
 
 Each job reads the ledger under its declared schema (failing on a mismatch),
 builds its reports with the same functions as the named queries and writes
-them as Parquet.  Output paths are arguments; nothing is written elsewhere
-except stream or merge state under the session's shared folder.
+them as Parquet: every run is a new ``run=<id>`` folder under the given
+path and ``coinfolio.sources.read_latest`` reads the newest, so a run
+replaces the previous one without deleting anything.  Nothing is written
+elsewhere except stream or merge state under the session's shared folder.
 """
 
 from __future__ import annotations

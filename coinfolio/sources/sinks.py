@@ -1,16 +1,20 @@
 """Writing report tables and finding the shared work folder.
 
-Reports that build a table replace the previous run with an overwrite of the
-target path.  Work that must survive a lost executor (stream state, staged
-inputs, lineage cuts) lives in the cluster's shared checkpoint folder, read
-from the session setting ``spark.checkpoint.dir``.
+Reports that build a table add a new run next to the previous ones and
+readers take the newest, so nothing at a caller's path is ever deleted.
+Work that must survive a lost executor (stream state, staged inputs, lineage
+cuts) lives in the cluster's shared checkpoint folder, read from the session
+setting ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,13 +32,42 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), f"coinfolio-{label}-{uuid.uuid4().hex[:12]}")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what was there by default."""
-    writer = df.write.mode(mode)
+def new_run_id() -> str:
+    """A unique id that sorts by creation time (nanoseconds, then a random tag)."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new run of the table at ``path``; returns the run folder.
+
+    Each run lands in its own ``run=<id>`` folder and earlier runs are left in
+    place (nothing is deleted); ``read_latest`` reads the newest run, so a new
+    run replaces the previous one for every reader.
+    """
+    run = os.path.join(path, f"run={new_run_id()}")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(run)
+    return run
+
+
+def listed_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=<value>`` folders that hold committed files under ``path``."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return []
+    pattern = re.compile(rf"/{re.escape(column)}=([^/]+)/")
+    return sorted({m.group(1) for f in files for m in [pattern.search(f)] if m})
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest run of a table written by ``write_table``."""
+    runs = listed_values(spark, path, "run")
+    if not runs:
+        raise FileNotFoundError(f"no committed run under {path}")
+    return spark.read.parquet(os.path.join(path, f"run={runs[-1]}"))
 
 
 def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..sources.sinks import new_run_id
 from ..sources.tables import TRADES_SCHEMA
 
 
@@ -35,16 +36,19 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def write_changes(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Store one micro-batch's changed rows under ``batch_id=<id>``.
+    """Append one micro-batch's changed rows under ``batch_id=<id>``.
 
-    Rewriting the same folder makes a replayed batch harmless.
+    Each attempt writes its own ``attempt=<id>`` folder and nothing is
+    deleted; a replayed batch repeats the same rows, which the reader folds
+    together.
     """
-    batch.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
+    folder = os.path.join(table_dir, f"batch_id={batch_id}", f"attempt={new_run_id()}")
+    batch.write.mode("errorifexists").parquet(folder)
 
 
 def read_current(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
     """The latest stored row per key of a change log written by ``write_changes``."""
-    log = spark.read.parquet(table_dir)
+    log = spark.read.parquet(table_dir).drop("attempt")
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return log.groupBy(*keys).agg(latest.alias("v")).select(*keys, "v.*")

@@ -8,9 +8,7 @@ so a restart from the checkpoint neither skips nor double-counts a row.
 
 from __future__ import annotations
 
-import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,18 +26,20 @@ from ..operators.strategies import (
     regroup_side_sums,
     scorecard_metrics,
 )
-from ..sources.sinks import cut_lineage, write_table
+from ..sources.sinks import new_run_id, write_table
 from .feed import read_current, write_changes
 
 POSITION_KEYS = ["member_id", "ticker"]
 VOLUME_KEYS = ["ticker", "txn_date", "txn_type"]
 
-VOLUME_SCHEMA = T.StructType([
+VOLUME_LOG_SCHEMA = T.StructType([
     T.StructField("ticker", T.StringType()),
     T.StructField("txn_type", T.StringType()),
     T.StructField("trade_count", T.LongType()),
     T.StructField("total_qty", T.DecimalType(28, 8)),
     T.StructField("txn_date", T.DateType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.StringType()),
 ])
 
 # Trades may arrive up to 30 days after execution and carry a trade day one
@@ -47,17 +47,6 @@ VOLUME_SCHEMA = T.StructType([
 DEFAULT_LATENESS = "35 days"
 
 
-def _read_if_present(spark: SparkSession, schema: T.StructType, path: str,
-                     base: str | None = None) -> DataFrame | None:
-    reader = spark.read.schema(schema)
-    if base is not None:
-        reader = reader.option("basePath", base)
-    try:
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
 # --------------------------------------------------------------------------
 # Net positions
 # --------------------------------------------------------------------------
@@ -90,30 +79,21 @@ def net_positions_table(spark: SparkSession, table_dir: str) -> DataFrame:
 # Daily volume per ticker and side, partitioned by trade day
 # --------------------------------------------------------------------------
 
-def merge_day_totals(spark: SparkSession, changed: DataFrame, table_dir: str) -> None:
-    """Replace the stored totals of the trade days present in ``changed``.
+def merge_day_totals(spark: SparkSession, changed: DataFrame, batch_id: int,
+                     table_dir: str) -> None:
+    """Record the new totals of the trade days present in ``changed``.
 
-    ``changed`` holds complete totals for its keys (one micro-batch's updates,
-    a few rows per touched day).  Only the touched ``txn_date`` partitions are
-    listed, read and rewritten (dynamic partition overwrite); the merged rows
-    are first checkpointed to the shared folder so the rewrite never reads the
-    files it replaces.
+    ``changed`` holds complete totals for its keys (one micro-batch's
+    updates).  They are appended under ``txn_date=<day>/batch_id=<id>`` --
+    only the touched day partitions receive files, stored rows are neither
+    read nor deleted -- and ``daily_volume_table`` keeps the latest batch's
+    totals per key.
     """
-    changed = cut_lineage(spark, changed.select(*[f.name for f in VOLUME_SCHEMA.fields]))
-    days = sorted(r[0].isoformat() for r in changed.select("txn_date").distinct().collect())
-    if not days:
-        return
-    # Only the touched day folders are listed and read: a brace glob over them,
-    # with the table folder as the partition base.
-    touched = os.path.join(table_dir, "txn_date={" + ",".join(days) + "}")
-    stored = _read_if_present(spark, VOLUME_SCHEMA, touched, base=table_dir)
-    merged = changed
-    if stored is not None:
-        kept = stored.join(changed.select(*VOLUME_KEYS), VOLUME_KEYS, "left_anti")
-        merged = kept.unionByName(changed)
-    merged = cut_lineage(spark, merged.repartition("txn_date"))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("txn_date").parquet(table_dir))
+    (changed.select(*VOLUME_KEYS, "trade_count", "total_qty")
+     .withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .withColumn("attempt", F.lit(new_run_id()))
+     .repartition("txn_date")
+     .write.mode("append").partitionBy("txn_date", "batch_id", "attempt").parquet(table_dir))
 
 
 def start_daily_ticker_volume(trades: DataFrame, checkpoint_dir: str, table_dir: str,
@@ -135,15 +115,17 @@ def start_daily_ticker_volume(trades: DataFrame, checkpoint_dir: str, table_dir:
     spark = trades.sparkSession
     return (totals.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(lambda batch, bid: merge_day_totals(spark, batch, table_dir))
+            .foreachBatch(lambda batch, bid: merge_day_totals(spark, batch, bid, table_dir))
             .start())
 
 
 def daily_volume_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The day-partitioned totals kept by ``start_daily_ticker_volume``."""
-    t = spark.read.schema(VOLUME_SCHEMA).parquet(table_dir)
-    return t.select("ticker", "txn_date", "txn_type", "trade_count",
-                    F.col("total_qty").cast("double").alias("total_qty"))
+    """The day totals kept by ``start_daily_ticker_volume`` (latest batch per key)."""
+    t = spark.read.schema(VOLUME_LOG_SCHEMA).parquet(table_dir)
+    latest = F.max_by(F.struct("trade_count", "total_qty"), F.col("batch_id"))
+    return (t.groupBy(*VOLUME_KEYS).agg(latest.alias("v"))
+            .select("ticker", "txn_date", "txn_type", F.col("v.trade_count").alias("trade_count"),
+                    F.col("v.total_qty").cast("double").alias("total_qty")))
 
 
 # --------------------------------------------------------------------------

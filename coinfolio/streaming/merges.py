@@ -3,27 +3,31 @@
 Parquet has no in-place update, so both tables are kept as immutable slices
 that Spark combines on read:
 
-* holdings: one partition of per-(member, ticker) deltas per arrival day.
-  Rewriting a day's partition is idempotent, the processed days are exactly
-  the partitions present, and the merge (sums and a maximum) is associative,
-  so the table does not depend on how days are grouped into runs.
+* holdings: per-(member, ticker) deltas appended under one partition per
+  arrival day, each write in its own ``attempt`` folder.  The processed days
+  are exactly the day partitions present; a replayed day adds a new attempt
+  and readers use each day's newest attempt, so a replay changes nothing.
+  The merge (sums and a maximum) is associative, so the table does not
+  depend on how days are grouped into runs.
 * current trades: numbered versions, each the full table; a new version is
   the latest row per ``txn_id`` over the previous version plus the arrivals.
+Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
 from ..functions.ledger import BUY, SELL, is_side
 from ..functions.money import QTY
 from ..operators.quality import TRADE_COLUMNS, latest_versions
+from ..sources.sinks import listed_values, new_run_id
 
 HOLDING_KEYS = ["member_id", "ticker"]
 # Totals below 1e22 units; narrower than decimal(38,8) so their difference
@@ -31,16 +35,6 @@ HOLDING_KEYS = ["member_id", "ticker"]
 QTY_TOTAL = "decimal(30,8)"
 
 
-def _listed_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Partition values of ``column`` found in the files under ``path`` (listing only)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return []
-    pattern = re.compile(rf"/{column}=([^/]+)/")
-    return sorted({m.group(1) for f in files for m in [pattern.search(f)] if m})
-
-
 # --------------------------------------------------------------------------
 # Holdings per member and ticker, merged day by day
 # --------------------------------------------------------------------------
@@ -58,18 +52,18 @@ def day_deltas(trades: DataFrame) -> DataFrame:
 
 def processed_days(spark: SparkSession, table_dir: str) -> list[dt.date]:
     """Arrival days already merged into the holdings table."""
-    return [dt.date.fromisoformat(v) for v in _listed_values(spark, table_dir, "arrival_day")]
+    return [dt.date.fromisoformat(v) for v in listed_values(spark, table_dir, "arrival_day")]
 
 
 def upsert_holdings(spark: SparkSession, trades: DataFrame, table_dir: str,
                     replay: bool = False) -> list[dt.date]:
     """Merge the arrivals of every not yet processed day into the holdings table.
 
-    Each arrival day is its own batch: its deltas land in their own partition,
-    written with dynamic partition overwrite, so a replayed day changes
-    nothing.  With ``replay`` the given days are rewritten even if processed.
-    Returns the days merged in this run; a stopped run resumes at the first
-    day without a partition.
+    Each arrival day is its own batch: its deltas land in its own partition
+    (appended, in a fresh ``attempt`` folder).  With ``replay`` the days in
+    ``trades`` are merged again even if processed; readers then use the new
+    attempt, which holds the same deltas.  Returns the days merged in this
+    run; a stopped run resumes at the first day without a partition.
     """
     done = set(processed_days(spark, table_dir))
     deltas = day_deltas(trades)
@@ -78,15 +72,21 @@ def upsert_holdings(spark: SparkSession, trades: DataFrame, table_dir: str,
     days = sorted(r[0] for r in deltas.select("arrival_day").distinct().collect())
     if not days:
         return []
-    (deltas.repartition("arrival_day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("arrival_day").parquet(table_dir))
+    (deltas.withColumn("attempt", F.lit(new_run_id())).repartition("arrival_day")
+     .write.mode("append").partitionBy("arrival_day", "attempt").parquet(table_dir))
     return days
 
 
 def holdings_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Bought, sold, net and last trade time per member and ticker over all days."""
+    """Bought, sold, net and last trade time per member and ticker over all days.
+
+    Each day counts once, from its newest attempt (found with a small
+    per-day aggregate, not a window over a day's rows).
+    """
     deltas = spark.read.parquet(table_dir)
-    return (deltas.groupBy(*HOLDING_KEYS)
+    newest = deltas.groupBy("arrival_day").agg(F.max("attempt").alias("attempt"))
+    current = deltas.join(bounded_broadcast(newest), ["arrival_day", "attempt"], "left_semi")
+    return (current.groupBy(*HOLDING_KEYS)
             .agg(F.sum("bought_qty").cast(QTY_TOTAL).alias("b"),
                  F.sum("sold_qty").cast(QTY_TOTAL).alias("s"),
                  F.max("last_txn_time").alias("last_txn_time"))
@@ -101,7 +101,8 @@ def holdings_table(spark: SparkSession, table_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def table_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    return sorted(int(v) for v in _listed_values(spark, table_dir, "version"))
+    """Committed versions of the current-trades table, oldest first."""
+    return sorted(int(v) for v in listed_values(spark, table_dir, "version"))
 
 
 def current_trades(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -124,7 +125,13 @@ def merge_latest(spark: SparkSession, arrivals: DataFrame, table_dir: str) -> in
     incoming = arrivals.select(*TRADE_COLUMNS)
     current = current_trades(spark, table_dir)
     combined = incoming if current is None else current.select(*TRADE_COLUMNS).unionByName(incoming)
-    new_version = (versions[-1] + 1) if versions else 1
-    latest_versions(combined).write.mode("error").parquet(
-        os.path.join(table_dir, f"version={new_version}"))
-    return new_version
+    merged = latest_versions(combined)
+    version = (versions[-1] + 1) if versions else 1
+    while True:
+        # A folder left by an interrupted write holds no committed files, so
+        # it is not a version; it is skipped rather than removed.
+        try:
+            merged.write.mode("errorifexists").parquet(os.path.join(table_dir, f"version={version}"))
+            return version
+        except AnalysisException:
+            version += 1

@@ -263,14 +263,17 @@ def test_session_tables_are_snapshots(spark, tmp_path_factory):
 
 def test_jobs_write_tables(spark, tmp_path_factory, base):
     from coinfolio.plans import jobs
+    from coinfolio.sources import listed_values, read_latest
 
     out = str(tmp_path_factory.mktemp("out"))
     jobs.build_year_end_tables(spark, base, out)
     jobs.build_year_end_tables(spark, base, out)  # a rerun replaces the tables
-    assert spark.read.parquet(os.path.join(out, "year_end_prices")).count() == 8
+    runs = listed_values(spark, os.path.join(out, "year_end_prices"), "run")
+    assert len(runs) == 2  # the first run is kept; readers take the newest
+    assert read_latest(spark, os.path.join(out, "year_end_prices")).count() == 8
     jobs.quarantine_trades(spark, base, os.path.join(out, "clean"), os.path.join(out, "held"))
-    held = spark.read.parquet(os.path.join(out, "held")).collect()
+    held = read_latest(spark, os.path.join(out, "held")).collect()
     assert [(r.txn_id, list(r.reasons)) for r in held] == [(7, ["unpriced"])]
-    assert spark.read.parquet(os.path.join(out, "clean")).count() == 9
+    assert read_latest(spark, os.path.join(out, "clean")).count() == 9
     jobs.write_scorecards(spark, base, os.path.join(out, "scorecards"))
-    assert spark.read.parquet(os.path.join(out, "scorecards")).count() == 4  # Ada x2, Ben, Eve
+    assert read_latest(spark, os.path.join(out, "scorecards")).count() == 4  # Ada x2, Ben, Eve

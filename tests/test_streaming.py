@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coinfolio.operators.portfolio import net_positions
 from coinfolio.operators.quality import latest_versions
 from coinfolio.plans import strategy_reports as sr
+from coinfolio.sources import read_latest
 from coinfolio.sources.tables import TRADES_SCHEMA, read_trades
 from coinfolio.streaming import (
     current_trades,
@@ -97,7 +98,7 @@ def test_scorecard_refresh_equals_batch_scorecard(spark, tmp_path):
     _land(spark, led.trades, landing, _months(led.trades))
     run_to_end(start_scorecard_refresh(read_trade_feed(spark, landing + "/*", 2), led.members,
                                        led.prices, ckpt, table))
-    ok, why = rows_match(spark.read.parquet(table).collect(),
+    ok, why = rows_match(read_latest(spark, table).collect(),
                          sr.all_trader_scorecards(spark, folder).collect())
     assert ok, why
 
