@@ -38,12 +38,12 @@ def heavy_traders(trades: DataFrame, min_share: float = 1.0) -> DataFrame:
 
     The share is computed exactly, which is within any allowed estimate
     error: per (ticker, member) row counts combine map-side, so the shuffle
-    carries one partial count per member and ticker per task, and the per
-    ticker totals join back as a tiny table.
+    carries one partial count per member and ticker per task; the ticker
+    totals are re-added from those counts (one scan) and join back as a
+    tiny table.
     """
-    keyed = trades.select("ticker", "member_id")
-    totals = keyed.groupBy("ticker").agg(F.count("*").alias("ticker_rows"))
-    per_member = keyed.groupBy("ticker", "member_id").agg(F.count("*").alias("rows"))
+    per_member = trades.groupBy("ticker", "member_id").agg(F.count("*").alias("rows"))
+    totals = per_member.groupBy("ticker").agg(F.sum("rows").alias("ticker_rows"))
     return (per_member.join(totals, "ticker")
             .withColumn("share_estimate", 100.0 * F.col("rows") / F.col("ticker_rows"))
             .where(F.col("share_estimate") >= min_share)

@@ -16,6 +16,7 @@ from ..functions.joins import bounded_broadcast
 from ..functions.ledger import as_date, signed_qty, through_year
 from ..functions.money import position_value, r2, ratio2
 from .market import one_year_end_price, year_end_prices
+from ..sources.sinks import cut_lineage
 from .ranking import group_rank
 
 
@@ -89,9 +90,12 @@ def contribution(values: DataFrame, within: list[str]) -> DataFrame:
     """Adds ``group_value`` (sum over ``within``) and ``contribution`` = 100 v / V.
 
     Group totals come from an aggregate joined back, not a window, so a large
-    group is summed in parallel.  Rows with a null group key drop out, as a
-    join on that key would.
+    group is summed in parallel.  ``values`` (already aggregated) is
+    checkpointed once to the shared folder so both uses read it instead of
+    recomputing its whole pipeline.  Rows with a null group key drop out, as
+    a join on that key would.
     """
+    values = cut_lineage(values.sparkSession, values)
     totals = values.groupBy(*within).agg(F.sum("value").alias("group_value"))
     return (values.join(totals, within)
             .withColumn("contribution", ratio2("value", "group_value", factor=100)))
