@@ -5,7 +5,13 @@ resent-row removal, scorecard refresh); ``merges`` the idempotent batch
 merges (holdings by arrival day, current trades by trade id).
 """
 
-from .feed import read_current, read_trade_feed, run_to_end, write_changes
+from .feed import (
+    read_current,
+    read_trade_feed,
+    run_to_end,
+    start_with_state_partitions,
+    write_changes,
+)
 from .jobs import (
     daily_volume_table,
     merge_day_totals,
@@ -28,5 +34,5 @@ __all__ = [
     "current_trades", "daily_volume_table", "day_deltas", "holdings_table", "merge_day_totals",
     "merge_latest", "net_positions_table", "processed_days", "read_current", "read_trade_feed",
     "run_to_end", "start_daily_ticker_volume", "start_net_positions", "start_scorecard_refresh",
-    "start_trade_dedup", "upsert_holdings", "write_changes",
+    "start_trade_dedup", "start_with_state_partitions", "upsert_holdings", "write_changes",
 ]

@@ -9,6 +9,7 @@ resumes at the first unprocessed file and counts no row twice.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,26 @@ def read_trade_feed(spark: SparkSession, landing_dir: str, files_per_batch: int
             .parquet(landing_dir))
 
 
+def start_with_state_partitions(spark: SparkSession, partitions: int | None,
+                                start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a stateful query with ``partitions`` state partitions.
+
+    A stream fixes its number of state partitions when it first starts (from
+    ``spark.sql.shuffle.partitions``) and keeps it across restarts; size it for
+    the key count rather than for the batch jobs of the session.  The session
+    setting is restored as soon as the query has started.  ``None`` keeps the
+    session's value.
+    """
+    if partitions is None:
+        return start()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Process everything available now, then stop (for scheduled runs)."""
     try:

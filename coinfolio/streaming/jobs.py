@@ -27,7 +27,7 @@ from ..operators.strategies import (
     scorecard_metrics,
 )
 from ..sources.sinks import new_run_id, write_table
-from .feed import read_current, write_changes
+from .feed import read_current, start_with_state_partitions, write_changes
 
 POSITION_KEYS = ["member_id", "ticker"]
 VOLUME_KEYS = ["ticker", "txn_date", "txn_type"]
@@ -51,7 +51,8 @@ DEFAULT_LATENESS = "35 days"
 # Net positions
 # --------------------------------------------------------------------------
 
-def start_net_positions(trades: DataFrame, checkpoint_dir: str, table_dir: str) -> StreamingQuery:
+def start_net_positions(trades: DataFrame, checkpoint_dir: str, table_dir: str,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Keep net quantity, row count and last arrival per member and ticker.
 
     A stateful aggregation emits only the keys a batch changed (update mode);
@@ -62,10 +63,10 @@ def start_net_positions(trades: DataFrame, checkpoint_dir: str, table_dir: str)
         F.sum(signed_qty()).alias("net_qty"),
         F.count("*").alias("trade_count"),
         F.max("recorded_at").alias("last_recorded_at"))
-    return (agg.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(lambda batch, bid: write_changes(batch, bid, table_dir))
-            .start())
+    writer = (agg.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda batch, bid: write_changes(batch, bid, table_dir)))
+    return start_with_state_partitions(trades.sparkSession, state_partitions, writer.start)
 
 
 def net_positions_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -97,7 +98,8 @@ def merge_day_totals(spark: SparkSession, changed: DataFrame, batch_id: int,
 
 
 def start_daily_ticker_volume(trades: DataFrame, checkpoint_dir: str, table_dir: str,
-                              lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
+                              lateness: str = DEFAULT_LATENESS,
+                              state_partitions: int | None = None) -> StreamingQuery:
     """Trade count and quantity per ticker, trade day and exact side.
 
     Late rows add to the day of their ``txn_date``.  A watermark on the trade
@@ -113,10 +115,10 @@ def start_daily_ticker_volume(trades: DataFrame, checkpoint_dir: str, table_dir:
     totals = agg.select("ticker", F.col("trade_day").cast("date").alias("txn_date"), "txn_type",
                         "trade_count", "total_qty")
     spark = trades.sparkSession
-    return (totals.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(lambda batch, bid: merge_day_totals(spark, batch, bid, table_dir))
-            .start())
+    writer = (totals.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda batch, bid: merge_day_totals(spark, batch, bid, table_dir)))
+    return start_with_state_partitions(spark, state_partitions, writer.start)
 
 
 def daily_volume_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -133,7 +135,8 @@ def daily_volume_table(spark: SparkSession, table_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def start_trade_dedup(trades: DataFrame, checkpoint_dir: str, out_dir: str,
-                      arrival_slack: str = "1 day") -> StreamingQuery:
+                      arrival_slack: str = "1 day",
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Pass each distinct trade row on once, appending it to a clean table.
 
     A resent row repeats every column, its arrival time included, so keying
@@ -148,9 +151,10 @@ def start_trade_dedup(trades: DataFrame, checkpoint_dir: str, out_dir: str,
              .withWatermark("arrival_ts", arrival_slack)
              .dropDuplicates([*TRADE_COLUMNS, "arrival_ts"])
              .drop("arrival_ts"))
-    return (clean.writeStream.outputMode("append").format("parquet")
-            .option("checkpointLocation", checkpoint_dir)
-            .start(out_dir))
+    writer = (clean.writeStream.outputMode("append").format("parquet")
+              .option("checkpointLocation", checkpoint_dir))
+    return start_with_state_partitions(trades.sparkSession, state_partitions,
+                                       lambda: writer.start(out_dir))
 
 
 # --------------------------------------------------------------------------
@@ -159,7 +163,7 @@ def start_trade_dedup(trades: DataFrame, checkpoint_dir: str, out_dir: str,
 
 def start_scorecard_refresh(trades: DataFrame, members: DataFrame, prices: DataFrame,
                             checkpoint_dir: str, table_dir: str,
-                            end_day=END_DAY) -> StreamingQuery:
+                            end_day=END_DAY, state_partitions: int | None = None) -> StreamingQuery:
     """Republish the all-member scorecard after every batch of arrivals.
 
     Arriving trades meet a broadcast of per-day price totals (a stream-static
@@ -181,10 +185,10 @@ def start_scorecard_refresh(trades: DataFrame, members: DataFrame, prices: DataF
                .select("first_name", "region", "ticker", *SCORECARD_METRICS))
         write_table(out, table_dir)
 
-    return (per_side.writeStream.outputMode("complete")
-            .option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(publish)
-            .start())
+    writer = (per_side.writeStream.outputMode("complete")
+              .option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(publish))
+    return start_with_state_partitions(trades.sparkSession, state_partitions, writer.start)
 
 
 __all__ = [
