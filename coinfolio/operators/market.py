@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.ledger import as_date, in_year, on_day
-from ..functions.money import PRICE, exact_mean2, r2, ratio2
+from ..functions.ledger import in_year, on_day
+from ..functions.money import PRICE, exact_mean2, ratio2
 
 
 def price_profile(prices: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -183,10 +183,23 @@ def mean_of(total: str, count: str, rounded: bool) -> F.Column:
 
 
 __all__ = [
-    "as_date", "average_price", "day_directions", "day_price_totals", "direction_percentages",
-    "latest_prices", "mean_of", "monthly_price_stats", "one_year_end_price", "price_gaps",
-    "price_profile", "price_snapshot", "r2", "repeated_price_days", "snapshot_counts",
-    "snapshot_one_price", "year_end_prices",
+    "average_price",
+    "daily_close",
+    "day_directions",
+    "day_price_totals",
+    "direction_percentages",
+    "latest_prices",
+    "max_drawdown",
+    "mean_of",
+    "monthly_price_stats",
+    "one_year_end_price",
+    "price_gaps",
+    "price_profile",
+    "price_snapshot",
+    "repeated_price_days",
+    "snapshot_counts",
+    "snapshot_one_price",
+    "year_end_prices",
 ]
 
 
