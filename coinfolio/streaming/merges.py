@@ -3,12 +3,14 @@
 Parquet has no in-place update, so both tables are kept as immutable slices
 that Spark combines on read:
 
-* holdings: per-(member, ticker) deltas appended under one partition per
-  arrival day, each write in its own ``attempt`` folder.  The processed days
-  are exactly the day partitions present; a replayed day adds a new attempt
-  and readers use each day's newest attempt, so a replay changes nothing.
-  The merge (sums and a maximum) is associative, so the table does not
-  depend on how days are grouped into runs.
+* holdings: per-(member, ticker) deltas of each arrival day, appended under
+  ``deltas/`` (partitioned by arrival month and write attempt), plus a small
+  manifest ``days/`` recording which attempt holds each processed day.  The
+  processed days are exactly the days in the manifest; a replayed day adds a
+  new attempt and readers use each day's newest recorded attempt, so a
+  replay changes nothing, and rows of an interrupted write (never recorded)
+  are ignored.  The merge (sums and a maximum) is associative, so the table
+  does not depend on how days are grouped into runs.
 * current trades: numbered versions, each the full table; a new version is
   the latest row per ``txn_id`` over the previous version plus the arrivals.
 Nothing is ever deleted or overwritten.
@@ -22,6 +24,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.joins import bounded_broadcast
 from ..functions.ledger import BUY, SELL, is_side
@@ -34,6 +37,11 @@ HOLDING_KEYS = ["member_id", "ticker"]
 # keeps all 8 decimals.
 QTY_TOTAL = "decimal(30,8)"
 
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("arrival_day", T.DateType()),
+    T.StructField("attempt", T.StringType()),
+])
+
 
 # --------------------------------------------------------------------------
 # Holdings per member and ticker, merged day by day
@@ -50,20 +58,39 @@ def day_deltas(trades: DataFrame) -> DataFrame:
                  F.max("txn_time").alias("last_txn_time")))
 
 
+def _deltas_dir(table_dir: str) -> str:
+    return os.path.join(table_dir, "deltas")
+
+
+def _days_dir(table_dir: str) -> str:
+    return os.path.join(table_dir, "days")
+
+
+def _manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(_days_dir(table_dir))
+    except AnalysisException:
+        return None
+
+
 def processed_days(spark: SparkSession, table_dir: str) -> list[dt.date]:
-    """Arrival days already merged into the holdings table."""
-    return [dt.date.fromisoformat(v) for v in listed_values(spark, table_dir, "arrival_day")]
+    """Arrival days already merged into the holdings table (read from the manifest)."""
+    manifest = _manifest(spark, table_dir)
+    if manifest is None:
+        return []
+    return sorted(r[0] for r in manifest.select("arrival_day").distinct().collect())
 
 
 def upsert_holdings(spark: SparkSession, trades: DataFrame, table_dir: str,
                     replay: bool = False) -> list[dt.date]:
     """Merge the arrivals of every not yet processed day into the holdings table.
 
-    Each arrival day is its own batch: its deltas land in its own partition
-    (appended, in a fresh ``attempt`` folder).  With ``replay`` the days in
-    ``trades`` are merged again even if processed; readers then use the new
-    attempt, which holds the same deltas.  Returns the days merged in this
-    run; a stopped run resumes at the first day without a partition.
+    Each arrival day is its own batch: its deltas are appended in a fresh
+    attempt, and only then is the day recorded in the manifest.  With
+    ``replay`` the days in ``trades`` are merged again even if processed;
+    readers then use the new attempt, which holds the same deltas.  Returns
+    the days merged in this run; a stopped run resumes at the first day not
+    in the manifest.
     """
     done = set(processed_days(spark, table_dir))
     deltas = day_deltas(trades)
@@ -72,20 +99,26 @@ def upsert_holdings(spark: SparkSession, trades: DataFrame, table_dir: str,
     days = sorted(r[0] for r in deltas.select("arrival_day").distinct().collect())
     if not days:
         return []
-    (deltas.withColumn("attempt", F.lit(new_run_id())).repartition("arrival_day")
-     .write.mode("append").partitionBy("arrival_day", "attempt").parquet(table_dir))
+    attempt = new_run_id()
+    (deltas.withColumn("arrival_month", F.trunc("arrival_day", "month"))
+     .withColumn("attempt", F.lit(attempt)).repartition("arrival_month")
+     .write.mode("append").partitionBy("arrival_month", "attempt").parquet(_deltas_dir(table_dir)))
+    recorded = spark.createDataFrame([(d, attempt) for d in days], MANIFEST_SCHEMA)
+    recorded.coalesce(1).write.mode("append").parquet(_days_dir(table_dir))
     return days
 
 
 def holdings_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Bought, sold, net and last trade time per member and ticker over all days.
 
-    Each day counts once, from its newest attempt (found with a small
-    per-day aggregate, not a window over a day's rows).
+    Each day counts once, from its newest recorded attempt (chosen on the
+    small manifest, not by a window over a day's rows).
     """
-    deltas = spark.read.parquet(table_dir)
-    newest = deltas.groupBy("arrival_day").agg(F.max("attempt").alias("attempt"))
-    current = deltas.join(bounded_broadcast(newest), ["arrival_day", "attempt"], "left_semi")
+    manifest = _manifest(spark, table_dir)
+    newest = manifest.groupBy("arrival_day").agg(F.max("attempt").alias("attempt"))
+    deltas = spark.read.parquet(_deltas_dir(table_dir))
+    current = deltas.join(bounded_broadcast(newest, basis=manifest),
+                          ["arrival_day", "attempt"], "left_semi")
     return (current.groupBy(*HOLDING_KEYS)
             .agg(F.sum("bought_qty").cast(QTY_TOTAL).alias("b"),
                  F.sum("sold_qty").cast(QTY_TOTAL).alias("s"),
