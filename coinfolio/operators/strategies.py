@@ -349,3 +349,29 @@ def bull_strategy(trades: DataFrame, prices: DataFrame, key: str,
         F.round("v", 2).cast("double").alias("final_value"),
         ratio2("v", "i").alias("profitability"),
         ratio2("i", "q").alias("cost_per_unit"))
+
+
+def fees_by_member_attr(trades: DataFrame, members: DataFrame, prices: DataFrame,
+                        attr: str) -> DataFrame:
+    """Priced trade count, traded value and fees per member attribute and month.
+
+    Exact ``BUY`` and ``SELL`` trades are priced by every same-day price row
+    of their ticker (a broadcast of per-day totals); sums are taken per
+    member and month first, then re-added per ``attr`` after the member join.
+    ``fee_rate_pct`` is 100 x fees / value from the exact sums.
+    """
+    days = bounded_broadcast(
+        day_price_totals(prices).withColumnRenamed("market_date", "txn_date"), basis=prices)
+    sided = trades.where(F.col("txn_type").isin(BUY, SELL))
+    rows = sided.join(days, ["ticker", "txn_date"])
+    value = trade_value(F.col("quantity"), F.col("day_price"))
+    fee = value * F.col("percentage_fee").cast("decimal(5,2)") * F.lit(Decimal("0.01"))
+    per_member = rows.groupBy("member_id", F.trunc("txn_date", "month").alias("month")).agg(
+        F.sum("day_rows").alias("n"), F.sum(value).alias("v"), F.sum(fee).alias("f"))
+    named = per_member.join(members.select("member_id", attr), "member_id")
+    sums = named.groupBy(attr, "month").agg(F.sum("n").alias("n"), F.sum("v").alias("v"),
+                                            F.sum("f").alias("f"))
+    return sums.select(attr, "month", F.col("n").cast("long").alias("priced_trades"),
+                       F.round("v", 2).cast("double").alias("traded_value"),
+                       F.round("f", 2).cast("double").alias("fees"),
+                       ratio2("f", "v", factor=100).alias("fee_rate_pct"))

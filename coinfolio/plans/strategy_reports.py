@@ -361,3 +361,29 @@ def all_member_bull_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALL_MEMBER_BULL_STRATEGY_SQL = _bull_sql("member_id", "")
 
+
+
+def monthly_fees_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fees paid per member region and month on priced BUY and SELL trades.
+
+    Counts priced trades (once per same-day price row), the traded value and
+    the fees, and the effective fee rate as a percentage of value.  Trades of
+    unknown members drop out; a null region is its own group.
+    """
+    led = load_ledger(spark, data_dir)
+    return S.fees_by_member_attr(led.trades, led.members, led.prices, "region")
+
+
+MONTHLY_FEES_BY_REGION_SQL = f"""
+WITH s AS (
+    SELECT m.region, date_trunc('month', t.txn_date)::DATE AS month, count(*) AS n,
+           sum({qty('t.quantity')} * {price('p.price')}) AS v,
+           sum({qty('t.quantity')} * {price('p.price')} * {pct('t.percentage_fee')}) AS f
+    FROM trades t
+    JOIN members m ON t.member_id = m.member_id
+    JOIN prices p ON t.ticker = p.ticker AND t.txn_date = p.market_date
+    WHERE t.txn_type IN ('BUY', 'SELL')
+    GROUP BY ALL)
+SELECT region, month, n AS priced_trades, {r2('v', 10)} AS traded_value, {r2('f', 14)} AS fees,
+       {ratio2('f', 14, 'v', 10, 100)} AS fee_rate_pct
+FROM s"""

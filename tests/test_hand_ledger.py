@@ -277,3 +277,10 @@ def test_jobs_write_tables(spark, tmp_path_factory, base):
     assert read_latest(spark, os.path.join(out, "clean")).count() == 9
     jobs.write_scorecards(spark, base, os.path.join(out, "scorecards"))
     assert read_latest(spark, os.path.join(out, "scorecards")).count() == 4  # Ada x2, Ben, Eve
+
+
+def test_monthly_fees_by_region(spark, base):
+    import datetime as dt
+    got = {(r, m): v for r, m, *v in rows(sr.monthly_fees_by_region(spark, base))}
+    assert got[("United States", dt.date(2017, 1, 1))] == [3, 2200.0, 17.0, 0.77]
+    assert got[("Australia", dt.date(2019, 12, 1))] == [1, 60.0, 0.3, 0.5]
