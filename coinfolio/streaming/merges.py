@@ -96,15 +96,21 @@ def upsert_holdings(spark: SparkSession, trades: DataFrame, table_dir: str,
     deltas = day_deltas(trades)
     if done and not replay:
         deltas = deltas.where(~F.col("arrival_day").isin(sorted(done)))
-    days = sorted(r[0] for r in deltas.select("arrival_day").distinct().collect())
-    if not days:
-        return []
     attempt = new_run_id()
     (deltas.withColumn("arrival_month", F.trunc("arrival_day", "month"))
      .withColumn("attempt", F.lit(attempt)).repartition("arrival_month")
      .write.mode("append").partitionBy("arrival_month", "attempt").parquet(_deltas_dir(table_dir)))
-    recorded = spark.createDataFrame([(d, attempt) for d in days], MANIFEST_SCHEMA)
-    recorded.coalesce(1).write.mode("append").parquet(_days_dir(table_dir))
+    # The days just written, read back from this attempt's files only (one
+    # column, pruned by the attempt partition) instead of recomputing deltas.
+    try:
+        written = (spark.read.parquet(_deltas_dir(table_dir)).where(F.col("attempt") == attempt)
+                   .select("arrival_day").distinct())
+        days = sorted(r[0] for r in written.collect())
+    except AnalysisException:  # nothing has ever been written
+        days = []
+    if days:
+        recorded = spark.createDataFrame([(d, attempt) for d in days], MANIFEST_SCHEMA)
+        recorded.coalesce(1).write.mode("append").parquet(_days_dir(table_dir))
     return days
 
 
