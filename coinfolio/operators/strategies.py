@@ -218,10 +218,9 @@ def all_member_scorecards(trades: DataFrame, members: DataFrame, prices: DataFra
     end_price = snapshot_one_price(prices, end_day)
     people = members.select("member_id", "first_name", "region")
     if by == "member_id":
-        sums = per_member.join(people.select("member_id"), "member_id")
-        cards = scorecard_metrics(sums, end_price, ["member_id", "ticker"], prices)
-        return cards.join(people, "member_id").select(
-            "member_id", "first_name", "region", "ticker", *SCORECARD_METRICS)
+        keys = ["member_id", "first_name", "region", "ticker"]
+        sums = per_member.join(people, "member_id")
+        return scorecard_metrics(sums, end_price, keys, prices).select(*keys, *SCORECARD_METRICS)
     named = per_member.join(people.select("member_id", "first_name"), "member_id")
     sums = regroup_side_sums(named, ["first_name", "ticker"])
     cards = scorecard_metrics(sums, end_price, ["first_name", "ticker"], prices)
