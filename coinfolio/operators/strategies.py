@@ -81,11 +81,14 @@ def priced_trades(trades: DataFrame, members: DataFrame, prices: DataFrame) -> D
 # Side totals, the additive core of every scorecard
 # --------------------------------------------------------------------------
 
+# Columns of a side-sums table: pair counts, quantity, value and fee per exact
+# side, all priced pairs, and the net position over every trade.
 SIDE_SUM_COLUMNS = ["priced_rows"] + [
     f"{label}_{m}" for label in _SIDES for m in ("rows", "qty", "value", "fee")] + ["net_qty"]
 
 
 def _side_label() -> Column:
+    """``buy`` or ``sell`` for an exact side, ``other`` for anything else (null included)."""
     return (F.when(is_side("txn_type", BUY), F.lit("buy"))
             .when(is_side("txn_type", SELL), F.lit("sell")).otherwise(F.lit("other")))
 
