@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
+from ..functions.joins import bounded_broadcast, fits
+from ..sources.sinks import cut_lineage
 from ..functions.ledger import BUY, SELL
 
 TRADE_COLUMNS = ["txn_id", "member_id", "ticker", "txn_date", "txn_type", "quantity",
@@ -75,14 +76,27 @@ QUARANTINE_CODES = ["bad_fee", "bad_quantity", "bad_side", "null_id", "null_time
 def quarantine_checks(trades: DataFrame, members: DataFrame, prices: DataFrame) -> DataFrame:
     """Every trade with ``reasons``: the sorted codes of the checks it fails.
 
-    Member existence is a left join on distinct member ids (a shuffle join;
-    AQE splits a hot account's partition); price existence a broadcast of the
-    price days.
+    Member existence: the ids of the ledger that are not in ``members`` are
+    found first (distinct ids anti-joined to the member table -- only ids are
+    shuffled) and checkpointed; when that set is proven small it is broadcast,
+    so the trades are checked in the scan without shuffling them.  Otherwise
+    every trade is left-joined to the member ids (a shuffle join; AQE splits a
+    hot account's partition).  Price existence is a broadcast of the price
+    days.
     """
-    known = members.select("member_id").distinct().withColumn("known", F.lit(True))
+    spark = trades.sparkSession
+    ids = members.select("member_id").distinct()
+    unknown = cut_lineage(spark, trades.select("member_id").distinct()
+                          .join(ids, "member_id", "left_anti")
+                          .withColumn("unknown", F.lit(True)))
+    if fits(unknown):
+        flagged = trades.join(F.broadcast(unknown), "member_id", "left")
+        unknown_member = F.col("unknown").isNotNull() | F.col("member_id").isNull()
+    else:
+        flagged = trades.join(ids.withColumn("known", F.lit(True)), "member_id", "left")
+        unknown_member = F.col("known").isNull()
     days = bounded_broadcast(_price_days(prices), basis=prices)
-    rows = (trades.join(known, "member_id", "left")
-            .join(days, ["ticker", "txn_date"], "left"))
+    rows = flagged.join(days, ["ticker", "txn_date"], "left")
     fee = F.col("percentage_fee")
     checks = {
         "bad_fee": fee.isNull() | (fee < 0) | (fee > 100),
@@ -90,7 +104,7 @@ def quarantine_checks(trades: DataFrame, members: DataFrame, prices: DataFrame)
         "bad_side": ~F.coalesce(F.col("txn_type").isin(BUY, SELL), F.lit(False)),
         "null_id": F.col("txn_id").isNull(),
         "null_time": F.col("txn_time").isNull(),
-        "unknown_member": F.col("known").isNull(),
+        "unknown_member": unknown_member,
         "unpriced": F.col("priced").isNull(),
     }
     reasons = F.filter(F.array(*[F.when(checks[c], F.lit(c)) for c in QUARANTINE_CODES]),
