@@ -96,21 +96,23 @@ def _describe(size: int):
     return run
 
 
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each tree: hashes of its prefixes at every depth."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.int32).reshape(-1, SIGNATURE)
-        for tree, order in enumerate(_ORDERS):
-            value, columns, done = np.full(len(rows), tree + 1, np.uint64), [], 0
-            for depth in DEPTHS:
-                for k in order[done:depth]:
-                    value = words.mix(value * np.uint64(31) + rows[:, k].view(np.uint32))
-                done = depth
-                columns.append(pa.array(value.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("signature"), *columns],
-                                             ["doc_id", "signature", *(f"at{d}" for d in DEPTHS)])
+def _prefixes(depth: int):
+    """The region of each document at one depth, in its row's tree, or in every tree if rows name none."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.int32).reshape(-1, SIGNATURE)
+            own = batch.column("tree").to_numpy() if "tree" in batch.schema.names else None
+            for tree, order in enumerate(_ORDERS):
+                here = np.arange(len(rows)) if own is None else np.flatnonzero(own == tree)
+                value = np.full(len(here), tree + 1, np.uint64)
+                for k in order[:depth]:
+                    value = words.mix(value * np.uint64(31) + rows[here, k].view(np.uint32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(here), tree, np.int32)), batch.column("doc_id").take(pa.array(here)),
+                     pa.array(value.view(np.int64))], ["tree", "doc_id", "region"])
+    return run
 
 
 def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,9 +121,8 @@ def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batch.num_rows:
             own, usual = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, SIGNATURE)
                           for c in ("signature", "usual"))
-            yield pa.RecordBatch.from_arrays([batch.column("region"), batch.column("doc_id"), batch.column("signature"),
-                                              pa.array((own == usual).sum(axis=1))],
-                                             ["region", "doc_id", "signature", "agreed"])
+            yield pa.RecordBatch.from_arrays([batch.column("region"), batch.column("doc_id"),
+                                              pa.array((own == usual).sum(axis=1))], ["region", "doc_id", "agreed"])
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,38 +157,37 @@ def _centres(crowded: DataFrame) -> DataFrame:
              .groupBy("region").agg(F.collect_list(F.struct("position", "value")).alias("values"))
              .mapInArrow(_packed, "region long, usual binary"))
     return (crowded.join(usual, "region").select("region", "doc_id", "signature", "usual")
-            .mapInArrow(_agreement, "region long, doc_id long, signature binary, agreed long")
+            .mapInArrow(_agreement, "region long, doc_id long, agreed long")
             .groupBy("region", F.pmod(F.xxhash64("doc_id"), F.lit(CENTRES)))
-            .agg(F.max_by(F.struct("doc_id", "signature"), F.struct("agreed", -F.col("doc_id"))).alias("centre"))
-            .select("region", "centre.*"))
+            .agg(F.max_by("doc_id", F.struct("agreed", -F.col("doc_id"))).alias("doc_id"))
+            .select("region", "doc_id"))
 
 
 def _regions(documents: DataFrame) -> DataFrame:
     """(region, doc_id, signature): who is compared with whom, at most ``REGION`` + ``CENTRES`` in one region."""
-    paths = [f"at{d}" for d in DEPTHS]
-    rest = stored(documents.mapInArrow(_paths, "doc_id long, signature binary, " + ", ".join(f"{p} long" for p in paths)),
-                  "paths")
-    found = []
-    for path in paths:
-        sizes = rest.groupBy(F.col(path).alias("region")).agg(F.count("*").alias("size")).where("size > 1")
-        sized = rest.withColumn("region", F.col(path)).join(sizes, "region")
-        found.append(sized.where(F.col("size") <= REGION).select("region", "doc_id", "signature"))
-        crowded = stored(sized.where(F.col("size") > REGION), "crowded")
+    rest, found = documents, []
+    for depth in DEPTHS:
+        rest = rest.mapInArrow(_prefixes(depth), "tree int, doc_id long, region long")
+        sizes = rest.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
+        sized = stored(rest.join(sizes, "region"), "sized")
+        found.append(sized.where(F.col("size") <= REGION).select("region", "doc_id"))
+        crowded = sized.where(F.col("size") > REGION)
         if crowded.isEmpty():
             break
+        crowded = crowded.join(documents, "doc_id")
         # Each part of a crowded region meets the region's centres.
         parts = F.ceil(F.col("size") / REGION).cast("long")
-        part = F.pmod(F.xxhash64("doc_id", F.lit(1)), parts)
         centres = _centres(crowded).join(crowded.select("region", "size").distinct(), "region").withColumn(
             "part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-        found.append(crowded.withColumn("part", part).select("region", "part", "doc_id", "signature")
-                     .union(centres.select("region", "part", "doc_id", "signature")).distinct()
-                     .select(F.xxhash64("region", "part").alias("region"), "doc_id", "signature"))
-        rest = crowded.drop("region", "size")
+        part = F.pmod(F.xxhash64("doc_id", F.lit(1)), parts)
+        found.append(crowded.select("region", part.alias("part"), "doc_id")
+                     .union(centres.select("region", "part", "doc_id")).distinct()
+                     .select(F.xxhash64("region", "part").alias("region"), "doc_id"))
+        rest = crowded.select("tree", "doc_id", "signature")
     regions = found[0]
     for more in found[1:]:
         regions = regions.union(more)
-    return regions
+    return regions.join(documents, "doc_id").select("region", "doc_id", "signature")
 
 
 def _by_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

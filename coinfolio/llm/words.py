@@ -136,15 +136,18 @@ def word_hashes(words: Words) -> np.ndarray:
     return range_hashes(words.data, words.start, words.end)
 
 
-def window_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every run of ``size`` words inside one text, and the place of its first word."""
-    n = len(hashes)
-    if n < size:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    fits = np.ones(n - size + 1, bool)
+def window_places(bounds: np.ndarray, size: int) -> np.ndarray:
+    """Which words begin a run of ``size`` words inside one text."""
+    fits = np.ones(max(int(bounds[-1]) - size + 1, 0), bool)
     for edge in range(1, size):  # a run may not pass the end of a text
         late = bounds[1:] - edge
-        fits[late[(late >= 0) & (late < len(fits)) & (late >= bounds[:-1])]] = False
+        fits[late[(late >= bounds[:-1]) & (late < len(fits))]] = False
+    return fits
+
+
+def window_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of ``size`` words inside one text, and the place of its first word."""
+    fits = window_places(bounds, size)
     places = np.flatnonzero(fits)
     out = np.zeros(len(fits), np.uint64)
     factor = 1
@@ -161,3 +164,8 @@ def window_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
             np.cumsum(part * powers[:-1], out=sums[1:])
             out[low:high] = (sums[size:] - sums[:high - low]) * inverses[:high - low]
     return mix(out[places]), places
+
+
+def covered(begin: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in some range ``begin:end``."""
+    return np.cumsum(np.bincount(begin, minlength=size + 1) - np.bincount(end, minlength=size + 1))[:size] > 0
