@@ -39,13 +39,12 @@ def final_messages(events: DataFrame) -> DataFrame:
     # From the last event that replaced the message, all texts belong to it.
     since = F.coalesce(F.array_max(F.transform(
         F.filter("events", lambda e: e["kind"] != "delta"), lambda e: e["seq"])), F.lit(-2**63))
-    role = F.element_at(F.filter("events", lambda e: e["role"].isNotNull()), -1)["role"]
+    role = F.transform(F.filter("events", lambda e: e["role"].isNotNull()), lambda e: e["role"])
     kept = F.filter("events", lambda e: (e["seq"] >= F.col("since")) & (e["kind"] != "regenerate"))
     return (events.repartition("conv_id").groupBy("conv_id", "turn").agg(told.alias("events"))
             .withColumn("since", since)
-            .select("conv_id", "turn", F.coalesce(F.try_element_at(F.transform(F.filter(
-                "events", lambda e: e["role"].isNotNull()), lambda e: e["role"]), F.lit(-1)), F.lit("")).alias("role"),
-                F.array_join(F.transform(kept, lambda e: e["text"]), "").alias("text")))
+            .select("conv_id", "turn", F.coalesce(F.try_element_at(role, F.lit(-1)), F.lit("")).alias("role"),
+                    F.array_join(F.transform(kept, lambda e: e["text"]), "").alias("text")))
 
 
 def format_chats(events: DataFrame) -> DataFrame:

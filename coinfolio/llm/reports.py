@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.sinks import new_work_dir
-from . import decontamination, near_duplicates, quality_model, quality_rules, repeated_passages
+from . import decontamination, near_duplicates, personal_data, quality_model, quality_rules, repeated_passages
 from . import sharding, source_mixing, token_counts
 from .storage import stored
 
@@ -76,3 +76,13 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document; a shard has 128 MB of text at most."""
     sharded = sharding.shard(read_table(spark, data_dir, "documents"))
     return sharded.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard", "shard_bytes")
+
+
+def documents_with_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has e-mail addresses, IP addresses, card numbers and phone numbers."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    names = F.array(*[F.lit(kind) for kind in personal_data.KINDS])
+    told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+    kinds = F.transform("certain", lambda s: names[s["kind"]])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(told("certain"), 256).alias("base_sha256"), told("spans").alias("spans"))
