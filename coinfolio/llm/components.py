@@ -39,11 +39,10 @@ def components(links: DataFrame) -> DataFrame:
     a, b = (F.col(c) for c in links.columns[:2])
     links = stored(links.select(F.greatest(a, b).alias("large"), F.least(a, b).alias("small"))
                    .where("large > small").distinct(), "links")
-    before = None
     while True:
         links = stored(_hang_on_least(_hang_on_least(links, True), False), "links")
-        state = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("large", "small").cast("decimal(38,0)"))).first())
-        if state == before:
+        # Done when every node hangs on one other, and that on none.
+        rows, nodes = links.agg(F.count("*"), F.count_distinct("large")).first()
+        if rows == nodes and links.join(links.select(F.col("small").alias("large")), "large", "left_semi").isEmpty():
             return links.select(F.col("large").alias("node"), F.col("small").alias("component")).union(
                 links.select(F.col("small").alias("node"), F.col("small").alias("component")).distinct())
-        before = state

@@ -180,9 +180,9 @@ def _regions(documents: DataFrame) -> DataFrame:
         centres = _centres(crowded).join(crowded.select("region", "size").distinct(), "region").withColumn(
             "part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
         part = F.pmod(F.xxhash64("doc_id", F.lit(1)), parts)
-        found.append(crowded.select("region", part.alias("part"), "doc_id")
-                     .union(centres.select("region", "part", "doc_id")).distinct()
-                     .select(F.xxhash64("region", "part").alias("region"), "doc_id"))
+        found.append(stored(crowded.select("region", part.alias("part"), "doc_id")
+                            .union(centres.select("region", "part", "doc_id")).distinct()
+                            .select(F.xxhash64("region", "part").alias("region"), "doc_id"), "parts"))
         rest = crowded.select("tree", "doc_id", "signature")
     regions = found[0]
     for more in found[1:]:
@@ -238,7 +238,7 @@ def _promising(least: float):
 
 
 def _confirmed(size: int, similarity: float):
-    """Links of each region that hold on the full sets, one less than documents they join."""
+    """The groups that links on the full sets make in each region, as links to their first documents."""
     percent = round(similarity * 100)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,8 +261,11 @@ def _confirmed(size: int, similarity: float):
                     shared = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
                     if 100 * shared >= percent * (len(a) + len(b) - shared):
                         group[group == group[j]] = group[i]
-                        large.append(ids[low + i])
-                        small.append(ids[low + j])
+                for of in np.unique(group):
+                    members = ids[low:high][group == of]
+                    if len(members) > 1:
+                        large += members.tolist()
+                        small += [members.min()] * len(members)
             yield pa.RecordBatch.from_arrays([pa.array(large, pa.int64()), pa.array(small, pa.int64())], ["a", "b"])
     return run
 
