@@ -53,13 +53,13 @@ def counts(texts: pa.Array) -> dict[str, np.ndarray]:
         return np.diff(np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])[split.offsets])
 
     # A line ends at a line feed or with its text.
-    ends = np.union1d(np.flatnonzero(data == 0x0A), split.offsets[1:])
-    begins = np.union1d(np.flatnonzero(data == 0x0A) + 1, split.offsets[:-1])
+    feeds = np.flatnonzero(data == 0x0A)
+    begins = np.union1d(feeds + 1, split.offsets[:-1])
     begins = begins[begins < len(data)]
-    ends = ends[np.searchsorted(ends, begins)] if len(begins) else ends[:0]
-    filled = np.searchsorted(split.start, ends) > np.searchsorted(split.start, begins)
-    begins, ends = begins[filled], ends[filled]
     of = np.searchsorted(split.offsets, begins, side="right") - 1
+    ends = np.minimum(np.append(feeds, len(data))[np.searchsorted(feeds, begins)], split.offsets[of + 1])
+    filled = np.searchsorted(split.start, ends) > np.searchsorted(split.start, begins)
+    begins, ends, of = begins[filled], ends[filled], of[filled]
     lines = np.bincount(of, minlength=n)
 
     windows, places = words.window_hashes(hashes, split.bounds, REPEAT_WINDOW)

@@ -103,9 +103,22 @@ def _kind(span: Column) -> Column:
             .when(F.length(_digits(value)) >= 13, 2).otherwise(3))
 
 
+def _label() -> Column:
+    """1 for certain spans, 0 for numbers that fail a check or stand bare, null for what only the trees can tell."""
+    digits = _digits(F.col("value"))
+    refuted = (F.when(F.col("kind") == 1, F.exists(F.split("value", r"[^0-9]+"), lambda part: part.try_cast("int") > 255))
+               .when(F.col("kind") == 2, (F.length(digits) > 19) | ~_luhn(digits))
+               .when(F.col("kind") == 3, F.col("value").rlike("^[0-9]+$")))
+    return F.when(F.exists("certain", lambda s: _meets(s) & (s["kind"] == F.col("kind"))), 1.0).when(refuted, 0.0)
+
+
+def _meets(span: Column) -> Column:
+    return (span["start"] < F.col("end")) & (span["end"] > F.col("start"))
+
+
 def _features() -> Column:
-    """What the trees see: the form of the value and what stands around it, but no plus sign and no check digit."""
-    value = F.col("value")
+    """What the trees see: the form of the value and what stands around it, but no country code and no check digit."""
+    value = F.regexp_replace("value", r"^\+[0-9]{1,3}[\x20.-]?", "")
     count = lambda pattern: F.regexp_count(value, F.lit(pattern)).cast("double")
     flag = lambda condition: F.coalesce(condition.cast("double"), F.lit(0.0))
     return F.array(
@@ -117,9 +130,9 @@ def _features() -> Column:
 
 def _thresholds(judged: DataFrame, precision: float, doubt_rows: int) -> DataFrame:
     """(kind, threshold): the lowest score from which on the held-out candidates of a kind are precise enough."""
-    steps = judged.select("kind", "certain", F.floor(F.col("score") * 50).alias("step"))
-    above = (steps.select("kind", "certain", F.explode(F.sequence(F.lit(0).cast("long"), "step")).alias("step"))
-             .groupBy("kind", "step").agg(F.count("*").alias("n"), F.sum("certain").alias("right")))
+    steps = judged.select("kind", "label", F.floor(F.col("score") * 50).alias("step"))
+    above = (steps.select("kind", "label", F.explode(F.sequence(F.lit(0).cast("long"), "step")).alias("step"))
+             .groupBy("kind", "step").agg(F.count("*").alias("n"), F.sum("label").alias("right")))
     return (above.where((F.col("n") >= doubt_rows) & (F.col("right") >= precision * F.col("n")))
             .groupBy("kind").agg((F.min("step") / 50).alias("threshold")))
 
@@ -133,8 +146,8 @@ def find_personal_data(docs: DataFrame, precision: float = 0.95, most_training_r
     and ``end`` (code points, the end exclusive), by kind and start.  An added span
     overlaps no other.  The trees are fitted on about
     ``most_training_rows`` candidates at most, chosen by a hash, half of all
-    being held out for the thresholds; without certain and uncertain ones among
-    them nothing is added.  Null texts have no spans.  Every row is returned.
+    being held out for the thresholds; where these are all certain, or all
+    refuted, nothing is added.  Null texts have no spans.  Every row is returned.
     """
     text = F.coalesce("text", F.lit(""))
     found = stored(docs.select(
@@ -144,21 +157,20 @@ def find_personal_data(docs: DataFrame, precision: float = 0.95, most_training_r
             F.substr(text, F.greatest(s["start"] - 19, F.lit(1)), F.least(s["start"], F.lit(20))).alias("before"),
             F.substr(text, s["end"] + 1, F.lit(5)).alias("after"))).alias("candidates")), "spans")
     rows = found.where("size(candidates) > 0").select("doc_id", "digest", "certain", F.inline("candidates")).distinct()
-    meets = lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))
     rows = stored(rows.select(
-        "doc_id", "digest", "kind", "start", "end", F.exists("certain", lambda s: meets(s) & (s["kind"] == F.col("kind"))).cast("double")
-        .alias("certain"), F.exists("certain", meets).alias("taken"), array_to_vector(_features()).alias("features"),
+        "doc_id", "digest", "kind", "start", "end", _label().alias("label"), F.exists("certain", _meets).alias("taken"),
+        array_to_vector(_features()).alias("features"),
         F.pmod(F.xxhash64("value", "before"), F.lit(1 << 20)).alias("draw")), "candidates")
-    learned = rows.where("draw % 2 = 0")
-    counts = learned.agg(F.count("*"), F.coalesce(F.sum("certain"), F.lit(0.0))).first()
+    learned = rows.where("draw % 2 = 0 and label is not null")
+    counts = learned.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     certain = F.transform("certain", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     found = found.select("doc_id", "digest", certain.alias("certain"))
     if not 0 < counts[1] < counts[0]:
         return found.select("doc_id", "certain", F.col("certain").alias("spans"))
     sample = learned.where(F.col("draw") < min(1.0, most_training_rows / counts[0]) * (1 << 20))
-    trees = GBTClassifier(labelCol="certain", maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(sample)
+    trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(sample)
     scored = trees.transform(rows).withColumn("score", vector_to_array("probability")[1])
-    thresholds = _thresholds(scored.where("draw % 2 = 1"), precision, 50)
+    thresholds = _thresholds(scored.where("draw % 2 = 1 and label is not null"), precision, 50)
     added = (scored.where("not taken").join(F.broadcast(thresholds), "kind").where("score >= threshold")
              .groupBy("doc_id", "digest")
              .agg(F.array_sort(F.collect_set(F.struct("start", "end", "kind"))).alias("added")))
