@@ -3,7 +3,7 @@
 from .sinks import (
     cut_lineage,
     drop_session_table,
-    listed_values,
+    committed_folders,
     new_run_id,
     new_work_dir,
     read_latest,
@@ -29,6 +29,6 @@ from .tables import (
 
 __all__ = [
     "MEMBERS_SCHEMA", "PRICES_SCHEMA", "SCHEMAS", "TRADES_SCHEMA", "Ledger", "SchemaMismatch",
-    "check_schema", "cut_lineage", "drop_session_table", "listed_values", "new_run_id", "load_ledger", "new_work_dir", "read_members", "read_prices",
+    "check_schema", "cut_lineage", "drop_session_table", "committed_folders", "new_run_id", "load_ledger", "new_work_dir", "read_members", "read_prices",
     "read_latest", "read_table", "read_trades", "session_table", "shared_dir", "table_path", "write_table",
 ]

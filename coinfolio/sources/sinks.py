@@ -10,11 +10,9 @@ setting ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
-import re
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,22 +50,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return run
 
 
-def listed_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the ``column=<value>`` folders that hold committed files under ``path``."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return []
-    pattern = re.compile(rf"/{re.escape(column)}=([^/]+)/")
-    return sorted({m.group(1) for f in files for m in [pattern.search(f)] if m})
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern whose write was completed, in name order.
+
+    Spark puts a ``_SUCCESS`` marker into a folder when all its files are in
+    place, so a folder left by a stopped write is not listed.
+    """
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+    store = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(found.getPath().getParent().toString() for found in store.globStatus(marker) or [])
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest run of a table written by ``write_table``."""
-    runs = listed_values(spark, path, "run")
+    """The newest complete run of a table written by ``write_table``."""
+    runs = committed_folders(spark, os.path.join(path, "run=*"))
     if not runs:
         raise FileNotFoundError(f"no committed run under {path}")
-    return spark.read.parquet(os.path.join(path, f"run={runs[-1]}"))
+    return spark.read.parquet(runs[-1])
 
 
 def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -1,20 +1,18 @@
 """Incremental jobs over an arriving trade feed.
 
 ``jobs`` holds the Structured Streaming jobs (net positions, daily volume,
-resent-row removal, scorecard refresh); ``merges`` the idempotent batch
-merges (holdings by arrival day, current trades by trade id).
+resent-row removal, scorecard refresh), whose tables are kept by
+``change_log``; ``merges`` the idempotent batch merges (holdings by arrival
+day, current trades by trade id).
 """
 
-from .feed import (
-    read_current,
-    read_trade_feed,
-    run_to_end,
-    start_with_state_partitions,
-    write_changes,
-)
+from .feed import read_trade_feed, run_to_end
 from .jobs import (
+    clean_trades_table,
+    compact_daily_volume,
+    compact_net_positions,
+    compact_scorecard_sums,
     daily_volume_table,
-    merge_day_totals,
     net_positions_table,
     start_daily_ticker_volume,
     start_net_positions,
@@ -22,6 +20,7 @@ from .jobs import (
     start_trade_dedup,
 )
 from .merges import (
+    compact_holdings,
     current_trades,
     day_deltas,
     holdings_table,
@@ -31,8 +30,8 @@ from .merges import (
 )
 
 __all__ = [
-    "current_trades", "daily_volume_table", "day_deltas", "holdings_table", "merge_day_totals",
-    "merge_latest", "net_positions_table", "processed_days", "read_current", "read_trade_feed",
-    "run_to_end", "start_daily_ticker_volume", "start_net_positions", "start_scorecard_refresh",
-    "start_trade_dedup", "start_with_state_partitions", "upsert_holdings", "write_changes",
+    "clean_trades_table", "compact_daily_volume", "compact_holdings", "compact_net_positions", "compact_scorecard_sums",
+    "current_trades", "daily_volume_table", "day_deltas", "holdings_table", "merge_latest", "net_positions_table",
+    "processed_days", "read_trade_feed", "run_to_end", "start_daily_ticker_volume", "start_net_positions",
+    "start_scorecard_refresh", "start_trade_dedup", "upsert_holdings",
 ]

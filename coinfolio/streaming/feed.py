@@ -1,49 +1,28 @@
-"""The arriving trade feed and shared helpers for incremental jobs.
+"""The arriving trade feed.
 
-A feed is a landing folder of Parquet files, each holding the trades that
-arrived in one period, picked up oldest first.  Jobs keep their progress in a
-checkpoint folder under the cluster's shared folder, so a restarted job
-resumes at the first unprocessed file and counts no row twice.
+A feed is a landing folder of Parquet files, each holding trades that arrived.
+Jobs keep their progress in a checkpoint folder under the cluster's shared
+folder, so a restarted job resumes at the first unprocessed file and counts no
+row twice.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.sinks import new_run_id
 from ..sources.tables import TRADES_SCHEMA
 
 
 def read_trade_feed(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the landing folder's trade files under the declared schema."""
-    return (spark.readStream.schema(TRADES_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
-
+    """Stream the landing folder's trade files under the declared schema.
 
-def start_with_state_partitions(spark: SparkSession, partitions: int | None,
-                                start: Callable[[], StreamingQuery]) -> StreamingQuery:
-    """Start a stateful query with ``partitions`` state partitions.
-
-    A stream fixes its number of state partitions when it first starts (from
-    ``spark.sql.shuffle.partitions``) and keeps it across restarts; size it for
-    the key count rather than for the batch jobs of the session.  The session
-    setting is restored as soon as the query has started.  ``None`` keeps the
-    session's value.
+    Files are taken however old they are: by default Spark would skip a file
+    that is dated a week before the newest.
     """
-    if partitions is None:
-        return start()
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
-        return start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+    return (spark.readStream.schema(TRADES_SCHEMA)
+            .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
+            .parquet(landing_dir))
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -54,22 +33,3 @@ def run_to_end(query: StreamingQuery) -> None:
         query.stop()
     if query.exception() is not None:
         raise query.exception()
-
-
-def write_changes(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Append one micro-batch's changed rows under ``batch_id=<id>``.
-
-    Each attempt writes its own ``attempt=<id>`` folder and nothing is
-    deleted; a replayed batch repeats the same rows, which the reader folds
-    together.
-    """
-    folder = os.path.join(table_dir, f"batch_id={batch_id}", f"attempt={new_run_id()}")
-    batch.write.mode("errorifexists").parquet(folder)
-
-
-def read_current(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
-    """The latest stored row per key of a change log written by ``write_changes``."""
-    log = spark.read.parquet(table_dir).drop("attempt")
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return log.groupBy(*keys).agg(latest.alias("v")).select(*keys, "v.*")

@@ -1,14 +1,15 @@
 """Incremental trade jobs on Structured Streaming.
 
 Every job takes a streaming DataFrame of trades (see ``read_trade_feed``), a
-checkpoint folder and an output folder, and returns the started query.  State
-lives in Spark's checkpointed state store; sinks are idempotent per batch id,
-so a restart from the checkpoint neither skips nor double-counts a row.
+checkpoint folder and a table folder, and returns the started query.  Each
+batch stores what it adds in a change log (see ``change_log``) and the table is
+the sum of all batches.  No row is late: whatever its trade day or arrival
+time, it counts in the batch that brings it.  No state is held between batches,
+and a restart from the checkpoint neither skips nor double-counts a row.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,173 +27,161 @@ from ..operators.strategies import (
     regroup_side_sums,
     scorecard_metrics,
 )
-from ..sources.sinks import new_run_id, write_table
-from .feed import read_current, start_with_state_partitions, write_changes
+from ..sources.sinks import write_table
+from ..sources.tables import TRADES_SCHEMA
+from . import change_log
 
 POSITION_KEYS = ["member_id", "ticker"]
 VOLUME_KEYS = ["ticker", "txn_date", "txn_type"]
 
-VOLUME_LOG_SCHEMA = T.StructType([
-    T.StructField("ticker", T.StringType()),
-    T.StructField("txn_type", T.StringType()),
-    T.StructField("trade_count", T.LongType()),
-    T.StructField("total_qty", T.DecimalType(28, 8)),
-    T.StructField("txn_date", T.DateType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("attempt", T.StringType()),
-])
+POSITIONS = (T.StructType().add("member_id", "string").add("ticker", "string").add("net_qty", T.DecimalType(38, 8))
+             .add("trade_count", "long").add("last_recorded_at", T.TimestampNTZType()))
+VOLUMES = (T.StructType().add("ticker", "string").add("txn_type", "string").add("trade_count", "long")
+           .add("total_qty", T.DecimalType(38, 8)).add("txn_date", "date"))
+CLEAN = T.StructType([*TRADES_SCHEMA.fields, T.StructField("arrival_day", T.DateType())])
+SIDE_ROWS = (T.StructType().add("member_id", "string").add("ticker", "string").add("side", "string").add("rows", "long")
+             .add("qty", T.DecimalType(38, 8)).add("value", T.DecimalType(38, 10)).add("fee", T.DecimalType(38, 14))
+             .add("once", T.DecimalType(38, 8)))
+
+
+def _as_stored(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-# Trades may arrive up to 30 days after execution and carry a trade day one
-# day off their execution time; trade days stay open a little longer.
-DEFAULT_LATENESS = "35 days"
+
+def _start(trades: DataFrame, checkpoint_dir: str, process) -> StreamingQuery:
+    return trades.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process).start()
 
 
 # --------------------------------------------------------------------------
 # Net positions
 # --------------------------------------------------------------------------
 
-def start_net_positions(trades: DataFrame, checkpoint_dir: str, table_dir: str,
-                        state_partitions: int | None = None) -> StreamingQuery:
-    """Keep net quantity, row count and last arrival per member and ticker.
+def _add_positions(stored: DataFrame) -> DataFrame:
+    return _as_stored(stored.groupBy(*POSITION_KEYS).agg(
+        F.sum("net_qty").alias("net_qty"), F.sum("trade_count").alias("trade_count"),
+        F.max("last_recorded_at").alias("last_recorded_at")), POSITIONS)
 
-    A stateful aggregation emits only the keys a batch changed (update mode);
-    each batch's changes are stored under their batch id, and the table is
-    the latest stored row per key (``net_positions_table``).
-    """
-    agg = trades.groupBy(*POSITION_KEYS).agg(
-        F.sum(signed_qty()).alias("net_qty"),
-        F.count("*").alias("trade_count"),
-        F.max("recorded_at").alias("last_recorded_at"))
-    writer = (agg.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda batch, bid: write_changes(batch, bid, table_dir)))
-    return start_with_state_partitions(trades.sparkSession, state_partitions, writer.start)
+
+def start_net_positions(trades: DataFrame, checkpoint_dir: str, table_dir: str) -> StreamingQuery:
+    """Keep net quantity, row count and last arrival per member and ticker."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy(*POSITION_KEYS).agg(
+            F.sum(signed_qty()).alias("net_qty"), F.count("*").alias("trade_count"),
+            F.max("recorded_at").alias("last_recorded_at"))
+        change_log.append(_as_stored(sums, POSITIONS), batch_id, table_dir)
+
+    return _start(trades, checkpoint_dir, process)
 
 
 def net_positions_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current positions table kept by ``start_net_positions``."""
-    cur = read_current(spark, table_dir, POSITION_KEYS)
-    return cur.select(*POSITION_KEYS, F.col("net_qty").cast("double").alias("net_qty"),
-                      "trade_count", "last_recorded_at")
+    return _add_positions(change_log.read(spark, table_dir, POSITIONS)).withColumn(
+        "net_qty", F.col("net_qty").cast("double"))
+
+
+def compact_net_positions(spark: SparkSession, table_dir: str) -> None:
+    """Store each current position once."""
+    change_log.compact(spark, table_dir, POSITIONS, _add_positions)
 
 
 # --------------------------------------------------------------------------
 # Daily volume per ticker and side, partitioned by trade day
 # --------------------------------------------------------------------------
 
-def merge_day_totals(spark: SparkSession, changed: DataFrame, batch_id: int,
-                     table_dir: str) -> None:
-    """Record the new totals of the trade days present in ``changed``.
-
-    ``changed`` holds complete totals for its keys (one micro-batch's
-    updates).  They are appended under ``txn_date=<day>/batch_id=<id>`` --
-    only the touched day partitions receive files, stored rows are neither
-    read nor deleted -- and ``daily_volume_table`` keeps the latest batch's
-    totals per key.
-    """
-    (changed.select(*VOLUME_KEYS, "trade_count", "total_qty")
-     .withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .withColumn("attempt", F.lit(new_run_id()))
-     .repartition("txn_date")
-     .write.mode("append").partitionBy("txn_date", "batch_id", "attempt").parquet(table_dir))
+def _add_volumes(stored: DataFrame) -> DataFrame:
+    return _as_stored(stored.groupBy(*VOLUME_KEYS).agg(
+        F.sum("trade_count").alias("trade_count"), F.sum("total_qty").alias("total_qty")), VOLUMES)
 
 
-def start_daily_ticker_volume(trades: DataFrame, checkpoint_dir: str, table_dir: str,
-                              lateness: str = DEFAULT_LATENESS,
-                              state_partitions: int | None = None) -> StreamingQuery:
+def start_daily_ticker_volume(trades: DataFrame, checkpoint_dir: str, table_dir: str) -> StreamingQuery:
     """Trade count and quantity per ticker, trade day and exact side.
 
-    Late rows add to the day of their ``txn_date``.  A watermark on the trade
-    day keeps each day open for ``lateness`` and then drops its state; each
-    batch rewrites only the day partitions it changed.
+    A row adds to the day of its ``txn_date`` however late it arrives.  Each
+    batch writes only to the partitions of the days it touches.
     """
-    sided = (trades.where(F.col("txn_type").isin(BUY, SELL))
-             .withColumn("trade_day", F.col("txn_date").cast("timestamp"))
-             .withWatermark("trade_day", lateness))
-    agg = sided.groupBy("ticker", "trade_day", "txn_type").agg(
-        F.count("*").alias("trade_count"),
-        F.sum(F.col("quantity").cast(QTY)).alias("total_qty"))
-    totals = agg.select("ticker", F.col("trade_day").cast("date").alias("txn_date"), "txn_type",
-                        "trade_count", "total_qty")
-    spark = trades.sparkSession
-    writer = (totals.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda batch, bid: merge_day_totals(spark, batch, bid, table_dir)))
-    return start_with_state_partitions(spark, state_partitions, writer.start)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.where(F.col("txn_type").isin(BUY, SELL)).groupBy(*VOLUME_KEYS).agg(
+            F.count("*").alias("trade_count"), F.sum(F.col("quantity").cast(QTY)).alias("total_qty"))
+        change_log.append(_as_stored(sums, VOLUMES), batch_id, table_dir, "txn_date")
+
+    return _start(trades, checkpoint_dir, process)
 
 
 def daily_volume_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The day totals kept by ``start_daily_ticker_volume`` (latest batch per key)."""
-    t = spark.read.schema(VOLUME_LOG_SCHEMA).parquet(table_dir)
-    latest = F.max_by(F.struct("trade_count", "total_qty"), F.col("batch_id"))
-    return (t.groupBy(*VOLUME_KEYS).agg(latest.alias("v"))
-            .select("ticker", "txn_date", "txn_type", F.col("v.trade_count").alias("trade_count"),
-                    F.col("v.total_qty").cast("double").alias("total_qty")))
+    """The day totals kept by ``start_daily_ticker_volume``."""
+    return _add_volumes(change_log.read(spark, table_dir, VOLUMES)).select(
+        *VOLUME_KEYS, "trade_count", F.col("total_qty").cast("double").alias("total_qty"))
+
+
+def compact_daily_volume(spark: SparkSession, table_dir: str) -> None:
+    """Store each day total once."""
+    change_log.compact(spark, table_dir, VOLUMES, _add_volumes, "txn_date")
 
 
 # --------------------------------------------------------------------------
 # Resent-row removal
 # --------------------------------------------------------------------------
 
-def start_trade_dedup(trades: DataFrame, checkpoint_dir: str, out_dir: str,
-                      arrival_slack: str = "1 day",
-                      state_partitions: int | None = None) -> StreamingQuery:
+def start_trade_dedup(trades: DataFrame, checkpoint_dir: str, table_dir: str) -> StreamingQuery:
     """Pass each distinct trade row on once, appending it to a clean table.
 
-    A resent row repeats every column, its arrival time included, so keying
-    the de-duplication on all columns with a watermark on ``recorded_at``
-    drops repeats across the whole history while the state forgets rows once
-    no copy can still arrive (the feed is in arrival order; ``arrival_slack``
-    allows for stragglers).  The Parquet file sink commits each batch once.
+    A resent row repeats every column, its arrival time included, so a batch is
+    compared with the clean rows of the same arrival days only, which are the
+    partitions of the clean table.
     """
-    # Watermarks need a zoned timestamp; the copy is a function of recorded_at,
-    # so adding it to the key changes nothing but lets old state expire.
-    clean = (trades.withColumn("arrival_ts", F.col("recorded_at").cast("timestamp"))
-             .withWatermark("arrival_ts", arrival_slack)
-             .dropDuplicates([*TRADE_COLUMNS, "arrival_ts"])
-             .drop("arrival_ts"))
-    writer = (clean.writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint_dir))
-    return start_with_state_partitions(trades.sparkSession, state_partitions,
-                                       lambda: writer.start(out_dir))
+    spark = trades.sparkSession
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*TRADE_COLUMNS, F.to_date("recorded_at").alias("arrival_day"))
+        first, last = rows.agg(F.min("arrival_day"), F.max("arrival_day")).first()
+        before = change_log.read(spark, table_dir, CLEAN, before=batch_id).where(
+            F.col("arrival_day").between(F.lit(first), F.lit(last)))
+        change_log.append(rows.subtract(before), batch_id, table_dir, "arrival_day")
+
+    return _start(trades, checkpoint_dir, process)
+
+
+def clean_trades_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The distinct trades kept by ``start_trade_dedup``."""
+    return change_log.read(spark, table_dir, CLEAN).select(*TRADE_COLUMNS)
 
 
 # --------------------------------------------------------------------------
 # Scorecard refresh
 # --------------------------------------------------------------------------
 
+def _add_side_rows(stored: DataFrame) -> DataFrame:
+    keys = [*POSITION_KEYS, "side"]
+    return _as_stored(stored.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in SIDE_ROWS.names if c not in keys]), SIDE_ROWS)
+
+
 def start_scorecard_refresh(trades: DataFrame, members: DataFrame, prices: DataFrame,
-                            checkpoint_dir: str, table_dir: str,
-                            end_day=END_DAY, state_partitions: int | None = None) -> StreamingQuery:
+                            checkpoint_dir: str, table_dir: str, sums_dir: str,
+                            end_day=END_DAY) -> StreamingQuery:
     """Republish the all-member scorecard after every batch of arrivals.
 
-    Arriving trades meet a broadcast of per-day price totals (a stream-static
-    join) and feed a stateful aggregation of exact sums per member, ticker and
-    side.  Each batch receives the complete sums (complete mode), turns the
-    sides into columns and replaces the published scorecard, which then equals
-    the batch scorecard over all trades arrived so far.
+    A batch adds its exact sums per member, ticker and side to ``sums_dir``.
+    The scorecard is computed from all sums so far and replaces the published
+    one in ``table_dir``, so that it equals the batch scorecard over all trades
+    arrived.
     """
-    per_side = ledger_side_rows(trades, prices, POSITION_KEYS)
+    spark = trades.sparkSession
+    people = members.select("member_id", "first_name", "region")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        people = members.select("member_id", "first_name", "region")
-        sums = pivot_sides(batch, POSITION_KEYS)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        change_log.append(_as_stored(ledger_side_rows(batch, prices, POSITION_KEYS), SIDE_ROWS), batch_id, sums_dir)
+        sums = pivot_sides(_add_side_rows(change_log.read(spark, sums_dir, SIDE_ROWS)), POSITION_KEYS)
         named = sums.join(people.select("member_id", "first_name"), "member_id")
         cards = scorecard_metrics(regroup_side_sums(named, ["first_name", "ticker"]),
-                                  snapshot_one_price(prices, end_day), ["first_name", "ticker"],
-                                  prices)
+                                  snapshot_one_price(prices, end_day), ["first_name", "ticker"], prices)
         out = (cards.join(people.select("first_name", "region"), "first_name")
                .select("first_name", "region", "ticker", *SCORECARD_METRICS))
         write_table(out, table_dir)
 
-    writer = (per_side.writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(publish))
-    return start_with_state_partitions(trades.sparkSession, state_partitions, writer.start)
+    return _start(trades, checkpoint_dir, process)
 
 
-__all__ = [
-    "DEFAULT_LATENESS", "daily_volume_table", "merge_day_totals", "net_positions_table",
-    "start_daily_ticker_volume", "start_net_positions", "start_scorecard_refresh",
-    "start_trade_dedup",
-]
+def compact_scorecard_sums(spark: SparkSession, sums_dir: str) -> None:
+    """Store the sums of each member, ticker and side once."""
+    change_log.compact(spark, sums_dir, SIDE_ROWS, _add_side_rows)

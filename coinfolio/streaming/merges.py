@@ -9,8 +9,10 @@ that Spark combines on read:
   processed days are exactly the days in the manifest; a replayed day adds a
   new attempt and readers use each day's newest recorded attempt, so a
   replay changes nothing, and rows of an interrupted write (never recorded)
-  are ignored.  The merge (sums and a maximum) is associative, so the table
-  does not depend on how days are grouped into runs.
+  are ignored.  The newest day may have been loaded in part, so every run
+  merges it again.  The merge (sums and a maximum) is associative, so the table
+  does not depend on how days are grouped into runs, and ``compact_holdings``
+  can fold all days but the newest into one.
 * current trades: numbered versions, each the full table; a new version is
   the latest row per ``txn_id`` over the previous version plus the arrivals.
 Nothing is ever deleted or overwritten.
@@ -30,13 +32,16 @@ from ..functions.joins import bounded_broadcast
 from ..functions.ledger import BUY, SELL, is_side
 from ..functions.money import QTY
 from ..operators.quality import TRADE_COLUMNS, latest_versions
-from ..sources.sinks import listed_values, new_run_id
+from ..sources.sinks import committed_folders, new_run_id
 
 HOLDING_KEYS = ["member_id", "ticker"]
 # Totals below 1e22 units; narrower than decimal(38,8) so their difference
 # keeps all 8 decimals.
 QTY_TOTAL = "decimal(30,8)"
 
+# Ends the attempt of days that were folded into one.
+_FOLDED = "-folded"
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("arrival_day", T.DateType()),
     T.StructField("attempt", T.StringType()),
@@ -53,8 +58,8 @@ def day_deltas(trades: DataFrame) -> DataFrame:
     zero = F.lit(0).cast(QTY)
     return (trades.withColumn("arrival_day", F.to_date("recorded_at"))
             .groupBy("arrival_day", *HOLDING_KEYS)
-            .agg(F.coalesce(F.sum(F.when(is_side("txn_type", BUY), q)), zero).alias("bought_qty"),
-                 F.coalesce(F.sum(F.when(is_side("txn_type", SELL), q)), zero).alias("sold_qty"),
+            .agg(F.coalesce(F.sum(F.when(is_side("txn_type", BUY), q)), zero).cast(QTY_TOTAL).alias("bought_qty"),
+                 F.coalesce(F.sum(F.when(is_side("txn_type", SELL), q)), zero).cast(QTY_TOTAL).alias("sold_qty"),
                  F.max("txn_time").alias("last_txn_time")))
 
 
@@ -73,6 +78,11 @@ def _manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
         return None
 
 
+def _newest_attempts(manifest: DataFrame) -> DataFrame:
+    """The attempt that holds each day (chosen on the small manifest, not by a window over a day's rows)."""
+    return manifest.groupBy("arrival_day").agg(F.max("attempt").alias("attempt"))
+
+
 def processed_days(spark: SparkSession, table_dir: str) -> list[dt.date]:
     """Arrival days already merged into the holdings table (read from the manifest)."""
     manifest = _manifest(spark, table_dir)
@@ -81,25 +91,44 @@ def processed_days(spark: SparkSession, table_dir: str) -> list[dt.date]:
     return sorted(r[0] for r in manifest.select("arrival_day").distinct().collect())
 
 
+def _folded_days(spark: SparkSession, table_dir: str) -> set[dt.date]:
+    """Days that a compaction has closed."""
+    manifest = _manifest(spark, table_dir)
+    if manifest is None:
+        return set()
+    return {r[0] for r in _newest_attempts(manifest).where(F.col("attempt").endswith(_FOLDED)).collect()}
+
+
+def _write_deltas(deltas: DataFrame, table_dir: str, attempt: str) -> None:
+    # Ranges of days and members are of similar size, also where one month has most of the rows.
+    (deltas.withColumn("arrival_month", F.trunc("arrival_day", "month")).withColumn("attempt", F.lit(attempt))
+     .repartitionByRange("arrival_day", "member_id")
+     .write.mode("append").partitionBy("arrival_month", "attempt").parquet(_deltas_dir(table_dir)))
+
+
+def _record(spark: SparkSession, table_dir: str, days: list[dt.date], attempt: str) -> None:
+    recorded = spark.createDataFrame([(d, attempt) for d in days], MANIFEST_SCHEMA)
+    recorded.coalesce(1).write.mode("append").parquet(_days_dir(table_dir))
+
+
 def upsert_holdings(spark: SparkSession, trades: DataFrame, table_dir: str,
                     replay: bool = False) -> list[dt.date]:
-    """Merge the arrivals of every not yet processed day into the holdings table.
-
-    Each arrival day is its own batch: its deltas are appended in a fresh
-    attempt, and only then is the day recorded in the manifest.  With
-    ``replay`` the days in ``trades`` are merged again even if processed;
-    readers then use the new attempt, which holds the same deltas.  Returns
-    the days merged in this run; a stopped run resumes at the first day not
-    in the manifest.
+    """Merge the arrivals of every day that is new or the newest merged so far into the holdings table.
+
+    ``trades`` holds all rows so far of each of its arrival days.  Each arrival
+    day is its own batch: its deltas are appended in a fresh attempt, and only
+    then is the day recorded in the manifest.  The newest recorded day is
+    merged again, because only part of it may have arrived before.  With
+    ``replay`` all days in ``trades`` are merged again, but for those that a
+    compaction has closed.  Returns the days merged in this run; a stopped run
+    resumes at the first day not in the manifest.
     """
-    done = set(processed_days(spark, table_dir))
+    done = _folded_days(spark, table_dir) if replay else set(processed_days(spark, table_dir)[:-1])
     deltas = day_deltas(trades)
-    if done and not replay:
+    if done:
         deltas = deltas.where(~F.col("arrival_day").isin(sorted(done)))
     attempt = new_run_id()
-    (deltas.withColumn("arrival_month", F.trunc("arrival_day", "month"))
-     .withColumn("attempt", F.lit(attempt)).repartition("arrival_month")
-     .write.mode("append").partitionBy("arrival_month", "attempt").parquet(_deltas_dir(table_dir)))
+    _write_deltas(deltas, table_dir, attempt)
     # The days just written, read back from this attempt's files only (one
     # column, pruned by the attempt partition) instead of recomputing deltas.
     try:
@@ -109,22 +138,40 @@ def upsert_holdings(spark: SparkSession, trades: DataFrame, table_dir: str,
     except AnalysisException:  # nothing has ever been written
         days = []
     if days:
-        recorded = spark.createDataFrame([(d, attempt) for d in days], MANIFEST_SCHEMA)
-        recorded.coalesce(1).write.mode("append").parquet(_days_dir(table_dir))
+        _record(spark, table_dir, days, attempt)
     return days
 
 
-def holdings_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Bought, sold, net and last trade time per member and ticker over all days.
-
-    Each day counts once, from its newest recorded attempt (chosen on the
-    small manifest, not by a window over a day's rows).
-    """
+def _current_deltas(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each day's deltas once, from its newest recorded attempt."""
     manifest = _manifest(spark, table_dir)
-    newest = manifest.groupBy("arrival_day").agg(F.max("attempt").alias("attempt"))
     deltas = spark.read.parquet(_deltas_dir(table_dir))
-    current = deltas.join(bounded_broadcast(newest, basis=manifest),
-                          ["arrival_day", "attempt"], "left_semi")
+    return deltas.join(bounded_broadcast(_newest_attempts(manifest), basis=manifest),
+                       ["arrival_day", "attempt"], "left_semi")
+
+
+def compact_holdings(spark: SparkSession, table_dir: str) -> None:
+    """Store all days but the newest as one row per member and ticker, and close them.
+
+    The sums stand under the last of these days, and the manifest names their
+    attempt for all of them.  Until it does, readers use the days as they were.
+    """
+    closed = processed_days(spark, table_dir)[:-1]
+    if not closed or set(closed) == _folded_days(spark, table_dir):
+        return
+    folded = (_current_deltas(spark, table_dir).where(F.col("arrival_day") <= F.lit(closed[-1]))
+              .groupBy(*HOLDING_KEYS)
+              .agg(F.sum("bought_qty").cast(QTY_TOTAL).alias("bought_qty"), F.sum("sold_qty").cast(QTY_TOTAL).alias("sold_qty"),
+                   F.max("last_txn_time").alias("last_txn_time"))
+              .withColumn("arrival_day", F.lit(closed[-1])))
+    attempt = new_run_id() + _FOLDED
+    _write_deltas(folded.select("arrival_day", *HOLDING_KEYS, "bought_qty", "sold_qty", "last_txn_time"), table_dir, attempt)
+    _record(spark, table_dir, closed, attempt)
+
+
+def holdings_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Bought, sold, net and last trade time per member and ticker over all days."""
+    current = _current_deltas(spark, table_dir)
     return (current.groupBy(*HOLDING_KEYS)
             .agg(F.sum("bought_qty").cast(QTY_TOTAL).alias("b"),
                  F.sum("sold_qty").cast(QTY_TOTAL).alias("s"),
@@ -140,8 +187,9 @@ def holdings_table(spark: SparkSession, table_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def table_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Committed versions of the current-trades table, oldest first."""
-    return sorted(int(v) for v in listed_values(spark, table_dir, "version"))
+    """Complete versions of the current-trades table, oldest first."""
+    folders = committed_folders(spark, os.path.join(table_dir, "version=*"))
+    return sorted(int(f.rpartition("=")[2]) for f in folders)
 
 
 def current_trades(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -167,8 +215,8 @@ def merge_latest(spark: SparkSession, arrivals: DataFrame, table_dir: str) -> in
     merged = latest_versions(combined)
     version = (versions[-1] + 1) if versions else 1
     while True:
-        # A folder left by an interrupted write holds no committed files, so
-        # it is not a version; it is skipped rather than removed.
+        # A folder left by an interrupted write is not a version; its number
+        # is skipped rather than the folder removed.
         try:
             merged.write.mode("errorifexists").parquet(os.path.join(table_dir, f"version={version}"))
             return version

@@ -263,12 +263,12 @@ def test_session_tables_are_snapshots(spark, tmp_path_factory):
 
 def test_jobs_write_tables(spark, tmp_path_factory, base):
     from coinfolio.plans import jobs
-    from coinfolio.sources import listed_values, read_latest
+    from coinfolio.sources import committed_folders, read_latest
 
     out = str(tmp_path_factory.mktemp("out"))
     jobs.build_year_end_tables(spark, base, out)
     jobs.build_year_end_tables(spark, base, out)  # a rerun replaces the tables
-    runs = listed_values(spark, os.path.join(out, "year_end_prices"), "run")
+    runs = committed_folders(spark, os.path.join(out, "year_end_prices", "run=*"))
     assert len(runs) == 2  # the first run is kept; readers take the newest
     assert read_latest(spark, os.path.join(out, "year_end_prices")).count() == 8
     jobs.quarantine_trades(spark, base, os.path.join(out, "clean"), os.path.join(out, "held"))

@@ -1,19 +1,27 @@
-"""Incremental jobs: final tables equal batch results, restarts resume without
-double counting, and replays change nothing."""
+"""Incremental jobs: final tables equal batch results however the feed is split,
+restarts resume without double counting, and replays change nothing."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from coinfolio.operators.portfolio import net_positions
 from coinfolio.operators.quality import latest_versions
 from coinfolio.plans import strategy_reports as sr
-from coinfolio.sources import read_latest
-from coinfolio.sources.tables import TRADES_SCHEMA, read_trades
+from coinfolio.sources import committed_folders, read_latest, write_table
+from coinfolio.sources.tables import TRADES_SCHEMA, load_ledger, read_trades
 from coinfolio.streaming import (
+    change_log,
+    clean_trades_table,
+    compact_daily_volume,
+    compact_holdings,
+    compact_net_positions,
+    compact_scorecard_sums,
     current_trades,
     daily_volume_table,
     holdings_table,
@@ -33,76 +41,124 @@ from .conftest import rows_match
 from .ledger_builder import TRADES, trade_rows, write_ledger
 
 
-def _land(spark, trades_df, landing, months):
-    """Drop the trades of each arrival month into the landing folder as its own file."""
-    for i, m in enumerate(months):
-        part = trades_df.where(F.date_format("recorded_at", "yyyy-MM") == m)
-        part.coalesce(1).write.parquet(os.path.join(landing, f"{i:04d}-{m}"))
+def _changed(row, txn_id, **changes):
+    """A made-up trade like ``row`` with other values."""
+    names = TRADES_SCHEMA.names
+    return tuple({**dict(zip(names, row)), "txn_id": txn_id, **changes}[n] for n in names)
 
 
-def _months(trades_df):
-    return sorted(r[0] for r in trades_df.select(
-        F.date_format("recorded_at", "yyyy-MM")).distinct().collect())
-
-
-def test_net_positions_resume_after_stop(spark, data_root, tmp_path):
-    trades = read_trades(spark, os.path.join(data_root, "sf0.001"))
-    months = _months(trades)
-    landing, ckpt, table = (str(tmp_path / x) for x in ("landing", "ckpt", "table"))
-    half = len(months) // 2
-    _land(spark, trades, landing, months[:half])
-    run_to_end(start_net_positions(read_trade_feed(spark, landing + "/*", 3), ckpt, table))
-    _land(spark, trades, landing, months[half:])
-    run_to_end(start_net_positions(read_trade_feed(spark, landing + "/*", 3), ckpt, table))
-    got = net_positions_table(spark, table).select("member_id", "ticker", "net_qty", "trade_count")
-    expected = (trades.groupBy("member_id", "ticker").agg(F.count("*").alias("trade_count"))
-                .join(net_positions(trades, ["member_id", "ticker"]), ["member_id", "ticker"])
-                .select("member_id", "ticker", F.col("net_qty").cast("double"), "trade_count"))
-    ok, why = rows_match(got.collect(), expected.collect())
-    assert ok, why
-
-
-def test_dedup_drops_repeats_across_batches(spark, tmp_path):
-    rows = trade_rows(TRADES)
-    repeated = rows + [rows[0], rows[4]]  # made-up resends of two trades
-    df = spark.createDataFrame(repeated, TRADES_SCHEMA)
-    landing, ckpt, out = (str(tmp_path / x) for x in ("landing", "ckpt", "out"))
-    _land(spark, df, landing, _months(df))
-    run_to_end(start_trade_dedup(read_trade_feed(spark, landing + "/*", 1), ckpt, out))
-    got = spark.read.schema(TRADES_SCHEMA).parquet(out)
-    assert got.count() == len(rows)
-    assert got.distinct().count() == len(rows)
-
-
-def test_daily_volume_places_late_rows_in_their_day(spark, tmp_path):
+def _feed_rows():
+    """Trades in four arrivals: late, early-dated, out-of-order and resent rows among them."""
     rows = trade_rows(TRADES)
-    late = list(rows[0])
-    late[0] = 99
-    late[8] = late[8] + dt.timedelta(days=25)  # made-up row arriving 25 days late
-    df = spark.createDataFrame(rows + [tuple(late)], TRADES_SCHEMA)
+    first = rows[0]
+    late = _changed(first, 90, recorded_at=first[8] + dt.timedelta(days=60))
+    ahead = _changed(first, 91, txn_date=first[3] + dt.timedelta(days=5000))
+    early = _changed(first, 92, recorded_at=first[8] - dt.timedelta(days=400))
+    no_values = _changed(first, None, txn_type=None, quantity=None, txn_time=None)
+    return [[first, ahead, first], rows[5:], [*rows[:5], late, early, no_values], [first, ahead, no_values, rows[7]]]
+
+
+def _land(spark, landing, arrivals, start=0):
+    """One landing file for each arrival; all but the first are dated weeks back."""
+    for i, rows in enumerate(arrivals, start):
+        folder = os.path.join(landing, f"{i:04d}")
+        spark.createDataFrame(rows, TRADES_SCHEMA).coalesce(1).write.parquet(folder)
+        for name in os.listdir(folder):
+            when = dt.datetime.now().timestamp() - (i > 0) * (20 + i) * 86_400
+            os.utime(os.path.join(folder, name), (when, when))
+
+
+JOBS = {
+    "positions": (start_net_positions, net_positions_table, compact_net_positions),
+    "volume": (start_daily_ticker_volume, daily_volume_table, compact_daily_volume),
+    "clean": (start_trade_dedup, clean_trades_table, None),
+}
+
+
+def _expected(name, trades):
+    if name == "clean":
+        return trades.distinct()
+    if name == "volume":
+        return (trades.where(F.col("txn_type").isin("BUY", "SELL")).groupBy("ticker", "txn_date", "txn_type")
+                .agg(F.count("*"), F.sum("quantity").cast("double")))
+    return (trades.groupBy("member_id", "ticker").agg(F.count("*").alias("n"), F.max("recorded_at").alias("last"))
+            .join(net_positions(trades, ["member_id", "ticker"]), ["member_id", "ticker"])
+            .select("member_id", "ticker", F.col("net_qty").cast("double"), "n", "last"))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_every_row_counts_once_across_restarts(spark, tmp_path, name):
+    start, table_of, compact = JOBS[name]
     landing, ckpt, table = (str(tmp_path / x) for x in ("landing", "ckpt", "table"))
-    _land(spark, df, landing, _months(df))
-    run_to_end(start_daily_ticker_volume(read_trade_feed(spark, landing + "/*", 1), ckpt, table))
-    got = daily_volume_table(spark, table)
-    day = got.where((F.col("ticker") == "BTC") & (F.col("txn_date") == dt.date(2017, 1, 1))
-                    & (F.col("txn_type") == "BUY")).collect()
-    assert [(r.trade_count, r.total_qty) for r in day] == [(3, 30.0)]
-
+    arrivals = _feed_rows()
+    for i, rows in enumerate(arrivals):  # a restart before each arrival
+        _land(spark, landing, [rows], i)
+        run_to_end(start(read_trade_feed(spark, landing + "/*"), ckpt, table))
+        if compact and i == 1:
+            compact(spark, table)
+    seen = spark.createDataFrame([r for rows in arrivals for r in rows], TRADES_SCHEMA)
+    ok, why = rows_match(table_of(spark, table).collect(), _expected(name, seen).collect())
+    assert ok, why
 
-def test_scorecard_refresh_equals_batch_scorecard(spark, tmp_path):
-    folder = write_ledger(spark, str(tmp_path / "ledger"))
-    from coinfolio.sources.tables import load_ledger
 
-    led = load_ledger(spark, folder)
-    landing, ckpt, table = (str(tmp_path / x) for x in ("landing", "ckpt", "table"))
-    _land(spark, led.trades, landing, _months(led.trades))
-    run_to_end(start_scorecard_refresh(read_trade_feed(spark, landing + "/*", 2), led.members,
-                                       led.prices, ckpt, table))
+def test_scorecard_refresh_equals_batch_scorecard_after_restart(spark, tmp_path):
+    led = load_ledger(spark, write_ledger(spark, str(tmp_path / "ledger")))
+    rows = [tuple(r) for r in led.trades.collect()]
+    landing, ckpt, table, sums = (str(tmp_path / x) for x in ("landing", "ckpt", "table", "sums"))
+    for i, arrived in enumerate([rows[::2], rows[1::2]]):
+        _land(spark, landing, [arrived], i)
+        run_to_end(start_scorecard_refresh(read_trade_feed(spark, landing + "/*"), led.members, led.prices, ckpt, table, sums))
+        compact_scorecard_sums(spark, sums)
     ok, why = rows_match(read_latest(spark, table).collect(),
-                         sr.all_trader_scorecards(spark, folder).collect())
+                         sr.all_trader_scorecards(spark, str(tmp_path / "ledger")).collect())
     assert ok, why
 
 
+def test_repeated_and_unfinished_batches_and_compaction(spark, tmp_path):
+    table = str(tmp_path / "log")
+    schema = spark.createDataFrame([("a", 1)], "k string, n long").schema
+    rows = lambda *n: spark.createDataFrame([("a", x) for x in n], schema)
+    total = lambda: change_log.read(spark, table, schema).agg(F.sum("n")).first()[0]
+    fold = lambda stored: stored.groupBy("k").agg(F.sum("n").alias("n"))
+    assert total() is None
+    change_log.compact(spark, table, schema, fold)
+    change_log.append(rows(1), 0, table)
+    change_log.append(rows(2, 3), 1, table)
+    change_log.append(rows(2, 3), 1, table)  # repeated after a stop
+    assert total() == 6
+
+    def unfinished(kind, last):  # a stopped write: files without the marker
+        folder = tmp_path / "log" / f"kind={kind}" / f"last={last}" / "attempt=99999999999999999999-x"
+        source = committed_folders(spark, os.path.join(table, "kind=batch", "last=1", "attempt=*"))[0]
+        shutil.copytree(source.removeprefix("file:"), folder)
+        (folder / "_SUCCESS").rename(tmp_path / f"{kind}-marker")
+
+    unfinished("batch", 2)
+    unfinished("base", 1)
+    assert total() == 6
+    for _ in range(2):
+        change_log.compact(spark, table, schema, fold)
+        assert total() == 6
+        assert change_log.read(spark, table, schema).count() == 1
+    assert len(committed_folders(spark, os.path.join(table, "kind=base", "last=*", "attempt=*"))) == 1
+    change_log.append(rows(4), 2, table)
+    assert total() == 10
+
+
+def test_readers_skip_unfinished_runs_and_versions(spark, tmp_path):
+    trades = spark.createDataFrame(trade_rows(TRADES), TRADES_SCHEMA)
+    runs, versions = str(tmp_path / "runs"), str(tmp_path / "versions")
+    write_table(trades, runs)
+    merge_latest(spark, trades, versions)
+    for folder in (tmp_path / "runs" / "run=99999999999999999999-x", tmp_path / "versions" / "version=2"):
+        trades.limit(1).write.parquet(str(folder))
+        (folder / "_SUCCESS").rename(tmp_path / f"{folder.name}-marker")
+    assert read_latest(spark, runs).count() == len(TRADES)
+    assert current_trades(spark, versions).count() == len(TRADES)
+    merge_latest(spark, trades.limit(3), versions)
+    assert current_trades(spark, versions).count() == len(TRADES)
+
+
 def test_holdings_upsert_is_idempotent_and_resumable(spark, data_root, tmp_path):
     trades = read_trades(spark, os.path.join(data_root, "sf0.001"))
     table = str(tmp_path / "holdings")
@@ -113,12 +169,26 @@ def test_holdings_upsert_is_idempotent_and_resumable(spark, data_root, tmp_path)
     once = holdings_table(spark, table).collect()
     replayed = upsert_holdings(spark, trades.where(F.col("recorded_at") < cut), table, replay=True)
     assert replayed == first
+    for _ in range(2):
+        ok, why = rows_match(holdings_table(spark, table).collect(), once)
+        assert ok, why
+        compact_holdings(spark, table)
+    assert upsert_holdings(spark, trades.where(F.col("recorded_at") < cut), table, replay=True) == []
     ok, why = rows_match(holdings_table(spark, table).collect(), once)
     assert ok, why
     assert len(processed_days(spark, table)) == trades.select(
         F.to_date("recorded_at")).distinct().count()
 
 
+def test_rest_of_a_day_is_merged_later(spark, tmp_path):
+    row = trade_rows(TRADES)[0]
+    evening = _changed(row, 90, recorded_at=row[8] + dt.timedelta(hours=9))
+    table = str(tmp_path / "holdings")
+    for arrived in ([row], [row, evening]):
+        upsert_holdings(spark, spark.createDataFrame(arrived, TRADES_SCHEMA), table)
+    assert [r.bought_qty for r in holdings_table(spark, table).collect()] == [20.0]
+
+
 def test_latest_version_merge_ignores_older_arrivals(spark, data_root, tmp_path):
     trades = read_trades(spark, os.path.join(data_root, "sf0.001"))
     table = str(tmp_path / "current")
