@@ -77,22 +77,28 @@ def _signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def _signature_rows(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    lists = rows.column("signature")
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return lists.flatten().to_numpy().reshape(-1, SIGNATURE)
+
+
 def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.chunks(batches):
             shingles, bounds = shingle_sets(batch.column("text"), size)
             counts = np.diff(bounds)
             has = counts > 0
-            digests, signatures = [np.zeros(len(counts), np.uint64) for _ in range(2)], [None] * len(counts)
+            digests, signatures = [np.zeros(len(counts), np.uint64) for _ in range(2)], np.zeros(0, np.int32)
             if has.any():
                 begins = bounds[:-1][has]
                 digests[0][has] = np.add.reduceat(words.mix(shingles), begins)
                 digests[1][has] = np.add.reduceat(words.mix(shingles ^ np.uint64(0xA5A5A5A5A5A5A5A5)), begins)
-                for i, row in zip(np.flatnonzero(has), _signatures(shingles, bounds)):
-                    signatures[i] = row.tobytes()
+                signatures = _signatures(shingles, bounds).ravel()
+            places = np.concatenate([[0], np.cumsum(has * SIGNATURE)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), *(pa.array(d.view(np.int64)) for d in digests),
-                 pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "digest", "digest2", "signature"])
+                 pa.ListArray.from_arrays(places, signatures)], ["doc_id", "n_shingles", "digest", "digest2", "signature"])
     return run
 
 
@@ -102,7 +108,7 @@ def _prefixes(depth: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.int32).reshape(-1, SIGNATURE)
+            rows = _signature_rows(batch)
             own = batch.column("tree").to_numpy() if "tree" in batch.schema.names else None
             for tree, order in enumerate(_ORDERS):
                 here = np.arange(len(rows)) if own is None else np.flatnonzero(own == tree)
@@ -115,52 +121,13 @@ def _prefixes(depth: int):
     return run
 
 
-def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many values of each signature are the most frequent ones of its region."""
-    for batch in batches:
-        if batch.num_rows:
-            own, usual = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, SIGNATURE)
-                          for c in ("signature", "usual"))
-            yield pa.RecordBatch.from_arrays([batch.column("region"), batch.column("doc_id"),
-                                              pa.array((own == usual).sum(axis=1))], ["region", "doc_id", "agreed"])
-
-
-def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Frequencies of the signature values by region and position, summed over the rows of each batch."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        region = batch.column("region").to_numpy()
-        rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.int32).reshape(-1, SIGNATURE)
-        for position in range(SIGNATURE):
-            both = np.stack([region, rows[:, position].astype(np.int64)], axis=1)
-            found, counts = np.unique(both, axis=0, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[:, 0]), pa.array(np.full(len(found), position, np.int32)),
-                 pa.array(found[:, 1].astype(np.int32)), pa.array(counts)], ["region", "position", "value", "votes"])
-
-
-def _packed(values: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in values:
-        usual = [np.array([v for _, v in sorted((x["position"], x["value"]) for x in row)], np.int32).tobytes()
-                 for row in batch.column("values").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("region"), pa.array(usual, pa.binary())], ["region", "usual"])
-
-
 def _centres(crowded: DataFrame) -> DataFrame:
     """``CENTRES`` documents of each region, close to its most frequent signature."""
-    votes = (crowded.select("region", "signature")
-             .mapInArrow(_votes, "region long, position int, value int, votes long")
-             .groupBy("region", "position", "value").agg(F.sum("votes").alias("votes")))
-    usual = (votes.groupBy("region", "position")
-             .agg(F.max_by("value", F.struct("votes", "value")).alias("value"))
-             .groupBy("region").agg(F.collect_list(F.struct("position", "value")).alias("values"))
-             .mapInArrow(_packed, "region long, usual binary"))
-    return (crowded.join(usual, "region").select("region", "doc_id", "signature", "usual")
-            .mapInArrow(_agreement, "region long, doc_id long, agreed long")
+    usual = crowded.groupBy("region").agg(F.array(*[F.mode(F.col("signature")[i], True) for i in range(SIGNATURE)]).alias("usual"))
+    agreed = F.size(F.filter(F.zip_with("signature", "usual", lambda own, most: own == most), lambda same: same))
+    return (crowded.join(usual, "region").select("region", "doc_id", agreed.alias("agreed"))
             .groupBy("region", F.pmod(F.xxhash64("doc_id"), F.lit(CENTRES)))
-            .agg(F.max_by("doc_id", F.struct("agreed", -F.col("doc_id"))).alias("doc_id"))
-            .select("region", "doc_id"))
+            .agg(F.max_by("doc_id", F.struct("agreed", -F.col("doc_id"))).alias("doc_id")).select("region", "doc_id"))
 
 
 def _regions(documents: DataFrame) -> DataFrame:
@@ -224,7 +191,7 @@ def _promising(least: float):
     """Drop documents whose signature is like no other's in their region."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_region(batches):
-            rows = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.int32).reshape(-1, SIGNATURE)
+            rows = _signature_rows(table)
             region, keep = table.column("region").to_numpy(), np.zeros(len(rows), bool)
             bounds = np.array(_bounds(region))
             pairs = bounds[:-1][np.diff(bounds) == 2]
@@ -245,7 +212,7 @@ def _confirmed(size: int, similarity: float):
         for table in _by_region(batches):
             ids, large, small = table.column("doc_id").to_numpy(), [], []
             bounds = _bounds(table.column("region").to_numpy())
-            signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.int32).reshape(-1, SIGNATURE)
+            signatures = _signature_rows(table)
             sets = []
             for part in words.chunks(table.select(["text"]).to_batches()):
                 shingles, at = shingle_sets(part.column("text"), size)
@@ -282,16 +249,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     reported; a null ``doc_id`` stays alone, with a null component, and is kept.
     """
     described = stored(docs.select("doc_id", "text").mapInArrow(
-        _describe(shingle_words), "doc_id long, n_shingles long, digest long, digest2 long, signature binary"),
+        _describe(shingle_words), "doc_id long, n_shingles long, digest long, digest2 long, signature array<int>"),
         "signatures")
     key = ["n_shingles", "digest", "digest2"]
     sets = (described.where("n_shingles > 0 and doc_id is not null").groupBy(*key)
             .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
-                 F.min("signature").alias("signature")))
+                 F.first("signature").alias("signature")))
     sets = stored(sets, "sets")
     regions = (_regions(sets.select(F.col("first_id").alias("doc_id"), "signature"))
                .repartition("region").sortWithinPartitions("region"))
-    promising = stored(regions.mapInArrow(_promising(similarity - MARGIN), "region long, doc_id long, signature binary"),
+    promising = stored(regions.mapInArrow(_promising(similarity - MARGIN), "region long, doc_id long, signature array<int>"),
                        "regions")
     texts = docs.select("doc_id", "text").join(promising.select("doc_id").distinct(), "doc_id", "left_semi")
     links = (promising.join(texts, "doc_id").select("region", "doc_id", "signature", "text")
@@ -300,7 +267,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     grouped = components(links)
     # Documents of equal sets take the component of the first of them.
     linked = sets.select(*key, "first_id").join(grouped.withColumnRenamed("node", "first_id"), "first_id", "left")
-    component = F.coalesce("component", "first_id", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id"))
     return (described.select("doc_id", *key).join(linked, key, "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     (component.isNull() | (component == F.col("doc_id"))).alias("kept")))

@@ -6,6 +6,7 @@ so that equal passages choose equal windows), and only those that occur in
 several documents go on.  Where they stand, windows of twice the length are
 formed, and again only repeated ones survive, until the wanted length is
 reached.  Few windows of unrepeated text ever leave the task that read it.
+Whole copies of an earlier document are found first and form no long windows.
 """
 
 from __future__ import annotations
@@ -114,11 +115,12 @@ def _without(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.chunks(batches):
             split = words.split(batch.column("text"))
+            total = np.diff(split.bounds)
+            copies = batch.column("copy").to_numpy(zero_copy_only=False) & (total >= length)
             places = _places(batch, split.bounds)
-            kept = ~words.covered(places, places + length, len(split.start))
+            kept = ~(words.covered(places, places + length, len(split.start)) | np.repeat(copies, total))
             left = np.concatenate([[0], np.cumsum(kept)])[split.bounds]
             texts = _joined(split, kept, left)
-            total = np.diff(split.bounds)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(total), pa.array(total - np.diff(left)), texts],
                 ["doc_id", "n_words", "n_removed", "text"])
@@ -140,6 +142,15 @@ def _joined(split: words.Words, kept: np.ndarray, left: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(left) - 1, pa.py_buffer(sizes.astype(np.int32)), pa.py_buffer(data[inside]))
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, digest) of documents whose whole text an earlier one has."""
+    same = ["digest", "check", "size"]
+    texts = docs.where("doc_id is not null").select(
+        "doc_id", "digest", F.crc32(F.col("text").cast("binary")).alias("check"), F.length("text").alias("size"))
+    first = texts.groupBy(*same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return texts.join(first, same).where("first < doc_id").select(*_KEY).distinct()
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """(doc_id, n_words, n_removed, text): texts without passages that documents of smaller id hold.
 
@@ -154,6 +165,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
     lengths = _lengths(window)
     windows = docs.mapInArrow(_chosen(lengths[0], lengths[1] if len(lengths) > 1 else lengths[0]), _WINDOWS)
+    copies = stored(_copies(docs), "copies")
     for level, length in enumerate(lengths):
         last = length == window
         windows = windows if level else stored(windows, "windows")
@@ -161,9 +173,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                     .where("first < last").select("window", "first"))
         found = windows.join(repeated, "window")
         found = found.where("first < doc_id") if last else found
+        near = found.groupBy(*_KEY).agg(F.collect_set("place").alias("places"))
+        if level == 0:
+            near = near.join(copies, _KEY, "left_anti")
+        near = near.withColumn("copy", F.lit(False))
+        if last:
+            near = near.unionByName(copies.select("*", F.array().cast("array<int>").alias("places"), F.lit(True).alias("copy")))
         # Left joins keep both uses of the texts alike, so that they are shuffled once.
-        placed = docs.join(found.groupBy(*_KEY).agg(F.collect_set("place").alias("places")), _KEY, "left").select(
-            "doc_id", "digest", "text", "places")
+        placed = docs.join(near, _KEY, "left").select("doc_id", "digest", "text", "places", F.coalesce("copy", F.lit(False)).alias("copy"))
         if not last:
             windows = placed.mapInArrow(_longer(lengths[level + 1], length, level == 0), _WINDOWS)
     return placed.mapInArrow(_without(window), "doc_id long, n_words long, n_removed long, text string")
