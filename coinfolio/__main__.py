@@ -4,8 +4,9 @@
     python -m coinfolio --list
 
 DATA_DIR holds members.parquet, prices.parquet and trades.parquet.  With
-``--out`` the result is written as Parquet (replacing PATH); otherwise the
-first N rows are shown.
+``--out`` the result is written as Parquet, as a new run under PATH: earlier
+runs are kept and ``coinfolio.sources.read_latest`` reads the newest.  Otherwise
+the first N rows are shown.
 """
 
 from __future__ import annotations

@@ -9,20 +9,18 @@ from pyspark.sql import functions as F
 # one row per ticker; the whole price history is tickers x days.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
-# Size checks per (plan, input files, bound).  A check only steers the join
-# strategy, never the result; keying on the listed files means a rewritten
-# table (new part files) is checked again.
-_CHECKED_BOUNDS: dict[tuple[int, tuple[str, ...], int], bool] = {}
+# Size checks by application, plan and bound.  A check only steers the join
+# strategy, never the result.
+_CHECKED_BOUNDS: dict[tuple[str, int, int], bool] = {}
 
 
 def fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows.
 
-    Runs one ``limit(max_rows + 1).count()`` job per distinct plan and set of
-    input files (cheap for the small inputs this is asked about) and
-    remembers the answer.
+    Runs one ``limit(max_rows + 1).count()`` job per distinct plan (cheap for the
+    small inputs this is asked about) and remembers the answer.
     """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
     if key not in _CHECKED_BOUNDS:
         _CHECKED_BOUNDS[key] = df.limit(max_rows + 1).count() <= max_rows
     return _CHECKED_BOUNDS[key]

@@ -28,7 +28,7 @@ FEE_PCT = "decimal(5,2)"  # fee in percent; 0.30 means 0.3 %
 # Bounded working types (int digits = precision - scale).
 VALUE = "decimal(28,10)"  # quantity x price of one trade, below 1e18
 QTY_SUM = "decimal(24,8)"  # a summed position, below 1e16 units
-PRICE_BOUNDED = "decimal(13,2)"  # a price multiplying a summed position, below 1e11
+PRICE_BOUNDED = "decimal(13,2)"  # a price that multiplies a summed position at once, below 1e11
 RATIO_OPERAND = "decimal(30,10)"  # numerator or denominator of a ratio, below 1e20
 COUNT_FACTOR = "decimal(5,0)"  # repeat count of identical price rows
 
@@ -60,7 +60,22 @@ def fee_without_quantity(price: Column, fee_pct: Column) -> Column:
 
 def position_value(position: Column, price: Column) -> Column:
     """Exact summed position x price, as ``decimal(38,10)``."""
-    return position.cast(QTY_SUM) * price.cast(PRICE_BOUNDED)
+    return at_price(position.cast(QTY_SUM), price, 8)
+
+
+def at_price(amount: Column, price: Column, scale: int) -> Column:
+    """Exact ``amount`` (of up to 24 digits, ``scale`` of them decimals) x price, as ``decimal(38, scale + 2)``.
+
+    A price of 1e11 or more would leave no room for the decimals of the
+    product, so its millions and the rest of it are multiplied apart.
+    """
+    result, million = f"decimal(38,{scale + 2})", F.lit(Decimal(1_000_000))
+    price = price.cast(PRICE)
+    millions = F.call_function("div", price, million).cast("decimal(10,0)")
+    rest = (price - millions * million).cast("decimal(8,2)")
+    large = ((amount * millions).cast(f"decimal(30,{scale})") * million).cast(result) + (amount * rest).cast(result)
+    bounded = (amount * price.try_cast(PRICE_BOUNDED)).cast(result)
+    return F.when(F.abs(price) < F.lit(Decimal(10) ** 11), bounded).otherwise(large)
 
 
 def repeat(x: Column, times: Column, scale: int = 8) -> Column:
@@ -72,10 +87,10 @@ def repeat(x: Column, times: Column, scale: int = 8) -> Column:
     return x.cast(f"decimal(32,{scale})") * times.cast(COUNT_FACTOR)
 
 
-def _ratio2_sql(n: str, d: str, factor: int) -> str:
+def _ratio2_sql(n: str, d: str, factor: int, operand: str) -> str:
     """SQL text of ``ratio2`` for SQL expressions ``n`` and ``d`` (parsed once)."""
-    n = f"CAST(({n}) AS {RATIO_OPERAND})"
-    d = f"CAST(({d}) AS {RATIO_OPERAND})"
+    n = f"CAST(({n}) AS {operand})"
+    d = f"CAST(({d}) AS {operand})"
     times = 200 * factor
     scaled = f"(abs({n}) * CAST({times} AS DECIMAL({len(str(times))},0)) + abs({d}))"
     hundredths = f"({scaled} div (abs({d}) * CAST(2 AS DECIMAL(1,0))))"
@@ -88,10 +103,12 @@ def _ratio2_sql(n: str, d: str, factor: int) -> str:
             f"WHEN {fits} THEN {exact} ELSE {approx} END")
 
 
-def ratio2(numerator: Column | str, denominator: Column | str, factor: int = 1) -> Column:
+def ratio2(numerator: Column | str, denominator: Column | str, factor: int = 1,
+           operand: str = RATIO_OPERAND) -> Column:
     """Round ``factor * numerator / denominator`` half away from zero to 2 places.
 
-    The quotient is exact: with n and d scaled to ``decimal(30,10)`` the result
+    The quotient is exact: with n and d as ``operand`` (which must hold all their
+    decimals) the result
     is ``sign * ((200*factor*|n| + |d|) div (2*|d|)) / 100``, where ``div`` is
     Spark's exact integral division.  A zero or null divisor gives null.  A
     quotient too large for a long (above about 9e16) falls back to Spark's
@@ -102,9 +119,9 @@ def ratio2(numerator: Column | str, denominator: Column | str, factor: int = 1)
     to build.
     """
     if isinstance(numerator, str) and isinstance(denominator, str):
-        return F.expr(_ratio2_sql(numerator, denominator, factor))
-    n = (F.expr(numerator) if isinstance(numerator, str) else numerator).cast(RATIO_OPERAND)
-    d = (F.expr(denominator) if isinstance(denominator, str) else denominator).cast(RATIO_OPERAND)
+        return F.expr(_ratio2_sql(numerator, denominator, factor, operand))
+    n = (F.expr(numerator) if isinstance(numerator, str) else numerator).cast(operand)
+    d = (F.expr(denominator) if isinstance(denominator, str) else denominator).cast(operand)
     an, ad = F.abs(n), F.abs(d)
     scaled = an * F.lit(Decimal(200 * factor)) + ad
     hundredths = F.call_function("div", scaled, ad * F.lit(Decimal(2)))

@@ -97,7 +97,7 @@ def contribution(values: DataFrame, within: list[str]) -> DataFrame:
     """
     values = cut_lineage(values.sparkSession, values)
     totals = values.groupBy(*within).agg(F.sum("value").alias("group_value"))
-    return (values.join(totals, within)
+    return (values.join(bounded_broadcast(totals), within)
             .withColumn("contribution", ratio2("value", "group_value", factor=100)))
 
 
@@ -112,7 +112,11 @@ def rank_matrix(flows: DataFrame, regions: list[str], tickers: list[str],
     with very many names is ranked in parallel rather than in one task.
     """
     picked = flows.where(F.col("region").isin(regions))
-    ranked = group_rank(picked, ["region", "txn_year", "ticker"], "adjusted_qty")
+    shown = picked.where(F.col("ticker").isin(tickers) & F.col("txn_year").isin(years))
+    columns = ["region", "first_name", "txn_year", "ticker", "rank"]
+    ranked = group_rank(shown, ["region", "txn_year", "ticker"], "adjusted_qty").select(*columns).unionByName(
+        picked.select("region", "first_name").distinct().select(
+            "*", F.lit(None).alias("txn_year"), F.lit(None).alias("ticker"), F.lit(0).alias("rank")))
     cols = []
     for t in tickers:
         for y in years:

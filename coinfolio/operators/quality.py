@@ -16,13 +16,13 @@ TRADE_COLUMNS = ["txn_id", "member_id", "ticker", "txn_date", "txn_type", "quant
 def duplicate_txn_ids(trades: DataFrame) -> DataFrame:
     """Trade ids found in two or more rows, with their count of distinct versions.
 
-    Two aggregations: identical rows collapse first (nulls compare equal in a
-    grouping), then versions are counted per id.  Rows are partitioned by
-    ``txn_id`` once, which serves both, so the ledger is shuffled a single
-    time (ids are nearly unique, so no partition is hot).
+    Ids are counted first, alone, and only the rows of repeated ids are then
+    read in full: identical rows collapse (nulls compare equal in a grouping)
+    and versions are counted per id.
     """
-    versions = (trades.where(F.col("txn_id").isNotNull()).repartition("txn_id")
-                .groupBy(*TRADE_COLUMNS).agg(F.count("*").alias("n")))
+    repeated = cut_lineage(trades.sparkSession, trades.where(F.col("txn_id").isNotNull()).groupBy("txn_id")
+                           .agg(F.count("*").alias("rows")).where("rows > 1").select("txn_id"))
+    versions = (trades.join(bounded_broadcast(repeated), "txn_id", "left_semi").groupBy(*TRADE_COLUMNS).agg(F.count("*").alias("n")))
     return (versions.groupBy("txn_id")
             .agg(F.sum("n").alias("copies"), F.count("*").alias("versions"),
                  F.min("recorded_at").alias("first_recorded_at"),
@@ -39,12 +39,13 @@ def latest_versions(trades: DataFrame) -> DataFrame:
 
     One aggregate -- the maximum of the row as a struct led by
     ``recorded_at`` -- rather than a window, so the result is independent of
-    arrival order and combines map-side.  Rows tied on ``recorded_at`` are
+    arrival order.  Ids are nearly unique, so rows are dealt out by id first
+    and sorted once instead of before and after a shuffle.  Rows tied on ``recorded_at`` are
     settled by the remaining columns in order (a null counts lowest), so
     reruns pick the same row.
     """
     latest = F.max(F.struct(*LATEST_ORDER))
-    return (trades.where(F.col("txn_id").isNotNull())
+    return (trades.where(F.col("txn_id").isNotNull()).repartition("txn_id")
             .groupBy("txn_id").agg(latest.alias("r"))
             .select("txn_id", *[F.col(f"r.{c}").alias(c) for c in LATEST_ORDER])
             .select(*TRADE_COLUMNS))

@@ -28,6 +28,7 @@ from ..functions.joins import bounded_broadcast
 from ..functions.ledger import BUY, SELL, as_date, is_side, signed_qty
 from ..functions.money import (
     QTY,
+    at_price,
     fee_without_quantity,
     position_value,
     ratio2,
@@ -306,7 +307,7 @@ def hold_strategy(trades: DataFrame, prices: DataFrame, key: str,
         repeat(position_value(F.col("k.q"), F.col("start_price")), F.col("end_rows"), scale=10)
         .alias("initial"),
         # quantity x fee% x price, i.e. 100 x the fee, kept whole and exact
-        repeat(F.col("k.qf").cast("decimal(22,10)") * F.col("start_price").cast("decimal(13,2)"),
+        repeat(at_price(F.col("k.qf").cast("decimal(22,10)"), F.col("start_price"), 10),
                F.col("end_rows"), scale=12).alias("fee100"),
         repeat(position_value(F.col("k.q"), F.col("end_price")), F.col("start_rows"), scale=10)
         .alias("final"))
@@ -367,13 +368,13 @@ def fees_by_member_attr(trades: DataFrame, members: DataFrame, prices: DataFrame
     sided = trades.where(F.col("txn_type").isin(BUY, SELL))
     rows = sided.join(days, ["ticker", "txn_date"])
     value = trade_value(F.col("quantity"), F.col("day_price"))
-    fee = value * F.col("percentage_fee").cast("decimal(5,2)") * F.lit(Decimal("0.01"))
+    weighted = value * F.col("percentage_fee").cast("decimal(5,2)")  # 100 x the fee, with 12 decimals
     per_member = rows.groupBy("member_id", F.trunc("txn_date", "month").alias("month")).agg(
-        F.sum("day_rows").alias("n"), F.sum(value).alias("v"), F.sum(fee).alias("f"))
+        F.sum("day_rows").alias("n"), F.sum(value).alias("v"), F.sum(weighted).alias("w"),
+        F.sum(weighted * F.lit(Decimal("0.01"))).alias("f"))
     named = per_member.join(members.select("member_id", attr), "member_id")
-    sums = named.groupBy(attr, "month").agg(F.sum("n").alias("n"), F.sum("v").alias("v"),
-                                            F.sum("f").alias("f"))
+    sums = named.groupBy(attr, "month").agg(*[F.sum(c).alias(c) for c in ("n", "v", "w", "f")])
     return sums.select(attr, "month", F.col("n").cast("long").alias("priced_trades"),
                        F.round("v", 2).cast("double").alias("traded_value"),
                        F.round("f", 2).cast("double").alias("fees"),
-                       ratio2("f", "v", factor=100).alias("fee_rate_pct"))
+                       ratio2("w", "v", operand="decimal(32,12)").alias("fee_rate_pct"))

@@ -15,9 +15,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality as Q
-from ..sources.sinks import drop_session_table, new_work_dir, session_table, write_table
+from ..sources.sinks import drop_session_table, new_work_dir, read_latest, session_table, write_table
 from ..sources.tables import load_ledger, read_trades
-from ..streaming.merges import holdings_table, upsert_holdings
+from ..streaming.merges import current_trades, holdings_table, merge_latest, upsert_holdings
 from . import portfolio_reports, price_reports, strategy_reports
 from .sqltext import dbl, qty
 
@@ -71,6 +71,56 @@ def quarantine_trades(spark: SparkSession, data_dir: str, clean_dir: str,
     write_table(held, quarantine_dir)
 
 
+# --------------------------------------------------------------------------
+# Reports that build a table: each writes it anew and returns what it holds
+# --------------------------------------------------------------------------
+
+def _built(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows as a table under the session's shared folder and read it back."""
+    table = new_work_dir(rows.sparkSession, label)
+    write_table(rows, table)
+    return read_latest(rows.sparkSession, table)
+
+
+def scorecard_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the all-member scorecard table."""
+    return _built(strategy_reports.all_trader_scorecards(spark, data_dir), "scorecards")
+
+
+def year_end_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the table of each ticker's price on its last December market day."""
+    return _built(price_reports.year_end_prices(spark, data_dir), "year-end-prices")
+
+
+def yearly_flow_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the table of each name's net quantity per year and ticker."""
+    return _built(portfolio_reports.yearly_net_flows(spark, data_dir), "yearly-flows")
+
+
+def running_holdings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the table of each name's holdings, year by year."""
+    return _built(portfolio_reports.cumulative_holdings(spark, data_dir), "running-holdings")
+
+
+def priced_trade_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build one member name's table of priced trades."""
+    return _built(strategy_reports.priced_trades(spark, data_dir), "priced-trades")
+
+
+def quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the tables of clean and of quarantined trades; returns the latter."""
+    work = new_work_dir(spark, "quarantine")
+    quarantine_trades(spark, data_dir, os.path.join(work, "clean"), os.path.join(work, "held"))
+    return read_latest(spark, os.path.join(work, "held"))
+
+
+def current_trades_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the trade feed into a new current-trades table, the latest version of each id winning."""
+    table = new_work_dir(spark, "current-trades")
+    merge_latest(spark, read_trades(spark, data_dir), table)
+    return current_trades(spark, table)
+
+
 def holdings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the trades, one arrival day at a time, into a fresh holdings table.
 

@@ -191,26 +191,6 @@ def yearly_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("price").cast("double").alias("price"))
 
 
-_YEAR_END_SQL = """
-    SELECT market_year, ticker, price FROM (
-        SELECT *, rank() OVER (PARTITION BY ticker, market_year ORDER BY market_date DESC) AS rk
-        FROM (SELECT DISTINCT ticker, year(market_date)::INTEGER AS market_year, market_date, price
-              FROM prices WHERE month(market_date) = 12)) WHERE rk = 1"""
-
-_FLOWS_SQL = f"""
-    SELECT a.first_name, a.region, a.txn_year, a.ticker, a.q, p.price
-    FROM (SELECT m.first_name, m.region, year(t.txn_date)::INTEGER AS txn_year, t.ticker,
-                 sum({signed_qty("t.quantity", "t.txn_type")}) AS q
-          FROM trades t JOIN members m ON t.member_id = m.member_id
-          WHERE year(t.txn_date) <= {THROUGH}
-          GROUP BY ALL) a
-    JOIN ({_YEAR_END_SQL}) p ON a.ticker = p.ticker AND a.txn_year = p.market_year"""
-
-YEARLY_NET_FLOWS_SQL = f"""
-SELECT first_name, region, txn_year, ticker, {dbl('q', 8)} AS adjusted_qty, price::DOUBLE AS price
-FROM ({_FLOWS_SQL})"""
-
-
 def cumulative_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running net quantity per name and ticker in year order, from the yearly flows.
 
@@ -224,14 +204,6 @@ def cumulative_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("cummulative_qty").cast("double").alias("cummulative_qty"))
 
 
-CUMULATIVE_HOLDINGS_SQL = f"""
-SELECT first_name, region, txn_year, ticker, {dbl('q', 8)} AS quantity,
-       {dbl('sum(q) OVER (PARTITION BY first_name, ticker ORDER BY txn_year, region ASC NULLS FIRST, '
-            'price ASC NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)', 8)}
-           AS cummulative_qty
-FROM ({_FLOWS_SQL})"""
-
-
 def _valued(spark: SparkSession, data_dir: str, year: int, all_years: bool = False):
     flows, led = _flows(spark, data_dir)
     if all_years:
@@ -239,14 +211,6 @@ def _valued(spark: SparkSession, data_dir: str, year: int, all_years: bool = Fal
     return PF.flows_valued(flows, led.prices, year)
 
 
-def _valued_sql(year: int) -> str:
-    return f"""
-    SELECT f.first_name, f.region, f.ticker, f.q * {price('p.price')} AS v
-    FROM ({_FLOWS_SQL}) f
-    JOIN ({_YEAR_END_SQL}) p ON f.ticker = p.ticker AND p.market_year = {year}
-    WHERE f.txn_year <= {year}"""
-
-
 def member_value_year_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member name, all yearly flows through 2020 valued at the 2020 closes."""
     valued = _valued(spark, data_dir, THROUGH)
@@ -255,11 +219,6 @@ def member_value_year_end(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.col("portfolio_value").desc_nulls_first()))
 
 
-MEMBER_VALUE_YEAR_END_SQL = f"""
-SELECT first_name, {sql_r2('sum(v)', 10)} AS portfolio_value FROM ({_valued_sql(THROUGH)})
-GROUP BY first_name"""
-
-
 def region_value_year_end(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
     """Per region, flows through ``year`` valued at that year's closes."""
     valued = _valued(spark, data_dir, year)
@@ -268,11 +227,6 @@ def region_value_year_end(spark: SparkSession, data_dir: str, year: int = 2019)
             .orderBy(F.col("portfolio_value").desc_nulls_first()))
 
 
-REGION_VALUE_YEAR_END_SQL = f"""
-SELECT region, {sql_r2('sum(v)', 10)} AS portfolio_value FROM ({_valued_sql(2019)})
-GROUP BY region"""
-
-
 def member_region_share(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
     """Each name's percentage of its region's value at the end of ``year``."""
     valued = _valued(spark, data_dir, year).where(F.col("region").isNotNull())
@@ -283,15 +237,6 @@ def member_region_share(spark: SparkSession, data_dir: str, year: int = 2018) ->
                      F.col("contribution").desc_nulls_first()))
 
 
-MEMBER_REGION_SHARE_SQL = f"""
-WITH v AS (SELECT first_name, region, sum(v) AS v FROM ({_valued_sql(2018)})
-           WHERE region IS NOT NULL GROUP BY ALL),
-t AS (SELECT region, sum(v) AS total FROM v GROUP BY region)
-SELECT v.region, v.first_name, {sql_r2('t.total', 10)} AS region_value,
-       {ratio2('v.v', 10, 't.total', 10, 100)} AS contribution
-FROM v JOIN t ON v.region = t.region"""
-
-
 def member_region_share_by_ticker(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
     """Each name's percentage of its region's value in each ticker at the end of ``year``."""
     valued = _valued(spark, data_dir, year).where(F.col("region").isNotNull())
@@ -301,14 +246,6 @@ def member_region_share_by_ticker(spark: SparkSession, data_dir: str, year: int
             .orderBy(F.col("ticker").asc_nulls_last(), F.col("contribution").desc_nulls_first()))
 
 
-MEMBER_REGION_SHARE_BY_TICKER_SQL = f"""
-WITH v AS (SELECT first_name, region, ticker, sum(v) AS v FROM ({_valued_sql(2017)})
-           WHERE region IS NOT NULL GROUP BY ALL),
-t AS (SELECT region, ticker, sum(v) AS total FROM v GROUP BY ALL)
-SELECT v.region, v.first_name, v.ticker, {ratio2('v.v', 10, 't.total', 10, 100)} AS contribution
-FROM v JOIN t ON v.region = t.region AND v.ticker = t.ticker"""
-
-
 def regional_rank_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name in Australia and the United States: ranks of its yearly BTC and ETH flows."""
     flows, _ = _flows(spark, data_dir)
@@ -316,34 +253,12 @@ def regional_rank_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.col("region").asc_nulls_last(), F.col("btc2017").asc_nulls_last()))
 
 
-REGIONAL_RANK_MATRIX_SQL = f"""
-WITH r AS (
-    SELECT *, rank() OVER (PARTITION BY region, txn_year, ticker ORDER BY q DESC NULLS FIRST) AS rk
-    FROM ({_FLOWS_SQL}) WHERE region IN ('Australia', 'United States'))
-SELECT region, first_name, """ + ", ".join(
-    f"sum(CASE WHEN ticker = '{t}' AND txn_year = {y} THEN rk ELSE 0 END)::BIGINT AS {t.lower()}{y}"
-    for t in RANK_TICKERS for y in YEARS) + " FROM r GROUP BY region, first_name"
-
-
 def year_end_holdings_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holding per member, ticker and year end 2017-2020, valued at the year's close."""
     led = load_ledger(spark, data_dir)
     return PF.year_end_holdings(led.trades, led.members, led.prices, YEARS)
 
 
-YEAR_END_HOLDINGS_VALUE_SQL = f"""
-WITH e AS (SELECT market_year, ticker, max(price) AS price FROM ({_YEAR_END_SQL}) GROUP BY ALL),
-y AS (SELECT unnest([2017, 2018, 2019, 2020]) AS year),
-h AS (SELECT t.member_id, t.ticker, y.year, sum({signed_qty("t.quantity", "t.txn_type")}) AS q
-      FROM trades t JOIN y ON t.txn_date <= make_date(y.year, 12, 31)
-      WHERE t.member_id IN (SELECT member_id FROM members)
-      GROUP BY ALL)
-SELECT h.member_id, h.ticker, h.year::INTEGER AS year, {dbl('h.q', 8)} AS holding,
-       e.price::DOUBLE AS year_end_price, {sql_r2(f'h.q * {price("e.price")}', 10)} AS value
-FROM h JOIN e ON h.ticker = e.ticker AND h.year = e.market_year"""
-
-
-
 def monthly_holdings_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known member's holding of each ticker at each month end, valued then.
 

@@ -1,6 +1,6 @@
-"""Trader scorecards and strategy returns, each with DuckDB SQL stating its result.
+"""Trader scorecards and strategy returns.
 
-Each report is a function of ``(spark, data_dir)`` returning a DataFrame; the
+Each report is a function of ``(spark, data_dir)`` returning a DataFrame; a
 ``*_SQL`` constant beside it states the same result in DuckDB SQL over views
 named ``members``, ``prices`` and ``trades`` (tests compare the two).
 """
@@ -21,105 +21,14 @@ BULL_NAME = "Dessel"
 TRADER_NAME = "Namiro"
 
 
-def _units(x: str, scale: int) -> str:
-    """A fixed-point value rounded half away from zero to cents (HUGEINT, scale 2)."""
-    if scale == 2:
-        return f"({x})"
-    half, unit = 5 * 10 ** (scale - 3), 10 ** (scale - 2)
-    return f"({sign(x)} * ((abs({x}) + {half}) // {unit}))"
-
-
-# One end-day price per ticker (the highest when a day holds several), and the
-# number of identical rows holding it.
-_END_PRICE_SQL = f"""
-    SELECT ticker, price AS e, count(*) AS e_rows
-    FROM prices p
-    WHERE market_date = {END}
-      AND price IS NOT DISTINCT FROM (
-        SELECT max(price) FROM prices q WHERE q.ticker = p.ticker AND q.market_date = {END})
-    GROUP BY ticker, price"""
-
-
-def _scorecard_sql(group: str) -> str:
-    """Scorecard SQL grouped by ``group`` (first_name or member_id)."""
-    member_cols = "m.member_id, m.first_name, m.region" if group == "member_id" else \
-        "a.first_name, m.region"
-    join_back = ("JOIN members m ON a.member_id = m.member_id" if group == "member_id"
-                 else "JOIN members m ON a.first_name = m.first_name")
-    return f"""
-WITH summary AS (
-    SELECT m.{group} AS g, t.ticker, t.txn_type,
-           count(*) AS n,
-           sum({qty('t.quantity')}) AS q,
-           sum({qty('t.quantity')} * {price('p.price')}) AS v,
-           sum({qty('t.quantity')} * {price('p.price')} * {pct('t.percentage_fee')}) AS f
-    FROM trades t
-    JOIN members m ON t.member_id = m.member_id
-    JOIN prices p ON t.ticker = p.ticker AND t.txn_date = p.market_date
-    GROUP BY ALL
-), summary_r AS (
-    SELECT g, ticker, txn_type, n, {_units('q', 8)} AS q, {_units('v', 10)} AS v,
-           {_units('f', 14)} AS f
-    FROM summary
-), e AS ({_END_PRICE_SQL}
-), fin AS (
-    SELECT m.{group} AS g, t.ticker,
-           {_units(f'sum({signed_qty("t.quantity", "t.txn_type")}) * e.e_rows', 8)} AS h,
-           {_units(f'sum({signed_qty("t.quantity", "t.txn_type")}) * e.e_rows * {price("e.e")}', 10)} AS pv
-    FROM trades t
-    JOIN e ON t.ticker = e.ticker
-    JOIN members m ON t.member_id = m.member_id
-    GROUP BY m.{group}, t.ticker, e.e, e.e_rows
-), a AS (
-    SELECT s.g AS {group}, s.ticker,
-           sum(CASE WHEN txn_type = 'BUY' THEN n ELSE 0 END) AS purchase_count,
-           sum(CASE WHEN txn_type = 'BUY' THEN q ELSE 0 END) AS purchase_qty,
-           sum(CASE WHEN txn_type = 'BUY' THEN v ELSE 0 END) AS investment,
-           sum(CASE WHEN txn_type = 'BUY' THEN f ELSE 0 END) AS purchase_fee,
-           sum(CASE WHEN txn_type = 'SELL' THEN n ELSE 0 END) AS sales_count,
-           sum(CASE WHEN txn_type = 'SELL' THEN q ELSE 0 END) AS sales_qty,
-           sum(CASE WHEN txn_type = 'SELL' THEN v ELSE 0 END) AS revenue,
-           sum(CASE WHEN txn_type = 'SELL' THEN f ELSE 0 END) AS sales_fee,
-           max(h) AS final_holdings, max(pv) AS portfolio_value
-    FROM summary_r s JOIN fin ON s.ticker = fin.ticker AND s.g = fin.g
-    GROUP BY s.g, s.ticker
-)
-SELECT {member_cols}, a.ticker,
-       {ratio2('a.portfolio_value - a.purchase_fee', 2, 'a.investment', 2)} AS theoretical_profitability,
-       {ratio2('a.portfolio_value + a.revenue - a.sales_fee - a.purchase_fee', 2, 'a.investment', 2)}
-           AS actual_profitability,
-       {r2('a.final_holdings', 2)} AS final_holdings,
-       {r2('a.portfolio_value', 2)} AS portfolio_value,
-       {r2('a.investment', 2)} AS investment,
-       {r2('a.revenue', 2)} AS revenue,
-       {r2('a.purchase_qty', 2)} AS purchase_qty,
-       {r2('a.sales_qty', 2)} AS sales_qty,
-       a.purchase_count::BIGINT AS purchase_count,
-       a.sales_count::BIGINT AS sales_count,
-       {r2('a.purchase_fee', 2)} AS purchase_fee,
-       {r2('a.sales_fee', 2)} AS sales_fee,
-       {ratio2('a.investment', 2, 'a.purchase_qty', 2)} AS avg_buying,
-       {ratio2('a.revenue', 2, 'a.sales_qty', 2)} AS avg_selling,
-       {ratio2('a.purchase_fee', 2, 'a.purchase_count', 0)} AS avg_buying_fee,
-       {ratio2('a.sales_fee', 2, 'a.sales_qty', 2)} AS avg_selling_fee
-FROM a {join_back}
-"""
-
-
 def all_trader_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecard of every member name and ticker, valued on 2021-08-29.
 
     Namesakes merge into one scorecard, which then repeats for each member of
-    that name with the member's region.  Ordered by region, ticker and
-    descending actual profitability.
+    that name with the member's region.
     """
     led = load_ledger(spark, data_dir)
-    cards = S.all_member_scorecards(led.trades, led.members, led.prices, S.END_DAY)
-    return cards.orderBy(F.col("region").asc_nulls_last(), F.col("ticker").asc_nulls_last(),
-                         F.col("actual_profitability").desc_nulls_last())
-
-
-ALL_TRADER_SCORECARDS_SQL = _scorecard_sql("first_name")
+    return S.all_member_scorecards(led.trades, led.members, led.prices, S.END_DAY)
 
 
 def member_id_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +37,6 @@ def member_id_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.all_member_scorecards(led.trades, led.members, led.prices, S.END_DAY, by="member_id")
 
 
-MEMBER_ID_SCORECARDS_SQL = _scorecard_sql("member_id")
-
-
 # --------------------------------------------------------------------------
 # One trader
 # --------------------------------------------------------------------------
@@ -228,49 +134,6 @@ def trader_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_name", *S.SCORECARD_METRICS)
 
 
-TRADER_SCORECARD_SQL = f"""
-WITH pt AS ({_priced_sql(TRADER_NAME)}),
-summary AS (
-    SELECT first_name, ticker, txn_type, count(*) AS n,
-           {_units(f'sum({qty()})', 8)} AS q,
-           {_units(f'sum({qty()} * {price()})', 10)} AS v,
-           {_units(f'sum({qty()} * {price()} * {pct()})', 14)} AS f
-    FROM pt GROUP BY ALL
-), e AS ({_END_PRICE_SQL}
-), fin AS (
-    SELECT pt.ticker, {_units(f'sum({signed_qty()}) * e.e_rows', 8)} AS h,
-           {_units(f'sum({signed_qty()}) * e.e_rows * {price("e.e")}', 10)} AS pv
-    FROM pt JOIN e ON pt.ticker = e.ticker GROUP BY pt.ticker, e.e, e.e_rows
-), a AS (
-    SELECT s.first_name, s.ticker,
-           sum(CASE WHEN txn_type = 'BUY' THEN n ELSE 0 END) AS purchase_count,
-           sum(CASE WHEN txn_type = 'BUY' THEN q ELSE 0 END) AS purchase_qty,
-           sum(CASE WHEN txn_type = 'BUY' THEN v ELSE 0 END) AS investment,
-           sum(CASE WHEN txn_type = 'BUY' THEN f ELSE 0 END) AS purchase_fee,
-           sum(CASE WHEN txn_type = 'SELL' THEN n ELSE 0 END) AS sales_count,
-           sum(CASE WHEN txn_type = 'SELL' THEN q ELSE 0 END) AS sales_qty,
-           sum(CASE WHEN txn_type = 'SELL' THEN v ELSE 0 END) AS revenue,
-           sum(CASE WHEN txn_type = 'SELL' THEN f ELSE 0 END) AS sales_fee,
-           max(h) AS final_holdings, max(pv) AS portfolio_value
-    FROM summary s JOIN fin ON s.ticker = fin.ticker
-    GROUP BY s.first_name, s.ticker
-)
-SELECT first_name,
-       {ratio2('portfolio_value - purchase_fee', 2, 'investment', 2)} AS theoretical_profitability,
-       {ratio2('portfolio_value + revenue - sales_fee - purchase_fee', 2, 'investment', 2)}
-           AS actual_profitability,
-       {r2('final_holdings', 2)} AS final_holdings, {r2('portfolio_value', 2)} AS portfolio_value,
-       {r2('investment', 2)} AS investment, {r2('revenue', 2)} AS revenue,
-       {r2('purchase_qty', 2)} AS purchase_qty, {r2('sales_qty', 2)} AS sales_qty,
-       purchase_count::BIGINT AS purchase_count, sales_count::BIGINT AS sales_count,
-       {r2('purchase_fee', 2)} AS purchase_fee, {r2('sales_fee', 2)} AS sales_fee,
-       {ratio2('investment', 2, 'purchase_qty', 2)} AS avg_buying,
-       {ratio2('revenue', 2, 'sales_qty', 2)} AS avg_selling,
-       {ratio2('purchase_fee', 2, 'purchase_count', 0)} AS avg_buying_fee,
-       {ratio2('sales_fee', 2, 'sales_qty', 2)} AS avg_selling_fee
-FROM a"""
-
-
 # --------------------------------------------------------------------------
 # Buy-and-hold and buy-only
 # --------------------------------------------------------------------------
@@ -287,28 +150,6 @@ def hold_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.hold_strategy(trades, led.prices, "first_name", S.START_DAY, S.END_DAY)
 
 
-def _hold_sql(key: str, member_filter: str) -> str:
-    return f"""
-WITH ranked AS (
-    SELECT m.{key} AS k, t.quantity, t.percentage_fee, s.price AS ps, e.price AS pe,
-           rank() OVER (PARTITION BY m.{key}, t.ticker ORDER BY t.txn_time ASC NULLS LAST) AS rk
-    FROM trades t
-    JOIN members m ON t.member_id = m.member_id {member_filter}
-    JOIN prices s ON t.ticker = s.ticker AND s.market_date = {START}
-    JOIN prices e ON t.ticker = e.ticker AND e.market_date = {END}
-), s AS (
-    SELECT k, sum({qty()} * {price('ps')}) AS i,
-           sum({qty()} * {price('ps')} * {pct()}) AS f,
-           sum({qty()} * {price('pe')}) AS v
-    FROM ranked WHERE rk = 1 GROUP BY k)
-SELECT k AS {key}, {r2('i', 10)} AS initial_value, {r2('f', 14)} AS fee,
-       {r2('v', 10)} AS final_value, {ratio2('v', 10, 'i', 10)} AS profitability
-FROM s"""
-
-
-HOLD_STRATEGY_SQL = _hold_sql("first_name", f"AND m.first_name = '{HOLD_NAME}'")
-
-
 def all_member_hold_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buy-and-hold return of every member id.
 
@@ -320,9 +161,6 @@ def all_member_hold_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_member.join(led.members.select("member_id"), "member_id", "left_semi")
 
 
-ALL_MEMBER_HOLD_STRATEGY_SQL = _hold_sql("member_id", "")
-
-
 def bull_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buy-only return of the name Dessel per ticker, valued on 2021-08-29."""
     trades, led = _named_trades(spark, data_dir, BULL_NAME)

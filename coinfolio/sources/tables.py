@@ -70,23 +70,20 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-# Checked schemas per (path, listed files).  A table rewritten by Spark gets
-# new part files, so it is checked again.
-_CHECKED: dict[tuple[str, tuple[str, ...]], T.StructType] = {}
+# Checked schemas by application and path.
+_CHECKED: dict[tuple[str, str], T.StructType] = {}
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one ledger table from Parquet under its declared schema.
 
-    The first read of a set of files infers their schema from the Parquet
-    footers and checks it; later reads of the same files reuse the checked
-    schema (declared columns first, extras after), so no inference job runs.
+    The first read of a path in an application infers the schema from the
+    Parquet footers and checks it; later reads reuse the checked schema
+    (declared columns first, extras after), so no inference job runs.
     """
-    declared = SCHEMAS[name]
-    files = tuple(sorted(spark.read.schema(declared).parquet(path).inputFiles()))
-    key = (path, files)
+    key = (spark.sparkContext.applicationId, path)
     if key not in _CHECKED:
-        checked = check_schema(spark.read.parquet(path), declared, name)
+        checked = check_schema(spark.read.parquet(path), SCHEMAS[name], name)
         _CHECKED[key] = checked.schema
         return checked
     return spark.read.schema(_CHECKED[key]).parquet(path)

@@ -284,3 +284,58 @@ def test_monthly_fees_by_region(spark, base):
     got = {(r, m): v for r, m, *v in rows(sr.monthly_fees_by_region(spark, base))}
     assert got[("United States", dt.date(2017, 1, 1))] == [3, 2200.0, 17.0, 0.77]
     assert got[("Australia", dt.date(2019, 12, 1))] == [1, 60.0, 0.3, 0.5]
+
+
+def test_fee_rate_keeps_all_decimals(spark, tmp_path_factory):
+    # Fees of 0.50 and 0.51 percent on equal values: 0.505 percent exactly, which rounds up.
+    trades = [(1, "m1", "BTC", "2017-01-01", "BUY", "0.00000001", "0.50", "09:00"),
+              (2, "m1", "BTC", "2017-01-01", "BUY", "0.00000001", "0.51", "10:00")]
+    folder = _variant(spark, tmp_path_factory, trades=trades)
+    assert [r[-1] for r in rows(sr.monthly_fees_by_region(spark, folder))] == [0.51]
+
+
+def test_every_declared_price_is_valued(spark, tmp_path_factory):
+    prices = [(t, d, 200_000_000_000.25 if (t, d) == ("BTC", "2021-08-29") else p, o, h) for t, d, p, o, h in PRICES]
+    folder = _variant(spark, tmp_path_factory, prices=prices)
+    got = {(m, t): v for m, t, *_, v in rows(pr.holdings_as_of(spark, folder))}
+    assert got[("m2", "BTC")] == 2_000_000_000_002.5
+
+
+def test_by_member_id_namesakes_stay_apart(spark, tmp_path_factory):
+    members = [("m2", "Ada", "United States") if m[0] == "m2" else m for m in MEMBERS]
+    folder = _variant(spark, tmp_path_factory, members=members)
+    got = {(r.member_id, r.ticker): (r.purchase_qty, r.final_holdings, r.portfolio_value)
+           for r in sr.member_id_scorecards(spark, folder).collect()}
+    assert got[("m1", "BTC")] == (12.0, 9.0, 9000.0)
+    assert got[("m2", "BTC")] == (10.0, 10.0, 10000.0)
+
+
+def test_year_end_flows_and_holdings(spark, base):
+    flows = {(n, t, y): q for n, _, y, t, _, q in rows(pr.yearly_net_flows(spark, base).select(
+        "first_name", "region", "txn_year", "ticker", "price", "adjusted_qty"))}
+    assert flows == {("Ada", "BTC", 2017): 10.0, ("Ada", "BTC", 2018): 2.0, ("Ada", "BTC", 2020): -4.0,
+                     ("Ada", "ETH", 2017): 20.0, ("Ada", "ETH", 2019): -5.0, ("Ada", "ETH", 2020): -5.0,
+                     ("Ben", "BTC", 2017): 10.0, ("Eve", "ETH", 2017): 8.0, ("Eve", "ETH", 2019): -2.0}
+    held = {(r.member_id, r.ticker, r.year): (r.holding, r.value) for r in pr.year_end_holdings_value(spark, base).collect()}
+    assert held[("m1", "BTC", 2019)] == (12.0, 3600.0)  # carried through a quiet year
+    assert held[("m3", "ETH", 2020)] == (6.0, 300.0)
+    assert {r[:4] for r in rows(pr.member_region_share_by_ticker(spark, base))} == {
+        ("United States", "Ada", "BTC", 50.0), ("United States", "Ben", "BTC", 50.0),
+        ("United States", "Ada", "ETH", 100.0), ("Australia", "Eve", "ETH", 100.0)}
+
+
+def test_previews_and_promised_orders(spark, base):
+    assert len(rows(mr.members_preview(spark, base))) == 5
+    assert [r[1] for r in rows(mr.members_first_by_name(spark, base))] == ["Ada", "Ben", "Eve"]
+    assert [r[0] for r in rows(mr.regions_distinct(spark, base))] == ["United States", "India", "Australia"]
+
+
+def test_reports_that_build_tables(spark, base):
+    from coinfolio.plans import jobs
+
+    assert jobs.scorecard_table(spark, base).count() == 4
+    assert jobs.year_end_price_table(spark, base).count() == 8
+    assert jobs.yearly_flow_table(spark, base).count() == jobs.running_holdings_table(spark, base).count() == 9
+    assert rows(jobs.priced_trade_table(spark, base)) == []  # nobody here has the reported name
+    assert [r.txn_id for r in jobs.quarantine_table(spark, base).collect()] == [7]
+    assert jobs.current_trades_table(spark, base).count() == len(TRADES)
