@@ -111,3 +111,26 @@ def activity_streaks(trades: DataFrame) -> DataFrame:
             .agg(F.sum("length").alias("active_days"), best.alias("b"))
             .select("member_id", "active_days", F.col("b.length").alias("longest_streak"),
                     F.col("b.start").alias("streak_start"), F.col("b.end").alias("streak_end")))
+
+
+def cohort_retention(trades: DataFrame, members: DataFrame) -> DataFrame:
+    """Per month in which members began to trade, how many of them trade in each later month.
+
+    Trades are reduced to the months of each known member first, so the window
+    below sees at most one row per member and month.  Months up to the latest of
+    all are listed, also those in which nobody of the cohort trades.
+    """
+    month = F.year("txn_date") * 12 + F.month("txn_date")
+    months = (trades.where("txn_date is not null").select("member_id", month.alias("month")).distinct()
+              .join(members.select("member_id").distinct(), "member_id", "left_semi")
+              .withColumn("first", F.min("month").over(Window.partitionBy("member_id"))))
+    active = months.groupBy("first", (F.col("month") - F.col("first")).alias("since")).agg(F.count("*").alias("n"))
+    cohorts = active.groupBy("first").agg(F.map_from_entries(F.collect_list(F.struct("since", "n"))).alias("by_month"))
+    latest = F.max(F.col("first") + F.array_max(F.map_keys("by_month"))).over(Window.partitionBy())
+    rows = cohorts.withColumn("latest", latest).select(
+        "first", "by_month", F.explode(F.sequence(F.lit(0), F.col("latest") - F.col("first"))).alias("months_since"))
+    counted = rows.select("first", "months_since", F.col("by_month")[0].alias("cohort_size"),
+                          F.coalesce(F.try_element_at("by_month", F.col("months_since")), F.lit(0)).alias("active_members"))
+    start = F.make_date(F.floor((F.col("first") - 1) / 12).cast("int"), (F.col("first") - 1) % 12 + 1, F.lit(1))
+    return counted.select(start.alias("cohort_month"), "months_since", "cohort_size", "active_members",
+                          ratio2("active_members", "cohort_size", factor=100).alias("retention"))

@@ -237,3 +237,26 @@ def max_drawdown(prices: DataFrame) -> DataFrame:
                     F.col("w.close").cast("double").alias("trough_price"),
                     ratio2(F.col("w.peak") - F.col("w.close"), F.col("w.peak"), factor=100)
                     .alias("max_drawdown_pct")))
+
+
+def return_correlation(prices: DataFrame) -> DataFrame:
+    """For each pair of tickers, the correlation of their daily returns on days that both have one.
+
+    A return needs a price on the day and on the calendar day before.
+    """
+    days = prices.groupBy("ticker", "market_date").agg(F.max("price").cast("double").alias("price"))
+    order = Window.partitionBy("ticker").orderBy("market_date")
+    before = F.when(F.date_sub("market_date", 1) == F.lag("market_date").over(order), F.lag("price").over(order))
+    returns = (days.withColumn("change", F.try_divide("price", before) - 1).where(F.col("change").isNotNull())
+               .select("ticker", "market_date", "change"))
+    other = returns.select(F.col("ticker").alias("ticker_b"), "market_date", F.col("change").alias("change_b"))
+    both = (returns.withColumnRenamed("ticker", "ticker_a").join(other, "market_date").where("ticker_a < ticker_b")
+            .groupBy("ticker_a", "ticker_b").agg(
+                F.count("*").alias("days"), F.corr("change", "change_b").alias("r"),
+                ((F.min("change") < F.max("change")) & (F.min("change_b") < F.max("change_b"))).alias("varied")))
+    tickers = prices.agg(F.array_sort(F.collect_set("ticker")).alias("tickers"))
+    pairs = (tickers.select("tickers", F.explode("tickers").alias("ticker_a"))
+             .select("ticker_a", F.explode(F.filter("tickers", lambda t: t > F.col("ticker_a"))).alias("ticker_b")))
+    return pairs.join(both, ["ticker_a", "ticker_b"], "left").select(
+        "ticker_a", "ticker_b", F.coalesce("days", F.lit(0)).cast("long").alias("common_days"),
+        F.when(F.col("varied"), F.col("r")).alias("correlation"))

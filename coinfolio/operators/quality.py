@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.joins import bounded_broadcast, fits
@@ -120,3 +120,29 @@ def split_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     held = checked.where(failed).select("txn_id", "member_id", "ticker", "txn_date",
                                         "recorded_at", "reasons")
     return clean, held
+
+
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+
+
+def repair_trades(trades: DataFrame) -> DataFrame:
+    """The ledger with ids, tickers and sides spelt alike, and each trade once in its latest version.
+
+    Blanks at both ends go, tickers and sides become upper case and member ids
+    lower case (ASCII letters only).  Of the rows of one ``txn_id``, those with
+    the greatest ``recorded_at`` stay; rows without an id all stay; equal rows
+    become one.
+    """
+    upper = _LOWER.upper()
+
+    def trimmed(name: str) -> Column:
+        return F.btrim(F.col(name), F.lit(" \t\r\n"))
+
+    mended = trades.select(*TRADE_COLUMNS).withColumns({
+        "member_id": F.translate(trimmed("member_id"), upper, _LOWER),
+        "ticker": F.translate(trimmed("ticker"), _LOWER, upper),
+        "txn_type": F.translate(trimmed("txn_type"), _LOWER, upper)})
+    newest = F.max("recorded_at").over(Window.partitionBy("txn_id"))
+    named = (mended.where("txn_id is not null").withColumn("newest", newest)
+             .where(F.col("recorded_at") == F.col("newest")).drop("newest"))
+    return named.union(mended.where("txn_id is null")).distinct()

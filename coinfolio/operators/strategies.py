@@ -378,3 +378,25 @@ def fees_by_member_attr(trades: DataFrame, members: DataFrame, prices: DataFrame
                        F.round("v", 2).cast("double").alias("traded_value"),
                        F.round("f", 2).cast("double").alias("fees"),
                        ratio2("w", "v", operand="decimal(32,12)").alias("fee_rate_pct"))
+
+
+def compare_strategies(held: DataFrame, bought: DataFrame, traded: DataFrame) -> DataFrame:
+    """Return multiples per member from holding, buying only and actual trading, and the best of them.
+
+    Takes the results of ``hold_strategy``, ``bull_strategy`` and
+    ``all_member_scorecards`` by ``member_id`` and works on their published
+    figures.  A member may be missing from any of them.
+    """
+    def total(sign_and_columns: dict[str, int]) -> Column:
+        return sum(F.coalesce(F.sum(F.col(c).cast("decimal(24,2)")), F.lit(Decimal(0))) * sign
+                   for c, sign in sign_and_columns.items())
+
+    buys = bought.groupBy("member_id").agg(ratio2(total({"final_value": 1}), total({"investment": 1})).alias("buy_only"))
+    gain = {"portfolio_value": 1, "revenue": 1, "sales_fee": -1, "purchase_fee": -1}
+    active = traded.groupBy("member_id").agg(ratio2(total(gain), total({"investment": 1})).alias("active"))
+    names = ["active", "buy_only", "hold"]
+    best = F.array_max(F.array(*names))
+    return (held.select("member_id", F.col("profitability").alias("hold")).join(buys, "member_id", "full")
+            .join(active, "member_id", "full")
+            .select("member_id", "hold", "buy_only", "active",
+                    F.filter(F.array(*[F.when(F.col(n) == best, F.lit(n)) for n in names]), lambda n: n.isNotNull()).alias("best")))

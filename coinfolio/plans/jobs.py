@@ -121,6 +121,11 @@ def current_trades_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_trades(spark, table)
 
 
+def repaired_trades_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the repaired ledger: one spelling of ids, tickers and sides, and each trade once."""
+    return _built(Q.repair_trades(read_trades(spark, data_dir)), "repaired-trades")
+
+
 def holdings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the trades, one arrival day at a time, into a fresh holdings table.
 

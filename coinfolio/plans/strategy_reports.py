@@ -200,7 +200,6 @@ def all_member_bull_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
 ALL_MEMBER_BULL_STRATEGY_SQL = _bull_sql("member_id", "")
 
 
-
 def monthly_fees_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fees paid per member region and month on priced BUY and SELL trades.
 
@@ -225,3 +224,9 @@ WITH s AS (
 SELECT region, month, n AS priced_trades, {r2('v', 10)} AS traded_value, {r2('f', 14)} AS fees,
        {ratio2('f', 14, 'v', 10, 100)} AS fee_rate_pct
 FROM s"""
+
+
+def strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's return from holding, from buying only and from actual trading, and the best of them."""
+    return S.compare_strategies(all_member_hold_strategy(spark, data_dir), all_member_bull_strategy(spark, data_dir),
+                                member_id_scorecards(spark, data_dir))

@@ -332,3 +332,9 @@ b AS (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY length DESC,
 SELECT member_id, active_days::BIGINT AS active_days, length AS longest_streak,
        s AS streak_start, e AS streak_end
 FROM b WHERE rn = 1"""
+
+
+def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the members who began trading in one month, how many still trade in each later month."""
+    led = load_ledger(spark, data_dir)
+    return A.cohort_retention(led.trades, led.members)
