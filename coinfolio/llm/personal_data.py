@@ -119,8 +119,8 @@ def _meets(span: Column) -> Column:
 def _features() -> Column:
     """What the trees see: the form of the value and what stands around it, but no country code and no check digit."""
     value = F.regexp_replace("value", r"^\+[0-9]{1,3}[\x20.-]?", "")
-    count = lambda pattern: F.regexp_count(value, F.lit(pattern)).cast("double")
-    flag = lambda condition: F.coalesce(condition.cast("double"), F.lit(0.0))
+    count = lambda pattern: F.regexp_count(value, F.lit(pattern)).cast("double")
+    flag = lambda condition: F.coalesce(condition.cast("double"), F.lit(0.0))
     return F.array(
         F.col("kind").cast("double"), count("[0-9]"), count("[0-9]+"), count("[A-Za-z]"), count(r"[\x20]"), count(r"\."), count("-"),
         count(r"[()]"), count(r"[/\[\]{}]"), count(r"\.[A-Za-z]{2,}"), F.least(F.length(value), F.lit(200)).cast("double"),

@@ -134,7 +134,7 @@ def fit(x: np.ndarray, good: np.ndarray) -> AdditiveModel:
             single[f] += step
             total += step[at]
     both = {(a, b): wide[a] * PAIR_BINS + wide[b] for a, b in combinations(range(x.shape[1]), 2)}
-    square = lambda at: [s.reshape(PAIR_BINS, PAIR_BINS) for s in sums(at, PAIR_BINS**2)]
+    square = lambda at: [s.reshape(PAIR_BINS, PAIR_BINS) for s in sums(at, PAIR_BINS**2)]
     pairs = sorted(both, key=lambda pair: -_quarters(*square(both[pair]))[0])[:PAIRS]
     joint = np.zeros((len(pairs), PAIR_BINS, PAIR_BINS))
     for _ in range(CYCLES // 5):

@@ -26,9 +26,10 @@ CUTOFFS = [round(0.9 - 0.05 * i, 2) for i in range(16)] + [0.1, 0.05]
 
 def _shares() -> dict[str, Column]:
     """The share that each rule limits, from 0 to 1."""
-    share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
+    share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     return {"symbols": F.least(share("n_symbols", "n_words"), F.lit(1.0)), "repeated_lines": share("n_dup_lines", "n_lines"),
-            "repeated_words": share("n_repeat_words", "n_words"), "capitals": share("n_upper", "word_chars")}
+            "repeated_windows": share("n_repeat_words", "n_words"), "capitals": share("n_upper", "word_chars"),
+            "repeated_words": 1 - share("n_distinct_words", "n_words")}
 
 
 def at_most(found: int, n: int, rate: float) -> float:

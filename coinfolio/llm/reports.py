@@ -82,7 +82,7 @@ def documents_with_personal_data(spark: SparkSession, data_dir: str) -> DataFram
     """Where each document has e-mail addresses, IP addresses, card numbers and phone numbers."""
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
     names = F.array(*[F.lit(kind) for kind in personal_data.KINDS])
-    told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+    told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
     kinds = F.transform("certain", lambda s: names[s["kind"]])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(told("certain"), 256).alias("base_sha256"), told("spans").alias("spans"))

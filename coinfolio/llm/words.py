@@ -101,7 +101,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(base: int, n: int, cache: dict = {}) -> tuple[np.ndarray, np.ndarray]:  # noqa: B006
+def _powers(base: int, n: int, cache: dict = {}) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of an odd base modulo 2**64, and their inverses."""
     if base not in cache or len(cache[base][0]) < n:
         size = max(n, _BLOCK)
