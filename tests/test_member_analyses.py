@@ -81,7 +81,7 @@ def test_strategy_comparison(spark, folder):
 def test_repaired_ledger(spark, folder):
     upper, lower = (str.maketrans("".join(a), "".join(b)) for a, b in (
         (map(chr, range(97, 123)), map(chr, range(65, 91))), (map(chr, range(65, 91)), map(chr, range(97, 123)))))
-    clean = lambda s, table: None if s is None else s.strip(" \t\r\n").translate(table)
+    clean = lambda s, table: None if s is None else s.strip(" \t\r\n").translate(table)
     rows, newest = set(), {}
     for r in load_ledger(spark, folder).trades.collect():
         row = (r.txn_id, clean(r.member_id, lower), clean(r.ticker, upper), r.txn_date, clean(r.txn_type, upper), *r[5:9])

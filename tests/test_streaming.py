@@ -117,9 +117,9 @@ def test_scorecard_refresh_equals_batch_scorecard_after_restart(spark, tmp_path)
 def test_repeated_and_unfinished_batches_and_compaction(spark, tmp_path):
     table = str(tmp_path / "log")
     schema = spark.createDataFrame([("a", 1)], "k string, n long").schema
-    rows = lambda *n: spark.createDataFrame([("a", x) for x in n], schema)
-    total = lambda: change_log.read(spark, table, schema).agg(F.sum("n")).first()[0]
-    fold = lambda stored: stored.groupBy("k").agg(F.sum("n").alias("n"))
+    rows = lambda *n: spark.createDataFrame([("a", x) for x in n], schema)
+    total = lambda: change_log.read(spark, table, schema).agg(F.sum("n")).first()[0]
+    fold = lambda stored: stored.groupBy("k").agg(F.sum("n").alias("n"))
     assert total() is None
     change_log.compact(spark, table, schema, fold)
     change_log.append(rows(1), 0, table)
