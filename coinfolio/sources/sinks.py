@@ -10,6 +10,8 @@ setting ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import time
 import uuid
 
@@ -17,12 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails when none is configured."""
+    """The session's shared checkpoint folder.
+
+    Without one, a session on a single machine gets a new temporary folder; on
+    a cluster that would be out of the executors' reach, so this fails.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
+    if path:
+        return path
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir to a folder every executor can reach")
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="coinfolio-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
