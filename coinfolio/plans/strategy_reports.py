@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import strategies as S
 from ..sources.tables import load_ledger
-from .sqltext import pct, price, qty, r2, ratio2, sign, signed_qty
+from .sqltext import pct, price, qty, r2, ratio2, signed_qty
 
 END = "DATE '2021-08-29'"
 START = "DATE '2017-01-01'"
