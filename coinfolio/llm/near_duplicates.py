@@ -28,7 +28,7 @@ from .storage import stored
 SIGNATURE = 64
 TREES = 8
 #: Signature values that a prefix holds at each depth of a tree.
-DEPTHS = (1, 2, 3, 5, 8, 12, 18)
+DEPTHS = (1, 2, 4, 8, 16)
 #: Most documents that are compared with each other in one place.
 REGION = 128
 CENTRES = 4
