@@ -19,6 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
+from .storage import stored
+
 #: Rows of a cell, on average, at most.
 CELL_ROWS = 2000
 
@@ -68,23 +71,24 @@ def mix_sources(docs: DataFrame, size: Column, share: float = 1.5, weights: Sequ
     classes = rows.groupBy("source", "class").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
     planned = targets(classes.groupBy("source").agg(F.sum("size").alias("source_size")), share, weights, most)
     planned = planned.withColumnRenamed("source", "of")
-    classes = classes.join(planned, F.col("source").eqNullSafe(F.col("of"))).select(
+    # These tables are small, so that the documents are only dealt out once, for their places.
+    classes = stored(classes.join(planned, F.col("source").eqNullSafe(F.col("of"))).select(
         F.col("source").alias("of"), F.col("class").alias("of_class"), "source_size", "target",
-        F.ceil(F.col("n") / CELL_ROWS).alias("cells"))
-    rows = rows.join(classes, F.col("source").eqNullSafe(F.col("of")) & (F.col("class") == F.col("of_class"))).drop(
-        "of", "of_class").withColumn("cell", F.pmod("order", "cells"))
+        F.ceil(F.col("n") / CELL_ROWS).alias("cells")), "classes")
+    rows = rows.join(bounded_broadcast(classes), F.col("source").eqNullSafe(F.col("of")) & (F.col("class") == F.col("of_class")))
+    rows = rows.drop("of", "of_class").withColumn("cell", F.pmod("order", "cells"))
     before = Window.partitionBy("source").orderBy("class", "cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = (rows.groupBy("source", "class", "cell").agg(F.count("*").alias("n"))
-             .select(F.col("source").alias("of"), F.col("class").alias("of_class"), F.col("cell").alias("of_cell"),
-                     F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
+    cells = stored(rows.groupBy("source", "class", "cell").agg(F.count("*").alias("n")).select(
+        F.col("source").alias("of"), F.col("class").alias("of_class"), F.col("cell").alias("of_cell"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")), "cells")
     here = Window.partitionBy("source", "class", "cell").orderBy("size", "order", "document.doc_id")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     # The offset is a multiple of 1/1024 plus half of that, so that no sum is rounded onto a whole number.
     offset = (F.pmod(F.xxhash64("source", F.lit(seed + 1)), F.lit(1024)) + 0.5) / 1024
     place = F.col("before") + F.col("place")
-    return (rows.withColumn("place", F.row_number().over(here))
-            .join(cells, F.col("source").eqNullSafe(F.col("of")) & (F.col("class") == F.col("of_class"))
-                  & (F.col("cell") == F.col("of_cell")))
+    return (rows.join(bounded_broadcast(cells), F.col("source").eqNullSafe(F.col("of")) & (F.col("class") == F.col("of_class"))
+                      & (F.col("cell") == F.col("of_cell")))
+            .withColumn("place", F.row_number().over(here))
             .select("document", "size", "source_size", "target",
                     (F.floor(rate * place + offset) - F.floor(rate * (place - 1) + offset)).alias("copies")))
 
