@@ -13,10 +13,10 @@ from . import words
 #: Words of a window that counts as repeated when the same text has it twice.
 REPEAT_WINDOW = 8
 
-_CONTINUED = words._bytes_in((0x80, 0xBF))  # later bytes of a character
+_CONTINUED = words.bytes_in((0x80, 0xBF))  # later bytes of a character
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
-_UPPER = words._bytes_in((0x41, 0x5A))
-_DIGITS = words._bytes_in((0x30, 0x39))
+_UPPER = words.bytes_in((0x41, 0x5A))
+_DIGITS = words.bytes_in((0x30, 0x39))
 _STOPS = np.isin(np.arange(256), np.frombuffer(b".,;:!?", np.uint8))
 
 COUNTS = ("n_words", "n_chars", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words",

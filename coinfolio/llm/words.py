@@ -20,7 +20,7 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _WORD_MULTIPLIER = 0xD6E8FEB86659FD93
 
 
-def _bytes_in(*ranges: tuple[int, int]) -> np.ndarray:
+def bytes_in(*ranges: tuple[int, int]) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
     for first, last in ranges:
         table[first:last + 1] = True
@@ -28,8 +28,8 @@ def _bytes_in(*ranges: tuple[int, int]) -> np.ndarray:
 
 
 #: Bytes between words: white space, or everything in ASCII but digits and lower-case letters.
-WHITE_SPACE = _bytes_in((0x09, 0x0D), (0x20, 0x20))
-NOT_ALPHANUMERIC = _bytes_in((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
+WHITE_SPACE = bytes_in((0x09, 0x0D), (0x20, 0x20))
+NOT_ALPHANUMERIC = bytes_in((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
