@@ -16,6 +16,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coinfolio.functions.joins import bounded_broadcast
 from coinfolio.llm.decontamination import contamination, is_contaminated
 from coinfolio.llm.measures import measure
 from coinfolio.llm.near_duplicates import near_duplicates
@@ -48,7 +49,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
     found = contamination(docs, read_table(spark, data_dir, "benchmark")).where(is_contaminated())
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = stored(found.select("doc_id").distinct(), "contaminated")
+    return docs.join(bounded_broadcast(found), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
