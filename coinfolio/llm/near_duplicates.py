@@ -9,6 +9,12 @@ region also compares each of its documents with its centres, the documents
 closest to the region's most frequent signature, so that a large group of
 copies stays in one piece.  Links are confirmed on the full sets.
 
+That leaves out pairs of a crowded region, such as two close versions of a form
+that thousands fill in.  Documents of crowded regions are therefore also joined
+on their rarest shingles, of which any two similar sets share one.  Only pairs
+that no links connect yet are compared, so that large groups of copies cost
+nothing here.
+
 Documents with equal sets are compared once, whatever their number.
 """
 
@@ -32,6 +38,8 @@ DEPTHS = (1, 2, 4, 8, 16)
 #: Most documents that are compared with each other in one place.
 REGION = 128
 CENTRES = 4
+#: Counters for how common shingles are; shingles that share one count as equally common.
+COUNTERS = 1 << 20
 #: A pair's true similarity is within this much of its signatures' but for some 10 pairs in a million.
 MARGIN = 0.19
 
@@ -130,15 +138,19 @@ def _centres(crowded: DataFrame) -> DataFrame:
             .agg(F.max_by("doc_id", F.struct("agreed", -F.col("doc_id"))).alias("doc_id")).select("region", "doc_id"))
 
 
-def _regions(documents: DataFrame) -> DataFrame:
-    """(region, doc_id, signature): who is compared with whom, at most ``REGION`` + ``CENTRES`` in one region."""
-    rest, found = documents, []
+def _regions(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who is compared with whom, and the documents of crowded regions, which are not compared with all others there.
+
+    The first has (region, doc_id, signature), at most ``REGION`` + ``CENTRES`` documents in one region.
+    """
+    rest, found, limited = documents, [], None
     for depth in DEPTHS:
         rest = rest.mapInArrow(_prefixes(depth), "tree int, doc_id long, region long")
         sizes = rest.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
         sized = stored(rest.join(sizes, "region"), "sized")
         found.append(sized.where(F.col("size") <= REGION).select("region", "doc_id"))
         crowded = sized.where(F.col("size") > REGION)
+        limited = crowded.select("doc_id").distinct() if limited is None else limited
         if crowded.isEmpty():
             break
         crowded = crowded.join(documents, "doc_id")
@@ -154,7 +166,95 @@ def _regions(documents: DataFrame) -> DataFrame:
     regions = found[0]
     for more in found[1:]:
         regions = regions.union(more)
-    return regions.join(documents, "doc_id").select("region", "doc_id", "signature")
+    return regions.join(documents, "doc_id").select("region", "doc_id", "signature"), limited
+
+
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return (words.mix(shingles) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _counted(size: int):
+    """How many documents have the shingles of each counter."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in words.chunks(batches):
+            counts += np.bincount(_counters(shingle_sets(batch.column("text"), size)[0]), minlength=COUNTERS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["counter", "n"])
+    return run
+
+
+def _commonness(docs: DataFrame, size: int) -> np.ndarray:
+    """The binary logarithm of each counter, which is small enough to go to every task."""
+    counts = (docs.select("text").mapInArrow(_counted(size), "counter int, n long").groupBy("counter")
+              .agg(F.floor(F.log2(F.sum("n"))).cast("byte").alias("level")).toArrow())
+    levels = np.zeros(COUNTERS, np.uint8)
+    levels[counts.column("counter").to_numpy()] = counts.column("level").to_numpy()
+    return levels
+
+
+def _rarest(size: int, similarity: float, commonness: np.ndarray):
+    """Each document's rarest shingles, as many as it can lack in a similar one and one more.
+
+    All documents rank shingles alike, so two similar ones have one of these in common.
+    """
+    percent = round(similarity * 100)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.chunks(batches):
+            shingles, bounds = shingle_sets(batch.column("text"), size)
+            counts = np.diff(bounds)
+            owner = np.repeat(np.arange(len(counts)), counts)
+            shingles = shingles[np.lexsort((shingles, commonness[_counters(shingles)], owner))]
+            most = np.where(counts > 0, counts + percent * counts // -100 + 1, 0)
+            rare = shingles[np.arange(len(shingles)) - bounds[:-1][owner] < most[owner]]
+            places = np.concatenate([[0], np.cumsum(most)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(counts, pa.int64()),
+                 pa.ListArray.from_arrays(places, pa.array(rare.view(np.int64)))], ["doc_id", "n_shingles", "rarest"])
+    return run
+
+
+def _sharing(similarity: float):
+    """Pairs of documents of different components that share a shingle and may be similar, from rows by region and component."""
+    percent = round(similarity * 100)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _by_region(batches):
+            region, component, ids, count, place = (
+                table.column(name).to_numpy() for name in ("region", "component", "doc_id", "n_shingles", "place"))
+            new = region[1:] != region[:-1]
+            ends = np.append(np.flatnonzero(new) + 1, len(region))
+            end = np.repeat(ends, np.diff(ends, prepend=0))
+            ends = np.append(np.flatnonzero(new | (component[1:] != component[:-1])) + 1, len(region))
+            other = np.repeat(ends, np.diff(ends, prepend=0))
+            # Each row meets the rows after its own component's, one more in every turn.
+            one = np.flatnonzero(other < end)
+            other = other[one]
+            while len(one):
+                n, m = count[one], count[other]
+                # What both still have from this shingle on bounds what they share, if it is the first they share.
+                shared = np.minimum(n - place[one], m - place[other])
+                near = ((100 + percent) * shared >= percent * (n + m)) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
+                if near.any():
+                    a, b = ids[one[near]], ids[other[near]]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                other = other + 1
+                more = other < end[one]
+                one, other = one[more], other[more]
+    return run
+
+
+def _unlinked_pairs(docs: DataFrame, limited: DataFrame, grouped: DataFrame, size: int, similarity: float) -> DataFrame:
+    """(region, doc_id): a region for each pair of ``limited`` documents that may be similar and is not in one component."""
+    rarest = docs.select("doc_id", "text").mapInArrow(
+        _rarest(size, similarity, _commonness(docs, size)), "doc_id long, n_shingles long, rarest array<long>")
+    rows = (rarest.join(limited, "doc_id").join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"),
+                    F.posexplode("rarest").alias("place", "region")))
+    pairs = (rows.repartition("region").sortWithinPartitions("region", "component")
+             .mapInArrow(_sharing(similarity), "a long, b long").distinct())
+    return pairs.select(F.xxhash64("a", "b").alias("region"), F.explode(F.array("a", "b")).alias("doc_id"))
 
 
 def _by_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -237,6 +337,16 @@ def _confirmed(size: int, similarity: float):
     return run
 
 
+def _links(docs: DataFrame, regions: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links between the similar documents of each region."""
+    promising = stored(regions.repartition("region").sortWithinPartitions("region")
+                       .mapInArrow(_promising(similarity - MARGIN), "region long, doc_id long, signature array<int>"), "regions")
+    texts = docs.select("doc_id", "text").join(promising.select("doc_id").distinct(), "doc_id", "left_semi")
+    return (promising.join(texts, "doc_id").select("region", "doc_id", "signature", "text")
+            .repartition("region").sortWithinPartitions("region", "doc_id")
+            .mapInArrow(_confirmed(size, similarity), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): groups of documents linked by similar shingle sets.
 
@@ -256,15 +366,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
             .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
                  F.first("signature").alias("signature")))
     sets = stored(sets, "sets")
-    regions = (_regions(sets.select(F.col("first_id").alias("doc_id"), "signature"))
-               .repartition("region").sortWithinPartitions("region"))
-    promising = stored(regions.mapInArrow(_promising(similarity - MARGIN), "region long, doc_id long, signature array<int>"),
-                       "regions")
-    texts = docs.select("doc_id", "text").join(promising.select("doc_id").distinct(), "doc_id", "left_semi")
-    links = (promising.join(texts, "doc_id").select("region", "doc_id", "signature", "text")
-             .repartition("region").sortWithinPartitions("region", "doc_id")
-             .mapInArrow(_confirmed(shingle_words, similarity), "a long, b long"))
-    grouped = components(links)
+    documents = sets.select(F.col("first_id").alias("doc_id"), "signature")
+    regions, limited = _regions(documents)
+    grouped = components(_links(docs, regions, shingle_words, similarity))
+    if not limited.isEmpty():
+        pairs = _unlinked_pairs(docs, limited, grouped, shingle_words, similarity).join(documents, "doc_id")
+        links = _links(docs, pairs.select("region", "doc_id", "signature"), shingle_words, similarity)
+        grouped = components(grouped.union(links))
     # Documents of equal sets take the component of the first of them.
     linked = sets.select(*key, "first_id").join(grouped.withColumnRenamed("node", "first_id"), "first_id", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id"))

@@ -33,6 +33,17 @@ def test_groups_equal_those_of_all_pairs(table, writer, monkeypatch):
     assert found(table(rows), shingle_words=3, similarity=0.85) == brute_force(rows, 3, 0.85)
 
 
+def test_close_versions_of_a_common_form_are_found(table, writer, monkeypatch):
+    monkeypatch.setattr(nd, "REGION", 8)
+    form, rows = writer.text(120), []
+    for i in range(400):  # forms alike but for their entries, every other one with a close version
+        filled = f"{form} {writer.text(24)}"
+        rows += [(2 * i, filled), (2 * i + 1, f"{filled} {writer.text(23)}")][:1 + i % 2]
+    expected = brute_force(rows, 3, 0.85)
+    assert sum(not kept for _, _, kept in expected.values()) == 200
+    assert found(table(rows), shingle_words=3, similarity=0.85) == expected
+
+
 def test_defaults_empty_tables_and_missing_ids(table, writer):
     text = writer.text(60)
     assert found(table([])) == {}
