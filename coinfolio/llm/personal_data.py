@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import stored
@@ -35,6 +35,12 @@ _LOOSE_EMAIL = r"(?<!\S)\S*?(?:@|[\[({]at[\])}])\S*+|(?<!\S)\S++ [\[({]at[\])}]
 _LOOSE_NUMBER = r"(?<![0-9])[(+]?[0-9](?:[\x20()./\[\]-]{0,3}[0-9]){6,}+"
 
 _WORDS = r"(?i)(mail|tel|phone|fon|fax|call|mobil|cell|contact|card|visa|karte|carte|tarjeta|host|server|address|adresse)\W*$"
+#: At signs without a name before or a host after them: handles, annotations in code, prices.
+_NO_ADDRESS = r"^[^A-Za-z0-9@]*@|@[^A-Za-z0-9]*$"
+#: Bare digits, dates with what follows them, and versions, which have a group of one digit after a dot.
+_NO_PHONE = (r"^[0-9]+$|^(19|20)[0-9]{2}([./-])[0-9]{1,2}\2[0-9]{1,2}(?![0-9])|^[0-9]{1,2}([./-])[0-9]{1,2}\3(19|20)[0-9]{2}(?![0-9])"
+             r"|^[0-9]+(\.[0-9]+)*\.[0-9](\.[0-9]+)*$")
+_OTHER_NUMBER = r"(?i)\b(article|artikel|item|part|order|invoice|serial|version|sku|isbn|issn|ean)\W*((no|nr|number)\W*)?$"
 _SPAN = "array<struct<kind:int,start:int,end:int,value:string>>"
 
 
@@ -104,11 +110,12 @@ def _kind(span: Column) -> Column:
 
 
 def _label() -> Column:
-    """1 for certain spans, 0 for numbers that fail a check or stand bare, null for what only the trees can tell."""
+    """1 for certain spans, 0 for what fails a check or has the form of something else, null for what only the trees can tell."""
     digits = _digits(F.col("value"))
-    refuted = (F.when(F.col("kind") == 1, F.exists(F.split("value", r"[^0-9]+"), lambda part: part.try_cast("int") > 255))
+    refuted = (F.when(F.col("kind") == 0, F.col("value").rlike(_NO_ADDRESS))
+               .when(F.col("kind") == 1, F.exists(F.split("value", r"[^0-9]+"), lambda part: part.try_cast("int") > 255))
                .when(F.col("kind") == 2, (F.length(digits) > 19) | ~_luhn(digits))
-               .when(F.col("kind") == 3, F.col("value").rlike("^[0-9]+$")))
+               .when(F.col("kind") == 3, F.col("value").rlike(_NO_PHONE) | F.col("before").rlike(_OTHER_NUMBER)))
     return F.when(F.exists("certain", lambda s: _meets(s) & (s["kind"] == F.col("kind"))), 1.0).when(refuted, 0.0)
 
 
@@ -129,11 +136,18 @@ def _features() -> Column:
 
 
 def _thresholds(judged: DataFrame, precision: float, doubt_rows: int) -> DataFrame:
-    """(kind, threshold): the lowest score from which on the held-out candidates of a kind are precise enough."""
+    """(kind, threshold): the lowest score from which on the held-out candidates of a kind are precise enough.
+
+    The refuted ones must fall below it in the same share, however few they are
+    beside the certain ones.  A kind without refuted ones has no threshold.
+    """
     steps = judged.select("kind", "label", F.floor(F.col("score") * 50).alias("step"))
     above = (steps.select("kind", "label", F.explode(F.sequence(F.lit(0).cast("long"), "step")).alias("step"))
              .groupBy("kind", "step").agg(F.count("*").alias("n"), F.sum("label").alias("right")))
-    return (above.where((F.col("n") >= doubt_rows) & (F.col("right") >= precision * F.col("n")))
+    wrong = F.col("n") - F.col("right")
+    above = above.withColumn("refuted", F.max(wrong).over(Window.partitionBy("kind")))
+    return (above.where((F.col("n") >= doubt_rows) & (F.col("right") >= precision * F.col("n"))
+                        & (F.col("refuted") > 0) & (wrong <= (1 - precision) * F.col("refuted")))
             .groupBy("kind").agg((F.min("step") / 50).alias("threshold")))
 
 

@@ -48,6 +48,17 @@ def test_looser_spellings_are_learned(table, writer):
     assert loose and all(len(spans) == 1 and spans[0].kind == 3 for spans in loose)
 
 
+def test_other_at_signs_and_numbers_stay_beside_many_addresses(table, writer):
+    # Made-up addresses and phone numbers, and texts without personal data.
+    rows = [(i, f"{writer.text(4)} write to jo{i}@mail{i % 7}.example.com or call +1 (555) 555-{1000 + i} {writer.text(4)}") for i in range(600)]
+    clean = ["thanks @reader{0} for this", "@Override{0} public void run", "{0} apples @ 3 each", "on 2024-05-{1} it rained",
+             "version 10.15.7.{0}", "article 12-345-{0}", "order 5550{0} sent"]
+    rows += [(1000 + i, f"{writer.text(4)} {clean[i % 7].format(1000 + i, 10 + i % 19)} {writer.text(4)}") for i in range(210)]
+    found = {r.doc_id: r for r in pii.find_personal_data(table(rows)).collect()}
+    assert all(len(found[i].certain) == 2 for i in range(600))
+    assert {t: found[i].spans for i, t in rows if i >= 1000 and found[i].spans} == {}
+
+
 def test_redaction(table):
     docs = table([(1, "é a@b.cc and 10.0.0.1"), (2, None), (3, "plain")])
     found = pii.find_personal_data(docs).join(docs, "doc_id").select("doc_id", pii.redact(F.col("text"), F.col("spans")))
