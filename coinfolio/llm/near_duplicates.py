@@ -40,8 +40,8 @@ REGION = 128
 CENTRES = 4
 #: Counters for how common shingles are; shingles that share one count as equally common.
 COUNTERS = 1 << 20
-#: A pair's true similarity is within this much of its signatures' but for some 10 pairs in a million.
-MARGIN = 0.19
+#: Signatures of a pair agree by this much less than its true similarity in under 10 of a million pairs, for limits of 0.8 and more.
+MARGIN = 0.24
 
 _FACTORS = words.mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 _ORDERS = [np.random.default_rng(tree).permutation(SIGNATURE) for tree in range(TREES)]

@@ -1,5 +1,6 @@
 import re
 from itertools import combinations
+from math import comb
 
 from coinfolio.llm import near_duplicates as nd
 from coinfolio.llm.components import components
@@ -44,6 +45,13 @@ def test_close_versions_of_a_common_form_are_found(table, writer, monkeypatch):
     assert found(table(rows), shingle_words=3, similarity=0.85) == expected
 
 
+def test_signatures_lose_ten_similar_pairs_in_a_million_at_most():
+    n = nd.SIGNATURE
+    for similarity in (0.8, 0.85):
+        chances = [comb(n, k) * similarity**k * (1 - similarity)**(n - k) for k in range(n + 1)]
+        assert sum(chance for k, chance in enumerate(chances) if k < (similarity - nd.MARGIN) * n) < 1e-5
+
+
 def test_defaults_empty_tables_and_missing_ids(table, writer):
     text = writer.text(60)
     assert found(table([])) == {}
