@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.sinks import new_work_dir
-from . import decontamination, near_duplicates, personal_data, quality_model, quality_rules, repeated_passages
-from . import sharding, source_mixing, token_counts
+from . import decontamination, lexical_search, license_notices, near_duplicates, personal_data, quality_model, quality_rules
+from . import repeated_passages, sharding, source_divergence, source_mixing, token_counts
 from .storage import stored
 
 #: Runs without white space, for Java's regular expressions.
@@ -86,3 +86,29 @@ def documents_with_personal_data(spark: SparkSession, data_dir: str) -> DataFram
     kinds = F.transform("certain", lambda s: names[s["kind"]])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(told("certain"), 256).alias("base_sha256"), told("spans").alias("spans"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the terms of each benchmark item best."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), most=10)
+
+
+#: Notices that are counted by place where they stand word for word.
+PLAIN_NOTICES = ("gnu general public license", "apache license", "cc by", "mit license")
+
+
+def documents_with_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where the plainest notices stand word for word."""
+    found = license_notices.find_notices(read_table(spark, data_dir, "documents"))
+    found = found.withColumn("plain", F.filter("notices", lambda n: (n["edits"] == 0) & n["words"].isin(*PLAIN_NOTICES)))
+    labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+    likeness = F.transform("notices", lambda n: 1 - n["edits"] / F.length(n["words"]))
+    return found.select("doc_id", "n_words", F.size("plain").cast("long").alias("n_base"),
+                        F.array_min("plain.first_word").alias("first_word"), F.array_max("plain.first_word").alias("last_word"),
+                        labels("plain").alias("base_labels"), labels("notices").alias("labels"),
+                        F.coalesce(F.array_max(likeness), F.lit(0.0)).alias("score"))
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabularies of the sources of each language lie apart, and the terms that mark each source."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
