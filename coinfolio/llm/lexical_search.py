@@ -40,9 +40,8 @@ FIRST = 2
 
 def _marks(terms: np.ndarray, level: int, places: int) -> np.ndarray:
     """The places that each term marks in signatures of a size."""
-    seed = np.uint64(level * MARKS + 1)
-    return np.stack([words.mix(terms + (seed + np.uint64(i)) * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(places)
-                     for i in range(MARKS)]).astype(np.int64)
+    seeds = words.mix(np.arange(level * MARKS + 1, (level + 1) * MARKS + 1, dtype=np.uint64))
+    return (words.mix(terms + seeds[:, None]) % np.uint64(places)).astype(np.int64)
 
 
 def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
