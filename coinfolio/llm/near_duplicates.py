@@ -1,19 +1,17 @@
 """Near-duplicate documents through an LSH forest.
 
 Each document becomes a set of word shingles and a signature of minimum
-hashes.  Every tree of the forest reads the signature in an order of its own,
-so that similar documents share a long prefix in some tree.  The depth is
-adaptive: a region, which is all documents with one prefix, is split on more of
-the signature only while it holds more than ``REGION`` documents.  Such a crowded
-region also compares each of its documents with its centres, the documents
-closest to the region's most frequent signature, so that a large group of
-copies stays in one piece.  Links are confirmed on the full sets.
-
-That leaves out pairs of a crowded region, such as two close versions of a form
-that thousands fill in.  Documents of crowded regions are therefore also joined
-on their rarest shingles, of which any two similar sets share one.  Only pairs
-that no links connect yet are compared, so that large groups of copies cost
-nothing here.
+hashes.  Every tree of the forest sorts the documents by their signatures, read
+in an order of its own, so that those with the longest common prefixes are
+neighbours.  A document is compared with its neighbours: in a sparse region they share
+little of their prefixes, in a crowded one much, so the depth adapts itself.
+
+Neighbours with similar signatures form clumps, whose texts are brought
+together to compare the full sets.  The first rounds of trees take all
+documents.  Later rounds take those of crowded regions only, where more similar documents
+may stand between two close versions than they are compared with, and go on until
+nothing new is linked.  Documents that are linked already aren't compared again, so
+a large group of copies costs little after the first round.
 
 Documents with equal sets are compared once, whatever their number.
 """
@@ -21,32 +19,38 @@ Documents with equal sets are compared once, whatever their number.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
 from . import words
 from .components import components
 from .storage import stored
 
-SIGNATURE = 64
-TREES = 8
-#: Signature values that a prefix holds at each depth of a tree.
-DEPTHS = (1, 2, 4, 8, 16)
-#: Most documents that are compared with each other in one place.
-REGION = 128
-CENTRES = 4
-#: Counters for how common shingles are; shingles that share one count as equally common.
-COUNTERS = 1 << 20
+#: Values of a signature, a byte each.
+SIGNATURE = 128
+#: Trees of one round, and rounds that take all documents.
+TREES = 4
+ROUNDS = 2
+#: Rounds in a row that must link nothing new before crowded regions are left.
+QUIET = 2
+#: Neighbours on either side that a document is compared with in one tree.
+REACH = 64
+#: A region is crowded if neighbours farther away still have so many first values in common; by chance
+#: that takes more than a hundred billion documents.
+DEEP = 4
+#: Most documents whose texts are compared in one place.
+TOGETHER = 256
 #: Signatures of a pair agree by this much less than its true similarity in under 10 of a million pairs, for limits of 0.8 and more.
-MARGIN = 0.24
+MARGIN = 0.17
 
 _FACTORS = words.mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
-_ORDERS = [np.random.default_rng(tree).permutation(SIGNATURE) for tree in range(TREES)]
-# Each tree starts at a value of its own.
-_ORDERS = [np.concatenate([[tree], order[order != tree]]) for tree, order in enumerate(_ORDERS)]
+#: Sets are compared on so many shingles at a time.
+_COLUMNS = 1 << 13
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,21 +78,25 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The upper half of each minimum hash, a row for each text that has shingles."""
+    """A byte of each minimum hash, a row for each text that has shingles."""
     filled = bounds[:-1][np.diff(bounds) > 0]
-    out = np.empty((len(filled), SIGNATURE), np.int32)
+    out = np.empty((len(filled), SIGNATURE), np.uint8)
     for i, factor in enumerate(_FACTORS):
         value = shingles * factor
         value ^= value >> np.uint64(32)
         value *= np.uint64(0x9E3779B97F4A7C15)
-        out[:, i] = (np.minimum.reduceat(value, filled) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        out[:, i] = np.minimum.reduceat(value, filled) >> np.uint64(16)
     return out
 
 
-def _signature_rows(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    lists = rows.column("signature")
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    return lists.flatten().to_numpy().reshape(-1, SIGNATURE)
+def _binary(rows: np.ndarray) -> pa.Array:
+    """The rows of a byte matrix as binary values."""
+    places = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.shape[1])
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(places), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
+def _signature_rows(values: pa.Array) -> np.ndarray:
+    return words.text_bytes(values)[0].reshape(len(values), SIGNATURE)
 
 
 def _describe(size: int):
@@ -97,166 +105,97 @@ def _describe(size: int):
             shingles, bounds = shingle_sets(batch.column("text"), size)
             counts = np.diff(bounds)
             has = counts > 0
-            digests, signatures = [np.zeros(len(counts), np.uint64) for _ in range(2)], np.zeros(0, np.int32)
+            digests, signatures = [np.zeros(len(counts), np.uint64) for _ in range(2)], np.zeros((len(counts), SIGNATURE), np.uint8)
             if has.any():
                 begins = bounds[:-1][has]
                 digests[0][has] = np.add.reduceat(words.mix(shingles), begins)
                 digests[1][has] = np.add.reduceat(words.mix(shingles ^ np.uint64(0xA5A5A5A5A5A5A5A5)), begins)
-                signatures = _signatures(shingles, bounds).ravel()
-            places = np.concatenate([[0], np.cumsum(has * SIGNATURE)]).astype(np.int32)
+                signatures[has] = _signatures(shingles, bounds)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), *(pa.array(d.view(np.int64)) for d in digests),
-                 pa.ListArray.from_arrays(places, signatures)], ["doc_id", "n_shingles", "digest", "digest2", "signature"])
+                 _binary(signatures)], ["doc_id", "n_shingles", "digest", "digest2", "signature"])
     return run
 
 
-def _prefixes(depth: int):
-    """The region of each document at one depth, in its row's tree, or in every tree if rows name none."""
+def _trees(first: int):
+    """The signature of each document as the trees from ``first`` on read it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = _signature_rows(batch)
-            own = batch.column("tree").to_numpy() if "tree" in batch.schema.names else None
-            for tree, order in enumerate(_ORDERS):
-                here = np.arange(len(rows)) if own is None else np.flatnonzero(own == tree)
-                value = np.full(len(here), tree + 1, np.uint64)
-                for k in order[:depth]:
-                    value = words.mix(value * np.uint64(31) + rows[here, k].view(np.uint32))
+            rows = _signature_rows(batch.column("signature"))
+            for tree in range(first, first + TREES):
+                order = np.random.default_rng(tree).permutation(SIGNATURE)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(here), tree, np.int32)), batch.column("doc_id").take(pa.array(here)),
-                     pa.array(value.view(np.int64))], ["tree", "doc_id", "region"])
+                    [pa.array(np.full(len(rows), tree, np.int32)), _binary(rows[:, order]), batch.column("doc_id"),
+                     batch.column("component")], ["tree", "signature", "doc_id", "component"])
     return run
 
 
-def _centres(crowded: DataFrame) -> DataFrame:
-    """``CENTRES`` documents of each region, close to its most frequent signature."""
-    usual = crowded.groupBy("region").agg(F.array(*[F.mode(F.col("signature")[i], True) for i in range(SIGNATURE)]).alias("usual"))
-    agreed = F.size(F.filter(F.zip_with("signature", "usual", lambda own, most: own == most), lambda same: same))
-    return (crowded.join(usual, "region").select("region", "doc_id", agreed.alias("agreed"))
-            .groupBy("region", F.pmod(F.xxhash64("doc_id"), F.lit(CENTRES)))
-            .agg(F.max_by("doc_id", F.struct("agreed", -F.col("doc_id"))).alias("doc_id")).select("region", "doc_id"))
-
-
-def _regions(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Who is compared with whom, and the documents of crowded regions, which are not compared with all others there.
-
-    The first has (region, doc_id, signature), at most ``REGION`` + ``CENTRES`` documents in one region.
+def _similar_neighbours(rows: np.ndarray, tree: np.ndarray, component: np.ndarray, known: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sorted rows whose signatures are similar and whose documents are not linked yet; not both before ``known``."""
+    begins = np.concatenate([[False], (tree[1:] != tree[:-1]) | (rows[1:, 0] != rows[:-1, 0])])
+    region, one, other = np.cumsum(begins), [], []
+    for shift in range(1, REACH + 1):
+        at = np.flatnonzero((region[shift:] == region[:-shift]) & (component[shift:] != component[:-shift]))
+        at = at[at + shift >= known]
+        at = at[(rows[at] == rows[at + shift]).sum(axis=1) >= least * SIGNATURE]
+        one.append(at)
+        other.append(at + shift)
+    return np.concatenate(one), np.concatenate(other)
+
+
+def _clumps(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+    """The least row that each of ``size`` rows is linked with, over any number of pairs."""
+    label = np.arange(size)
+    while True:
+        least = label.copy()
+        np.minimum.at(least, one, label[other])
+        np.minimum.at(least, other, label[one])
+        least = least[least]
+        if (least == label).all():
+            return label
+        label = least
+
+
+def _meetings(least: float):
+    """(region, doc_id): which documents are to be compared on their texts, from rows sorted by tree and signature.
+
+    A clump of more than ``TOGETHER`` documents is cut into runs that overlap, so
+    that neighbours meet in one of them.  Rows without a region name the documents of crowded regions.
     """
-    rest, found, limited = documents, [], None
-    for depth in DEPTHS:
-        rest = rest.mapInArrow(_prefixes(depth), "tree int, doc_id long, region long")
-        sizes = rest.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
-        sized = stored(rest.join(sizes, "region"), "sized")
-        found.append(sized.where(F.col("size") <= REGION).select("region", "doc_id"))
-        crowded = sized.where(F.col("size") > REGION)
-        limited = crowded.select("doc_id").distinct() if limited is None else limited
-        if crowded.isEmpty():
-            break
-        crowded = crowded.join(documents, "doc_id")
-        # Each part of a crowded region meets the region's centres.
-        parts = F.ceil(F.col("size") / REGION).cast("long")
-        centres = _centres(crowded).join(crowded.select("region", "size").distinct(), "region").withColumn(
-            "part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-        part = F.pmod(F.xxhash64("doc_id", F.lit(1)), parts)
-        found.append(stored(crowded.select("region", part.alias("part"), "doc_id")
-                            .union(centres.select("region", "part", "doc_id")).distinct()
-                            .select(F.xxhash64("region", "part").alias("region"), "doc_id"), "parts"))
-        rest = crowded.select("tree", "doc_id", "signature")
-    regions = found[0]
-    for more in found[1:]:
-        regions = regions.union(more)
-    return regions.join(documents, "doc_id").select("region", "doc_id", "signature"), limited
-
-
-def _counters(shingles: np.ndarray) -> np.ndarray:
-    return (words.mix(shingles) % np.uint64(COUNTERS)).astype(np.int64)
-
-
-def _counted(size: int):
-    """How many documents have the shingles of each counter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in words.chunks(batches):
-            counts += np.bincount(_counters(shingle_sets(batch.column("text"), size)[0]), minlength=COUNTERS)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["counter", "n"])
-    return run
-
-
-def _commonness(docs: DataFrame, size: int) -> np.ndarray:
-    """The binary logarithm of each counter, which is small enough to go to every task."""
-    counts = (docs.select("text").mapInArrow(_counted(size), "counter int, n long").groupBy("counter")
-              .agg(F.floor(F.log2(F.sum("n"))).cast("byte").alias("level")).toArrow())
-    levels = np.zeros(COUNTERS, np.uint8)
-    levels[counts.column("counter").to_numpy()] = counts.column("level").to_numpy()
-    return levels
-
-
-def _rarest(size: int, similarity: float, commonness: np.ndarray):
-    """Each document's rarest shingles, as many as it can lack in a similar one and one more.
-
-    All documents rank shingles alike, so two similar ones have one of these in common.
-    """
-    percent = round(similarity * 100)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.chunks(batches):
-            shingles, bounds = shingle_sets(batch.column("text"), size)
-            counts = np.diff(bounds)
-            owner = np.repeat(np.arange(len(counts)), counts)
-            shingles = shingles[np.lexsort((shingles, commonness[_counters(shingles)], owner))]
-            most = np.where(counts > 0, counts + percent * counts // -100 + 1, 0)
-            rare = shingles[np.arange(len(shingles)) - bounds[:-1][owner] < most[owner]]
-            places = np.concatenate([[0], np.cumsum(most)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()),
-                 pa.ListArray.from_arrays(places, pa.array(rare.view(np.int64)))], ["doc_id", "n_shingles", "rarest"])
-    return run
-
-
-def _sharing(similarity: float):
-    """Pairs of documents of different components that share a shingle and may be similar, from rows by region and component."""
-    percent = round(similarity * 100)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _by_region(batches):
-            region, component, ids, count, place = (
-                table.column(name).to_numpy() for name in ("region", "component", "doc_id", "n_shingles", "place"))
-            new = region[1:] != region[:-1]
-            ends = np.append(np.flatnonzero(new) + 1, len(region))
-            end = np.repeat(ends, np.diff(ends, prepend=0))
-            ends = np.append(np.flatnonzero(new | (component[1:] != component[:-1])) + 1, len(region))
-            other = np.repeat(ends, np.diff(ends, prepend=0))
-            # Each row meets the rows after its own component's, one more in every turn.
-            one = np.flatnonzero(other < end)
-            other = other[one]
-            while len(one):
-                n, m = count[one], count[other]
-                # What both still have from this shingle on bounds what they share, if it is the first they share.
-                shared = np.minimum(n - place[one], m - place[other])
-                near = ((100 + percent) * shared >= percent * (n + m)) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
-                if near.any():
-                    a, b = ids[one[near]], ids[other[near]]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-                other = other + 1
-                more = other < end[one]
-                one, other = one[more], other[more]
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
+            known = 0 if held is None else held.num_rows
+            held = table.slice(max(table.num_rows - REACH, 0))
+            if table.num_rows < 2:
+                continue
+            tree, ids, component = (table.column(name).to_numpy() for name in ("tree", "doc_id", "component"))
+            rows = _signature_rows(table.column("signature").chunk(0))
+            far = np.flatnonzero((tree[REACH:] == tree[:-REACH]) & (rows[REACH:, :DEEP] == rows[:-REACH, :DEEP]).all(axis=1))
+            if len(far):
+                crowded = np.unique(ids[np.concatenate([far, far + REACH])])
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(crowded), pa.int64()), pa.array(crowded)], ["region", "doc_id"])
+            one, other = _similar_neighbours(rows, tree, component, known, least)
+            if not len(one):
+                continue
+            member = np.unique(np.concatenate([one, other]))
+            label = _clumps(one, other, len(rows))[member]
+            member = member[np.argsort(label, kind="stable")]
+            begins = np.flatnonzero(np.diff(np.sort(label), prepend=-1))
+            ends = np.append(begins[1:], len(member))
+            pieces = []
+            for low, high in zip(begins, ends):
+                pieces += [(at, min(at + TOGETHER, high)) for at in range(low, max(high - REACH, low + 1), TOGETHER - REACH)]
+            low, high = np.array(pieces).T
+            first = np.cumsum(high - low) - (high - low)
+            doc = ids[member[np.repeat(low - first, high - low) + np.arange((high - low).sum())]]
+            # Trees that find the same clump name it alike.
+            region = np.add.reduceat(words.mix(doc.view(np.uint64)), first)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(region.view(np.int64), high - low)), pa.array(doc)], ["region", "doc_id"])
     return run
 
 
-def _unlinked_pairs(docs: DataFrame, limited: DataFrame, grouped: DataFrame, size: int, similarity: float) -> DataFrame:
-    """(region, doc_id): a region for each pair of ``limited`` documents that may be similar and is not in one component."""
-    rarest = docs.select("doc_id", "text").mapInArrow(
-        _rarest(size, similarity, _commonness(docs, size)), "doc_id long, n_shingles long, rarest array<long>")
-    rows = (rarest.join(limited, "doc_id").join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"),
-                    F.posexplode("rarest").alias("place", "region")))
-    pairs = (rows.repartition("region").sortWithinPartitions("region", "component")
-             .mapInArrow(_sharing(similarity), "a long, b long").distinct())
-    return pairs.select(F.xxhash64("a", "b").alias("region"), F.explode(F.array("a", "b")).alias("doc_id"))
-
-
 def _by_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Tables of whole regions from batches sorted by region; the last region of a batch may go on in the next."""
     held = None
@@ -274,77 +213,78 @@ def _by_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield held
 
 
-def _bounds(region: np.ndarray) -> list[int]:
-    return [0, *(np.flatnonzero(region[1:] != region[:-1]) + 1).tolist(), len(region)]
-
-
-def _alike(rows: np.ndarray, least: float) -> np.ndarray:
-    """Which pairs of signatures agree in ``least`` of their values."""
-    same = np.zeros((len(rows), len(rows)), np.int16)
-    for column in rows.T:
-        same += column[:, None] == column[None, :]
-    np.fill_diagonal(same, 0)
-    return same >= least * SIGNATURE
-
-
-def _promising(least: float):
-    """Drop documents whose signature is like no other's in their region."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _by_region(batches):
-            rows = _signature_rows(table)
-            region, keep = table.column("region").to_numpy(), np.zeros(len(rows), bool)
-            bounds = np.array(_bounds(region))
-            pairs = bounds[:-1][np.diff(bounds) == 2]
-            keep[pairs] = (rows[pairs] == rows[pairs + 1]).sum(axis=1) >= least * SIGNATURE
-            keep[pairs + 1] = keep[pairs]
-            for low, high in zip(bounds[:-1], bounds[1:]):
-                if high - low > 2:
-                    keep[low:high] = _alike(rows[low:high], least).any(axis=1)
-            yield from table.filter(pa.array(keep)).combine_chunks().to_batches()
-    return run
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values every two of the sets have in common."""
+    if len(sets) == 2:
+        both = len(np.intersect1d(*sets, assume_unique=True))
+        return np.array([[len(sets[0]), both], [both, len(sets[1])]])
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+    order = np.argsort(values, kind="stable")
+    owner = owner[order]
+    column = np.cumsum(np.diff(values[order], prepend=values[order[:1]]) != 0)
+    several = np.bincount(column)[column] > 1
+    owner, column = owner[several], np.unique(column[several], return_inverse=True)[1]
+    total = np.zeros((len(sets), len(sets)))
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        here = slice(*np.searchsorted(column, [low, low + _COLUMNS]))
+        part = np.zeros((len(sets), _COLUMNS), np.float32)
+        part[owner[here], column[here] - low] = 1
+        total += part @ part.T
+    return total.astype(np.int64)
 
 
 def _confirmed(size: int, similarity: float):
-    """The groups that links on the full sets make in each region, as links to their first documents."""
+    """Links between the documents of each region whose full sets are similar, as links to the first of each group."""
     percent = round(similarity * 100)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_region(batches):
-            ids, large, small = table.column("doc_id").to_numpy(), [], []
-            bounds = _bounds(table.column("region").to_numpy())
-            signatures = _signature_rows(table)
-            sets = []
+            ids, component = table.column("doc_id").to_numpy(), table.column("component").to_numpy()
+            region, sets = table.column("region").to_numpy(), []
             for part in words.chunks(table.select(["text"]).to_batches()):
                 shingles, at = shingle_sets(part.column("text"), size)
                 sets += [shingles[a:b] for a, b in zip(at[:-1], at[1:])]
-            for low, high in zip(bounds[:-1], bounds[1:]):
-                group = np.arange(high - low)
-                for i, j in np.argwhere(np.triu(_alike(signatures[low:high], similarity - MARGIN))):
-                    if group[i] == group[j]:
-                        continue
-                    a, b = sorted((sets[low + i], sets[low + j]), key=len)
-                    if 100 * len(a) < percent * len(b):
-                        continue
-                    shared = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-                    if 100 * shared >= percent * (len(a) + len(b) - shared):
-                        group[group == group[j]] = group[i]
-                for of in np.unique(group):
-                    members = ids[low:high][group == of]
-                    if len(members) > 1:
-                        large += members.tolist()
-                        small += [members.min()] * len(members)
+            edges = [0, *(np.flatnonzero(region[1:] != region[:-1]) + 1).tolist(), len(region)]
+            large, small = [], []
+            for low, high in zip(edges[:-1], edges[1:]):
+                if high - low < 2:
+                    continue
+                shared, own = _shared(sets[low:high]), np.array([len(own) for own in sets[low:high]])
+                linked = 100 * shared >= percent * (own[:, None] + own - shared)
+                group = _clumps(*np.nonzero(linked & (own > 0)), high - low)
+                for first in np.unique(group):
+                    members = low + np.flatnonzero(group == first)
+                    if len(set(component[members])) > 1:
+                        large += ids[members].tolist()
+                        small += [ids[members].min()] * len(members)
             yield pa.RecordBatch.from_arrays([pa.array(large, pa.int64()), pa.array(small, pa.int64())], ["a", "b"])
     return run
 
 
-def _links(docs: DataFrame, regions: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Links between the similar documents of each region."""
-    promising = stored(regions.repartition("region").sortWithinPartitions("region")
-                       .mapInArrow(_promising(similarity - MARGIN), "region long, doc_id long, signature array<int>"), "regions")
-    texts = docs.select("doc_id", "text").join(promising.select("doc_id").distinct(), "doc_id", "left_semi")
-    return (promising.join(texts, "doc_id").select("region", "doc_id", "signature", "text")
-            .repartition("region").sortWithinPartitions("region", "doc_id")
-            .mapInArrow(_confirmed(size, similarity), "a long, b long"))
+def _grouped(docs: DataFrame, documents: DataFrame, size: int, similarity: float) -> DataFrame | None:
+    """(node, component) for ``documents`` that have similar ones; none if no document has."""
+    grouped, searched, crowded, quiet = None, documents, None, 0
+    for turn in count():
+        rows = searched.withColumn("component", F.col("doc_id")) if grouped is None else (
+            searched.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+        meetings = stored(
+            rows.mapInArrow(_trees(turn * TREES), "tree int, signature binary, doc_id long, component long")
+            .repartitionByRange("tree", "signature", "doc_id").sortWithinPartitions("tree", "signature", "doc_id")
+            .mapInArrow(_meetings(similarity - MARGIN), "region long, doc_id long").distinct(), "meetings")
+        members = meetings.where("region is not null").join(rows.select("doc_id", "component"), "doc_id")
+        links = stored(docs.join(bounded_broadcast(members, basis=meetings), "doc_id").select("region", "doc_id", "component", "text")
+                       .repartition("region").sortWithinPartitions("region", "doc_id")
+                       .mapInArrow(_confirmed(size, similarity), "a long, b long").distinct(), "links")
+        quiet += 1
+        if not links.isEmpty():
+            grouped, quiet = components(links if grouped is None else links.union(grouped)), 0
+        if turn < ROUNDS:
+            here = meetings.where("region is null").select("doc_id")
+            crowded = here if crowded is None else crowded.union(here)
+        if turn == ROUNDS - 1:
+            searched = stored(documents.join(crowded.distinct(), "doc_id", "left_semi"), "crowded")
+        if turn >= ROUNDS - 1 and (quiet >= QUIET or searched.isEmpty()):
+            return grouped
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -355,26 +295,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     (A-Z as a-z) have a Jaccard similarity of ``similarity`` or more.
     ``component_id`` is the least ``doc_id`` reachable through links and
     ``kept`` marks that document.  Documents without words, null texts
-    included, are linked with none.  Rows with the same ``doc_id`` are each
+    included, are linked with none.
+
+    Every link that is made is confirmed on the full sets, but the search may miss some: of pairs at the
+    limit, about 3 in a million outside crowded regions, and more where thousands of texts
+    are almost as similar as the limit asks.  Rows with the same ``doc_id`` are each
     reported; a null ``doc_id`` stays alone, with a null component, and is kept.
     """
     described = stored(docs.select("doc_id", "text").mapInArrow(
-        _describe(shingle_words), "doc_id long, n_shingles long, digest long, digest2 long, signature array<int>"),
+        _describe(shingle_words), "doc_id long, n_shingles long, digest long, digest2 long, signature binary"),
         "signatures")
     key = ["n_shingles", "digest", "digest2"]
     sets = (described.where("n_shingles > 0 and doc_id is not null").groupBy(*key)
-            .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
-                 F.first("signature").alias("signature")))
+            .agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")))
     sets = stored(sets, "sets")
-    documents = sets.select(F.col("first_id").alias("doc_id"), "signature")
-    regions, limited = _regions(documents)
-    grouped = components(_links(docs, regions, shingle_words, similarity))
-    if not limited.isEmpty():
-        pairs = _unlinked_pairs(docs, limited, grouped, shingle_words, similarity).join(documents, "doc_id")
-        links = _links(docs, pairs.select("region", "doc_id", "signature"), shingle_words, similarity)
-        grouped = components(grouped.union(links))
+    grouped = _grouped(docs.select("doc_id", "text"), sets.select(F.col("first_id").alias("doc_id"), "signature"), shingle_words, similarity)
     # Documents of equal sets take the component of the first of them.
-    linked = sets.select(*key, "first_id").join(grouped.withColumnRenamed("node", "first_id"), "first_id", "left")
+    linked = sets.select(*key, "first_id")
+    linked = linked.withColumn("component", F.lit(None).cast("long")) if grouped is None else (
+        linked.join(grouped.withColumnRenamed("node", "first_id"), "first_id", "left"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id"))
     return (described.select("doc_id", *key).join(linked, key, "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),

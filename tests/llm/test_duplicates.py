@@ -26,7 +26,8 @@ def found(docs, **options):
 
 
 def test_groups_equal_those_of_all_pairs(table, writer, monkeypatch):
-    monkeypatch.setattr(nd, "REGION", 12)  # so that the crowd below is split
+    monkeypatch.setattr(nd, "TOGETHER", 12)  # so that the crowd below is cut
+    monkeypatch.setattr(nd, "REACH", 4)
     rows = [(i, writer.text(40)) for i in range(30)]
     base = writer.text(150)
     rows += [(100 + i, writer.changed(base, i % 9)) for i in range(60)]  # around the limit, and exact copies
@@ -35,7 +36,7 @@ def test_groups_equal_those_of_all_pairs(table, writer, monkeypatch):
 
 
 def test_close_versions_of_a_common_form_are_found(table, writer, monkeypatch):
-    monkeypatch.setattr(nd, "REGION", 8)
+    monkeypatch.setattr(nd, "TOGETHER", 100)
     form, rows = writer.text(120), []
     for i in range(400):  # forms alike but for their entries, every other one with a close version
         filled = f"{form} {writer.text(24)}"
