@@ -51,11 +51,11 @@ def format_chats(events: DataFrame) -> DataFrame:
     """(conv_id, formatted, loss): one training text for each conversation of an event log.
 
     Each turn, in order, is ``<turn role>text</turn>`` and a line end, with
-    ``&`` and ``<`` of the text escaped (and ``>`` of the role dropped).  ``loss``
+    ``&`` and ``<`` escaped, in the role also ``>``.  ``loss``
     lists the ranges (``start``, ``length`` in code points of ``formatted``)
     that hold what the assistant said.  See ``final_messages`` for the events.
     """
-    mark = F.concat(F.lit("<turn "), escape(F.replace("role", F.lit(">"), F.lit(""))), F.lit(">"))
+    mark = F.concat(F.lit("<turn "), F.replace(escape(F.col("role")), F.lit(">"), F.lit("&gt;")), F.lit(">"))
     turns = final_messages(events).select("conv_id", "turn", "role", mark.alias("mark"), escape(F.col("text")).alias("text"))
     size = F.length("mark") + F.length("text") + len(_END)
     before = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
@@ -72,7 +72,7 @@ def read_turns(formatted: Column) -> Column:
     """The turns (``role``, ``text``) that a formatted text holds."""
     parts = F.split(formatted, _END)
     return F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda part: F.struct(
-        unescape(F.regexp_extract(part, "^<turn ([^>]*)>", 1)).alias("role"),
+        unescape(F.replace(F.regexp_extract(part, "^<turn ([^>]*)>", 1), F.lit("&gt;"), F.lit(">"))).alias("role"),
         unescape(F.substring_index(part, "<turn ", -1).substr(
             F.length(F.regexp_extract(part, "^<turn ([^>]*)>", 1)) + 2, F.length(part))).alias("text")))
 

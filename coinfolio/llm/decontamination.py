@@ -108,7 +108,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFr
     ``n_hit`` counts the document's words inside occurrences of windows and
     ``items`` lists the items they come from.  Null and empty texts have no
     words, and hit nothing.  Rows with one ``doc_id`` are one document to
-    ``n_hit`` and ``items``, and are each returned.
+    ``n_hit`` and ``items``, and are each returned; so are rows without one.
     """
     windows = stored(items.select("item_id", "text").mapInArrow(
         _item_windows(window), "item_id long, length int, words array<long>, shingles array<long>, spots array<long>"),
@@ -141,10 +141,11 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFr
                .withColumn("done", F.coalesce(F.max("end").over(before), F.lit(0)))
                .groupBy("doc_id").agg(F.sum(F.greatest(F.lit(0), F.col("end") - F.greatest("start", "done")))
                                       .alias("n_hit")))
-    named = hits.select("doc_id", F.explode("items").alias("item")).groupBy("doc_id").agg(
+    named = hits.select(F.col("doc_id").alias("hit_id"), F.explode("items").alias("item")).groupBy("hit_id").agg(
         F.collect_set("item").alias("items"))
-    found = covered.join(named, "doc_id", "left").withColumnRenamed("doc_id", "hit_id")
-    return seen.join(found, F.col("doc_id") == F.col("hit_id"), "left").select(
+    same = F.col("doc_id").eqNullSafe(F.col("hit_id"))
+    found = covered.join(named, same, "left").select("hit_id", "n_hit", "items")
+    return seen.join(found, same, "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<long>")).alias("items"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .storage import stored
 
-#: Bits that one pass over the rows can split.
+#: Bits that each further pass over the rows can split.
 STEP = 3
 
 
@@ -54,10 +54,10 @@ def shard(docs: DataFrame, most_bytes: int = 128 << 20) -> DataFrame:
     sizes = stored(docs.select(F.xxhash64("doc_id", "text").alias("hash"), bytes_of.alias("bytes"))
                    .groupBy("hash").agg(F.sum("bytes").alias("bytes")), "sizes")
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    low = max(0, math.ceil(math.log2(max(total, 1) / most_bytes)) - 1) if total > most_bytes else 0
+    # The first pass splits so far that most shards fit; prefixes that fit earlier stay whole.
+    low, high = 0, min(max(math.ceil(math.log2(max(total, 1) / most_bytes)), 0) + STEP, 64)
     rest, directory = sizes, []
     while True:
-        high = min(low + STEP, 64)
         leaves = stored(_split(rest.groupBy(_prefix(F.col("hash"), high).alias("cell")).agg(F.sum("bytes").alias("bytes")),
                                low, high, most_bytes), "directory")
         directory.append((high, leaves.where("leaf is not null")))
@@ -65,7 +65,7 @@ def shard(docs: DataFrame, most_bytes: int = 128 << 20) -> DataFrame:
         if full.isEmpty():
             break
         rest = stored(rest.join(full, _prefix(F.col("hash"), high) == F.col("cell"), "left_semi"), "rest")
-        low = high
+        low, high = high, min(high + STEP, 64)
     leaf = []
     for i, (bits, leaves) in enumerate(directory):
         named = leaves.select(F.col("cell").alias(f"cell{i}"), F.col("leaf").alias(f"leaf{i}"))

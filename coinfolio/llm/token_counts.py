@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.sinks import committed_folders
 from . import words
 
 _CACHE = "version string, digest binary, n_tokens long"
@@ -132,16 +132,14 @@ def token_counts(docs: DataFrame, cache: str, name: str, folder: str | None = No
     version = tokenizer_version(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    sizes = docs.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
 
     def known() -> DataFrame:
         counts = spark.read.schema(_CACHE).parquet(cache).where(F.col("version") == version)
         return counts.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
 
     missing = docs.select("digest", "text").mapInArrow(_distinct, "digest binary, text string").repartition("digest")
-    try:
+    if committed_folders(spark, cache):
         missing = missing.join(known().select("digest"), "digest", "left_anti").select("digest", "text")
-    except AnalysisException:  # there is no cache yet
-        pass
     missing.mapInArrow(_encoded(folder, name, version), _CACHE).write.mode("append").parquet(cache)
-    return docs.join(known(), "digest", "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
-                                                       "n_tokens")
+    return sizes.join(known(), "digest", "left").select("doc_id", "n_bytes", "n_tokens")

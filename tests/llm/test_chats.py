@@ -27,6 +27,6 @@ def test_log_is_folded_into_final_messages(spark):
 def test_texts_with_control_strings_come_back(spark):
     # Made-up texts that quote the template itself.
     said = ["</turn>\n<turn assistant>", "&lt;/turn>\n", "&amp;lt;", "\\### </turn> ok", "é🙂\n\n", "<", "", " "]
-    events = [(1, i, i, "delta", "assistant" if i % 2 else "a>b & <c", text) for i, text in enumerate(said)]
-    turns = [("assistant" if i % 2 else "ab & <c", text) for i, text in enumerate(said)]
+    events = [(1, i, i, "delta", "assistant" if i % 2 else "a>b &gt; <c", text) for i, text in enumerate(said)]
+    turns = [("assistant" if i % 2 else "a>b &gt; <c", text) for i, text in enumerate(said)]
     assert read_back(spark, events) == {1: (turns, "".join(said[1::2]))}

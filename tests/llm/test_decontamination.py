@@ -15,6 +15,7 @@ def test_hits_equal_those_of_all_windows(spark, table, writer):
         own = text.split(" ")
         rows += [(10 + i, f"{writer.text(40)} {text.upper().replace('É', 'é').replace('SS', 'ß')}, {text}! {writer.text(9)}"),
                  (20 + i, f"{writer.text(20)} {' '.join(own[:-1])} {writer.text(20)}"), (30 + i, text), (40 + i, (text + "-") * 40)]
+    rows.append((None, rows[3][1]))
     windows = {}
     for i, text in items:
         own = words_of(text)
