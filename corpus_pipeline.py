@@ -30,8 +30,9 @@ from coinfolio.llm.storage import stored
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", named_stratum("lang").alias("stratum"))
-    counted = stored(measure(rows, "doc_id", "stratum"), "measures")
-    cutoffs = learn_cutoffs(counted, read_table(spark, data_dir, "labels"))
+    labels = read_table(spark, data_dir, "labels")
+    labelled = rows.join(bounded_broadcast(labels.select("doc_id")), "doc_id", "left_semi")
+    cutoffs = learn_cutoffs(stored(measure(labelled, "doc_id", "stratum"), "measures"), labels)
     return judge(measure(rows, "row", "stratum"), cutoffs).where("kept").select("row.*")
 
 
@@ -40,10 +41,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     A document without ``doc_id`` is only compared with equal ones.
     """
-    dropped = near_duplicates(docs).groupBy("doc_id").agg(F.bool_and(~F.col("kept")).alias("dropped"))
-    same = Window.partitionBy("doc_id", "_text").orderBy("_text")
-    return (docs.withColumn("_text", F.xxhash64("text")).join(dropped.where("dropped"), "doc_id", "left")
-            .where("dropped is null").withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(docs.columns))
+    found = stored(near_duplicates(docs).groupBy(F.col("doc_id").alias("id"))
+                   .agg(F.bool_and(~F.col("kept")).alias("dropped"), (F.count("*") > 1).alias("repeated"))
+                   .where("dropped or repeated"), "dropped")
+    rows = (docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text"))
+            .join(bounded_broadcast(found), F.col("doc_id").eqNullSafe(F.col("id")), "left"))
+    # Only rows that share their doc_id are brought together.
+    same = Window.partitionBy("doc_id", "text").orderBy("text")
+    again = rows.where("repeated and not dropped").withColumn("copy", F.row_number().over(same)).where("copy = 1")
+    return rows.where("dropped is null").select("row.*").union(again.select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
