@@ -260,3 +260,35 @@ def return_correlation(prices: DataFrame) -> DataFrame:
     return pairs.join(both, ["ticker_a", "ticker_b"], "left").select(
         "ticker_a", "ticker_b", F.coalesce("days", F.lit(0)).cast("long").alias("common_days"),
         F.when(F.col("varied"), F.col("r")).alias("correlation"))
+
+
+def daily_returns(prices: DataFrame) -> DataFrame:
+    """(ticker, market_date, close, change): each day's close and its change from the calendar day before, null without one."""
+    closes = daily_close(prices)
+    order = Window.partitionBy("ticker").orderBy("market_date")
+    before = F.when(F.date_sub("market_date", 1) == F.lag("market_date").over(order), F.lag("close").over(order))
+    return closes.withColumn("change", F.try_divide(F.col("close").cast("double"), before.cast("double")) - 1)
+
+
+def rolling_volatility(prices: DataFrame, days: int = 30) -> DataFrame:
+    """Per ticker and day with a price, the mean price and the volatility of the last ``days`` calendar days.
+
+    Days without a price neither count nor make the window longer.  Volatility is the sample
+    standard deviation of the daily returns in the window.
+    """
+    number = F.datediff("market_date", F.lit(dt.date(1970, 1, 1)))
+    window = Window.partitionBy("ticker").orderBy(number).rangeBetween(1 - days, 0)
+    return (daily_returns(prices).select(
+        "ticker", "market_date", F.count("*").over(window).alias("price_days"), F.sum("close").over(window).alias("total"),
+        F.count("change").over(window).alias("return_days"), F.stddev_samp("change").over(window).alias("volatility"))
+            .select("ticker", "market_date", "price_days", exact_mean2("total", "price_days").alias("mean_price"), "return_days",
+                    F.when(F.col("return_days") > 1, F.col("volatility")).alias("volatility")))
+
+
+def last_known_prices(prices: DataFrame, most_days: int) -> DataFrame:
+    """(ticker, day, price_date, price): the latest close on each day, for days up to ``most_days`` after it."""
+    closes = daily_close(prices)
+    until = F.date_sub(F.lead("market_date").over(Window.partitionBy("ticker").orderBy("market_date")), 1)
+    lasting = closes.withColumn("last", F.least(F.date_add("market_date", most_days), until))
+    return lasting.select("ticker", F.explode(F.sequence("market_date", "last")).alias("day"), F.col("market_date").alias("price_date"),
+                         F.col("close").alias("price"))

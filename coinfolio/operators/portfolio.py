@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.joins import bounded_broadcast
-from ..functions.ledger import as_date, signed_qty, through_year
-from ..functions.money import position_value, r2, ratio2
+from ..functions.ledger import BUY, SELL, as_date, is_side, signed_qty, through_year
+from ..functions.money import position_value, r2, ratio2, trade_value
 from .market import one_year_end_price, year_end_prices
 from ..sources.sinks import cut_lineage
+from .cost_basis import known_priced_trades
+from .quality import TRADE_COLUMNS
 from .ranking import group_rank
 
 
@@ -208,3 +210,55 @@ def monthly_holdings(trades: DataFrame, members: DataFrame, prices: DataFrame) -
                     F.col("holding").cast("double").alias("holding"),
                     F.col("price").cast("double").alias("month_end_price"),
                     r2(position_value(F.col("holding"), F.col("price"))).alias("value")))
+
+
+def holdings_known_at(trades: DataFrame) -> DataFrame:
+    """(report_date, member_id, ticker, holding): holdings at each month end as the ledger knew them then.
+
+    A row counts from the first report after its arrival.  A later version of
+    its ``txn_id`` ends that from the first report after the version's own
+    arrival, so reports once made never change.  Only changes are added up;
+    months without any repeat the last holding.
+    """
+    report = lambda at: F.add_months(F.trunc(at, "month"), 1)
+    rows = trades.select(*TRADE_COLUMNS).distinct()
+    arrivals = Window.partitionBy("txn_id").orderBy("recorded_at")
+    versions = Window.partitionBy("txn_id").orderBy("version").rangeBetween(1, 1)
+    keyed = (rows.where("txn_id is not null").withColumn("version", F.dense_rank().over(arrivals))
+             .withColumn("replaced_at", F.min("recorded_at").over(versions)).drop("version"))
+    alone = rows.where("txn_id is null").withColumn("replaced_at", F.lit(None).cast("timestamp_ntz"))
+    units = F.coalesce(signed_qty(), F.lit(0)).cast("decimal(28,8)")
+    event = lambda at, sign: F.struct(report(at).alias("report_date"), (sign * units).cast("decimal(28,8)").alias("units"), F.lit(sign).alias("rows"))
+    changes = (keyed.union(alone).select("member_id", "ticker", F.explode(F.array(event("recorded_at", 1), event("replaced_at", -1))).alias("e"))
+               .where("e.report_date is not null").groupBy("member_id", "ticker", "e.report_date")
+               .agg(F.sum("e.units").alias("units"), F.sum("e.rows").alias("rows")))
+    order = Window.partitionBy("member_id", "ticker").orderBy("report_date")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reports = trades.select(report("recorded_at").alias("report_date")).distinct()
+    last = F.lit(reports.agg(F.max("report_date")).first()[0])
+    until = F.coalesce(F.add_months("next_date", -1), last)
+    return (changes.select("member_id", "ticker", "report_date", F.lead("report_date").over(order).alias("next_date"),
+                           F.sum("units").over(upto).alias("holding"), F.sum("rows").over(upto).alias("rows"))
+            .where("rows > 0").select(F.explode(F.sequence("report_date", until, F.expr("interval 1 month"))).alias("report_date"),
+                                      "member_id", "ticker", F.col("holding").cast("double").alias("holding"))
+            .join(F.broadcast(reports), "report_date", "left_semi"))
+
+
+def traded_value_subtotals(trades: DataFrame, members: DataFrame, prices: DataFrame) -> DataFrame:
+    """Traded value by region, ticker and year with every subtotal; the ``*_total`` columns tell totals from null values.
+
+    Trades are first added up per member, so that subtotals count members and not trades.
+    """
+    value = trade_value(F.col("quantity"), F.col("close"))
+    sums = (known_priced_trades(trades, members, prices).groupBy("member_id", "ticker", F.year("txn_date").alias("year"))
+            .agg(F.count("*").alias("trades"), *[F.sum(F.when(is_side("txn_type", side), value)).cast("decimal(36,10)").alias(side) for side in (BUY, SELL)])
+            .join(members.select("member_id", "region"), "member_id"))
+    level = ["region", "ticker", "year"]
+    kept = [[c for i, c in enumerate(level) if number >> i & 1] for number in range(8)]
+    per_member = sums.groupingSets([[*own, "member_id"] for own in kept], *level, "member_id").agg(
+        *[F.grouping(c).alias(f"{c}_total") for c in level], F.sum("trades").alias("trades"), *[F.sum(side).alias(side) for side in (BUY, SELL)])
+    totals = [f"{c}_total" for c in level]
+    return per_member.groupBy(*level, *totals).agg(
+        F.sum("trades").alias("trade_count"), F.count("*").alias("traders"),
+        *[r2(F.coalesce(F.sum(side), F.lit(0))).alias(name) for side, name in ((BUY, "bought_value"), (SELL, "sold_value"))]
+    ).select(*level, *[(F.col(c) == 1).alias(c) for c in totals], "trade_count", "traders", "bought_value", "sold_value")

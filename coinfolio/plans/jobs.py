@@ -10,12 +10,13 @@ elsewhere except stream or merge state under the session's shared folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality as Q
-from ..sources.sinks import drop_session_table, new_work_dir, read_latest, session_table, write_table
+from ..sources.sinks import drop_session_table, new_work_dir, read_latest, session_table, shared_dir, write_table
 from ..sources.tables import load_ledger, read_trades
 from ..streaming.merges import current_trades, holdings_table, merge_latest, upsert_holdings
 from . import portfolio_reports, price_reports, strategy_reports
@@ -75,41 +76,46 @@ def quarantine_trades(spark: SparkSession, data_dir: str, clean_dir: str,
 # Reports that build a table: each writes it anew and returns what it holds
 # --------------------------------------------------------------------------
 
-def _built(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows as a table under the session's shared folder and read it back."""
-    table = new_work_dir(rows.sparkSession, label)
+def built_table(spark: SparkSession, data_dir: str, label: str) -> str:
+    """The folder under the session's shared folder that holds a table built from ``data_dir``, the same for every run."""
+    return os.path.join(shared_dir(spark), "coinfolio-tables", hashlib.sha256(data_dir.encode()).hexdigest()[:16], label)
+
+
+def _built(rows: DataFrame, data_dir: str, label: str) -> DataFrame:
+    """Write rows as a new run of their table, which replaces the previous one, and read it back."""
+    table = built_table(rows.sparkSession, data_dir, label)
     write_table(rows, table)
     return read_latest(rows.sparkSession, table)
 
 
 def scorecard_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the all-member scorecard table."""
-    return _built(strategy_reports.all_trader_scorecards(spark, data_dir), "scorecards")
+    return _built(strategy_reports.all_trader_scorecards(spark, data_dir), data_dir, "scorecards")
 
 
 def year_end_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of each ticker's price on its last December market day."""
-    return _built(price_reports.year_end_prices(spark, data_dir), "year-end-prices")
+    return _built(price_reports.year_end_prices(spark, data_dir), data_dir, "year-end-prices")
 
 
 def yearly_flow_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of each name's net quantity per year and ticker."""
-    return _built(portfolio_reports.yearly_net_flows(spark, data_dir), "yearly-flows")
+    return _built(portfolio_reports.yearly_net_flows(spark, data_dir), data_dir, "yearly-flows")
 
 
 def running_holdings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of each name's holdings, year by year."""
-    return _built(portfolio_reports.cumulative_holdings(spark, data_dir), "running-holdings")
+    return _built(portfolio_reports.cumulative_holdings(spark, data_dir), data_dir, "running-holdings")
 
 
 def priced_trade_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one member name's table of priced trades."""
-    return _built(strategy_reports.priced_trades(spark, data_dir), "priced-trades")
+    return _built(strategy_reports.priced_trades(spark, data_dir), data_dir, "priced-trades")
 
 
 def quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the tables of clean and of quarantined trades; returns the latter."""
-    work = new_work_dir(spark, "quarantine")
+    work = built_table(spark, data_dir, "quarantine")
     quarantine_trades(spark, data_dir, os.path.join(work, "clean"), os.path.join(work, "held"))
     return read_latest(spark, os.path.join(work, "held"))
 
@@ -123,7 +129,7 @@ def current_trades_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repaired_trades_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the repaired ledger: one spelling of ids, tickers and sides, and each trade once."""
-    return _built(Q.repair_trades(read_trades(spark, data_dir)), "repaired-trades")
+    return _built(Q.repair_trades(read_trades(spark, data_dir)), data_dir, "repaired-trades")
 
 
 def holdings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

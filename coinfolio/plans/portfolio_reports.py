@@ -295,3 +295,14 @@ h AS (
 SELECT h.member_id, h.ticker, h.month, cp.price_date, {dbl('h.q', 8)} AS holding,
        cp.price::DOUBLE AS month_end_price, {sql_r2(f'h.q * {price("cp.price")}', 10)} AS value
 FROM h JOIN cp ON h.ticker = cp.ticker AND h.month = cp.month"""
+
+
+def holdings_known_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past month-end report of holdings, as the ledger knew them then."""
+    return PF.holdings_known_at(load_ledger(spark, data_dir).trades)
+
+
+def traded_value_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traded value by region, ticker and year, with every subtotal and the grand total."""
+    led = load_ledger(spark, data_dir)
+    return PF.traded_value_subtotals(led.trades, led.members, led.prices)

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
 from ..functions.ledger import SELL, is_side
+from ..functions.money import r2 as r2_exact
+from ..functions.money import trade_value
 from ..operators import activity as A
 from ..operators import approx as X
+from ..operators import market as M
 from ..operators import profiling as P
 from ..operators import quality as Q
 from ..operators.portfolio import net_positions
@@ -338,3 +342,12 @@ def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the members who began trading in one month, how many still trade in each later month."""
     led = load_ledger(spark, data_dir)
     return A.cohort_retention(led.trades, led.members)
+
+
+def trades_at_last_price(spark: SparkSession, data_dir: str, most_days: int = 7) -> DataFrame:
+    """Every trade with the ticker's last known price, at most ``most_days`` days old, and its value at that price."""
+    led = load_ledger(spark, data_dir)
+    known = M.last_known_prices(led.prices, most_days).withColumnRenamed("day", "txn_date")
+    value = r2_exact(trade_value(F.col("quantity"), F.col("price")))
+    return (led.trades.join(bounded_broadcast(known), ["ticker", "txn_date"], "left")
+            .select(*led.trades.columns, "price_date", "price", value.alias("value")))
