@@ -35,8 +35,8 @@ _LOOSE_EMAIL = r"(?<!\S)\S*?(?:@|[\[({]at[\])}])\S*+|(?<!\S)\S++ [\[({]at[\])}]
 _LOOSE_NUMBER = r"(?<![0-9])[(+]?[0-9](?:[\x20()./\[\]-]{0,3}[0-9]){6,}+"
 
 _WORDS = r"(?i)(mail|tel|phone|fon|fax|call|mobil|cell|contact|card|visa|karte|carte|tarjeta|host|server|address|adresse)\W*$"
-#: At signs without a name before or a host after them: handles, annotations in code, prices.
-_NO_ADDRESS = r"^[^A-Za-z0-9@]*@|@[^A-Za-z0-9]*$"
+#: At signs without a name before or a host with a dot after them: handles, annotations in code, prices, places.
+_NO_ADDRESS = r"^[^A-Za-z0-9@]*@|(?:@|[\[({]at[\])}])(?!.*\bdot\b)[^.]*$"
 #: Bare digits, dates with what follows them, and versions, which have a group of one digit after a dot.
 _NO_PHONE = (r"^[0-9]+$|^(19|20)[0-9]{2}([./-])[0-9]{1,2}\2[0-9]{1,2}(?![0-9])|^[0-9]{1,2}([./-])[0-9]{1,2}\3(19|20)[0-9]{2}(?![0-9])"
              r"|^[0-9]+(\.[0-9]+)*\.[0-9](\.[0-9]+)*$")
@@ -151,23 +151,23 @@ def _thresholds(judged: DataFrame, precision: float, doubt_rows: int) -> DataFra
             .groupBy("kind").agg((F.min("step") / 50).alias("threshold")))
 
 
-def find_personal_data(docs: DataFrame, precision: float = 0.95, most_training_rows: int = 50_000) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.95, most_training_rows: int = 50_000, least_held_out: int = 50) -> DataFrame:
     """(doc_id, certain, spans): personal data in each text.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.
     ``certain`` lists what the fixed patterns find and ``spans`` that and the
     accepted candidates, each with ``kind`` (a number in ``KINDS``), ``start``
     and ``end`` (code points, the end exclusive), by kind and start.  An added span
-    overlaps no other.  The trees are fitted on about
+    overlaps no other, and nothing is added that has the form of something else.  The trees are fitted on about
     ``most_training_rows`` candidates at most, chosen by a hash, half of all
     being held out for the thresholds; where these are all certain, or all
-    refuted, nothing is added.  Null texts have no spans.  Every row is returned.
+    refuted, or fewer than ``least_held_out`` of a kind reach its threshold, nothing of it is added.  Null texts have no spans.  Every row is returned.
     """
     text = F.coalesce("text", F.lit(""))
     found = stored(docs.select(
         "doc_id", F.xxhash64("text").alias("digest"), certain_spans(text).alias("certain"),
         F.transform(candidates(text), lambda s: F.struct(
-            _kind(s).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.left(s["value"], F.lit(300)).alias("value"),
+            _kind(s).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"],
             F.substr(text, F.greatest(s["start"] - 19, F.lit(1)), F.least(s["start"], F.lit(20))).alias("before"),
             F.substr(text, s["end"] + 1, F.lit(5)).alias("after"))).alias("candidates")), "spans")
     rows = found.where("size(candidates) > 0").select("doc_id", "digest", "certain", F.inline("candidates")).distinct()
@@ -184,8 +184,8 @@ def find_personal_data(docs: DataFrame, precision: float = 0.95, most_training_r
     sample = learned.where(F.col("draw") < min(1.0, most_training_rows / counts[0]) * (1 << 20))
     trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(sample)
     scored = trees.transform(rows).withColumn("score", vector_to_array("probability")[1])
-    thresholds = _thresholds(scored.where("draw % 2 = 1 and label is not null"), precision, 50)
-    added = (scored.where("not taken").join(F.broadcast(thresholds), "kind").where("score >= threshold")
+    thresholds = _thresholds(scored.where("draw % 2 = 1 and label is not null"), precision, least_held_out)
+    added = (scored.where("not taken and label is null").join(F.broadcast(thresholds), "kind").where("score >= threshold")
              .groupBy("doc_id", "digest")
              .agg(F.array_sort(F.collect_set(F.struct("start", "end", "kind"))).alias("added")))
     # Of added spans that overlap, the first stays.

@@ -22,6 +22,10 @@ from . import words
 from .storage import stored
 
 _KEY = ["doc_id", "digest"]
+#: A window is common if it makes up one part in so many of all windows, or more; so there are this many at most.
+PARTS = 1000
+#: Tasks that the rows of a common window are dealt to.
+SPREAD = 32
 
 
 def _lengths(window: int) -> list[int]:
@@ -45,10 +49,10 @@ def _rows(batch: pa.RecordBatch, owner: np.ndarray, hashes: np.ndarray, places:
     rows = pa.array(owner)
     return pa.RecordBatch.from_arrays(
         [pa.array(hashes.view(np.int64)), batch.column("doc_id").take(rows), batch.column("digest").take(rows),
-         pa.array(places.astype(np.int32))], ["window", "doc_id", "digest", "place"])
+         pa.array(places.astype(np.int32)), batch.column("common").take(rows)], ["window", "doc_id", "digest", "place", "common"])
 
 
-_WINDOWS = "window long, doc_id long, digest long, place int"
+_WINDOWS = "window long, doc_id long, digest long, place int, common boolean"
 
 
 def _chosen(length: int, reach: int):
@@ -142,6 +146,25 @@ def _joined(split: words.Words, kept: np.ndarray, left: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(left) - 1, pa.py_buffer(sizes.astype(np.int32)), pa.py_buffer(data[inside]))
 
 
+def _common(windows: DataFrame) -> DataFrame:
+    """Tell which windows are common, from their counts."""
+    least = windows.count() / PARTS
+    often = windows.groupBy("window").agg(F.count("*").alias("n")).where(F.col("n") >= max(least, 2)).select("window", F.lit(True).alias("often"))
+    return windows.drop("common").join(F.broadcast(often), "window", "left").withColumn("common", F.coalesce("often", F.lit(False))).drop("often")
+
+
+def _found_earlier(windows: DataFrame) -> DataFrame:
+    """The windows that several documents have, with the ``first`` of these.
+
+    Rows that may be of a common window are dealt to ``SPREAD`` tasks, each of which gets a copy of the window's first document.
+    """
+    repeated = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("common").alias("common"))
+                .where("first < last")
+                .select("window", "first", F.explode(F.sequence(F.lit(0), F.when(F.col("common"), SPREAD - 1).otherwise(0))).alias("part")))
+    part = F.when(F.col("common"), F.pmod(F.hash("doc_id", "place"), F.lit(SPREAD))).otherwise(0)
+    return windows.withColumn("part", part).join(repeated, ["window", "part"])
+
+
 def _copies(docs: DataFrame) -> DataFrame:
     """(doc_id, digest) of documents whose whole text an earlier one has."""
     same = ["digest", "check", "size"]
@@ -164,23 +187,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
     lengths = _lengths(window)
-    windows = docs.mapInArrow(_chosen(lengths[0], lengths[1] if len(lengths) > 1 else lengths[0]), _WINDOWS)
+    windows = docs.withColumn("common", F.lit(False)).mapInArrow(_chosen(lengths[0], lengths[1] if len(lengths) > 1 else lengths[0]), _WINDOWS)
     copies = stored(_copies(docs), "copies")
     for level, length in enumerate(lengths):
         last = length == window
-        windows = windows if level else stored(windows, "windows")
-        repeated = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                    .where("first < last").select("window", "first"))
-        found = windows.join(repeated, "window")
+        windows = windows if level else _common(stored(windows, "windows"))
+        found = _found_earlier(windows)
         found = found.where("first < doc_id") if last else found
-        near = found.groupBy(*_KEY).agg(F.collect_set("place").alias("places"))
+        near = found.groupBy(*_KEY).agg(F.collect_set("place").alias("places"), F.max("common").alias("common"))
         if level == 0:
             near = near.join(copies, _KEY, "left_anti")
         near = near.withColumn("copy", F.lit(False))
         if last:
-            near = near.unionByName(copies.select("*", F.array().cast("array<int>").alias("places"), F.lit(True).alias("copy")))
+            near = near.unionByName(copies.select("*", F.array().cast("array<int>").alias("places"), F.lit(False).alias("common"),
+                                                   F.lit(True).alias("copy")))
         # Left joins keep both uses of the texts alike, so that they are shuffled once.
-        placed = docs.join(near, _KEY, "left").select("doc_id", "digest", "text", "places", F.coalesce("copy", F.lit(False)).alias("copy"))
+        placed = docs.join(near, _KEY, "left").select("doc_id", "digest", "text", "places", "common", F.coalesce("copy", F.lit(False)).alias("copy"))
         if not last:
             windows = placed.mapInArrow(_longer(lengths[level + 1], length, level == 0), _WINDOWS)
     return placed.mapInArrow(_without(window), "doc_id long, n_words long, n_removed long, text string")

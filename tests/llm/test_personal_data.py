@@ -48,6 +48,19 @@ def test_looser_spellings_are_learned(table, writer):
     assert loose and all(len(spans) == 1 and spans[0].kind == 3 for spans in loose)
 
 
+def test_addresses_with_a_spelled_out_sign_are_learned(table, writer):
+    # Made-up addresses, most of them plain and some with a spelled-out sign, among handles and lone signs.
+    rows = []
+    for i in range(1600):
+        said = [f"write to jo{i}@mail{i % 7}.example.com please", f"thanks @reader{i} for this",
+                f"write to jo{i} [at] mail{i % 7}.example.com please", f"meet {writer.words(1)[0]} (at) noon"][(i // 2 % 4) if i % 16 < 8 else i % 2]
+        rows.append((i, f"{writer.text(5)} {said} {writer.text(5)}"))
+    found = {r.doc_id: r.spans for r in pii.find_personal_data(table(rows)).collect()}
+    spelled, clean = ([i for i, t in rows if any(m in t for m in marks)] for marks in (["[at]"], ["@reader", "(at)"]))
+    assert len(spelled) > 150 and sum(len(found[i]) == 1 and found[i][0].kind == 0 for i in spelled) >= 0.9 * len(spelled)
+    assert sum(bool(found[i]) for i in clean) <= 0.02 * len(clean)
+
+
 def test_other_at_signs_and_numbers_stay_beside_many_addresses(table, writer):
     # Made-up addresses and phone numbers, and texts without personal data.
     rows = [(i, f"{writer.text(4)} write to jo{i}@mail{i % 7}.example.com or call +1 (555) 555-{1000 + i} {writer.text(4)}") for i in range(600)]
