@@ -146,21 +146,20 @@ def _joined(split: words.Words, kept: np.ndarray, left: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(left) - 1, pa.py_buffer(sizes.astype(np.int32)), pa.py_buffer(data[inside]))
 
 
-def _common(windows: DataFrame) -> DataFrame:
-    """Tell which windows are common, from their counts."""
-    least = windows.count() / PARTS
-    often = windows.groupBy("window").agg(F.count("*").alias("n")).where(F.col("n") >= max(least, 2)).select("window", F.lit(True).alias("often"))
-    return windows.drop("common").join(F.broadcast(often), "window", "left").withColumn("common", F.coalesce("often", F.lit(False))).drop("often")
-
-
-def _found_earlier(windows: DataFrame) -> DataFrame:
+def _found_earlier(windows: DataFrame, begins: bool) -> DataFrame:
     """The windows that several documents have, with the ``first`` of these.
 
-    Rows that may be of a common window are dealt to ``SPREAD`` tasks, each of which gets a copy of the window's first document.
+    Where the search ``begins``, counts tell which windows are common; longer ones may be if they stand in a document
+    that has a common one.  Their rows are dealt to ``SPREAD`` tasks, each of which gets a copy of the window's first document.
     """
-    repeated = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("common").alias("common"))
-                .where("first < last")
-                .select("window", "first", F.explode(F.sequence(F.lit(0), F.when(F.col("common"), SPREAD - 1).otherwise(0))).alias("part")))
+    repeated = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("common").alias("common"),
+                                              *([F.count("*").alias("n")] if begins else [])).where("first < last"))
+    if begins:
+        repeated = stored(repeated, "repeated").withColumn("common", F.col("n") >= windows.count() / PARTS)
+        common = repeated.where("common").select("window", "common")
+        windows = windows.drop("common").join(F.broadcast(common), "window", "left").withColumn("common", F.coalesce("common", F.lit(False)))
+    repeated = repeated.select("window", "first", F.explode(F.sequence(
+        F.lit(0), F.when(F.col("common"), SPREAD - 1).otherwise(0))).alias("part"))
     part = F.when(F.col("common"), F.pmod(F.hash("doc_id", "place"), F.lit(SPREAD))).otherwise(0)
     return windows.withColumn("part", part).join(repeated, ["window", "part"])
 
@@ -191,8 +190,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     copies = stored(_copies(docs), "copies")
     for level, length in enumerate(lengths):
         last = length == window
-        windows = windows if level else _common(stored(windows, "windows"))
-        found = _found_earlier(windows)
+        windows = windows if level else stored(windows, "windows")
+        found = _found_earlier(windows, level == 0)
         found = found.where("first < doc_id") if last else found
         near = found.groupBy(*_KEY).agg(F.collect_set("place").alias("places"), F.max("common").alias("common"))
         if level == 0:
