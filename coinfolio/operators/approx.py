@@ -19,6 +19,25 @@ def distinct_traders(trades: DataFrame, rsd: float = 0.02) -> DataFrame:
             .agg(F.approx_count_distinct("member_id", rsd).cast("double").alias("traders_estimate")))
 
 
+def monthly_trader_sketches(trades: DataFrame, log_size: int = 12) -> DataFrame:
+    """(ticker, month, traders): a sketch of the distinct members of each ticker and month, of about ``2 ** log_size`` bytes."""
+    return (trades.groupBy("ticker", month_start("txn_date").alias("month"))
+            .agg(F.hll_sketch_agg("member_id", log_size).alias("traders")))
+
+
+def traders_in_period(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct members of each ticker in every period between two of its months, from monthly sketches alone.
+
+    The number of periods is bounded by the calendar.
+    """
+    first = sketches.select("ticker", F.col("month").alias("from_month"))
+    last = sketches.select("ticker", F.col("month").alias("to_month"))
+    periods = first.join(last, "ticker").where("from_month <= to_month")
+    inside = F.col("month").between(F.col("from_month"), F.col("to_month"))
+    return (periods.join(sketches, "ticker").where(inside).groupBy("ticker", "from_month", "to_month")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("traders")).cast("double").alias("traders_estimate")))
+
+
 def trade_size_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of quantity per ticker and exact side.
 

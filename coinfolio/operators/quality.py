@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.joins import bounded_broadcast, fits
 from ..sources.sinks import cut_lineage
-from ..functions.ledger import BUY, SELL
+from ..functions.ledger import BUY, SELL, signed_qty
 
 TRADE_COLUMNS = ["txn_id", "member_id", "ticker", "txn_date", "txn_type", "quantity",
                  "percentage_fee", "txn_time", "recorded_at"]
@@ -125,24 +125,47 @@ def split_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
-def repair_trades(trades: DataFrame) -> DataFrame:
-    """The ledger with ids, tickers and sides spelt alike, and each trade once in its latest version.
-
-    Blanks at both ends go, tickers and sides become upper case and member ids
-    lower case (ASCII letters only).  Of the rows of one ``txn_id``, those with
-    the greatest ``recorded_at`` stay; rows without an id all stay; equal rows
-    become one.
-    """
+def mend_spelling(trades: DataFrame) -> DataFrame:
+    """Ids, tickers and sides without blanks at both ends; tickers and sides in upper, member ids in lower case (ASCII letters only)."""
     upper = _LOWER.upper()
 
     def trimmed(name: str) -> Column:
         return F.btrim(F.col(name), F.lit(" \t\r\n"))
 
-    mended = trades.select(*TRADE_COLUMNS).withColumns({
+    return trades.select(*TRADE_COLUMNS).withColumns({
         "member_id": F.translate(trimmed("member_id"), upper, _LOWER),
         "ticker": F.translate(trimmed("ticker"), _LOWER, upper),
         "txn_type": F.translate(trimmed("txn_type"), _LOWER, upper)})
+
+
+def newest_rows(trades: DataFrame) -> DataFrame:
+    """Of the rows of one ``txn_id``, those with the greatest ``recorded_at``; rows without an id all stay."""
     newest = F.max("recorded_at").over(Window.partitionBy("txn_id"))
-    named = (mended.where("txn_id is not null").withColumn("newest", newest)
+    named = (trades.where("txn_id is not null").withColumn("newest", newest)
              .where(F.col("recorded_at") == F.col("newest")).drop("newest"))
-    return named.union(mended.where("txn_id is null")).distinct()
+    return named.union(trades.where("txn_id is null"))
+
+
+def repair_trades(trades: DataFrame) -> DataFrame:
+    """The ledger with ids, tickers and sides spelt alike, and each trade once in its latest version."""
+    return newest_rows(mend_spelling(trades)).distinct()
+
+
+def holdings_restatement(trades: DataFrame) -> DataFrame:
+    """Each holding as reported and as repaired, and what mended text, superseded versions and resent rows each change.
+
+    A misspelt id or ticker keeps a row of its own, whose holding moves to the right one.
+    """
+    mended = mend_spelling(trades)
+    newest = newest_rows(mended)
+    states = [trades, mended, newest, newest.distinct()]
+    rows = None
+    for number, state in enumerate(states):
+        sums = (state.groupBy("member_id", "ticker").agg(F.coalesce(F.sum(signed_qty()), F.lit(0)).cast("decimal(28,8)").alias("qty"))
+                .withColumn("state", F.lit(number)))
+        rows = sums if rows is None else rows.union(sums)
+    after = [F.coalesce(F.sum(F.when(F.col("state") == i, F.col("qty"))), F.lit(0)).cast("decimal(28,8)") for i in range(len(states))]
+    changes = [after[i] - after[i - 1] for i in (1, 2, 3)]
+    names = ["reported_qty", "spelling_qty", "version_qty", "repeat_qty", "repaired_qty"]
+    return rows.groupBy("member_id", "ticker").agg(
+        *[qty.cast("double").alias(name) for name, qty in zip(names, [after[0], *changes, after[3]])])

@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality as Q
+from ..operators.approx import monthly_trader_sketches, traders_in_period
 from ..sources.sinks import drop_session_table, new_work_dir, read_latest, session_table, shared_dir, write_table
 from ..sources.tables import load_ledger, read_trades
 from ..streaming.merges import current_trades, holdings_table, merge_latest, upsert_holdings
@@ -132,6 +133,11 @@ def repaired_trades_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built(Q.repair_trades(read_trades(spark, data_dir)), data_dir, "repaired-trades")
 
 
+def approx_traders_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a small summary of the traders of each month, and answer every period of months from these."""
+    return traders_in_period(_built(monthly_trader_sketches(read_trades(spark, data_dir)), data_dir, "monthly-traders"))
+
+
 def holdings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the trades, one arrival day at a time, into a fresh holdings table.
 

@@ -344,6 +344,11 @@ def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.cohort_retention(led.trades, led.members)
 
 
+def holdings_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far misspelt text, superseded versions and resent rows distort each reported holding."""
+    return Q.holdings_restatement(read_trades(spark, data_dir))
+
+
 def trades_at_last_price(spark: SparkSession, data_dir: str, most_days: int = 7) -> DataFrame:
     """Every trade with the ticker's last known price, at most ``most_days`` days old, and its value at that price."""
     led = load_ledger(spark, data_dir)

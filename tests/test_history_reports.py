@@ -99,6 +99,35 @@ def test_traded_value_subtotals(spark, folder, tables):
     assert len(found) == len(expected)
 
 
+def test_traders_in_period(spark, folder, tables):
+    months = defaultdict(lambda: defaultdict(set))
+    for r in tables[2]:
+        months[r.ticker][r.txn_date.replace(day=1)].add(r.member_id)
+    expected = {(ticker, a, b): len(set().union(*(who for m, who in own.items() if a <= m <= b)))
+                for ticker, own in months.items() for a in own for b in own if a <= b}
+    found = {tuple(r)[:3]: r.traders_estimate for r in jobs.approx_traders_in_period(spark, folder).collect()}
+    assert found.keys() == expected.keys()
+    assert all(abs(found[key] - n) <= 0.1 * n for key, n in expected.items())
+
+
+def test_holdings_restatement(spark, folder, tables):
+    ascii_case = lambda text, low, up: None if text is None else "".join(chr(ord(c) + up) if low <= c <= chr(ord(low) + 25) else c for c in text.strip(" \t\r\n"))
+    raw = [tuple(r) for r in tables[2]]
+    mended = [(r[0], ascii_case(r[1], "A", 32), ascii_case(r[2], "a", -32), r[3], ascii_case(r[4], "a", -32), *r[5:]) for r in raw]
+    latest = defaultdict(lambda: dt.datetime.min)
+    for r in mended:
+        latest[r[0]] = max(latest[r[0]], r[8])
+    newest = [r for r in mended if r[0] is None or r[8] == latest[r[0]]]
+    sums = defaultdict(lambda: [Decimal(0)] * 4)
+    for i, rows in enumerate((raw, mended, newest, set(newest))):
+        for r in rows:
+            own = list(sums[r[1], r[2]])
+            own[i] += (r[5] or 0) * (1 if r[4] == "BUY" else -1)
+            sums[r[1], r[2]] = own
+    expected = {key: tuple(map(float, (a, b - a, c - b, d - c, d))) for key, (a, b, c, d) in sums.items()}
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in tr.holdings_restatement(spark, folder).collect()} == expected
+
+
 def test_a_new_run_replaces_the_table(spark, tmp_path):
     folder = write_ledger(spark, str(tmp_path / "first"))
     first = {tuple(r) for r in jobs.year_end_price_table(spark, folder).collect()}
