@@ -16,11 +16,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from .plans import jobs, member_reports, portfolio_reports, price_reports, strategy_reports
+from .plans import jobs, member_reports, portfolio_reports, price_reports, profit_reports, strategy_reports
 from .plans import trade_reports
 from .sources.sinks import write_table
 
-MODULES = [strategy_reports, member_reports, price_reports, trade_reports, portfolio_reports, jobs]
+MODULES = [strategy_reports, member_reports, price_reports, trade_reports, portfolio_reports, profit_reports, jobs]
 
 
 def reports() -> dict:

@@ -14,6 +14,7 @@ from ..operators import approx as X
 from ..operators import market as M
 from ..operators import profiling as P
 from ..operators import quality as Q
+from ..operators import risk
 from ..operators.portfolio import net_positions
 from ..sources.tables import load_ledger, read_trades
 from .sqltext import dbl, qty, r2, ratio2, signed_qty
@@ -356,3 +357,10 @@ def trades_at_last_price(spark: SparkSession, data_dir: str, most_days: int = 7)
     value = r2_exact(trade_value(F.col("quantity"), F.col("price")))
     return (led.trades.join(bounded_broadcast(known), ["ticker", "txn_date"], "left")
             .select(*led.trades.columns, "price_date", "price", value.alias("value")))
+
+
+def member_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members in five groups by how they trade: how often, how much of it buying, and how much in one ticker."""
+    led = load_ledger(spark, data_dir)
+    return risk.segments(risk.trading_habits(led.trades, led.members)).select(
+        "member_id", "trade_count", "buy_share", "top_ticker_share", "segment")
