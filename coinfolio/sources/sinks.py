@@ -44,6 +44,36 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+# Table folders written by this process; nothing else is ever removed.
+_WRITTEN: set[str] = set()
+
+
+def _located(spark: SparkSession, folder: str):
+    """A folder's store and its full path."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store, store.makeQualified(path)
+
+
+def note_written(spark: SparkSession, folder: str) -> str:
+    """Remember that this process writes a new folder, so that ``discard`` may remove it."""
+    _WRITTEN.add(_located(spark, folder)[1].toString())
+    return folder
+
+
+def discard(spark: SparkSession, folders: list[str]) -> list[str]:
+    """Remove those of the folders that this process wrote; returns the others, which are left in place."""
+    left = []
+    for folder in folders:
+        store, path = _located(spark, folder)
+        if path.toString() in _WRITTEN:
+            store.delete(path, True)
+            _WRITTEN.discard(path.toString())
+        else:
+            left.append(folder)
+    return left
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new run of the table at ``path``; returns the run folder.
 
@@ -55,7 +85,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(run)
+    writer.parquet(note_written(df.sparkSession, run))
     return run
 
 

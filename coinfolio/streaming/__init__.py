@@ -1,12 +1,13 @@
 """Incremental jobs over an arriving trade feed.
 
 ``jobs`` holds the Structured Streaming jobs (net positions, daily volume,
-resent-row removal, scorecard refresh), whose tables are kept by
-``change_log``; ``merges`` the idempotent batch merges (holdings by arrival
-day, current trades by trade id).
+resent-row removal, scorecard refresh), ``bursts`` and ``pricing`` two more;
+``change_log`` keeps their tables.  ``merges`` holds the idempotent batch merges
+(holdings by arrival day, current trades by trade id).
 """
 
-from .feed import read_trade_feed, run_to_end
+from .bursts import bursts_table, compact_bursts, start_trading_bursts
+from .feed import read_price_feed, read_trade_feed, run_to_end
 from .jobs import (
     clean_trades_table,
     compact_daily_volume,
@@ -28,10 +29,12 @@ from .merges import (
     processed_days,
     upsert_holdings,
 )
+from .pricing import priced_trades_table, start_priced_trades
 
 __all__ = [
-    "clean_trades_table", "compact_daily_volume", "compact_holdings", "compact_net_positions", "compact_scorecard_sums",
-    "current_trades", "daily_volume_table", "day_deltas", "holdings_table", "merge_latest", "net_positions_table",
-    "processed_days", "read_trade_feed", "run_to_end", "start_daily_ticker_volume", "start_net_positions",
-    "start_scorecard_refresh", "start_trade_dedup", "upsert_holdings",
+    "bursts_table", "clean_trades_table", "compact_bursts", "compact_daily_volume", "compact_holdings",
+    "compact_net_positions", "compact_scorecard_sums", "current_trades", "daily_volume_table", "day_deltas",
+    "holdings_table", "merge_latest", "net_positions_table", "priced_trades_table", "processed_days",
+    "read_price_feed", "read_trade_feed", "run_to_end", "start_daily_ticker_volume", "start_net_positions",
+    "start_priced_trades", "start_scorecard_refresh", "start_trade_dedup", "start_trading_bursts", "upsert_holdings",
 ]

@@ -5,7 +5,7 @@ rows of all batches.  A folder counts once Spark has marked its write as
 complete, and of several attempts at one batch the newest counts, so a batch
 that is stopped or repeated neither loses nor doubles a row.  ``compact`` folds
 all batches so far into one base, which readers then use in their place.
-Nothing is deleted; folders that a base replaces may be removed at any time.
+Nothing is deleted here; folders that a base replaces may be removed at any time.
 """
 
 from __future__ import annotations
@@ -17,19 +17,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..sources.sinks import committed_folders, new_run_id
+from ..sources.sinks import committed_folders, new_run_id, note_written
 
 
-def _write(rows: DataFrame, table_dir: str, kind: str, last: int, partition_by: str | None) -> None:
+def _write(rows: DataFrame, table_dir: str, kind: str, last: int, partition_by: str | None) -> str:
+    folder = os.path.join(table_dir, f"kind={kind}", f"last={last}", f"attempt={new_run_id()}")
     writer = rows.write
     if partition_by:
         writer = rows.repartition(partition_by).write.partitionBy(partition_by)
-    writer.parquet(os.path.join(table_dir, f"kind={kind}", f"last={last}", f"attempt={new_run_id()}"))
+    writer.parquet(note_written(rows.sparkSession, folder))
+    return folder
 
 
-def append(rows: DataFrame, batch_id: int, table_dir: str, partition_by: str | None = None) -> None:
-    """Store the rows of one batch; repeating the batch replaces them."""
-    _write(rows, table_dir, "batch", batch_id, partition_by)
+def append(rows: DataFrame, batch_id: int, table_dir: str, partition_by: str | None = None,
+           sort_by: list[str] | None = None) -> str:
+    """Store the rows of one batch; repeating the batch replaces them.  Returns their folder.
+
+    Rows stored by ``sort_by`` lie in files of similar size, and readers that
+    filter on its first column skip most of them.
+    """
+    if sort_by:
+        rows = rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+    return _write(rows, table_dir, "batch", batch_id, partition_by)
 
 
 def _newest(spark: SparkSession, table_dir: str, kind: str) -> dict[int, str]:

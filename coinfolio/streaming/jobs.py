@@ -38,7 +38,6 @@ POSITIONS = (T.StructType().add("member_id", "string").add("ticker", "string").a
              .add("trade_count", "long").add("last_recorded_at", T.TimestampNTZType()))
 VOLUMES = (T.StructType().add("ticker", "string").add("txn_type", "string").add("trade_count", "long")
            .add("total_qty", T.DecimalType(38, 8)).add("txn_date", "date"))
-CLEAN = T.StructType([*TRADES_SCHEMA.fields, T.StructField("arrival_day", T.DateType())])
 SIDE_ROWS = (T.StructType().add("member_id", "string").add("ticker", "string").add("side", "string").add("rows", "long")
              .add("qty", T.DecimalType(38, 8)).add("value", T.DecimalType(38, 10)).add("fee", T.DecimalType(38, 14))
              .add("once", T.DecimalType(38, 8)))
@@ -48,8 +47,9 @@ def _as_stored(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _start(trades: DataFrame, checkpoint_dir: str, process) -> StreamingQuery:
-    return trades.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process).start()
+def start_batches(feed: DataFrame, checkpoint_dir: str, process) -> StreamingQuery:
+    """Hand each batch of a stream and its number to ``process``."""
+    return feed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process).start()
 
 
 # --------------------------------------------------------------------------
@@ -70,7 +70,7 @@ def start_net_positions(trades: DataFrame, checkpoint_dir: str, table_dir: str)
             F.max("recorded_at").alias("last_recorded_at"))
         change_log.append(_as_stored(sums, POSITIONS), batch_id, table_dir)
 
-    return _start(trades, checkpoint_dir, process)
+    return start_batches(trades, checkpoint_dir, process)
 
 
 def net_positions_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def start_daily_ticker_volume(trades: DataFrame, checkpoint_dir: str, table_dir:
             F.count("*").alias("trade_count"), F.sum(F.col("quantity").cast(QTY)).alias("total_qty"))
         change_log.append(_as_stored(sums, VOLUMES), batch_id, table_dir, "txn_date")
 
-    return _start(trades, checkpoint_dir, process)
+    return start_batches(trades, checkpoint_dir, process)
 
 
 def daily_volume_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -122,28 +122,30 @@ def compact_daily_volume(spark: SparkSession, table_dir: str) -> None:
 # Resent-row removal
 # --------------------------------------------------------------------------
 
-def start_trade_dedup(trades: DataFrame, checkpoint_dir: str, table_dir: str) -> StreamingQuery:
-    """Pass each distinct trade row on once, appending it to a clean table.
+def append_new_rows(batch: DataFrame, batch_id: int, table_dir: str) -> str:
+    """Store the distinct trades of a batch that no earlier batch brought; returns their folder.
 
     A resent row repeats every column, its arrival time included, so a batch is
-    compared with the clean rows of the same arrival days only, which are the
-    partitions of the clean table.
+    compared with the stored rows of the same time only.
     """
-    spark = trades.sparkSession
+    rows, arrived = batch.select(*TRADE_COLUMNS), F.col("recorded_at")
+    first, last = rows.agg(F.min(arrived), F.max(arrived)).first()
+    before = change_log.read(batch.sparkSession, table_dir, TRADES_SCHEMA, before=batch_id).where(
+        arrived.between(F.lit(first), F.lit(last)) | arrived.isNull())
+    return change_log.append(rows.subtract(before), batch_id, table_dir, sort_by=["recorded_at", "txn_id"])
 
+
+def start_trade_dedup(trades: DataFrame, checkpoint_dir: str, table_dir: str) -> StreamingQuery:
+    """Pass each distinct trade row on once, appending it to a clean table."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*TRADE_COLUMNS, F.to_date("recorded_at").alias("arrival_day"))
-        first, last = rows.agg(F.min("arrival_day"), F.max("arrival_day")).first()
-        before = change_log.read(spark, table_dir, CLEAN, before=batch_id).where(
-            F.col("arrival_day").between(F.lit(first), F.lit(last)))
-        change_log.append(rows.subtract(before), batch_id, table_dir, "arrival_day")
+        append_new_rows(batch, batch_id, table_dir)
 
-    return _start(trades, checkpoint_dir, process)
+    return start_batches(trades, checkpoint_dir, process)
 
 
 def clean_trades_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The distinct trades kept by ``start_trade_dedup``."""
-    return change_log.read(spark, table_dir, CLEAN).select(*TRADE_COLUMNS)
+    return change_log.read(spark, table_dir, TRADES_SCHEMA).select(*TRADE_COLUMNS)
 
 
 # --------------------------------------------------------------------------
@@ -179,7 +181,7 @@ def start_scorecard_refresh(trades: DataFrame, members: DataFrame, prices: DataF
                .select("first_name", "region", "ticker", *SCORECARD_METRICS))
         write_table(out, table_dir)
 
-    return _start(trades, checkpoint_dir, process)
+    return start_batches(trades, checkpoint_dir, process)
 
 
 def compact_scorecard_sums(spark: SparkSession, sums_dir: str) -> None:

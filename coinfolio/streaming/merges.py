@@ -3,19 +3,16 @@
 Parquet has no in-place update, so both tables are kept as immutable slices
 that Spark combines on read:
 
-* holdings: per-(member, ticker) deltas of each arrival day, appended under
-  ``deltas/`` (partitioned by arrival month and write attempt), plus a small
-  manifest ``days/`` recording which attempt holds each processed day.  The
-  processed days are exactly the days in the manifest; a replayed day adds a
-  new attempt and readers use each day's newest recorded attempt, so a
-  replay changes nothing, and rows of an interrupted write (never recorded)
-  are ignored.  The newest day may have been loaded in part, so every run
-  merges it again.  The merge (sums and a maximum) is associative, so the table
-  does not depend on how days are grouped into runs, and ``compact_holdings``
-  can fold all days but the newest into one.
+* holdings: each run appends per-(member, ticker) deltas of the arrival days it
+  merges, and then a small manifest ``days/`` names the run for each of them.
+  Readers use each day's newest recorded run, so a replay changes nothing, and
+  rows of an interrupted write (never recorded) are ignored.  The newest day may
+  have been loaded in part, so every run merges it again.  ``compact_holdings``
+  folds all days into one base, which remembers the latest arrival and what came
+  with it: later runs take only arrivals from that moment on, less those rows.
 * current trades: numbered versions, each the full table; a new version is
   the latest row per ``txn_id`` over the previous version plus the arrivals.
-Nothing is ever deleted or overwritten.
+Nothing is deleted or overwritten here; see ``compaction``.
 """
 
 from __future__ import annotations
@@ -24,7 +21,7 @@ import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,16 +29,13 @@ from ..functions.joins import bounded_broadcast
 from ..functions.ledger import BUY, SELL, is_side
 from ..functions.money import QTY
 from ..operators.quality import TRADE_COLUMNS, latest_versions
-from ..sources.sinks import committed_folders, new_run_id
+from ..sources.sinks import committed_folders, new_run_id, note_written
 
 HOLDING_KEYS = ["member_id", "ticker"]
 # Totals below 1e22 units; narrower than decimal(38,8) so their difference
 # keeps all 8 decimals.
 QTY_TOTAL = "decimal(30,8)"
 
-# Ends the attempt of days that were folded into one.
-_FOLDED = "-folded"
-
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("arrival_day", T.DateType()),
     T.StructField("attempt", T.StringType()),
@@ -52,127 +46,136 @@ MANIFEST_SCHEMA = T.StructType([
 # Holdings per member and ticker, merged day by day
 # --------------------------------------------------------------------------
 
-def day_deltas(trades: DataFrame) -> DataFrame:
-    """Per arrival day, member and ticker: bought, sold and last trade time."""
-    q = F.col("quantity").cast(QTY)
-    zero = F.lit(0).cast(QTY)
-    return (trades.withColumn("arrival_day", F.to_date("recorded_at"))
-            .groupBy("arrival_day", *HOLDING_KEYS)
-            .agg(F.coalesce(F.sum(F.when(is_side("txn_type", BUY), q)), zero).cast(QTY_TOTAL).alias("bought_qty"),
-                 F.coalesce(F.sum(F.when(is_side("txn_type", SELL), q)), zero).cast(QTY_TOTAL).alias("sold_qty"),
-                 F.max("txn_time").alias("last_txn_time")))
+def day_deltas(trades: DataFrame, newest: dt.datetime | None = None) -> DataFrame:
+    """Per arrival day, member and ticker: bought, sold, last trade time and last arrival.
+
+    ``newest_bought`` and ``newest_sold`` are the parts that arrived exactly at ``newest``.
+    """
+    q, arrived = F.col("quantity").cast(QTY), F.col("recorded_at")
+    at_newest = arrived == F.lit(newest)
 
+    def total(rows: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(rows, q)), F.lit(0).cast(QTY)).cast(QTY_TOTAL).alias(name)
 
-def _deltas_dir(table_dir: str) -> str:
-    return os.path.join(table_dir, "deltas")
+    return (trades.withColumn("arrival_day", F.to_date(arrived)).groupBy("arrival_day", *HOLDING_KEYS)
+            .agg(total(is_side("txn_type", BUY), "bought_qty"), total(is_side("txn_type", SELL), "sold_qty"),
+                 total(is_side("txn_type", BUY) & at_newest, "newest_bought"),
+                 total(is_side("txn_type", SELL) & at_newest, "newest_sold"),
+                 F.max("txn_time").alias("last_txn_time"), F.max(arrived).alias("last_recorded_at")))
 
 
 def _days_dir(table_dir: str) -> str:
     return os.path.join(table_dir, "days")
 
 
-def _manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(_days_dir(table_dir))
-    except AnalysisException:
-        return None
-
-
-def _newest_attempts(manifest: DataFrame) -> DataFrame:
-    """The attempt that holds each day (chosen on the small manifest, not by a window over a day's rows)."""
-    return manifest.groupBy("arrival_day").agg(F.max("attempt").alias("attempt"))
-
+def _run_of(folder: str) -> str:
+    """The id of the run that wrote a folder; ids sort by time."""
+    return folder.rpartition("=")[2]
 
-def processed_days(spark: SparkSession, table_dir: str) -> list[dt.date]:
-    """Arrival days already merged into the holdings table (read from the manifest)."""
-    manifest = _manifest(spark, table_dir)
-    if manifest is None:
-        return []
-    return sorted(r[0] for r in manifest.select("arrival_day").distinct().collect())
 
+def _recorded(spark: SparkSession, table_dir: str) -> dict[dt.date, tuple[str, str]]:
+    """The first and the newest run that merged each day."""
+    if not committed_folders(spark, _days_dir(table_dir)):
+        return {}
+    days = (spark.read.schema(MANIFEST_SCHEMA).parquet(_days_dir(table_dir)).groupBy("arrival_day")
+            .agg(F.min("attempt"), F.max("attempt")))
+    return {day: (first, newest) for day, first, newest in days.collect()}
 
-def _folded_days(spark: SparkSession, table_dir: str) -> set[dt.date]:
-    """Days that a compaction has closed."""
-    manifest = _manifest(spark, table_dir)
-    if manifest is None:
-        return set()
-    return {r[0] for r in _newest_attempts(manifest).where(F.col("attempt").endswith(_FOLDED)).collect()}
 
+def _base(spark: SparkSession, table_dir: str) -> str | None:
+    return max(committed_folders(spark, os.path.join(table_dir, "base", "attempt=*")), default=None)
 
-def _write_deltas(deltas: DataFrame, table_dir: str, attempt: str) -> None:
-    # Ranges of days and members are of similar size, also where one month has most of the rows.
-    (deltas.withColumn("arrival_month", F.trunc("arrival_day", "month")).withColumn("attempt", F.lit(attempt))
-     .repartitionByRange("arrival_day", "member_id")
-     .write.mode("append").partitionBy("arrival_month", "attempt").parquet(_deltas_dir(table_dir)))
 
-
-def _record(spark: SparkSession, table_dir: str, days: list[dt.date], attempt: str) -> None:
-    recorded = spark.createDataFrame([(d, attempt) for d in days], MANIFEST_SCHEMA)
-    recorded.coalesce(1).write.mode("append").parquet(_days_dir(table_dir))
+def processed_days(spark: SparkSession, table_dir: str) -> list[dt.date]:
+    """Arrival days already merged into the holdings table (read from the manifest)."""
+    return sorted(_recorded(spark, table_dir))
 
 
 def upsert_holdings(spark: SparkSession, trades: DataFrame, table_dir: str,
                     replay: bool = False) -> list[dt.date]:
     """Merge the arrivals of every day that is new or the newest merged so far into the holdings table.
 
-    ``trades`` holds all rows so far of each of its arrival days.  Each arrival
-    day is its own batch: its deltas are appended in a fresh attempt, and only
-    then is the day recorded in the manifest.  The newest recorded day is
-    merged again, because only part of it may have arrived before.  With
-    ``replay`` all days in ``trades`` are merged again, but for those that a
-    compaction has closed.  Returns the days merged in this run; a stopped run
-    resumes at the first day not in the manifest.
+    ``trades`` holds all rows so far of each of its arrival days.  Their
+    deltas are appended, and only then are the days recorded in the manifest.
+    The newest recorded day is merged again, because only part of it may have
+    arrived before.  With ``replay`` all days in ``trades`` are merged again, but
+    for what a compaction has folded.  Returns the days merged in this run; a
+    stopped run resumes at the first day not in the manifest.
     """
-    done = _folded_days(spark, table_dir) if replay else set(processed_days(spark, table_dir)[:-1])
-    deltas = day_deltas(trades)
-    if done:
-        deltas = deltas.where(~F.col("arrival_day").isin(sorted(done)))
+    recorded, base = _recorded(spark, table_dir), _base(spark, table_dir)
+    day, arrived = F.to_date("recorded_at"), F.col("recorded_at")
+    folded, mark = [], None
+    if base:
+        folded = sorted(d for d, (first, _) in recorded.items() if first < _run_of(base))
+        mark = spark.read.parquet(base).agg(F.max("last_recorded_at")).first()[0]
+        trades = trades.where(~day.isin(folded) | (arrived >= F.lit(mark)))
+    if not replay:
+        trades = trades.where(~day.isin(sorted(recorded)[:-1]))
+    newest, again = trades.agg(F.max(arrived), F.bool_or(arrived == F.lit(mark))).first()
+    deltas = day_deltas(trades, newest)
+    if again:  # the base holds some of these rows already
+        held = spark.read.parquet(base).where((F.col("newest_bought") != 0) | (F.col("newest_sold") != 0))
+        less = {name: (-F.col(f"newest_{name.partition('_')[0]}")) for name in ("bought_qty", "sold_qty")}
+        deltas = deltas.unionByName(held.select(
+            F.lit(mark.date()).alias("arrival_day"), *HOLDING_KEYS, *[c.cast(QTY_TOTAL).alias(n) for n, c in less.items()],
+            less["bought_qty"].cast(QTY_TOTAL).alias("newest_bought"), less["sold_qty"].cast(QTY_TOTAL).alias("newest_sold"),
+            F.lit(None).cast("timestamp_ntz").alias("last_txn_time"), "last_recorded_at"))
     attempt = new_run_id()
-    _write_deltas(deltas, table_dir, attempt)
-    # The days just written, read back from this attempt's files only (one
-    # column, pruned by the attempt partition) instead of recomputing deltas.
-    try:
-        written = (spark.read.parquet(_deltas_dir(table_dir)).where(F.col("attempt") == attempt)
-                   .select("arrival_day").distinct())
-        days = sorted(r[0] for r in written.collect())
-    except AnalysisException:  # nothing has ever been written
-        days = []
+    folder = os.path.join(table_dir, "deltas", f"attempt={attempt}")
+    # Ranges of days and members are of similar size, also where one day has most of the rows.
+    deltas.repartitionByRange("arrival_day", "member_id").write.parquet(note_written(spark, folder))
+    days = sorted(r[0] for r in spark.read.parquet(folder).select("arrival_day").distinct().collect())
     if days:
-        _record(spark, table_dir, days, attempt)
+        merged = spark.createDataFrame([(d, attempt) for d in days], MANIFEST_SCHEMA)
+        merged.coalesce(1).write.mode("append").parquet(_days_dir(table_dir))
     return days
 
 
-def _current_deltas(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each day's deltas once, from its newest recorded attempt."""
-    manifest = _manifest(spark, table_dir)
-    deltas = spark.read.parquet(_deltas_dir(table_dir))
-    return deltas.join(bounded_broadcast(_newest_attempts(manifest), basis=manifest),
-                       ["arrival_day", "attempt"], "left_semi")
+def live_holdings(spark: SparkSession, table_dir: str) -> list[str]:
+    """The folders that make up the holdings table: the base, then runs recorded since."""
+    base = _base(spark, table_dir)
+    runs = {newest for _, newest in _recorded(spark, table_dir).values()}
+    deltas = committed_folders(spark, os.path.join(table_dir, "deltas", "attempt=*"))
+    return ([base] if base else []) + [f for f in deltas if _run_of(f) in runs and (not base or _run_of(f) > _run_of(base))]
+
+
+def _stored_holdings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The base, and each later day's deltas once, from its newest recorded run."""
+    base, *later = live_holdings(spark, table_dir)
+    if base != _base(spark, table_dir):
+        base, later = None, [base, *later]
+    parts = [spark.read.parquet(base)] if base else []
+    if later:
+        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(_days_dir(table_dir))
+        newest = manifest.groupBy("arrival_day").agg(F.max("attempt").alias("attempt"))
+        deltas = spark.read.option("basePath", os.path.join(table_dir, "deltas")).parquet(*later)
+        parts.append(deltas.join(bounded_broadcast(newest, basis=manifest), ["arrival_day", "attempt"], "left_semi")
+                     .drop("arrival_day", "attempt"))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def compact_holdings(spark: SparkSession, table_dir: str) -> None:
-    """Store all days but the newest as one row per member and ticker, and close them.
+    """Store each holding once, in a new base; without a merge since the last one, nothing is done.
 
-    The sums stand under the last of these days, and the manifest names their
-    attempt for all of them.  Until it does, readers use the days as they were.
+    Until the base is complete, readers use the days as they were.
     """
-    closed = processed_days(spark, table_dir)[:-1]
-    if not closed or set(closed) == _folded_days(spark, table_dir):
+    live = live_holdings(spark, table_dir)
+    if not live or live == [_base(spark, table_dir)]:
         return
-    folded = (_current_deltas(spark, table_dir).where(F.col("arrival_day") <= F.lit(closed[-1]))
-              .groupBy(*HOLDING_KEYS)
-              .agg(F.sum("bought_qty").cast(QTY_TOTAL).alias("bought_qty"), F.sum("sold_qty").cast(QTY_TOTAL).alias("sold_qty"),
-                   F.max("last_txn_time").alias("last_txn_time"))
-              .withColumn("arrival_day", F.lit(closed[-1])))
-    attempt = new_run_id() + _FOLDED
-    _write_deltas(folded.select("arrival_day", *HOLDING_KEYS, "bought_qty", "sold_qty", "last_txn_time"), table_dir, attempt)
-    _record(spark, table_dir, closed, attempt)
+    stored = _stored_holdings(spark, table_dir)
+    latest = stored.agg(F.max("last_recorded_at")).first()[0]
+    at_latest = F.col("last_recorded_at") == F.lit(latest)
+    zero = F.lit(0).cast(QTY_TOTAL)
+    folded = stored.groupBy(*HOLDING_KEYS).agg(
+        *[F.sum(c).cast(QTY_TOTAL).alias(c) for c in ("bought_qty", "sold_qty")],
+        *[F.sum(F.when(at_latest, F.col(c)).otherwise(zero)).cast(QTY_TOTAL).alias(c) for c in ("newest_bought", "newest_sold")],
+        F.max("last_txn_time").alias("last_txn_time"), F.max("last_recorded_at").alias("last_recorded_at"))
+    folded.write.parquet(note_written(spark, os.path.join(table_dir, "base", f"attempt={new_run_id()}")))
 
 
 def holdings_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Bought, sold, net and last trade time per member and ticker over all days."""
-    current = _current_deltas(spark, table_dir)
-    return (current.groupBy(*HOLDING_KEYS)
+    return (_stored_holdings(spark, table_dir).groupBy(*HOLDING_KEYS)
             .agg(F.sum("bought_qty").cast(QTY_TOTAL).alias("b"),
                  F.sum("sold_qty").cast(QTY_TOTAL).alias("s"),
                  F.max("last_txn_time").alias("last_txn_time"))
@@ -218,7 +221,9 @@ def merge_latest(spark: SparkSession, arrivals: DataFrame, table_dir: str) -> in
         # A folder left by an interrupted write is not a version; its number
         # is skipped rather than the folder removed.
         try:
-            merged.write.mode("errorifexists").parquet(os.path.join(table_dir, f"version={version}"))
+            folder = os.path.join(table_dir, f"version={version}")
+            merged.write.mode("errorifexists").parquet(folder)
+            note_written(spark, folder)
             return version
         except AnalysisException:
             version += 1

@@ -22,6 +22,7 @@ from coinfolio.streaming import (
     compact_holdings,
     compact_net_positions,
     compact_scorecard_sums,
+    compaction,
     current_trades,
     daily_volume_table,
     holdings_table,
@@ -202,3 +203,36 @@ def test_latest_version_merge_ignores_older_arrivals(spark, data_root, tmp_path)
     key = ["txn_id", "recorded_at"]
     ok, why = rows_match(got.select(*key).collect(), expected.select(*key).collect())
     assert ok, why
+
+
+def test_arrivals_at_the_moment_of_the_last_one_merge_after_compaction(spark, tmp_path):
+    """Rows up to the compaction are not added again, and others that arrived in the same instant are."""
+    first = trade_rows(TRADES)[0]
+    same = _changed(first, 90, txn_type="SELL")
+    later = _changed(first, 91, recorded_at=first[8] + dt.timedelta(hours=9))
+    next_day = _changed(first, 92, recorded_at=first[8] + dt.timedelta(days=1))
+    table, totals = str(tmp_path / "holdings"), []
+    for arrived in ([first], [first], [first, same], [first, same, later], [first, same, later, next_day], [next_day]):
+        upsert_holdings(spark, spark.createDataFrame(arrived, TRADES_SCHEMA), table)
+        for _ in range(2):
+            totals.append(tuple(holdings_table(spark, table).select("bought_qty", "sold_qty").first()))
+            compact_holdings(spark, table)
+    assert totals[::2] == totals[1::2] == [(10, 0), (10, 0), (10, 10), (20, 10), (30, 10), (30, 10)]
+
+
+def test_compaction_keeps_current_rows_only_and_removes_only_its_own_folders(spark, tmp_path):
+    trades = spark.createDataFrame(trade_rows(TRADES), TRADES_SCHEMA)
+    foreign, versions, holdings = tmp_path / "versions" / "version=1", str(tmp_path / "versions"), str(tmp_path / "holdings")
+    trades.limit(3).write.parquet(str(foreign))  # written by someone else
+    for _ in range(2):
+        merge_latest(spark, trades, versions)
+        upsert_holdings(spark, trades, holdings, replay=True)
+    before = holdings_table(spark, holdings).collect()
+    tables = {"current": (compaction.CURRENT_TRADES, versions), "holdings": (compaction.HOLDINGS, holdings)}
+    held = len(before)
+    sizes = [{r[0]: r[1:] for r in compaction.compact_tables(spark, tables).collect()} for _ in range(2)]
+    assert sizes[0]["current"] == (2 * len(TRADES) + 3, len(TRADES) + 3) and sizes[1]["current"] == (len(TRADES) + 3,) * 2
+    assert sizes[0]["holdings"][0] > held and sizes[0]["holdings"][1] == held and sizes[1]["holdings"] == (held, held)
+    assert foreign.exists() and current_trades(spark, versions).count() == len(TRADES)
+    ok, why = rows_match(holdings_table(spark, holdings).collect(), before)
+    assert ok, why
