@@ -99,7 +99,8 @@ def upsert_holdings(spark: SparkSession, trades: DataFrame, table_dir: str,
     deltas are appended, and only then are the days recorded in the manifest.
     The newest recorded day is merged again, because only part of it may have
     arrived before.  With ``replay`` all days in ``trades`` are merged again, but
-    for what a compaction has folded.  Returns the days merged in this run; a
+    for what a compaction has folded: of those days, only rows that arrived at or
+    after the latest arrival folded are taken.  Returns the days merged in this run; a
     stopped run resumes at the first day not in the manifest.
     """
     recorded, base = _recorded(spark, table_dir), _base(spark, table_dir)
