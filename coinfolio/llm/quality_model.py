@@ -4,6 +4,9 @@ The model is a sum of lookup tables: one for each feature and one for each of a
 few pairs of features.  The tables are learned by boosting shallow trees in
 cycles, one table at a time, so that each feature explains what the others
 leave.  A text is scored by finding its bins and adding the entries.
+
+Features are counts over the whole text, and how its characters follow each
+other (see ``characters``), which tells texts apart that only look alike.
 """
 
 from __future__ import annotations
@@ -17,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .measures import COUNTS, measure
+from ..functions.joins import bounded_broadcast
+from . import characters, words
+from .measures import counts
 from .storage import stored
 
 BINS = 32
@@ -27,15 +32,17 @@ CYCLES = 150
 RATE = 0.15
 #: Hessian weight below which no leaf is made.
 LEAST_LEAF = 3.0
+#: Values that ``features`` gives for each text.
+FEATURES = 12
 
 
-def features(c: dict[str, np.ndarray]) -> np.ndarray:
-    """One row of features for each text, from its counts."""
-    c = {name: column.astype(float) for name, column in c.items()}
+def features(texts: pa.Array, halves: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """One row of features for each text; ``halves`` and ``tables`` are those of ``characters``."""
+    c = {name: column.astype(float) for name, column in counts(texts).items()}
     n, chars, lines = (np.maximum(c[x], 1) for x in ("n_words", "word_chars", "n_lines"))
     return np.stack([np.log1p(c["n_words"]), c["word_chars"] / n, c["n_symbols"] / n, c["n_dup_lines"] / lines,
                      c["n_repeat_words"] / n, n / lines, c["n_distinct_words"] / n, c["n_upper"] / chars,
-                     c["n_digits"] / chars, c["n_stops"] / n], axis=1)
+                     c["n_digits"] / chars, c["n_stops"] / n, *characters.scores(texts, halves, tables)], axis=1)
 
 
 @dataclass
@@ -145,12 +152,22 @@ def fit(x: np.ndarray, good: np.ndarray) -> AdditiveModel:
     return AdditiveModel(edges, wide_edges, start, single, pairs, joint)
 
 
-def _scored(model: AdditiveModel):
+def _measured(docs: DataFrame, tables: np.ndarray) -> DataFrame:
+    """(doc_id, features) of each document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.chunks(batches):
+            found = features(batch.column("text"), batch.column("half").to_numpy(), tables)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(list(found), pa.list_(pa.float64()))],
+                                             ["doc_id", "features"])
+    return docs.select("doc_id", "text", characters.half().alias("half")).mapInArrow(run, "doc_id long, features array<double>")
+
+
+def _scored(measured: DataFrame, model: AdditiveModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = model.score(features({c: batch.column(c).to_numpy() for c in COUNTS}))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "score"])
-    return run
+            x = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, len(model.edges))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(x))], ["doc_id", "score"])
+    return measured.mapInArrow(run, "doc_id long, score double")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, most_training_rows: int = 50_000) -> DataFrame:
@@ -158,15 +175,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_training_rows: int =
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``quality`` (1 good, 0 bad; others are ignored).  Only the text is an input.
-    The model is fitted on the labelled documents, or on a sample of about
-    ``most_training_rows`` of them, chosen by a hash of the ``doc_id``, where
-    there are more.  Null and empty texts are scored as texts without words.
+    Character sequences are counted in all labelled documents.  The model is
+    fitted on these, or on a sample of about ``most_training_rows`` of them,
+    chosen by a hash of the ``doc_id``, where there are more.  Null and empty
+    texts are scored as texts without words.
     """
-    counted = stored(measure(docs, "doc_id"), "measures")
     labelled = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("quality"))
+    tables = characters.learn(docs.select("doc_id", "text").join(bounded_broadcast(labelled), "doc_id"))
+    measured = stored(_measured(docs, tables), "features")
     parts = 1 << 20
     share = min(1.0, most_training_rows / max(labelled.count(), 1))
-    rows = (counted.join(labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < share * parts), "doc_id")
+    rows = (measured.join(labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < share * parts), "doc_id")
             .orderBy("doc_id").toPandas())
-    model = fit(features({c: rows[c].to_numpy() for c in COUNTS}), rows["quality"].to_numpy(float))
-    return counted.mapInArrow(_scored(model), "doc_id long, score double")
+    x = np.stack(rows["features"]) if len(rows) else np.zeros((0, FEATURES))
+    return _scored(measured, fit(x, rows["quality"].to_numpy(float)))

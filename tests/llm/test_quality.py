@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from coinfolio.llm import quality_model, quality_rules
+from coinfolio.llm import characters, quality_model, quality_rules
 from coinfolio.llm.measures import counts
 
 
@@ -92,3 +92,35 @@ def test_pairs_learn_what_single_features_cannot():
     model = quality_model.fit(x[:3000], good[:3000])
     assert ((model.score(x[3000:]) > 0.5) == good[3000:]).mean() > 0.9
     assert (0, 1) in model.pairs
+
+
+def test_triples_stay_inside_their_texts():
+    texts = pa.array(["", "abca", None, "é", "x", "ABC ab", ""])
+    groups = np.array([0, 0, 1, 1, 0, 1, 1])
+    kind, size = characters._KIND, characters.KINDS
+    expected = np.zeros((2, size**3), int)
+    for text, group in zip(texts.to_pylist(), groups):
+        data = (text or "").encode()
+        for a, b, c in zip(data, data[1:], data[2:]):
+            expected[group, (kind[a] * size + kind[b]) * size + kind[c]] += 1
+    assert (characters.count_triples(texts, groups, 2) == expected).all()
+    score = np.random.default_rng(2).random((2, 2, size**3)).astype(np.float32)
+    found = characters.scores(texts, groups, score)
+    for i, (text, group) in enumerate(zip(texts.to_pylist(), groups)):
+        own = characters.count_triples(pa.array([text], pa.string()), np.array([0]), 1)[0]
+        assert np.allclose(found[:, i], score[:, group] @ own / max(own.sum(), 1))
+    assert not characters.scores(pa.array([None, "ab"]), np.array([0, 1]), score).any()
+
+
+def test_bad_texts_that_look_like_good_ones(spark, table):
+    """Made-up words of syllables (good), and the same kind of words with their letters in any order (bad)."""
+    draw, rows = random.Random(4), []
+    for i in range(900):
+        words = ["".join(draw.choices(["ba", "de", "ki", "lo", "mu", "ra", "te"], k=draw.randint(1, 4))) for _ in range(60)]
+        if i % 4 == 0:
+            words = ["".join(draw.sample(w, len(w))) for w in words]
+        rows.append((i, " ".join(words), int(i % 4 > 0)))
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows if i % 3], "doc_id long, quality long")
+    scores = {r.doc_id: r.score for r in quality_model.score_quality(table([r[:2] for r in rows]), labels).collect()}
+    right = [(scores[i] >= 0.5) == bool(q) for i, _, q in rows if i % 3 == 0]
+    assert sum(right) >= 0.97 * len(right)
