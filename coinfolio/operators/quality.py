@@ -75,7 +75,7 @@ QUARANTINE_CODES = ["bad_fee", "bad_quantity", "bad_side", "null_id", "null_time
 
 
 def quarantine_checks(trades: DataFrame, members: DataFrame, prices: DataFrame) -> DataFrame:
-    """Every trade with ``reasons``: the sorted codes of the checks it fails.
+    """Every trade with ``reasons``, the sorted codes of the checks it fails, and ``held``, whether it fails any.
 
     Member existence: the ids of the ledger that are not in ``members`` are
     found first (distinct ids anti-joined to the member table -- only ids are
@@ -110,14 +110,13 @@ def quarantine_checks(trades: DataFrame, members: DataFrame, prices: DataFrame)
     }
     reasons = F.filter(F.array(*[F.when(checks[c], F.lit(c)) for c in QUARANTINE_CODES]),
                        lambda x: x.isNotNull())
-    return rows.select(*TRADE_COLUMNS, reasons.alias("reasons"))
+    return rows.select(*TRADE_COLUMNS, reasons.alias("reasons")).withColumn("held", F.size("reasons") > 0)
 
 
 def split_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean trades unchanged, quarantined rows with their reasons)."""
-    failed = F.size("reasons") > 0
-    clean = checked.where(~failed).select(*TRADE_COLUMNS)
-    held = checked.where(failed).select("txn_id", "member_id", "ticker", "txn_date",
+    clean = checked.where(~F.col("held")).select(*TRADE_COLUMNS)
+    held = checked.where("held").select("txn_id", "member_id", "ticker", "txn_date",
                                         "recorded_at", "reasons")
     return clean, held
 

@@ -14,11 +14,12 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..operators import quality as Q
 from ..operators.approx import monthly_trader_sketches, traders_in_period
 from ..sources.sinks import drop_session_table, new_work_dir, read_latest, session_table, shared_dir, write_table
-from ..sources.tables import load_ledger, read_trades
+from ..sources.tables import TRADES_SCHEMA, load_ledger, read_trades
 from ..streaming.merges import current_trades, holdings_table, merge_latest, upsert_holdings
 from . import portfolio_reports, price_reports, strategy_reports
 from .sqltext import dbl, qty
@@ -63,14 +64,17 @@ def write_priced_trades(spark: SparkSession, data_dir: str, out_dir: str,
     write_table(strategy_reports.priced_trades_for(spark, data_dir, name), out_dir)
 
 
-def quarantine_trades(spark: SparkSession, data_dir: str, clean_dir: str,
-                      quarantine_dir: str) -> None:
-    """Split the trade feed into clean rows and quarantined rows with reasons."""
+def quarantine_trades(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Check the trade feed once and write it parted into clean and held rows; ``checked_trades`` reads both."""
     led = load_ledger(spark, data_dir)
-    checked = Q.quarantine_checks(led.trades, led.members, led.prices)
-    clean, held = Q.split_quarantine(checked)
-    write_table(clean, clean_dir)
-    write_table(held, quarantine_dir)
+    write_table(Q.quarantine_checks(led.trades, led.members, led.prices), out_dir, partition_by=["held"])
+
+
+def checked_trades(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The clean trades, and the quarantined ones with reasons; each reads only its own part of the table."""
+    schema = T.StructType([*TRADES_SCHEMA, T.StructField("reasons", T.ArrayType(T.StringType())),
+                           T.StructField("held", T.BooleanType())])
+    return Q.split_quarantine(read_latest(spark, out_dir, schema))
 
 
 # --------------------------------------------------------------------------
@@ -115,10 +119,10 @@ def priced_trade_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the tables of clean and of quarantined trades; returns the latter."""
-    work = built_table(spark, data_dir, "quarantine")
-    quarantine_trades(spark, data_dir, os.path.join(work, "clean"), os.path.join(work, "held"))
-    return read_latest(spark, os.path.join(work, "held"))
+    """Build the table of clean and quarantined trades; returns the latter."""
+    table = built_table(spark, data_dir, "checked-trades")
+    quarantine_trades(spark, data_dir, table)
+    return checked_trades(spark, table)[1]
 
 
 def current_trades_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -100,12 +101,15 @@ def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().getParent().toString() for found in store.globStatus(marker) or [])
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete run of a table written by ``write_table``."""
+def read_latest(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The newest complete run of a table written by ``write_table``.
+
+    A partitioned table without rows has no files, so it can only be read with its ``schema``.
+    """
     runs = committed_folders(spark, os.path.join(path, "run=*"))
     if not runs:
         raise FileNotFoundError(f"no committed run under {path}")
-    return spark.read.parquet(runs[-1])
+    return (spark.read.schema(schema) if schema else spark.read).parquet(runs[-1])
 
 
 def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -21,10 +21,12 @@ from .jobs import (
     start_trade_dedup,
 )
 from .merges import (
+    compact_current_trades,
     compact_holdings,
     current_trades,
     day_deltas,
     holdings_table,
+    live_trades,
     merge_latest,
     processed_days,
     upsert_holdings,
@@ -32,9 +34,9 @@ from .merges import (
 from .pricing import priced_trades_table, start_priced_trades
 
 __all__ = [
-    "bursts_table", "clean_trades_table", "compact_bursts", "compact_daily_volume", "compact_holdings",
+    "bursts_table", "clean_trades_table", "compact_bursts", "compact_current_trades", "compact_daily_volume", "compact_holdings",
     "compact_net_positions", "compact_scorecard_sums", "current_trades", "daily_volume_table", "day_deltas",
-    "holdings_table", "merge_latest", "net_positions_table", "priced_trades_table", "processed_days",
+    "holdings_table", "live_trades", "merge_latest", "net_positions_table", "priced_trades_table", "processed_days",
     "read_price_feed", "read_trade_feed", "run_to_end", "start_daily_ticker_volume", "start_net_positions",
     "start_priced_trades", "start_scorecard_refresh", "start_trade_dedup", "start_trading_bursts", "upsert_holdings",
 ]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.sinks import committed_folders, discard
 from . import change_log
 from .jobs import compact_daily_volume, compact_net_positions, compact_scorecard_sums
-from .merges import compact_holdings, live_holdings
+from .merges import compact_current_trades, compact_holdings, live_holdings, live_trades
 
 
 class Kind(NamedTuple):
@@ -32,18 +32,15 @@ def _logged(fold: Callable[[SparkSession, str], None]) -> Kind:
     return Kind(["kind=*/last=*/attempt=*"], lambda spark, table: list(change_log.live_folders(spark, table).values()), fold)
 
 
-def _newest_of(pattern: str) -> Kind:
-    """Full copies, of which the newest counts; there is nothing to fold."""
-    def live(spark: SparkSession, table: str) -> list[str]:
-        number = lambda folder: folder.rpartition("=")[2].zfill(40)
-        return sorted(committed_folders(spark, os.path.join(table, pattern)), key=number)[-1:]
-
-    return Kind([pattern], live, lambda spark, table: None)
+def _newest_run(spark: SparkSession, table: str) -> list[str]:
+    return committed_folders(spark, os.path.join(table, "run=*"))[-1:]
 
 
 HOLDINGS = Kind(["base/attempt=*", "deltas/attempt=*"], live_holdings, compact_holdings)
 DAILY_VOLUME, NET_POSITIONS, SCORECARD_SUMS = map(_logged, (compact_daily_volume, compact_net_positions, compact_scorecard_sums))
-CURRENT_TRADES, SCORECARDS = _newest_of("version=*"), _newest_of("run=*")
+CURRENT_TRADES = Kind(["version=*", "after=*/attempt=*"], live_trades, compact_current_trades)
+#: Full copies, of which the newest counts; there is nothing to fold.
+SCORECARDS = Kind(["run=*"], _newest_run, lambda spark, table: None)
 
 
 def _rows(spark: SparkSession, kind: Kind, table_dir: str) -> int:

@@ -10,8 +10,9 @@ that Spark combines on read:
   have been loaded in part, so every run merges it again.  ``compact_holdings``
   folds all days into one base, which remembers the latest arrival and what came
   with it: later runs take only arrivals from that moment on, less those rows.
-* current trades: numbered versions, each the full table; a new version is
-  the latest row per ``txn_id`` over the previous version plus the arrivals.
+* current trades: numbered versions, each the full table, and beside each what
+  was merged after it (``after=N``).  A merge writes only the arrivals, readers take
+  the latest row per ``txn_id``, and ``compact_current_trades`` writes the next version.
 Nothing is deleted or overwritten here; see ``compaction``.
 """
 
@@ -28,8 +29,9 @@ from pyspark.sql import types as T
 from ..functions.joins import bounded_broadcast
 from ..functions.ledger import BUY, SELL, is_side
 from ..functions.money import QTY
-from ..operators.quality import TRADE_COLUMNS, latest_versions
+from ..operators.quality import latest_versions
 from ..sources.sinks import committed_folders, new_run_id, note_written
+from ..sources.tables import TRADES_SCHEMA
 
 HOLDING_KEYS = ["member_id", "ticker"]
 # Totals below 1e22 units; narrower than decimal(38,8) so their difference
@@ -196,35 +198,57 @@ def table_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(int(f.rpartition("=")[2]) for f in folders)
 
 
+def _newest_version(spark: SparkSession, table_dir: str) -> int:
+    return max(table_versions(spark, table_dir), default=0)
+
+
+def live_trades(spark: SparkSession, table_dir: str) -> list[str]:
+    """The folders that make up the current-trades table: the newest version, then what was merged since."""
+    newest = _newest_version(spark, table_dir)
+    return [folder for part in (f"version={newest}", f"after={newest}/attempt=*")
+            for folder in committed_folders(spark, os.path.join(table_dir, part))]
+
+
 def current_trades(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest version of the current-trades table, or None before the first merge."""
-    versions = table_versions(spark, table_dir)
-    if not versions:
+    """The latest row of each trade id, or None before the first merge."""
+    folders = live_trades(spark, table_dir)
+    if not folders:
         return None
-    return spark.read.parquet(os.path.join(table_dir, f"version={versions[-1]}"))
+    rows = spark.read.schema(TRADES_SCHEMA).parquet(*folders)
+    return rows if len(folders) == 1 else latest_versions(rows)  # one folder has each id once
 
 
-def merge_latest(spark: SparkSession, arrivals: DataFrame, table_dir: str) -> int:
-    """Merge arrivals into the current-trades table; returns the new version number.
+def merge_latest(spark: SparkSession, arrivals: DataFrame, table_dir: str) -> None:
+    """Merge arrivals into the current-trades table, at the cost of the arrivals alone.
 
     The greatest ``recorded_at`` wins per ``txn_id``, so an older version
     arriving late never replaces a newer one, and merging the same input again
     yields the same rows.  Rows without a ``txn_id`` cannot be keyed and are
     left out.
     """
-    versions = table_versions(spark, table_dir)
-    incoming = arrivals.select(*TRADE_COLUMNS)
+    folder = os.path.join(table_dir, f"after={_newest_version(spark, table_dir)}", f"attempt={new_run_id()}")
+    latest_versions(arrivals).write.parquet(note_written(spark, folder))
+
+
+def compact_current_trades(spark: SparkSession, table_dir: str) -> None:
+    """Store each current trade once, in a new version; without a merge since the last one, nothing is done.
+
+    Until the version is complete, readers use the one before and what was merged since.
+    """
+    version = _newest_version(spark, table_dir)
+    if not committed_folders(spark, os.path.join(table_dir, f"after={version}", "attempt=*")):
+        return
     current = current_trades(spark, table_dir)
-    combined = incoming if current is None else current.select(*TRADE_COLUMNS).unionByName(incoming)
-    merged = latest_versions(combined)
-    version = (versions[-1] + 1) if versions else 1
     while True:
         # A folder left by an interrupted write is not a version; its number
         # is skipped rather than the folder removed.
+        version += 1
+        folder = os.path.join(table_dir, f"version={version}")
         try:
-            folder = os.path.join(table_dir, f"version={version}")
-            merged.write.mode("errorifexists").parquet(folder)
+            current.write.mode("errorifexists").parquet(folder)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+        else:
             note_written(spark, folder)
-            return version
-        except AnalysisException:
-            version += 1
+            return

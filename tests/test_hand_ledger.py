@@ -16,6 +16,7 @@ from coinfolio.plans import portfolio_reports as pr
 from coinfolio.plans import price_reports as px
 from coinfolio.plans import strategy_reports as sr
 from coinfolio.plans import trade_reports as tr
+from coinfolio.sources.tables import TRADES_SCHEMA
 
 from .ledger_builder import MEMBERS, PRICES, TRADES, with_trade, write_ledger
 
@@ -271,10 +272,13 @@ def test_jobs_write_tables(spark, tmp_path_factory, base):
     runs = committed_folders(spark, os.path.join(out, "year_end_prices", "run=*"))
     assert len(runs) == 2  # the first run is kept; readers take the newest
     assert read_latest(spark, os.path.join(out, "year_end_prices")).count() == 8
-    jobs.quarantine_trades(spark, base, os.path.join(out, "clean"), os.path.join(out, "held"))
-    held = read_latest(spark, os.path.join(out, "held")).collect()
-    assert [(r.txn_id, list(r.reasons)) for r in held] == [(7, ["unpriced"])]
-    assert read_latest(spark, os.path.join(out, "clean")).count() == 9
+    jobs.quarantine_trades(spark, base, os.path.join(out, "checked"))
+    clean, held = jobs.checked_trades(spark, os.path.join(out, "checked"))
+    assert [(r.txn_id, list(r.reasons)) for r in held.collect()] == [(7, ["unpriced"])]
+    assert clean.count() == 9 and clean.columns == [f.name for f in TRADES_SCHEMA]
+    nothing = _variant(spark, tmp_path_factory, trades=[])
+    jobs.quarantine_trades(spark, nothing, os.path.join(out, "checked"))
+    assert [part.count() for part in jobs.checked_trades(spark, os.path.join(out, "checked"))] == [0, 0]
     jobs.write_scorecards(spark, base, os.path.join(out, "scorecards"))
     assert read_latest(spark, os.path.join(out, "scorecards")).count() == 4  # Ada x2, Ben, Eve
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from coinfolio.streaming import (
     current_trades,
     daily_volume_table,
     holdings_table,
+    live_trades,
     merge_latest,
     net_positions_table,
     processed_days,
@@ -236,3 +238,26 @@ def test_compaction_keeps_current_rows_only_and_removes_only_its_own_folders(spa
     assert foreign.exists() and current_trades(spark, versions).count() == len(TRADES)
     ok, why = rows_match(holdings_table(spark, holdings).collect(), before)
     assert ok, why
+
+
+def test_merges_write_arrivals_only_and_go_on_after_compaction(spark, tmp_path):
+    """Three versions of one trade, merged out of order around a compaction that first stops halfway."""
+    first = trade_rows(TRADES)[0]
+    second, third = (_changed(first, first[0], recorded_at=first[8] + dt.timedelta(days=d), quantity=Decimal(d)) for d in (1, 2))
+    table, merge = str(tmp_path / "current"), lambda *rows: merge_latest(spark, spark.createDataFrame(rows, TRADES_SCHEMA), table)
+    quantity = lambda: {r.txn_id: int(r.quantity) for r in current_trades(spark, table).collect()}
+    merge(*trade_rows(TRADES))
+    merge(second)
+    assert sorted(spark.read.parquet(f).count() for f in live_trades(spark, table)) == [1, len(TRADES)]
+    before = quantity()
+    assert before[first[0]] == 1 and len(before) == len(TRADES)
+    spark.createDataFrame([third], TRADES_SCHEMA).write.parquet(os.path.join(table, "version=1"))
+    (tmp_path / "current" / "version=1" / "_SUCCESS").rename(tmp_path / "marker")  # a stopped compaction
+    assert quantity() == before
+    for _ in range(2):
+        assert compaction.compact_table(spark, compaction.CURRENT_TRADES, table)[1] == len(TRADES)
+        assert quantity() == before and len(live_trades(spark, table)) == 1
+    merge(first)
+    assert quantity() == before
+    merge(third)
+    assert quantity() == before | {first[0]: 2}
