@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -46,6 +47,30 @@ def test_mix_meets_its_targets(spark, monkeypatch):
     assert source_mixing.mix_sources(docs.limit(0), F.col("n")).count() == 0
 
 
+@pytest.mark.parametrize("share,most", [(1.5, 2.0), (0.3, 1.0)])
+def test_copies_are_the_whole_numbers_crossed(spark, monkeypatch, share, most):
+    """For each source there is one offset at which its running sum gives every copy, up to the end of each size class."""
+    monkeypatch.setattr(source_mixing, "CELL_ROWS", 10)
+    draw = random.Random(6)
+    rows = [(i, draw.choice(["a", "a", "a", "b", None]), int(draw.paretovariate(0.7))) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n long")
+    found = source_mixing.mix_sources(docs, F.col("n"), share=share, most=most).select("document.*", "target", "source_size", "copies")
+    by_source = {}
+    for r in found.collect():
+        by_source.setdefault(r.source, []).append(r)
+    assert len(by_source) == 3
+    for own in by_source.values():
+        rate, low, high, seen, taken = own[0].target / own[0].source_size, 0.0, 1.0, 0, 0
+        classes = {}
+        for r in own:
+            classes.setdefault(math.floor(4 * math.log2(r.n + 1)), []).append(r.copies)
+        assert {c for copies in classes.values() for c in copies} <= {math.floor(rate), math.ceil(rate)}
+        for _, copies in sorted(classes.items()):
+            seen, taken = seen + len(copies), taken + sum(copies)
+            low, high = max(low, taken - rate * seen), min(high, taken + 1 - rate * seen)
+        assert low < high
+
+
 def test_shards_fit(spark, table, writer, tmp_path):
     rows = [(i, "é" * (i % 50)) for i in range(400)] + [(1000, "a" * 5000), (1001, None), (1001, None), (1002, ""), (None, "b")]
     sharded = sharding.shard(table(rows).withColumn("shard", F.lit("old")), most_bytes=1000)

@@ -1,5 +1,8 @@
 import math
 import random
+import re
+import string
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -18,6 +21,33 @@ def test_counts_of_a_text():
         "n_upper": [0, 0, 0, 0], "n_digits": [1, 0, 0, 0], "n_stops": [0, 0, 0, 0]}
 
 
+def plain_counts(text):
+    """The counts of one text by loops over its words, lines and characters."""
+    text = text or ""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+    often = Counter(windows)
+    repeated = {i + k for i, window in enumerate(windows) if often[window] > 1 for k in range(8)}
+    among = lambda marks: sum(c in marks for c in text)
+    return {"n_words": len(words), "n_chars": len(text), "word_chars": sum(map(len, words)), "n_symbols": among("#*$%&|<>"),
+            "n_dup_lines": len(lines) - len(set(lines)), "n_repeat_words": len(repeated), "n_lines": len(lines),
+            "n_distinct_words": len(set(words)), "n_upper": among(string.ascii_uppercase), "n_digits": among(string.digits),
+            "n_stops": among(".,;:!?")}
+
+
+def test_counts_equal_plain_loops():
+    """Made-up texts of few different words, so that lines and windows recur; one has over a million characters."""
+    draw = random.Random(11)
+    pieces = ["a", "B1", "é", "\u3000", "x.", "|", "10%", "😀", "\x1f", "ab"]
+    texts = ["".join(draw.choice(pieces[:draw.randint(2, 10)]) + draw.choice([" ", " ", " ", "\n", "\r\n", "\t", ""])
+                     for _ in range(draw.randint(0, 120))) for _ in range(400)]
+    texts += [None, "", " \n\n ", " ".join(str(draw.randrange(400)) for _ in range(300_000)), "a b c d e f g h i a b c d e f g h"]
+    found = counts(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert {name: int(column[i]) for name, column in found.items()} == plain_counts(text)
+
+
 def test_binomial_bound_is_exact():
     for n, k, p in ((50, 1, 0.1), (2000, 5, 0.01), (400, 0, 0.005), (5, 0, 0.5)):
         exact = sum(math.comb(n, i) * p**i * (1 - p)**(n - i) for i in range(k + 1))
