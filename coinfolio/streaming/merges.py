@@ -37,6 +37,8 @@ HOLDING_KEYS = ["member_id", "ticker"]
 # Totals below 1e22 units; narrower than decimal(38,8) so their difference
 # keeps all 8 decimals.
 QTY_TOTAL = "decimal(30,8)"
+# Arrivals that one task of a merge adds up.
+_ROWS_PER_TASK = 500_000
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("arrival_day", T.DateType()),
@@ -49,7 +51,7 @@ MANIFEST_SCHEMA = T.StructType([
 # --------------------------------------------------------------------------
 
 def day_deltas(trades: DataFrame, newest: dt.datetime | None = None) -> DataFrame:
-    """Per arrival day, member and ticker: bought, sold, last trade time and last arrival.
+    """Per ``arrival_day``, member and ticker: bought, sold, last trade time and last arrival.
 
     ``newest_bought`` and ``newest_sold`` are the parts that arrived exactly at ``newest``.
     """
@@ -59,7 +61,7 @@ def day_deltas(trades: DataFrame, newest: dt.datetime | None = None) -> DataFram
     def total(rows: Column, name: str) -> Column:
         return F.coalesce(F.sum(F.when(rows, q)), F.lit(0).cast(QTY)).cast(QTY_TOTAL).alias(name)
 
-    return (trades.withColumn("arrival_day", F.to_date(arrived)).groupBy("arrival_day", *HOLDING_KEYS)
+    return (trades.groupBy("arrival_day", *HOLDING_KEYS)
             .agg(total(is_side("txn_type", BUY), "bought_qty"), total(is_side("txn_type", SELL), "sold_qty"),
                  total(is_side("txn_type", BUY) & at_newest, "newest_bought"),
                  total(is_side("txn_type", SELL) & at_newest, "newest_sold"),
@@ -114,8 +116,12 @@ def upsert_holdings(spark: SparkSession, trades: DataFrame, table_dir: str,
         trades = trades.where(~day.isin(folded) | (arrived >= F.lit(mark)))
     if not replay:
         trades = trades.where(~day.isin(sorted(recorded)[:-1]))
-    newest, again = trades.agg(F.max(arrived), F.bool_or(arrived == F.lit(mark))).first()
-    deltas = day_deltas(trades, newest)
+    newest, again, rows = trades.agg(F.max(arrived), F.bool_or(arrived == F.lit(mark)), F.count("*")).first()
+    # Arrivals hardly repeat a day, member and ticker, so they are moved once, as they are, and added up where they arrive.
+    # Ranges of days and members are of similar size, also where one day has most of the rows.
+    ranges = (trades.select(*HOLDING_KEYS, "txn_type", "quantity", "txn_time", "recorded_at", day.alias("arrival_day"))
+              .repartitionByRange(rows // _ROWS_PER_TASK + 1, "arrival_day", "member_id"))
+    deltas = day_deltas(ranges, newest)
     if again:  # the base holds some of these rows already
         held = spark.read.parquet(base).where((F.col("newest_bought") != 0) | (F.col("newest_sold") != 0))
         less = {name: (-F.col(f"newest_{name.partition('_')[0]}")) for name in ("bought_qty", "sold_qty")}
@@ -125,8 +131,7 @@ def upsert_holdings(spark: SparkSession, trades: DataFrame, table_dir: str,
             F.lit(None).cast("timestamp_ntz").alias("last_txn_time"), "last_recorded_at"))
     attempt = new_run_id()
     folder = os.path.join(table_dir, "deltas", f"attempt={attempt}")
-    # Ranges of days and members are of similar size, also where one day has most of the rows.
-    deltas.repartitionByRange("arrival_day", "member_id").write.parquet(note_written(spark, folder))
+    deltas.write.parquet(note_written(spark, folder))
     days = sorted(r[0] for r in spark.read.parquet(folder).select("arrival_day").distinct().collect())
     if days:
         merged = spark.createDataFrame([(d, attempt) for d in days], MANIFEST_SCHEMA)
