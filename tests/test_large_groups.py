@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from coinfolio.operators.portfolio import traded_value_subtotals
 from coinfolio.sources.sinks import new_work_dir
 from coinfolio.sources.tables import MEMBERS_SCHEMA, PRICES_SCHEMA, TRADES_SCHEMA
 from coinfolio.streaming import upsert_holdings
@@ -29,6 +30,16 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
 
 
+def test_subtotals_keep_members_in_place(ledger):
+    members, prices, trades = ledger
+    report = traded_value_subtotals(trades, members, prices)
+    assert "Expand" not in plan(report)
+    whole = report.where("region_total and ticker_total and year_total").first()
+    assert (whole["trade_count"], whole["traders"], whole["bought_value"]) == (80, 40, 160.0)
+    region = report.where("not region_total and region is null and ticker_total and year_total").first()
+    assert (region["trade_count"], region["traders"]) == (40, 20)
+
+
 def test_merge_parts_arrivals_by_their_number(spark, ledger, monkeypatch):
     monkeypatch.setattr("coinfolio.streaming.merges._ROWS_PER_TASK", 20)
     table = new_work_dir(spark, "many-parts")
