@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import spread
 from ..functions.ledger import BUY, SELL, is_side, month_start
 from ..functions.money import QTY, exact_mean2, r2, ratio2
 
@@ -98,7 +99,7 @@ def activity_streaks(trades: DataFrame) -> DataFrame:
     row per active day of one member, bounded by the calendar however many
     trades the member makes.  Ties on length keep the earliest run.
     """
-    days = trades.select("member_id", "txn_date").where(F.col("txn_date").isNotNull()).distinct()
+    days = spread(trades.select("member_id", "txn_date").where(F.col("txn_date").isNotNull()).distinct(), "member_id")
     w = Window.partitionBy("member_id").orderBy("txn_date")
     islands = days.withColumn("island", F.date_sub("txn_date", F.row_number().over(w)))
     runs = islands.groupBy("member_id", "island").agg(

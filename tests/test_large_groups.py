@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from coinfolio.operators import activity
 from coinfolio.operators.portfolio import traded_value_subtotals
 from coinfolio.sources.sinks import new_work_dir
 from coinfolio.sources.tables import MEMBERS_SCHEMA, PRICES_SCHEMA, TRADES_SCHEMA
@@ -30,6 +31,13 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
 
 
+def test_members_are_dealt_to_all_shuffle_partitions(spark, ledger):
+    _, _, trades = ledger
+    n = spark.conf.get("spark.sql.shuffle.partitions")
+    for report in (activity.activity_streaks(trades),):
+        assert f", {n}), REPARTITION_BY_NUM" in plan(report)
+
+
 def test_subtotals_keep_members_in_place(ledger):
     members, prices, trades = ledger
     report = traded_value_subtotals(trades, members, prices)
