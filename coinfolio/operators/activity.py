@@ -122,8 +122,8 @@ def cohort_retention(trades: DataFrame, members: DataFrame) -> DataFrame:
     all are listed, also those in which nobody of the cohort trades.
     """
     month = F.year("txn_date") * 12 + F.month("txn_date")
-    months = (trades.where("txn_date is not null").select("member_id", month.alias("month")).distinct()
-              .join(members.select("member_id").distinct(), "member_id", "left_semi")
+    traded = trades.where("txn_date is not null").select("member_id", month.alias("month")).distinct()
+    months = (spread(traded, "member_id").join(members.select("member_id").distinct(), "member_id")
               .withColumn("first", F.min("month").over(Window.partitionBy("member_id"))))
     active = months.groupBy("first", (F.col("month") - F.col("first")).alias("since")).agg(F.count("*").alias("n"))
     cohorts = active.groupBy("first").agg(F.map_from_entries(F.collect_list(F.struct("since", "n"))).alias("by_month"))

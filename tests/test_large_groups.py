@@ -32,9 +32,9 @@ def plan(df) -> str:
 
 
 def test_members_are_dealt_to_all_shuffle_partitions(spark, ledger):
-    _, _, trades = ledger
+    members, _, trades = ledger
     n = spark.conf.get("spark.sql.shuffle.partitions")
-    for report in (activity.activity_streaks(trades),):
+    for report in (activity.activity_streaks(trades), activity.cohort_retention(trades, members)):
         assert f", {n}), REPARTITION_BY_NUM" in plan(report)
 
 
