@@ -33,11 +33,11 @@ def append(rows: DataFrame, batch_id: int, table_dir: str, partition_by: str | N
            sort_by: list[str] | None = None) -> str:
     """Store the rows of one batch; repeating the batch replaces them.  Returns their folder.
 
-    Rows stored by ``sort_by`` lie in files of similar size, and readers that
-    filter on its first column skip most of them.
+    Each task sorts its own rows by ``sort_by``, so that readers that filter on its
+    first column skip most of a file; the rows aren't moved again for it.
     """
     if sort_by:
-        rows = rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+        rows = rows.sortWithinPartitions(*sort_by)
     return _write(rows, table_dir, "batch", batch_id, partition_by)
 
 

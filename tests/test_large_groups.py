@@ -12,7 +12,7 @@ from coinfolio.operators import activity
 from coinfolio.operators.portfolio import traded_value_subtotals
 from coinfolio.sources.sinks import new_work_dir
 from coinfolio.sources.tables import MEMBERS_SCHEMA, PRICES_SCHEMA, TRADES_SCHEMA
-from coinfolio.streaming import upsert_holdings
+from coinfolio.streaming import change_log, upsert_holdings
 
 DAY = dt.date(2020, 1, 1)
 NOON = dt.datetime(2020, 1, 1, 12)
@@ -53,3 +53,10 @@ def test_merge_parts_arrivals_by_their_number(spark, ledger, monkeypatch):
     table = new_work_dir(spark, "many-parts")
     upsert_holdings(spark, ledger[2], table)
     assert len(spark.read.parquet(os.path.join(table, "deltas")).inputFiles()) > 3
+
+
+def test_sorted_rows_are_stored_by_the_tasks_that_have_them(spark, ledger):
+    table = new_work_dir(spark, "sorted")
+    change_log.append(ledger[2].repartition(3), 0, table, sort_by=["recorded_at", "txn_id"])
+    stored = change_log.read(spark, table, TRADES_SCHEMA)
+    assert len(stored.inputFiles()) == 3 and stored.count() == 80
