@@ -15,6 +15,7 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.sinks import committed_folders, new_run_id, note_written
@@ -25,7 +26,7 @@ def _write(rows: DataFrame, table_dir: str, kind: str, last: int, partition_by:
     writer = rows.write
     if partition_by:
         writer = rows.repartition(partition_by).write.partitionBy(partition_by)
-    writer.parquet(note_written(rows.sparkSession, folder))
+    writer.option("compression", "zstd").parquet(note_written(rows.sparkSession, folder))
     return folder
 
 
@@ -61,7 +62,7 @@ def read(spark: SparkSession, table_dir: str, schema: T.StructType, before: int
     """The rows of all batches, to be combined by the caller."""
     folders = live_folders(spark, table_dir, before)
     if not folders:
-        return spark.createDataFrame([], schema)
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     return spark.read.schema(schema).option("basePath", table_dir).parquet(*folders.values()).select(*schema.names)
 
 

@@ -10,11 +10,15 @@ and a restart from the checkpoint neither skips nor double-counts a row.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.joins import bounded_broadcast
 from ..functions.ledger import BUY, SELL, signed_qty
 from ..functions.money import QTY
 from ..operators.market import snapshot_one_price
@@ -33,6 +37,8 @@ from . import change_log
 
 POSITION_KEYS = ["member_id", "ticker"]
 VOLUME_KEYS = ["ticker", "txn_date", "txn_type"]
+# Most stored trades that are sent to every task.
+_BROADCAST_TRADES = 200_000
 
 POSITIONS = (T.StructType().add("member_id", "string").add("ticker", "string").add("net_qty", T.DecimalType(38, 8))
              .add("trade_count", "long").add("last_recorded_at", T.TimestampNTZType()))
@@ -122,6 +128,16 @@ def compact_daily_volume(spark: SparkSession, table_dir: str) -> None:
 # Resent-row removal
 # --------------------------------------------------------------------------
 
+def rows_not_in(rows: DataFrame, before: DataFrame) -> DataFrame:
+    """The distinct trades that ``before`` lacks, nulls being equal.
+
+    If ``before`` is small, it is sent to every task, and the trades are moved only once.
+    """
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"before.{c}")) for c in TRADE_COLUMNS]
+    return rows.dropDuplicates().alias("new").join(
+        bounded_broadcast(before, _BROADCAST_TRADES).alias("before"), reduce(and_, same), "left_anti")
+
+
 def append_new_rows(batch: DataFrame, batch_id: int, table_dir: str) -> str:
     """Store the distinct trades of a batch that no earlier batch brought; returns their folder.
 
@@ -132,7 +148,7 @@ def append_new_rows(batch: DataFrame, batch_id: int, table_dir: str) -> str:
     first, last = rows.agg(F.min(arrived), F.max(arrived)).first()
     before = change_log.read(batch.sparkSession, table_dir, TRADES_SCHEMA, before=batch_id).where(
         arrived.between(F.lit(first), F.lit(last)) | arrived.isNull())
-    return change_log.append(rows.subtract(before), batch_id, table_dir, sort_by=["recorded_at", "txn_id"])
+    return change_log.append(rows_not_in(rows, before), batch_id, table_dir, sort_by=["recorded_at", "txn_id"])
 
 
 def start_trade_dedup(trades: DataFrame, checkpoint_dir: str, table_dir: str) -> StreamingQuery:

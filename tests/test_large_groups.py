@@ -13,6 +13,7 @@ from coinfolio.operators.portfolio import traded_value_subtotals
 from coinfolio.sources.sinks import new_work_dir
 from coinfolio.sources.tables import MEMBERS_SCHEMA, PRICES_SCHEMA, TRADES_SCHEMA
 from coinfolio.streaming import change_log, upsert_holdings
+from coinfolio.streaming.jobs import rows_not_in
 
 DAY = dt.date(2020, 1, 1)
 NOON = dt.datetime(2020, 1, 1, 12)
@@ -60,3 +61,10 @@ def test_sorted_rows_are_stored_by_the_tasks_that_have_them(spark, ledger):
     change_log.append(ledger[2].repartition(3), 0, table, sort_by=["recorded_at", "txn_id"])
     stored = change_log.read(spark, table, TRADES_SCHEMA)
     assert len(stored.inputFiles()) == 3 and stored.count() == 80
+
+
+def test_repeats_are_found_by_moving_new_trades_once(spark, ledger):
+    trades = ledger[2]
+    new = rows_not_in(trades.union(trades), trades.where("txn_id < 30"))
+    assert plan(new).count("Exchange hashpartitioning") == 1
+    assert sorted(r["txn_id"] for r in new.collect()) == list(range(30, 80))
