@@ -174,6 +174,11 @@ def _add_side_rows(stored: DataFrame) -> DataFrame:
         *[F.sum(c).alias(c) for c in SIDE_ROWS.names if c not in keys]), SIDE_ROWS)
 
 
+def member_sums(stored: DataFrame) -> DataFrame:
+    """All sums of each member and ticker in one row; dealt by member, so that members can be joined to them in place."""
+    return pivot_sides(_add_side_rows(stored.repartition("member_id")), POSITION_KEYS)
+
+
 def start_scorecard_refresh(trades: DataFrame, members: DataFrame, prices: DataFrame,
                             checkpoint_dir: str, table_dir: str, sums_dir: str,
                             end_day=END_DAY) -> StreamingQuery:
@@ -189,7 +194,7 @@ def start_scorecard_refresh(trades: DataFrame, members: DataFrame, prices: DataF
 
     def process(batch: DataFrame, batch_id: int) -> None:
         change_log.append(_as_stored(ledger_side_rows(batch, prices, POSITION_KEYS), SIDE_ROWS), batch_id, sums_dir)
-        sums = pivot_sides(_add_side_rows(change_log.read(spark, sums_dir, SIDE_ROWS)), POSITION_KEYS)
+        sums = member_sums(change_log.read(spark, sums_dir, SIDE_ROWS))
         named = sums.join(people.select("member_id", "first_name"), "member_id")
         cards = scorecard_metrics(regroup_side_sums(named, ["first_name", "ticker"]),
                                   snapshot_one_price(prices, end_day), ["first_name", "ticker"], prices)

@@ -13,7 +13,7 @@ from coinfolio.operators.portfolio import traded_value_subtotals
 from coinfolio.sources.sinks import new_work_dir
 from coinfolio.sources.tables import MEMBERS_SCHEMA, PRICES_SCHEMA, TRADES_SCHEMA
 from coinfolio.streaming import change_log, upsert_holdings
-from coinfolio.streaming.jobs import rows_not_in
+from coinfolio.streaming.jobs import SIDE_ROWS, member_sums, rows_not_in
 
 DAY = dt.date(2020, 1, 1)
 NOON = dt.datetime(2020, 1, 1, 12)
@@ -68,3 +68,11 @@ def test_repeats_are_found_by_moving_new_trades_once(spark, ledger):
     new = rows_not_in(trades.union(trades), trades.where("txn_id < 30"))
     assert plan(new).count("Exchange hashpartitioning") == 1
     assert sorted(r["txn_id"] for r in new.collect()) == list(range(30, 80))
+
+
+def test_scorecard_sums_are_moved_once(spark):
+    stored = spark.createDataFrame([(f"m{i % 5}", "BTC", side, 1, Decimal(2), Decimal(3), Decimal(0), Decimal(2))
+                                    for i in range(10) for side in ("buy", "sell")], SIDE_ROWS)
+    sums = member_sums(stored)
+    assert plan(sums).count("Exchange hashpartitioning") == 1
+    assert {(r["buy_rows"], r["sell_qty"], r["net_qty"]) for r in sums.collect()} == {(2, Decimal(4), Decimal(0))}
