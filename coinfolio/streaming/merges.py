@@ -20,17 +20,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.joins import bounded_broadcast
+from ..functions.joins import bounded_broadcast, fits
 from ..functions.ledger import BUY, SELL, is_side
 from ..functions.money import QTY
-from ..operators.quality import latest_versions
-from ..sources.sinks import committed_folders, new_run_id, note_written
+from ..operators.quality import TRADE_COLUMNS, latest_versions
+from ..sources.sinks import committed_folders, cut_lineage, new_run_id, note_written
 from ..sources.tables import TRADES_SCHEMA
 
 HOLDING_KEYS = ["member_id", "ticker"]
@@ -39,6 +40,8 @@ HOLDING_KEYS = ["member_id", "ticker"]
 QTY_TOTAL = "decimal(30,8)"
 # Arrivals that one task of a merge adds up.
 _ROWS_PER_TASK = 500_000
+# Most repeated trade ids, of 8 bytes each, that are sent to every task.
+_MOST_REPEATED = 5_000_000
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("arrival_day", T.DateType()),
@@ -131,7 +134,7 @@ def upsert_holdings(spark: SparkSession, trades: DataFrame, table_dir: str,
             F.lit(None).cast("timestamp_ntz").alias("last_txn_time"), "last_recorded_at"))
     attempt = new_run_id()
     folder = os.path.join(table_dir, "deltas", f"attempt={attempt}")
-    deltas.write.parquet(note_written(spark, folder))
+    deltas.write.option("compression", "zstd").parquet(note_written(spark, folder))
     days = sorted(r[0] for r in spark.read.parquet(folder).select("arrival_day").distinct().collect())
     if days:
         merged = spark.createDataFrame([(d, attempt) for d in days], MANIFEST_SCHEMA)
@@ -178,7 +181,7 @@ def compact_holdings(spark: SparkSession, table_dir: str) -> None:
         *[F.sum(c).cast(QTY_TOTAL).alias(c) for c in ("bought_qty", "sold_qty")],
         *[F.sum(F.when(at_latest, F.col(c)).otherwise(zero)).cast(QTY_TOTAL).alias(c) for c in ("newest_bought", "newest_sold")],
         F.max("last_txn_time").alias("last_txn_time"), F.max("last_recorded_at").alias("last_recorded_at"))
-    folded.write.parquet(note_written(spark, os.path.join(table_dir, "base", f"attempt={new_run_id()}")))
+    folded.write.option("compression", "zstd").parquet(note_written(spark, os.path.join(table_dir, "base", f"attempt={new_run_id()}")))
 
 
 def holdings_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -214,17 +217,31 @@ def live_trades(spark: SparkSession, table_dir: str) -> list[str]:
             for folder in committed_folders(spark, os.path.join(table_dir, part))]
 
 
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    """The latest row of each trade id, moving only the ids and the rows of repeated ones.
+
+    Few trades are amended or sent again.  If there are too many of them to be sent to every task, all rows are moved.
+    """
+    rows = rows.where(F.col("txn_id").isNotNull())
+    repeated = cut_lineage(rows.sparkSession, rows.groupBy("txn_id").count().where("count > 1").select("txn_id"))
+    if not fits(repeated, _MOST_REPEATED):
+        return latest_versions(rows)
+    once, again = (rows.join(F.broadcast(repeated), "txn_id", how) for how in ("left_anti", "left_semi"))
+    return once.unionByName(latest_versions(again)).select(*TRADE_COLUMNS)
+
+
 def current_trades(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The latest row of each trade id, or None before the first merge."""
     folders = live_trades(spark, table_dir)
     if not folders:
         return None
     rows = spark.read.schema(TRADES_SCHEMA).parquet(*folders)
-    return rows if len(folders) == 1 else latest_versions(rows)  # one folder has each id once
+    # A version has each id once; what was merged after it may repeat ids.
+    return rows if len(folders) == 1 and re.search(r"/version=\d+$", folders[0]) else _latest_rows(rows)
 
 
 def merge_latest(spark: SparkSession, arrivals: DataFrame, table_dir: str) -> None:
-    """Merge arrivals into the current-trades table, at the cost of the arrivals alone.
+    """Merge arrivals into the current-trades table by writing them once, without moving them.
 
     The greatest ``recorded_at`` wins per ``txn_id``, so an older version
     arriving late never replaces a newer one, and merging the same input again
@@ -232,7 +249,8 @@ def merge_latest(spark: SparkSession, arrivals: DataFrame, table_dir: str) -> No
     left out.
     """
     folder = os.path.join(table_dir, f"after={_newest_version(spark, table_dir)}", f"attempt={new_run_id()}")
-    latest_versions(arrivals).write.parquet(note_written(spark, folder))
+    (arrivals.where(F.col("txn_id").isNotNull()).select(*TRADE_COLUMNS)
+     .write.option("compression", "zstd").parquet(note_written(spark, folder)))
 
 
 def compact_current_trades(spark: SparkSession, table_dir: str) -> None:
@@ -250,7 +268,7 @@ def compact_current_trades(spark: SparkSession, table_dir: str) -> None:
         version += 1
         folder = os.path.join(table_dir, f"version={version}")
         try:
-            current.write.mode("errorifexists").parquet(folder)
+            current.write.mode("errorifexists").option("compression", "zstd").parquet(folder)
         except AnalysisException as error:
             if error.getCondition() != "PATH_ALREADY_EXISTS":
                 raise

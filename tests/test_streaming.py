@@ -240,6 +240,20 @@ def test_compaction_keeps_current_rows_only_and_removes_only_its_own_folders(spa
     assert ok, why
 
 
+def test_merges_move_no_arrivals_and_only_repeated_trades_are_moved_later(spark, tmp_path, monkeypatch):
+    """The rows of ids that came once are read in place, whether repeated ids are few or too many to send to every task."""
+    first, *others = trade_rows(TRADES)
+    newer = _changed(first, first[0], recorded_at=first[8] + dt.timedelta(days=1), quantity=Decimal(7))
+    table = str(tmp_path / "current")
+    merge_latest(spark, spark.createDataFrame([first, newer, newer, *others, _changed(first, None)], TRADES_SCHEMA).repartition(5), table)
+    assert len(spark.read.parquet(*live_trades(spark, table)).inputFiles()) > 1  # written by the tasks that had the rows
+    few = current_trades(spark, table)
+    assert "Join" in few._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr("coinfolio.streaming.merges._MOST_REPEATED", 0)
+    for found in (few, current_trades(spark, table)):
+        assert sorted(tuple(r) for r in found.collect()) == sorted([newer, *others])
+
+
 def test_merges_write_arrivals_only_and_go_on_after_compaction(spark, tmp_path):
     """Three versions of one trade, merged out of order around a compaction that first stops halfway."""
     first = trade_rows(TRADES)[0]
