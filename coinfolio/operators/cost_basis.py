@@ -10,14 +10,18 @@ and the sums of earlier ranges of the same member and ticker complete it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.joins import bounded_broadcast
 from ..functions.ledger import BUY, SELL, as_date
 from ..functions.money import trade_value
-from ..sources.sinks import cut_lineage
+from ..sources.sinks import new_work_dir
 from .market import daily_close
 
 KEYS = ["member_id", "ticker"]
@@ -35,6 +39,57 @@ def known_priced_trades(trades: DataFrame, members: DataFrame, prices: DataFrame
             .join(members.select("member_id"), "member_id", "left_semi"))
 
 
+def _as_units(values: np.ndarray, where: np.ndarray | None = None) -> pa.Array:
+    """Whole numbers of the smallest unit as decimals, null but ``where`` given."""
+    if values.dtype == object:
+        halves = [(values & (2**64 - 1)).astype("uint64").view("int64"), (values >> 64).astype("int64")]
+    else:
+        halves = [values, values >> 63]
+    units = pa.Array.from_buffers(pa.decimal128(30, 8), len(values), [None, pa.py_buffer(np.column_stack(halves).tobytes())])
+    return units if where is None else pc.if_else(pa.array(where), units, pa.scalar(None, units.type))
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The units held after each trade of a sorted range and those ``sold``, as if none were held before the range.
+
+    ``low`` is how far the sum of the trades so far has fallen below nothing: so many units were sold without a
+    purchase in the range.  It is given where units from earlier ranges may matter, which is for the first member and
+    ticker, and for the last trade.  What was reached at the end of a batch goes on in the next.
+    """
+    last, net, low, place, opening = None, 0, 0, 0, True
+    for batch in batches:
+        n = batch.num_rows
+        if not n:
+            continue
+        keys = [batch.column(k) for k in KEYS]
+        begins = np.ones(n, bool)
+        begins[0] = last != tuple(k[0].as_py() for k in keys)
+        begins[1:] = np.logical_or(*[pc.not_equal(k[1:], k[:-1]).to_numpy(zero_copy_only=False) for k in keys])
+        last = tuple(k[n - 1].as_py() for k in keys)
+        quantity = batch.column("quantity").cast(pa.decimal128(38, 8))
+        units = np.frombuffer(quantity.buffers()[1], "int64").reshape(-1, 2)[quantity.offset:quantity.offset + n, 0]
+        signed = np.where(batch.column("is_sale").to_numpy(zero_copy_only=False), -units, units)
+        if np.abs(signed.astype(float)).sum() + abs(net) + abs(low) > 2**62:
+            signed = signed.astype(object)  # the sums need more than 64 bits
+        run = np.cumsum(begins)
+        sums = np.cumsum(signed)
+        first = np.flatnonzero(begins)
+        base = np.concatenate([[-net], sums[first] - signed[first]])
+        nets = sums - base[run]
+        # Ranks fall from one run to the next, so the lowest rank so far is always of the same run.
+        ordered, rank = np.unique(nets, return_inverse=True)
+        lows = np.minimum(ordered[np.minimum.accumulate(rank - run * n) + run * n], 0)
+        lows = np.where(run == 0, np.minimum(lows, low), lows)
+        lows_before = np.where(begins, 0, np.concatenate([[low], lows[:-1]]))
+        opens = opening & (run == (place == 0))
+        sold = np.where(signed < 0, lows - lows_before - signed, 0)
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(np.arange(place, place + n)), _as_units(sold).cast(pa.decimal128(18, 8)), _as_units(nets - lows),
+             _as_units(lows_before, opens), _as_units(lows, opens | (np.arange(n) == n - 1))],
+            [*batch.schema.names, "place", "sold", "held_after", "low_before", "low"])
+        net, low, place, opening = int(nets[-1]), int(lows[-1]), place + n, bool(opens[-1])
+
+
 def matched_trades(trades: DataFrame, members: DataFrame, prices: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each priced trade of a known member with the units held before and after it.
 
@@ -43,32 +98,40 @@ def matched_trades(trades: DataFrame, members: DataFrame, prices: DataFrame, par
     ``held_before`` and ``held_after`` the units around the trade.  ``part``
     and ``place`` give the order of the trades of one member and ticker.
     """
+    spark = trades.sparkSession
     rows = (known_priced_trades(trades, members, prices).where("quantity > 0")
             .select(*KEYS, "txn_date", "txn_time", (F.col("txn_type") == SELL).alias("is_sale"), "quantity",
-                    F.coalesce("percentage_fee", F.lit(0)).alias("fee"), "close"))
-    order = ["txn_date", F.asc_nulls_last("txn_time"), "is_sale", "quantity", "fee"]
-    n = partitions or int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+                    F.coalesce("percentage_fee", F.lit(0)).cast("decimal(5,2)").alias("fee"), "close"))
+    order = [*KEYS, "txn_date", F.asc_nulls_last("txn_time"), "is_sale", "quantity", "fee"]
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = (rows.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("txn_time")
+              .withColumn("part", F.spark_partition_id()))
+    added = ", ".join(f"{c} {_UNITS}" for c in ("held_after", "low_before", "low"))
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ranges.schema.fields)
     # The ranges are stored, so that every later step sees the same ones.
-    rows = cut_lineage(trades.sparkSession, rows.repartitionByRange(n, *KEYS, *order).withColumn("part", F.spark_partition_id()))
-
-    signed = F.when(F.col("is_sale"), -F.col("quantity")).otherwise(F.col("quantity"))
-    inside = Window.partitionBy(*KEYS, "part").orderBy(*order)
-    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = (rows.withColumns({"signed": signed.cast(_UNITS), "place": F.row_number().over(inside)})
-            .withColumn("net", F.sum("signed").over(upto).cast(_UNITS))
-            .withColumn("low", F.min("net").over(upto)).withColumn("low_before", F.lag("low").over(inside)))
-    earlier = Window.partitionBy(*KEYS).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (rows.groupBy(*KEYS, "part").agg(F.sum("signed").cast(_UNITS).alias("total"), F.min("net").alias("part_low"))
-             .withColumn("before", F.coalesce(F.sum("total").over(earlier), F.lit(0)).cast(_UNITS))
-             .withColumn("earlier_low", F.min(F.col("before") + F.col("part_low")).over(earlier))
-             .select(*KEYS, "part", "before", "earlier_low"))
+    folder = new_work_dir(spark, "matched-trades")
+    ranges.mapInArrow(_add_up, f"{fields}, place long, sold decimal(18,8), {added}").write.option("compression", "zstd").parquet(folder)
+    rows = spark.read.parquet(folder)
+
+    # Only the last member and ticker of a range can go on in the next, so one row of each range tells what is held there.
+    ends = (rows.join(F.broadcast(rows.groupBy("part").agg(F.max("place").alias("place"))), ["part", "place"])
+            .select(*KEYS, "part", "low", (F.col("held_after") + F.col("low")).cast(_UNITS).alias("total")))
+    upto = Window.partitionBy(*KEYS).orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Nothing held is where the sum of all trades is lowest so far.
-    floor = lambda own: F.least(F.lit(0), "earlier_low", F.col("before") + F.col(own)).cast(_UNITS)
-    held = (F.col("before") + F.col("net") - floor("low")).cast(_UNITS)
-    before = (F.col("before") + F.col("net") - F.col("signed") - floor("low_before")).cast(_UNITS)
-    return (rows.join(parts, [*KEYS, "part"]).withColumns({"held_after": held, "held_before": before})
-            .withColumn("sold", F.when(F.col("is_sale"), F.col("held_before") - F.col("held_after")).otherwise(0).cast("decimal(18,8)"))
-            .select(*KEYS, "part", "place", "txn_date", "is_sale", "quantity", "fee", "close", "sold", "held_before", "held_after"))
+    starts = (ends.withColumn("sum", F.sum("total").over(upto).cast(_UNITS))
+              .withColumn("lowest", F.min((F.col("sum") - F.col("total") + F.col("low")).cast(_UNITS)).over(upto))
+              .select((F.col("part") + 1).alias("part"), F.struct(*KEYS).alias("of"),
+                      (F.col("sum") - F.least(F.lit(0), "lowest")).cast(_UNITS).alias("start")))
+    goes_on = (F.col("of.member_id") == F.col("member_id")) & (F.col("of.ticker") == F.col("ticker"))
+    more = lambda low: F.when(goes_on, F.greatest(F.col("start") + F.col(low), F.lit(0)))
+    before = F.col("held_after") + F.when(F.col("is_sale"), F.col("sold")).otherwise(-F.col("quantity"))
+    with_more = lambda units, low: F.when(goes_on, units + more(low)).otherwise(units)
+    return (rows.join(F.broadcast(starts), "part", "left")
+            .select(*KEYS, "part", "place", "txn_date", "is_sale", "quantity", "fee", "close",
+                    F.when(goes_on & F.col("is_sale"), F.col("sold") + more("low_before") - more("low")).otherwise(F.col("sold"))
+                    .cast("decimal(18,8)").alias("sold"),
+                    with_more(before, "low_before").cast(_UNITS).alias("held_before"),
+                    with_more(F.col("held_after"), "low").cast(_UNITS).alias("held_after")))
 
 
 def _total(amount: Column, where: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import defaultdict, deque
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
@@ -119,3 +120,30 @@ def test_capital_gains(ledger):
         else:
             assert r.gain == pytest.approx(float(units * (sold_at - price[ticker, bought_on])), abs=0.00501)
             assert r.days_held == (sold_on - bought_on).days
+
+
+def test_units_beyond_64_bits_and_members_over_many_ranges(spark):
+    """Made-up trades of huge size in ranges and batches of few rows give the same units as a plain loop."""
+    from coinfolio.sources.tables import MEMBERS_SCHEMA, PRICES_SCHEMA, TRADES_SCHEMA
+
+    day, most = dt.datetime(2020, 1, 1), Decimal("9999999999.99999999")
+    kinds = [("BUY", most)] * 30 + [("SELL", most)] * 35 + [("BUY", Decimal(3)), ("SELL", Decimal(5)), ("BUY", most)] * 5
+    trades = [(i, m, "BTC", day.date(), side, q, None, day + dt.timedelta(minutes=i), day)
+              for m in ("m1", "m2", "m3") for i, (side, q) in enumerate(kinds)]
+    held, expected = Decimal(0), []
+    for side, q in kinds:
+        before, held = held, held + q if side == "BUY" else max(held - q, Decimal(0))
+        expected.append((before, held, before - held if side == "SELL" else 0))
+    tables = [spark.createDataFrame(rows, schema) for rows, schema in (
+        (trades, TRADES_SCHEMA), ([(m, m, None) for m in ("m1", "m2", "m3")], MEMBERS_SCHEMA),
+        ([("BTC", day.date(), Decimal(2), None, None, None, None)], PRICES_SCHEMA))]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        matched = C.matched_trades(*tables, partitions=12)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    found = matched.orderBy("member_id", "part", "place").collect()
+    assert [(r.held_before, r.held_after, r.sold) for r in found] == expected * 3
+    # The units before a range come from one row of each range; the trades themselves aren't moved for it.
+    plan = matched._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
