@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.joins import bounded_broadcast
 from ..functions.ledger import BUY, SELL, as_date
@@ -169,6 +170,28 @@ def realized_profit(matched: DataFrame) -> DataFrame:
                        F.round(F.col("revenue") - cost, 4).alias("realized_pnl"), "held_qty", F.round("held_cost", 4).alias("held_cost"))
 
 
+@F.arrow_udf(T.DoubleType())
+def _yearly_rate(flows: pa.Array, final_value: pa.Array) -> pa.Array:
+    """The rate at which each member's flows and final value add up to nothing; null if none fits.
+
+    The range of rates is halved for all members of a batch at once.
+    """
+    sizes, final = flows.value_lengths().to_numpy(), final_value.to_numpy()
+    flow, years = (c.to_numpy() for c in flows.flatten().flatten())
+    first = np.cumsum(sizes) - sizes
+
+    def balance(log_growth: np.ndarray) -> np.ndarray:
+        return final + np.add.reduceat(flow * np.exp(np.repeat(log_growth, sizes) * years), first)
+
+    low, high = (np.full(len(final), np.log(g)) for g in (LEAST_GROWTH, MOST_GROWTH))
+    fits = (balance(low) > 0) & (balance(high) < 0)
+    for _ in range(_HALVINGS):
+        middle = (low + high) / 2
+        over = balance(middle) > 0
+        low, high = np.where(over, middle, low), np.where(over, high, middle)
+    return pa.array(np.expm1(low), mask=~fits)
+
+
 def money_weighted_return(matched: DataFrame, prices: DataFrame, day: dt.date | str) -> DataFrame:
     """Per member, what was put in and taken out up to ``day``, the value left, and the yearly rate that explains them.
 
@@ -189,18 +212,7 @@ def money_weighted_return(matched: DataFrame, prices: DataFrame, day: dt.date |
         F.sum("paid").alias("invested"), F.sum("received").alias("returned"), F.sum("left").cast("double").alias("final_value"),
         F.collect_list(F.struct((F.col("received") - F.col("paid")).alias("flow"), when.alias("years"))).alias("flows"))
 
-    def balance(growth: Column) -> Column:
-        return F.aggregate("flows", F.col("final_value"), lambda sum_, f: sum_ + f["flow"] * F.pow(growth, f["years"]))
-
-    def halve(range_: Column, _: Column) -> Column:
-        middle = F.sqrt(range_["low"] * range_["high"])
-        over = balance(middle) > 0
-        return F.struct(F.when(over, middle).otherwise(range_["low"]).alias("low"), F.when(over, range_["high"]).otherwise(middle).alias("high"))
-
-    whole = F.struct(F.lit(LEAST_GROWTH).alias("low"), F.lit(MOST_GROWTH).alias("high"))
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), whole, halve)
-    fits = (balance(F.lit(LEAST_GROWTH)) > 0) & (balance(F.lit(MOST_GROWTH)) < 0)
-    return members.select("member_id", "invested", "returned", "final_value", F.when(fits, found["low"] - 1).alias("annual_return"))
+    return members.select("member_id", "invested", "returned", "final_value", _yearly_rate("flows", "final_value").alias("annual_return"))
 
 
 def capital_gains(matched: DataFrame) -> DataFrame:
